@@ -14,8 +14,10 @@ from reelmart.functions.columns import all_of
 from reelmart.operators.sizing import fits_broadcast, shuffle_width
 
 HOT_SHARE = 0.005
-MAX_SALTS = 1024
-TILES_PER_TASK = 8
+MAX_SALTS = 8192
+
+# Pieces of work are assigned to tasks by hash, which is even only if there are several per task.
+PIECES_PER_TASK = 8
 
 
 def _names(keys: str | Sequence[str]) -> list[str]:
@@ -74,7 +76,7 @@ def lookup(
 def _salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
-    salts = min(shuffle_width(facts), MAX_SALTS)
+    salts = min(shuffle_width(facts) * PIECES_PER_TASK, MAX_SALTS)
     typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
     width = F.when(F.xxhash64(*typed_keys).isin(hot.hashes), salts).otherwise(1)
     return (
@@ -110,7 +112,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         side.where(F.col(key).isNotNull()).groupBy(*side.columns).agg(F.count("*").alias("_copies"))
         for side in (left, right)
     ]
-    grids = F.broadcast(_tile_grids(*counted, key, tasks * TILES_PER_TASK))
+    grids = F.broadcast(_tile_grids(*counted, key, tasks * PIECES_PER_TASK))
     tile = [key, "_row", "_column"]
     left_tiles, right_tiles = (
         _dealt(side, grids, key, own, other)

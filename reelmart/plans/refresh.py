@@ -90,6 +90,11 @@ class Warehouse:
         kind = AppendTable if name in INCREMENTAL_TABLES else Table
         return kind(self.folder(name)).read()
 
+    def publish_views(self) -> None:
+        """Make every staged and mart table known to the session's SQL by its name."""
+        for name in (*STAGED_KEYS, *(self.root / "mart").names(), *VIEWS):
+            publish_view(self.read(name), name)
+
     def run_dates(self) -> list[date]:
         """The dates of the complete runs, oldest first."""
         partitions = self.control_totals.folder.names("run_date=")

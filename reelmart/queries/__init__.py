@@ -1,7 +1,39 @@
 """Ready-made jobs over a folder of raw Parquet tables.
 
-Each public function here takes ``(spark, data_dir)`` and returns a DataFrame. It binds the
-library's models and plans to the tables, and stores whatever it has to store in a new folder under
-``spark.checkpoint.dir``. Beside each module, a ``_sql`` module states the same results in plain
-DuckDB SQL, which the tests compare with.
+Each public function in the modules of ``TOPICS`` takes ``(spark, data_dir)`` and returns a
+DataFrame. It binds the library's models and plans to the tables, and stores whatever it has to
+store in a new folder under ``spark.checkpoint.dir``. Beside each module, a ``_sql`` module states
+the same results in plain DuckDB SQL, which the tests compare with.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "loads",
+    "layers",
+    "increments",
+    "members",
+    "inventory",
+    "ratings",
+    "activity",
+    "audits",
+    "quality",
+    "estimates",
+    "models",
+    "streams",
+)
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made job by name, topic by topic."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -50,12 +51,16 @@ class Replay:
 
     @classmethod
     def of_rows(cls, rows: DataFrame, wave: Column, waves: int, folder: Location) -> "Replay":
-        """Write the rows as Parquet files. ``wave`` numbers each row's turn from 0."""
+        """Write the rows as Parquet files. ``wave`` numbers each row's turn from 0.
+
+        A turn without rows lands as a file without rows, so that every turn makes a batch.
+        """
         pending = folder / "pending"
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(pending.path)
-        written = pending.names("wave=")
-        turns = [[name for name in written if name == f"wave={turn}"] for turn in range(waves)]
-        return cls(pending, folder / "inbox", turns)
+        names = [f"wave={turn}" for turn in range(waves)]
+        for name in set(names) - set(pending.names()):
+            rows.where(F.lit(False)).write.parquet((pending / name).path)
+        return cls(pending, folder / "inbox", [[name] for name in names])
 
     @classmethod
     def of_archive(cls, archive: DataFrame, waves: int, folder: Location) -> "Replay":

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.operators.incremental import mark_unseen
+from reelmart.operators.literals import empty_frame
 from reelmart.sources.csv_lines import LENIENT, ORIGIN, CsvSource, bad_lines, judge_lines, typed_rows
 from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
@@ -32,12 +33,13 @@ class FileIngest:
         try:
             self.quarantine.append(bad_lines(judged), batch)
             rows = typed_rows(judged, self.source).drop(*ORIGIN).distinct()
-            stored = self.table.read() if self.table.runs() else None
-            unseen = mark_unseen(rows, stored, rows.columns).where("unseen").drop("unseen")
+            unseen = mark_unseen(rows, self.read(), rows.columns).where("unseen").drop("unseen")
             self.table.append(unseen, batch)
         finally:
             judged.unpersist()
 
     def read(self) -> DataFrame:
-        """The stored rows."""
+        """The stored rows; none before the first file has landed."""
+        if not self.table.runs():
+            return empty_frame(self.folder.spark, self.source.schema)
         return self.table.read()
