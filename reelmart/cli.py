@@ -51,7 +51,8 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over a warehouse's staged tables, dimensions, facts and dashboard."""
-    Warehouse(Location(spark, args.warehouse)).publish_views()
+    for name, rows in Warehouse(Location(spark, args.warehouse)).tables().items():
+        rows.createOrReplaceTempView(name)
     return spark.sql(args.statement)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numeric import or_zero
 from reelmart.operators.joins import HotKeys, lookup
+from reelmart.session import cached
 from reelmart.sources.workspace import materialize
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
@@ -53,24 +54,22 @@ def _fit_offsets(pairs: DataFrame, passes: int) -> Offsets:
     if mean is None:
         mean = (LOWEST_STARS + HIGHEST_STARS) / 2
     hot = {key: HotKeys(pairs, key) for key in ("memberid", "dvdid")}
-
-    def fit(key: str, other_key: str, other: DataFrame | None) -> DataFrame:
-        if other is None:
-            rows = pairs.withColumn("offset", F.lit(0.0))
-        else:
-            rows = lookup(pairs, other, other_key, "inner", hot=hot[other_key])
-        offsets = rows.groupBy(key).agg(_damped_residual(mean + F.col("offset")).alias("offset"))
-        return materialize(offsets, "offsets")
-
-    members = None
-    for _ in range(passes):
-        dvds = fit("dvdid", "memberid", members)
-        members = fit("memberid", "dvdid", dvds)
-    return Offsets(mean, dvds.toDF("dvdid", "dvd_offset"), members.toDF("memberid", "member_offset"))
+    offset = _damped_residual(mean + F.col("offset")).alias("offset")
+    fitted = {}
+    with cached(pairs):
+        rows = pairs.withColumn("offset", F.lit(0.0))
+        for key in ("dvdid", "memberid") * passes:
+            fitted[key] = materialize(rows.groupBy(key).agg(offset), "offsets")
+            rows = lookup(pairs, fitted[key], key, hot=hot[key])
+    return Offsets(
+        mean,
+        fitted["dvdid"].withColumnRenamed("offset", "dvd_offset"),
+        fitted["memberid"].withColumnRenamed("offset", "member_offset"),
+    )
 
 
 def adjusted_ratings(reviews: DataFrame, passes: int = 10) -> DataFrame:
-    """Each DVD's plain mean stars, and its stars once harsh and generous reviewers are allowed for."""
+    """Each DVD's plain mean stars, and its stars once harsh and generous members are allowed for."""
     pairs = _pair_totals(valid_reviews(reviews))
     offsets = _fit_offsets(pairs, passes)
     plain = pairs.groupBy("dvdid").agg(
@@ -92,20 +91,21 @@ def predicted_stars(
     pairs = _pair_totals(valid_reviews(training))
     offsets = _fit_offsets(pairs, passes)
     about_dvds = offsets.dvds.join(dvd.select("dvdid", "genreid"), "dvdid", "full")
+    hot_dvds, hot_members = HotKeys(pairs, "dvdid"), HotKeys(pairs, "memberid")
 
     def with_baseline(rows: DataFrame) -> DataFrame:
-        known = lookup(rows, about_dvds, "dvdid")
-        known = lookup(known, offsets.members, "memberid", hot=HotKeys(rows, "memberid"))
+        known = lookup(rows, about_dvds, "dvdid", hot=hot_dvds)
+        known = lookup(known, offsets.members, "memberid", hot=hot_members)
         baseline = offsets.mean + or_zero("dvd_offset") + or_zero("member_offset")
         return known.withColumn("baseline", baseline)
 
     tastes = (
         with_baseline(pairs)
-        .groupBy("memberid", "genreid")
+        .groupBy("memberid", F.col("genreid").alias("tasted"))
         .agg(_damped_residual(F.col("baseline")).alias("taste"))
     )
     stars = F.col("baseline") + or_zero("taste")
     clipped = F.least(F.greatest(stars, F.lit(LOWEST_STARS)), F.lit(HIGHEST_STARS))
-    return lookup(with_baseline(wanted), tastes, ["memberid", "genreid"]).select(
-        "memberid", "dvdid", clipped.alias("predicted_stars")
-    )
+    same_genre = F.col("genreid") == F.col("tasted")
+    rows = lookup(with_baseline(wanted), tastes, "memberid", where=same_genre, hot=hot_members)
+    return rows.select("memberid", "dvdid", clipped.alias("predicted_stars"))

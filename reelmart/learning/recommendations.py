@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numeric import or_zero
 from reelmart.operators.joins import HotKeys, lookup
-from reelmart.operators.ranking import first_free_positions, number_within, top_per_group
+from reelmart.operators.ranking import (
+    at_positions,
+    first_free_positions,
+    number_within,
+    top_per_group,
+)
 from reelmart.sources.workspace import materialize
 
 # A member's taste is blended with everyone's, as if they had rented this many more DVDs.
@@ -29,40 +34,43 @@ def recommend_dvds(rental: DataFrame, dvd: DataFrame, count: int = 5) -> DataFra
     first new ones on the shelf of each genre they have rented, and on that of the whole
     catalogue. Scoring those few gives exactly the result of scoring every DVD.
     """
-    genres = dvd.select("dvdid", F.coalesce(F.col("genreid").cast("string"), F.lit(NO_GENRE)).alias("genre"))
-    had = materialize(
-        lookup(rental.select("memberid", "dvdid"), genres, "dvdid", "inner").distinct(), "had"
-    )
+    genre = F.coalesce(F.col("genreid").cast("string"), F.lit(NO_GENRE)).alias("genre")
+    rented = lookup(rental.select("memberid", "dvdid"), dvd.select("dvdid", genre), "dvdid", "inner")
+    had = materialize(rented.distinct(), "had")
     shelf = F.explode(F.array("genre", F.lit(WHOLE_CATALOGUE))).alias("shelf")
     ranking = number_within(
         _popularity(had).select("*", shelf), "shelf", [F.desc("overall_share"), F.asc("dvdid")]
     )
+    tastes = had.select("memberid", shelf).groupBy("memberid", "shelf").count()
     taken = lookup(had, ranking.select("dvdid", "shelf", "position"), "dvdid", "inner")
-    shelves = had.select("memberid", shelf).groupBy("memberid", "shelf").count()
-    picks = first_free_positions(shelves.select("memberid", "shelf"), taken, count)
-    slot = ["shelf", "position"]
-    fronts = shelves.select("shelf", F.explode(F.expr(f"sequence(0L, {count})")).alias("position"))
-    candidates = lookup(picks, ranking, slot, "inner", hot=HotKeys(fronts, slot))
+    picks = first_free_positions(tastes.select("memberid", "shelf"), taken, count)
+    candidates = at_positions(picks.join(tastes, ["memberid", "shelf"]), ranking, "shelf", count)
+    totals = tastes.where(F.col("shelf") == WHOLE_CATALOGUE).select("memberid", "count")
+    score = F.col("weight") / (F.col("count") + SMOOTHING)
+    best = _heaviest(candidates, count).join(totals, "memberid")
+    return best.select("memberid", "place", "dvdid", score.alias("score"))
 
-    totals = shelves.where(F.col("shelf") == WHOLE_CATALOGUE).select("memberid", F.col("count").alias("dvds"))
-    tastes = shelves.toDF("memberid", "genre", "in_genre")
-    own_taste = or_zero("in_genre") * F.col("genre_share")
-    score = (own_taste + SMOOTHING * F.col("overall_share")) / (F.col("dvds") + SMOOTHING)
-    scored = (
-        candidates.join(tastes, ["memberid", "genre"], "left")
-        .where((F.col("shelf") != WHOLE_CATALOGUE) | F.isnull("in_genre"))
-        .join(totals, "memberid")
-        .select("memberid", "dvdid", score.alias("score"))
-    )
-    best = top_per_group(scored, ["memberid"], [F.desc("score"), "dvdid"], count)
-    return best.select("memberid", "place", "dvdid", "score")
+
+def _heaviest(candidates: DataFrame, count: int) -> DataFrame:
+    """Each member's best distinct candidates by ``weight``, the numerator of the score.
+
+    A pick from the whole catalogue is weighed without the member's taste. If they know its genre,
+    it is a pick from that shelf too, where it has its full weight.
+    """
+    own_taste = F.when(F.col("shelf") != WHOLE_CATALOGUE, F.col("count") * F.col("genre_share"))
+    weight = or_zero(own_taste) + SMOOTHING * F.col("overall_share")
+    weighed = candidates.select("memberid", "dvdid", weight.alias("weight"))
+    order = [F.desc("weight"), "dvdid"]
+    shortlist = top_per_group(weighed, ["memberid"], order, 2 * count)
+    distinct = shortlist.groupBy("memberid", "dvdid").agg(F.max("weight").alias("weight"))
+    return top_per_group(distinct, ["memberid"], order, count)
 
 
 def _popularity(had: DataFrame) -> DataFrame:
     """Each DVD's share of the distinct renters of its genre, and of all genres."""
     renters = had.groupBy("dvdid", "genre").agg(F.count("*").alias("renters"))
     per_genre = renters.groupBy("genre").agg(F.sum("renters").alias("genre_renters"))
-    return lookup(renters, per_genre, "genre", "inner").select(
+    return lookup(renters, per_genre, "genre", hot=HotKeys(had, "genre")).select(
         "dvdid",
         "genre",
         (F.col("renters") / F.col("genre_renters")).alias("genre_share"),

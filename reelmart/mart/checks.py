@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.temporal import time_literal
 from reelmart.mart.sources import STOCK_COUNTS
 from reelmart.operators import quality
-from reelmart.operators.quality import Check, RowCheck, TableCheck, Tables
+from reelmart.operators.quality import Check, RowCheck, Tables
 from reelmart.operators.sets import stack
 
 # The only amounts that a membership payment should have.
@@ -75,11 +75,7 @@ def dvd_range_checks(table: str, run_time: datetime) -> list[RowCheck]:
 def staging_checks(run_time: datetime) -> list[Check]:
     """The nine checks that every daily run applies to the staging layer."""
     return [
-        TableCheck(
-            "stg_dvd",
-            "dvdid_unique",
-            lambda tables: quality.repeated_keys(tables["stg_dvd"], ["dvdid"]),
-        ),
+        quality.unique("stg_dvd", "dvdid"),
         RowCheck("stg_dvd", "dvdid_not_null", quality.is_missing("dvdid")),
         RowCheck("stg_dvd", "dvdtitle_not_empty", quality.is_blank("dvdtitle")),
         *dvd_range_checks("stg_dvd", run_time),
@@ -90,6 +86,32 @@ def staging_checks(run_time: datetime) -> list[Check]:
     ]
 
 
+def file_only_checks() -> list[Check]:
+    """The declared keys and widths of the five tables that come as files and feed no model."""
+    widths = (
+        ("city", "cityname", 100),
+        ("role", "rolename", 256),
+        ("movieperson", "personfirstname", 256),
+        ("movieperson", "personlastname", 256),
+        ("movieperson", "personinitial", 256),
+    )
+    return [
+        quality.unique("city", "cityid"),
+        quality.unique("role", "roleid"),
+        quality.unique("movieperson", "personid"),
+        quality.references("zipcode", "cityid", "city"),
+        quality.references("moviepersonrole", "personid", "movieperson"),
+        quality.references("moviepersonrole", "roleid", "role"),
+        quality.references("moviepersonrole", "dvdid", "dvd"),
+        quality.references("rentalqueue", "memberid", "member_extract"),
+        quality.references("rentalqueue", "dvdid", "dvd"),
+        *[
+            RowCheck(table, f"{column}_fits", quality.is_longer_than(column, width))
+            for table, column, width in widths
+        ],
+    ]
+
+
 def missing_value_checks() -> list[RowCheck]:
     """Required columns should not be null, and required text should not be blank."""
     nulls = [

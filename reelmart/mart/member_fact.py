@@ -54,7 +54,8 @@ def fact_member(
     """One row per member, rental row and payment row. Repeated rows multiply."""
     rentals = catalogued_rentals(rental.select("memberid", "dvdid"), dvd)
     payments = lookup(payment.select("memberid", "paymentid"), measures, "memberid", "inner")
-    return fan_out_join(rentals, payments, "memberid").select(*FACT_MEMBER_COLUMNS)
+    pairs = fan_out_join(rentals, payments, "memberid", sized_like=(rental, payment))
+    return pairs.select(*FACT_MEMBER_COLUMNS)
 
 
 def member_row_counts(rental: DataFrame, dvd: DataFrame, payment: DataFrame) -> DataFrame:

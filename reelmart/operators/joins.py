@@ -10,7 +10,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import all_of
 from reelmart.operators.sizing import fits_broadcast, shuffle_width
 
 HOT_SHARE = 0.005
@@ -27,7 +26,7 @@ def _names(keys: str | Sequence[str]) -> list[str]:
 class HotKeys:
     """The keys that hold at least ``HOT_SHARE`` of a table, looked for once and only if needed."""
 
-    def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
+    def __init__(self, rows: DataFrame | None, keys: str | Sequence[str] = ()):
         self._rows = rows
         self._keys = _names(keys)
 
@@ -38,6 +37,10 @@ class HotKeys:
         return hashed.freqItems(["key"], HOT_SHARE).first()[0]
 
 
+# For facts that have few rows per key by construction, such as one per member and month.
+NO_HOT_KEYS = HotKeys(None)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -54,23 +57,23 @@ def lookup(
     Adaptive execution splits what is still heavy after that, such as a mass of identical facts.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``where`` is a further
-    condition for a match. ``hot`` lets the hot keys come from a table that is cheaper to scan
-    than the facts, or be shared by several lookups.
+    condition for a match. Hot keys are found by a scan of the facts' key; where the facts are
+    costly to compute, pass ``hot`` from the stored table that they come from.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     keys = _names(on)
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    if where is not None:
-        matches.append(where)
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
-    else:
+    elif hot is not NO_HOT_KEYS:
         facts, dimension = _salted(facts, dimension, keys, hot or HotKeys(facts, keys))
-        matches.append(F.col("_salt") == F.col("_lookup_salt"))
-    joined = facts.join(dimension.withColumnsRenamed(aliases), all_of(matches), how)
-    return joined.drop("_salt", "_lookup_salt", *aliases.values())
+        keys = [*keys, "_salt"]
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"`{key}` = `{alias}`" for key, alias in aliases.items()))
+    if where is not None:
+        matches &= where
+    joined = facts.join(dimension.withColumnsRenamed(aliases), matches, how)
+    return joined.drop("_salt", *aliases.values())
 
 
 def _salted(
@@ -81,7 +84,7 @@ def _salted(
     width = F.when(F.xxhash64(*typed_keys).isin(hot.hashes), salts).otherwise(1)
     return (
         facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), width)),
-        dimension.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), width - 1))),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1))),
     )
 
 
@@ -100,28 +103,24 @@ def lookup_as_of(
     return lookup(facts, versions, key, where=valid, hot=hot)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, sized_like: Sequence[DataFrame] | None = None
+) -> DataFrame:
     """An inner join of many rows to many, spread evenly by the size of its output.
 
     Adaptive execution sees only the input of a join, and a key with modest input can produce
     most of the output. So the work of a heavy key is cut into a grid of tiles: each left row
     goes to one row of the grid, each right row to one column, and they meet in exactly one tile.
+
+    ``sized_like`` gives two tables that are cheaper to count by key than the sides, and about as
+    large. It affects the balance only, never the result.
     """
     tasks = shuffle_width(left)
-    counted = [
-        side.where(F.col(key).isNotNull()).groupBy(*side.columns).agg(F.count("*").alias("_copies"))
-        for side in (left, right)
-    ]
-    grids = F.broadcast(_tile_grids(*counted, key, tasks * PIECES_PER_TASK))
-    tile = [key, "_row", "_column"]
-    left_tiles, right_tiles = (
-        _dealt(side, grids, key, own, other)
-        .repartition(tasks, *tile)
-        .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
-        .drop("_copies")
-        for side, own, other in zip(counted, ("_row", "_column"), ("_column", "_row"), strict=True)
-    )
-    return left_tiles.hint("merge").join(right_tiles, tile).drop("_row", "_column")
+    grids = F.broadcast(_tile_grids(*(sized_like or (left, right)), key, tasks * PIECES_PER_TASK))
+    left_tiles = _tiled(left, grids, key, "_row", "_column", tasks)
+    right_tiles = _tiled(right, grids, key, "_column", "_row", tasks)
+    joined = left_tiles.hint("merge").join(right_tiles, [key, "_row", "_column"])
+    return joined.drop("_row", "_column")
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, key: str, tiles: int) -> DataFrame:
@@ -130,32 +129,41 @@ def _tile_grids(left: DataFrame, right: DataFrame, key: str, tiles: int) -> Data
     A grid is shaped like the key's two sides, which keeps the number of copied rows lowest.
     """
     sizes = (
-        left.select(key, F.col("_copies").alias("height"), F.lit(0).alias("width"))
-        .union(right.select(key, F.lit(0), "_copies"))
+        left.selectExpr(key, "true AS on_left")
+        .union(right.selectExpr(key, "false"))
         .groupBy(key)
-        .agg((F.sum("height") + 1).alias("height"), (F.sum("width") + 1).alias("width"))
-        .withColumn("work", F.col("height").cast("decimal(18,0)") * F.col("width"))
+        .agg(F.expr("count_if(on_left) + 1 AS height"), F.expr("count_if(NOT on_left) + 1 AS width"))
+        .selectExpr(key, "height / width AS shape", "cast(height AS decimal(18,0)) * width AS work")
+    )
+    share = F.col("work").cast("double") / sizes.selectExpr("sum(work)").scalar()
+    return (
+        sizes.withColumn("tiles", F.ceil(share * tiles))
+        .where("tiles > 1")
+        .selectExpr(key, "tiles", "least(ceil(sqrt(tiles * shape)), tiles) AS _rows")
+        .selectExpr(key, "_rows", "ceil(tiles / _rows) AS _columns")
     )
-    share = F.col("work").cast("double") / sizes.select(F.sum("work")).scalar()
-    heavy = sizes.withColumn("tiles", F.ceil(share * tiles)).where(F.col("tiles") > 1)
-    balanced = F.ceil(F.sqrt(F.col("tiles") * F.col("height") / F.col("width")))
-    rows = F.least(balanced, F.col("tiles"))
-    return heavy.select(key, rows.alias("_rows"), F.ceil(F.col("tiles") / rows).alias("_columns"))
 
 
-def _dealt(counted: DataFrame, grids: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Deal each row's copies out along its own axis of the grid; repeat them along the other."""
-    values = [name for name in counted.columns if name != "_copies"]
-    hands = F.least("_copies", f"{own}s")
+def _tiled(side: DataFrame, grids: DataFrame, key: str, own: str, other: str, tasks: int) -> DataFrame:
+    """Shuffle each row to one place on its own axis of the grid, and to every place on the other.
+
+    Identical rows would all hash to one place. So they travel as a count, which is dealt out in
+    equal hands along the axis and expanded again after the shuffle.
+    """
+    values = ", ".join(f"`{name}`" for name in side.columns)
+    places, other_places = f"coalesce({own}s, 1)", f"coalesce({other}s, 1)"
     return (
-        counted.join(grids, key, "left")
-        .fillna(1, ["_rows", "_columns"])
-        .withColumn("_hands", hands)
-        .withColumn("_hand", F.explode(F.sequence(F.lit(1), "_hands")))
-        .select(
-            *values,
-            F.pmod(F.hash(*values) + F.col("_hand"), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-            F.expr("(_copies + _hands - _hand) div _hands").alias("_copies"),
+        side.groupBy(*side.columns)
+        .agg(F.expr("count(*) AS _copies"))
+        .join(grids, key, "left")
+        .selectExpr("*", f"explode(sequence(1, least(_copies, {places}))) AS _hand")
+        .selectExpr(
+            *side.columns,
+            f"pmod(hash({values}) + _hand, {places}) AS {own}",
+            f"explode(sequence(0, {other_places} - 1)) AS {other}",
+            f"(_copies + {places} - _hand) div {places} AS _copies",
         )
+        .repartition(tasks, key, "_row", "_column")
+        .withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
+        .drop("_copies")
     )

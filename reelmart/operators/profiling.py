@@ -1,6 +1,6 @@
 """Profiles of tables: nulls, cardinality and dominant values, exact or from sketches."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from reelmart.operators.sets import stack
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
+_SKETCH = f"hll_sketch_agg(nvl2(`{{0}}`, xxhash64(`{{0}}`), NULL), {SKETCH_BITS})"
 
 # A frequent-items sketch of this many counters is off by less than 0.05% of the rows.
 FREQUENT_ITEM_COUNTERS = 10_000
@@ -16,24 +17,16 @@ FREQUENT_ITEM_COUNTERS = 10_000
 
 def distinct_sketch(column: str) -> Column:
     """An aggregate that sketches the non-null values of any type. Sketches can be merged."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+    return F.expr(_SKETCH.format(column))
 
 
-def _profiles(
-    tables: Mapping[str, DataFrame], cardinality: Callable[[str], Column], cardinality_as: str
-) -> DataFrame:
+def _profiles(tables: Mapping[str, DataFrame], cardinality: str) -> DataFrame:
+    """``cardinality`` is a named SQL aggregate, with ``{0}`` in place of the column."""
+
     def profile(table: str, rows: DataFrame) -> DataFrame:
-        row_count = F.count("*")
-        columns = [
-            F.struct(
-                F.lit(column).alias("column_name"),
-                row_count.alias("row_count"),
-                F.count_if(F.isnull(column)).alias("null_count"),
-                cardinality(column).alias(cardinality_as),
-            )
-            for column in rows.columns
-        ]
-        measured = rows.agg(F.array(*columns).alias("columns"))
+        counts = "'{0}' AS column_name, count(*) AS row_count, count_if(`{0}` IS NULL) AS null_count"
+        columns = ", ".join(f"struct({counts}, {cardinality})".format(name) for name in rows.columns)
+        measured = rows.selectExpr(f"array({columns}) AS columns")
         return measured.select(F.lit(table).alias("table_name"), F.inline("columns"))
 
     return stack(profile(table, rows) for table, rows in tables.items())
@@ -41,14 +34,12 @@ def _profiles(
 
 def exact_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and ``distinct_count`` of every column, from one scan of each table."""
-    return _profiles(tables, F.count_distinct, "distinct_count")
+    return _profiles(tables, "count(DISTINCT `{0}`) AS distinct_count")
 
 
 def estimated_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and ``distinct_estimate`` of every column. Only sketches are shuffled."""
-    return _profiles(
-        tables, lambda column: F.hll_sketch_estimate(distinct_sketch(column)), "distinct_estimate"
-    )
+    return _profiles(tables, f"hll_sketch_estimate({_SKETCH}) AS distinct_estimate")
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

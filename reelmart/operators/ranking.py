@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import HotKeys, lookup
 from reelmart.sources.workspace import materialize
 
 BLOCK = 64
@@ -62,39 +62,43 @@ def first_free_positions(groups: DataFrame, taken: DataFrame, count: int) -> Dat
     """For each group, the lowest ``position`` values from 0 that it hasn't taken, with ``place``.
 
     This finds the best items of a ranked list that someone hasn't had, without pairing everyone
-    with the whole list. ``taken`` has the columns of ``groups`` and ``position``. Taken positions
-    are folded into 64-bit masks. The answer lies in the first blocks that aren't full, among
-    block 0, the blocks with a mask and those right after them.
+    with the whole list. ``taken`` has the columns of ``groups`` and ``position``.
+
+    Taken positions are folded into one 64-bit mask per block. The answer lies in a group's first
+    blocks that aren't full. A block without a mask matters only if it is the first, or follows a
+    block with fewer than ``count`` free bits, of whose lowest ``count`` bits one must be taken.
     """
     if not 1 <= count <= BLOCK:
         raise ValueError(f"count must lie between 1 and {BLOCK}")
     keys = groups.columns
-    block = F.expr(f"position div {BLOCK}")
-    bit = F.expr(f"shiftleft(1L, int(position % {BLOCK}))")
-    nothing = F.lit(0).cast("long")
-    own_and_next = F.array(
-        F.struct(block.alias("block"), bit.alias("mask")),
-        F.struct((block + 1).alias("block"), nothing.alias("mask")),
-    )
+    own = f"struct(position div {BLOCK} AS block, shiftleft(1L, int(position % {BLOCK})) AS mask)"
+    following = f"struct(position div {BLOCK} + 1 AS block, 0L AS mask)"
+    touched = f"if(position % {BLOCK} < {count}, array({own}, {following}), array({own}))"
     blocks = (
-        taken.select(*keys, F.inline(own_and_next))
-        .union(groups.select(*keys, nothing, nothing))
+        taken.selectExpr(*keys, f"inline({touched})")
+        .union(groups.selectExpr(*keys, "0L", "0L"))
         .groupBy(*keys, "block")
         .agg(F.bit_or("mask").alias("mask"))
         .withColumn("free", BLOCK - F.bit_count("mask"))
-        .where(F.col("free") > 0)
+        .where("free > 0")
     )
     found_before = F.sum("free").over(Window.partitionBy(*keys).orderBy("block")) - F.col("free")
-    free_bits = F.filter(F.sequence(F.lit(0), F.lit(BLOCK - 1)), lambda i: F.getbit("mask", i) == 0)
-    wanted_bits = F.slice(free_bits, 1, (count - F.col("found")).cast("int"))
+    low_bits = f"sequence(0, least(bit_count(mask) + {count}, {BLOCK}) - 1)"
+    free_bits = f"slice(filter({low_bits}, i -> getbit(mask, i) = 0), 1, int({count} - found))"
     return (
         top_per_group(blocks, keys, ["block"], count)
         .withColumn("found", found_before)
-        .where(F.col("found") < count)
-        .select(*keys, "block", "found", F.posexplode(wanted_bits).alias("index", "bit"))
-        .select(
-            *keys,
-            (F.col("found") + F.col("index") + 1).alias("place"),
-            (F.col("block") * BLOCK + F.col("bit")).alias("position"),
-        )
+        .where(f"found < {count}")
+        .selectExpr(*keys, "block", "found", f"posexplode({free_bits}) AS (index, bit)")
+        .selectExpr(*keys, "found + index + 1 AS place", f"block * {BLOCK} + bit AS position")
     )
+
+
+def at_positions(picks: DataFrame, ranking: DataFrame, group: str, count: int) -> DataFrame:
+    """The picks with the rows of ``number_within`` that they point at, if those exist.
+
+    Most people pick the first few of a group, so those are the hot keys.
+    """
+    slot = [group, "position"]
+    hot = HotKeys(ranking.where(F.col("position") <= count), slot)
+    return lookup(picks, ranking, slot, "inner", hot=hot)

@@ -2,29 +2,31 @@
 
 from pyspark.sql import DataFrame
 
-TASK_BYTES = 64 * 1024 * 1024
+TASK_BYTES = 16 * 1024 * 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of a frame that is no larger than its inputs, found without running it.
+def _is_within(rows: DataFrame, limit: int) -> bool:
+    """Whether a frame that is no larger than its inputs is within a size, without running it.
 
     Spark takes a join to be as large as the product of its sides. Lookups and aggregates never
-    add rows, so the total size of the inputs is a second bound, and often the tighter one.
+    add rows, so the total size of the inputs is a second bound, and often the tighter one. An
+    input of unknown size counts as unbounded.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.stats().sizeInBytes() <= limit:
+        return True
     inputs = plan.collectLeaves()
-    input_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
-    return min(plan.stats().sizeInBytes(), input_bytes)
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _is_within(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the frame is so small that no skew within it can matter."""
-    return estimated_bytes(rows) <= TASK_BYTES
+    return _is_within(rows, TASK_BYTES)
 
 
 def shuffle_width(rows: DataFrame) -> int:

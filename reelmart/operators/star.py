@@ -5,27 +5,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import HotKeys, lookup
 
 
 @dataclass(frozen=True)
 class Dimension:
     """A table with one row per key, and the attributes to take from it.
 
-    Facts that it lacks get null attributes, or drop out if it is ``required``.
+    Facts that it lacks get null attributes, or drop out if it is ``required``. ``hot`` is passed
+    on to the lookup.
     """
 
     rows: DataFrame
     key: str
     attributes: Sequence[Column | str] = ()
     required: bool = False
+    hot: HotKeys | None = None
 
 
 def with_attributes(fact: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The fact with the dimensions' attributes. One dimension may supply the next one's key."""
     for dimension in dimensions:
         rows = dimension.rows.select(dimension.key, *dimension.attributes)
-        fact = lookup(fact, rows, dimension.key, "inner" if dimension.required else "left")
+        how = "inner" if dimension.required else "left"
+        fact = lookup(fact, rows, dimension.key, how, hot=dimension.hot)
     return fact
 
 

@@ -1,18 +1,20 @@
 """From a delivery of CSV files to the dashboard, in one job that can be restarted anywhere."""
 
 from collections import ChainMap
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.temporal import time_literal
+from reelmart.mart.member_fact import member_fact_rollup
 from reelmart.mart.sources import CSV_SOURCES
 from reelmart.operators.incremental import unseen_keys
 from reelmart.operators.quality import Tables
 from reelmart.plans.raw_layer import RawLayer
-from reelmart.plans.refresh import Warehouse, refresh
+from reelmart.plans.refresh import Warehouse, member_fact_inputs, refresh
 from reelmart.reports import dashboard
+from reelmart.session import cached
 from reelmart.sources.csv_lines import ORIGIN, last_delivered
 from reelmart.sources.landing import Landing
 
@@ -69,25 +71,27 @@ def with_deliveries(sources: Tables, raw: RawLayer) -> Tables:
     return ChainMap(updated, sources)
 
 
-def publish_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Store the four dashboard reports, computed from the stored facts and dimensions."""
-    read = warehouse.read
-    members = read("dim_members").where(F.col("currentflag") == "Y")
+def publish_dashboard(
+    sources: Tables, stored: Tables, warehouse: Warehouse, run_date: date
+) -> dict[str, DataFrame]:
+    """Store the four dashboard reports of a refreshed warehouse.
+
+    The two that sum the member fact read its rollup, which is far smaller than the fact itself.
+    """
+    members = stored["dim_members"].where(F.col("currentflag") == "Y")
+    rollup = member_fact_rollup(*member_fact_inputs(sources, stored, run_date))
     reports = {
         "top_titles_in_stock": lambda: dashboard.top_titles_in_stock(
-            read("fact_inventory"), read("dim_dvd")
+            stored["fact_inventory"], stored["dim_dvd"]
         ),
         "member_genre_ratings": lambda: dashboard.member_genre_ratings(
-            read("fact_review"), members, read("dim_genre"), read("dim_month")
-        ),
-        "member_value_by_state": lambda: dashboard.member_value_by_state(
-            read("fact_member"), read("dim_state")
-        ),
-        "top_members_by_discount": lambda: dashboard.top_members_by_discount(
-            read("fact_member"), members
+            stored["fact_review"], members, stored["dim_genre"], stored["dim_month"]
         ),
+        "member_value_by_state": lambda: dashboard.member_value_by_state(rollup, stored["dim_state"]),
+        "top_members_by_discount": lambda: dashboard.top_members_by_discount(rollup, members),
     }
-    return warehouse.build(warehouse.rebuilding(reports))
+    with cached(rollup):
+        return warehouse.build(warehouse.rebuilding(reports))
 
 
 def process_delivery(
@@ -96,5 +100,6 @@ def process_delivery(
     """Load the new files, refresh and check the warehouse, and return the stored dashboard."""
     raw = RawLayer(warehouse.root / "raw")
     raw.load(landing, CSV_SOURCES, delivered_at)
-    refresh(with_deliveries(sources, raw), warehouse, delivered_at.date())
-    return publish_dashboard(warehouse)
+    current = with_deliveries(sources, raw)
+    stored = refresh(current, warehouse, delivered_at.date())
+    return publish_dashboard(current, stored, warehouse, warehouse.run_dates()[-1])

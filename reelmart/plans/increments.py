@@ -38,11 +38,11 @@ def stage_new_reviews(table: AppendTable, reviews: DataFrame) -> None:
     table.append(staging.stg_dvdreview(reviews))
 
 
-def store_daily_copies(table: Table, copies: DataFrame, copied_at: str) -> DataFrame:
+def store_daily_copies(folder: Location, copies: DataFrame, copied_at: str) -> DataFrame:
     """Let the latest given copy of each date replace what is stored for that ``snapshot_date``."""
     latest = daily_copies(copies, copied_at, F.col("latest"))
     dated = latest.select(date_of(copied_at).alias("snapshot_date"), "*").drop(copied_at)
-    return table.replace_partitions(dated.distinct(), "snapshot_date")
+    return Table(folder, "snapshot_date").replace_partitions(dated.distinct())
 
 
 class RestatedReviewFact:

@@ -62,13 +62,12 @@ class RawLayer:
         A file that fails is listed too, so its repaired version must come under a new name.
         """
         by_name = {source.name: source for source in sources}
-        loaded = {path for (path,) in self.files().select("file_path").collect()}
-        waiting = landing.waiting(by_name, loaded)
+        load_number, last_runs = self._ledger.next_run(), self._last_runs()
+        waiting = landing.waiting(by_name, self.files() if last_runs else None)
         delivered = {name.partition("/")[0] for name in waiting}
         self.create_tables([source for source in sources if source.name not in delivered])
         if not waiting:
             return
-        load_number, last_runs = self._ledger.next_run(), self._last_runs()
         runs = {name: last_runs.get(name, CREATION_RUN) + 1 for name in sorted(delivered)}
         stamp = {"loaded_at": time_literal(loaded_at)}
         with checked_delivery(landing.lines(waiting), sources) as delivery:

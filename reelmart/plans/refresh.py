@@ -58,6 +58,7 @@ DIMENSION_KEYS = {
 }
 
 VIEWS = ("dim_date",)
+PARTITIONS = {"fact_review": "monthid"}
 INCREMENTAL_TABLES = ("stg_dvd", "stg_dvdreview")
 
 # What is summed over each table after a run, to reconcile it with other systems.
@@ -76,8 +77,8 @@ class Warehouse:
     def __init__(self, root: Location):
         self.root = root
         self.member_history = History(root / "history" / "members", MEMBER_TRACKING)
-        self.check_results = Table(root / "audit" / "check_results")
-        self.control_totals = Table(root / "audit" / "control_totals")
+        self.check_results = Table(root / "audit" / "check_results", "run_date")
+        self.control_totals = Table(root / "audit" / "control_totals", "run_date")
 
     def folder(self, name: str) -> Location:
         """Where a staged table, dimension or fact is stored."""
@@ -90,10 +91,9 @@ class Warehouse:
         kind = AppendTable if name in INCREMENTAL_TABLES else Table
         return kind(self.folder(name)).read()
 
-    def publish_views(self) -> None:
-        """Make every staged and mart table known to the session's SQL by its name."""
-        for name in (*STAGED_KEYS, *(self.root / "mart").names(), *VIEWS):
-            publish_view(self.read(name), name)
+    def tables(self) -> Tables:
+        """Every staged table and everything in the mart, by name."""
+        return {name: self.read(name) for name in (*STAGED_KEYS, *(self.root / "mart").names(), *VIEWS)}
 
     def run_dates(self) -> list[date]:
         """The dates of the complete runs, oldest first."""
@@ -103,7 +103,7 @@ class Warehouse:
     def rebuilding(self, models: Builders) -> Builders:
         """Turn models into steps that store them as full refreshes."""
         return {
-            name: lambda name=name: Table(self.folder(name)).replace(models[name]())
+            name: lambda name=name: Table(self.folder(name), PARTITIONS.get(name)).replace(models[name]())
             for name in models
         }
 
@@ -168,23 +168,24 @@ def dimension_steps(staged: Tables, warehouse: Warehouse) -> Builders:
     return warehouse.rebuilding(tables) | views
 
 
-def fact_steps(sources: Tables, staged: Tables, warehouse: Warehouse, run_date: date) -> Builders:
-    """Steps that store the three facts. Rentals and zipcodes are read from the raw layer."""
-    dvd, genre = staged["stg_dvd"], staged["stg_genre"]
+def member_fact_inputs(sources: Tables, staged: Tables, run_date: date) -> list[DataFrame]:
+    """What the member fact and its rollup are made from. Rentals and zipcodes aren't staged."""
+    measures = member_measures(
+        open_versions(staged["stg_member"]),
+        staged["stg_membership"],
+        sources["zipcode"],
+        staged["stg_state"],
+        run_date,
+    )
+    return [measures, sources["rental"], staged["stg_dvd"], staged["stg_payment"]]
 
-    def members() -> DataFrame:
-        measures = member_measures(
-            open_versions(staged["stg_member"]),
-            staged["stg_membership"],
-            sources["zipcode"],
-            staged["stg_state"],
-            run_date,
-        )
-        return fact_member(measures, sources["rental"], dvd, staged["stg_payment"])
 
+def fact_steps(sources: Tables, staged: Tables, warehouse: Warehouse, run_date: date) -> Builders:
+    """Steps that store the three facts."""
+    dvd, genre = staged["stg_dvd"], staged["stg_genre"]
     return warehouse.rebuilding(
         {
-            "fact_member": members,
+            "fact_member": lambda: fact_member(*member_fact_inputs(sources, staged, run_date)),
             "fact_review": lambda: fact_review(staged["stg_dvdreview"], dvd, genre),
             "fact_inventory": lambda: fact_inventory(dvd, genre, staged["stg_rating"], run_date),
         }
@@ -215,20 +216,21 @@ def control_totals(mart: Tables) -> DataFrame:
     )
 
 
-def refresh(sources: Tables, warehouse: Warehouse, run_date: date) -> None:
+def refresh(sources: Tables, warehouse: Warehouse, run_date: date) -> Tables:
     """Bring the warehouse up to the end of the run date, and record its checks and totals.
 
     Failing checks are recorded and don't stop the run. The latest date may be run again, say
-    after a source was corrected. An earlier date is left as it was recorded.
+    after a source was corrected. An earlier date is left as it was recorded. Returns the stored
+    tables by name.
     """
     complete = warehouse.run_dates()
     if complete and run_date < complete[-1]:
         if run_date in complete:
-            return
+            return warehouse.tables()
         raise ValueError(f"the warehouse is at {complete[-1]} and can't go back to {run_date}")
 
     def record(table: Table, rows: DataFrame) -> DataFrame:
-        return table.replace_partitions(rows.withColumn("run_date", F.lit(run_date)), "run_date")
+        return table.replace_partitions(rows.withColumn("run_date", F.lit(run_date)))
 
     arrived = {name: arrived_by(sources, name, run_date) for name in ARRIVAL_COLUMNS}
     visible = ChainMap(arrived, sources)
@@ -236,7 +238,8 @@ def refresh(sources: Tables, warehouse: Warehouse, run_date: date) -> None:
     checks = staging_checks(end_of_day(run_date))
     mart = warehouse.build(
         fact_steps(visible, staged, warehouse, run_date)
-        | {"checks": lambda: record(warehouse.check_results, run_checks(staged, checks))}
+        | {"check_results": lambda: record(warehouse.check_results, run_checks(staged, checks))}
         | dimension_steps(staged, warehouse)
     )
     record(warehouse.control_totals, control_totals(mart))
+    return staged | mart

@@ -7,7 +7,7 @@ from reelmart.mart.members import located_members
 from reelmart.mart.staging import CALENDAR, stg_date
 from reelmart.queries.inputs import Inputs
 from reelmart.reports import activity
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import new_table
 
 
 def daily_activity_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,5 @@ def rental_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rentals and all their dimensions as one flat table for self-service reporting."""
     data = Inputs(spark, data_dir)
     members = activity.member_descriptions(data.members, data.plans, data["zipcode"], data["states"])
-    return materialize(activity.wide_rentals(data["rental"], data.catalogue, members), "rental_wide")
+    rentals = activity.wide_rentals(data["rental"], data.catalogue, members)
+    return new_table(spark, "rental_wide").replace(rentals)

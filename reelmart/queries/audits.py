@@ -12,6 +12,12 @@ def late_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_reviews(Inputs(spark, data_dir)["dvdreview"])
 
 
+def unrented_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the ratings behind the review fact come from members who hadn't rented the DVD."""
+    data = Inputs(spark, data_dir)
+    return audits.unrented_reviews(data["dvdreview"], data["rental"])
+
+
 def member_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each member attribute changes, to decide which ones history should track."""
     return audits.member_changes(Inputs(spark, data_dir)["member_extract"])

@@ -32,6 +32,15 @@ SELECT arrival_date, high_water_mark, count(*) AS arrived,
        max(arrival_date - reviewdate::DATE) AS max_delay_days
 FROM reviews JOIN marks USING (arrival_date) GROUP BY ALL"""
 
+UNRENTED_REVIEW_AUDIT = f"""
+SELECT {common.month_of("reviewdate")} AS monthid, count(*) AS reviews,
+       count(*) FILTER (rentals = 0) AS never_rented,
+       count(*) FILTER (first_request::DATE > reviewdate::DATE) AS rented_later
+FROM dvdreview v, LATERAL (
+    SELECT count(*) AS rentals, min(rentalrequestdate) AS first_request
+    FROM rental r WHERE r.memberid = v.memberid AND r.dvdid = v.dvdid)
+GROUP BY ALL"""
+
 MEMBER_CHANGE_SUMMARY = " UNION ALL ".join(
     f"""
     SELECT extracted_at, '{name}' AS column_name, {name in _TRACKED} AS tracked, count(*) AS changed,

@@ -8,7 +8,7 @@ from reelmart.operators.sets import stack
 from reelmart.queries.inputs import Inputs
 from reelmart.queries.schedule import RUN_DATE
 from reelmart.reports import activity, members
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import new_table
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +39,4 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members rent each genre per month, year and overall, from stored monthly sketches."""
     data = Inputs(spark, data_dir)
     sketches = activity.monthly_audience_sketches(data["rental"], data["dvd"], data["genre"])
-    return activity.audience_estimates(materialize(sketches, "genre_audience"))
+    return activity.audience_estimates(new_table(spark, "genre_audience").replace(sketches))

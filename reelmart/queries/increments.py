@@ -15,7 +15,7 @@ from reelmart.reports.inventory import stock_ranges
 from reelmart.sources.csv_lines import checked_delivery, last_delivered, sifted_rows
 from reelmart.sources.landing import archived_lines
 from reelmart.sources.tables import AppendTable, Table
-from reelmart.sources.workspace import materialize, new_folder
+from reelmart.sources.workspace import new_folder, new_table
 
 
 def member_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,16 +47,17 @@ def stg_review_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def dvd_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's first catalogue copy, then let a day's last copy replace it."""
     copies = RawTables(spark, data_dir)["dvd_history"]
-    table = Table(new_folder(spark, "dvd_daily"))
+    folder = new_folder(spark, "dvd_daily")
     first = daily_copies(copies, "snapshot_ts", F.col("earliest"))
     retaken = daily_copies(copies, "snapshot_ts", F.nullif("latest", "earliest"))
-    increments.store_daily_copies(table, first, "snapshot_ts")
-    return increments.store_daily_copies(table, retaken, "snapshot_ts")
+    increments.store_daily_copies(folder, first, "snapshot_ts")
+    return increments.store_daily_copies(folder, retaken, "snapshot_ts")
 
 
 def dvd_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dated catalogue copies as type-2 ranges of unchanged stock."""
-    return materialize(stock_ranges(RawTables(spark, data_dir)["dvd_history"]), "stock_ranges")
+    ranges = stock_ranges(RawTables(spark, data_dir)["dvd_history"])
+    return new_table(spark, "stock_ranges").replace(ranges)
 
 
 def fact_review_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from reelmart.queries.inputs import Inputs
 from reelmart.reports import dashboard, inventory
 from reelmart.sources.csv_lines import sifted_rows
 from reelmart.sources.landing import archived_lines
-from reelmart.sources.tables import Table
-from reelmart.sources.workspace import new_folder
+from reelmart.sources.workspace import new_table
 
 
 def most_stocked_dvd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +49,6 @@ def stock_against_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def queue_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DVDs that more members have on their delivered wish lists than there are copies."""
     data = Inputs(spark, data_dir)
-    quarantine = Table(new_folder(spark, "quarantine"))
+    quarantine = new_table(spark, "quarantine")
     queue = sifted_rows(archived_lines(data["landing_lines"]), QUEUE, quarantine)
     return inventory.queue_shortfall(queue, data["dvd"])

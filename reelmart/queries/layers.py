@@ -14,7 +14,7 @@ from reelmart.queries.schedule import DELIVERY_TIME, RUN_DATE, RUN_TIME
 from reelmart.reports.dashboard import as_feed
 from reelmart.sources.landing import Landing
 from reelmart.sources.tables import publish_view
-from reelmart.sources.workspace import materialize, new_folder
+from reelmart.sources.workspace import new_folder, new_table
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -39,10 +39,16 @@ def dimension_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stg_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged members: every version with its plan, zipcode and a current flag."""
+    staged = staging.stg_member(Inputs(spark, data_dir).member_history, RUN_TIME)
+    return new_table(spark, "stg_member").replace(staged)
+
+
 def dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the member dimension: every version, with initials, defaults and a current flag."""
     staged = staging.stg_member(Inputs(spark, data_dir).member_history, RUN_TIME)
-    return materialize(dimensions.dim_members(staged), "dim_members")
+    return new_table(spark, "dim_members").replace(dimensions.dim_members(staged))
 
 
 def dvd_catalogue_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,24 +60,25 @@ def fact_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the member fact: value and discount for each pair of a member's rentals and payments."""
     data = Inputs(spark, data_dir)
     fact = member_fact.fact_member(data.member_measures, data["rental"], data["dvd"], data["payment"])
-    return materialize(fact, "fact_member")
+    return new_table(spark, "fact_member").replace(fact)
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inventory fact: stock totals and the percentage in stock of each DVD."""
-    return materialize(Inputs(spark, data_dir).fact_inventory, "fact_inventory")
+    return new_table(spark, "fact_inventory").replace(Inputs(spark, data_dir).fact_inventory)
 
 
 def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the review fact: each member's mean stars per genre and month."""
-    return materialize(Inputs(spark, data_dir).fact_review, "fact_review")
+    fact = Inputs(spark, data_dir).fact_review
+    return new_table(spark, "fact_review", partition_by="monthid").replace(fact)
 
 
 def inventory_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store true month-end stock per DVD, from the dated copies of the catalogue."""
     data = Inputs(spark, data_dir)
     fact = inventory_fact.inventory_month_end(data["dvd_history"], data["genre"], data["rating"])
-    return materialize(fact, "inventory_month_end")
+    return new_table(spark, "inventory_month_end", partition_by="monthid").replace(fact)
 
 
 def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,10 @@ DIMENSION_LAYER_BUILD = f"""
 SELECT table_name, if(table_name = 'dim_date', 'view', 'table') AS stored_as, row_count, key_count
 FROM ({_DIMENSION_COUNTS})"""
 
+STG_MEMBER = f"""
+SELECT *, {common.RUN_TIME} AS ingestion_timestamp, if(valid_to IS NULL, 'Y', 'N') AS current_flag
+FROM ({common.MEMBER_VERSIONS})"""
+
 DIM_MEMBERS = f"""
 SELECT memberid, memberfirstname, memberlastname,
        left(memberfirstname, 1) || left(memberlastname, 1) AS memberinitials,

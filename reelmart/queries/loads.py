@@ -17,10 +17,16 @@ from reelmart.plans.cleaning import clean_column
 from reelmart.plans.raw_layer import RawLayer
 from reelmart.queries.schedule import DELIVERY_TIME
 from reelmart.sources.csv_export import export_tables, read_csv, write_csv
-from reelmart.sources.csv_lines import LENIENT, CsvSource, bad_lines, in_folders_of, judge_lines
+from reelmart.sources.csv_lines import (
+    LENIENT,
+    CsvSource,
+    bad_lines,
+    checked_delivery,
+    in_folders_of,
+    judge_lines,
+)
 from reelmart.sources.landing import Landing, archived_lines
-from reelmart.sources.tables import Table
-from reelmart.sources.workspace import new_folder
+from reelmart.sources.workspace import new_folder, new_table
 
 EXPORT_LIST = ("dvd", "payment", "payment_history", "rental", "genre")
 
@@ -68,7 +74,15 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every line that the lenient loads reject and why, so that it can be repaired."""
     lines = archived_lines(RawTables(spark, data_dir)["landing_lines"])
     judged = judge_lines(lines, [source for source in CSV_SOURCES if source.format == LENIENT])
-    return Table(new_folder(spark, "quarantine")).replace_partitions(bad_lines(judged), "source")
+    return new_table(spark, "quarantine", partition_by="source").replace(bad_lines(judged))
+
+
+def csv_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each file that a whole-file load would refuse, where it first goes wrong and why."""
+    lines = archived_lines(RawTables(spark, data_dir)["landing_lines"])
+    sources = [source for source in CSV_SOURCES if source.format.whole_files]
+    with checked_delivery(lines, sources) as delivery:
+        return new_table(spark, "failed_files").replace(delivery.failed_files())
 
 
 def lake_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:

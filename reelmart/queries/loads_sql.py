@@ -38,6 +38,17 @@ CSV_REJECT_REPORT = " UNION ALL ".join(
     if file_format == "lenient"
 )
 
+CSV_FAILED_FILES = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, file_path, count(reason) AS bad_lines,
+           count(*) - count(reason) AS good_lines,
+           min(line_no) FILTER (reason IS NOT NULL) AS first_bad_line,
+           first(reason ORDER BY line_no) FILTER (reason IS NOT NULL) AS reason
+    FROM ({judged_lines(source)}) GROUP BY file_path HAVING bad_lines > 0"""
+    for source, (file_format, _) in FILE_LAYOUTS.items()
+    if file_format != "lenient"
+)
+
 REVIEW_CSV_EXPORT = "SELECT * REPLACE (nullif(reviewcomment, '') AS reviewcomment) FROM dvdreview"
 
 PERSON_NAME_CLEAN = f"""

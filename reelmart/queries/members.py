@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.queries.inputs import Inputs
 from reelmart.queries.schedule import RUN_DATE
 from reelmart.reports import dashboard, members
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import new_table
 
 
 def member_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +46,22 @@ def discount_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.discount_offers(data.members, data["membership"], RUN_DATE)
 
 
+def discount_tier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more days each member must stay to earn their next discount, and what that is."""
+    data = Inputs(spark, data_dir)
+    return members.tier_outlook(data.members, data["membership"], RUN_DATE)
+
+
+def payment_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unpaid stretches between payments, which member value counts as if they were paid."""
+    return members.payment_lapses(Inputs(spark, data_dir)["payment"])
+
+
 def member_value_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each member's value and discount at the last twelve month ends."""
     data = Inputs(spark, data_dir)
     values = members.month_end_values(data.member_history, data["membership"], RUN_DATE)
-    return materialize(values, "member_value_monthly")
+    return new_table(spark, "member_value_monthly", partition_by="monthid").replace(values)
 
 
 def member_overview(spark: SparkSession, data_dir: str) -> DataFrame:

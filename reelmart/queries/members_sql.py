@@ -50,6 +50,25 @@ GROUP BY stateid, statename"""
 DISCOUNT_OFFERS = f"""
 SELECT memberid, membershipid, membervalue, discount FROM ({common.VALUED_MEMBERS})"""
 
+DISCOUNT_TIER_OUTLOOK = f"""
+WITH rising AS (
+    SELECT memberid, membershipid, membershipsincedate, membervalue AS value_now,
+           discount AS discount_now,
+           (if(worth < 200 * 3000, 200, 300) * 3000 - worth + cents - 1) // cents AS days_to_go
+    FROM ({common.VALUED_MEMBERS}) WHERE cents > 0 AND worth < 300 * 3000)
+SELECT memberid, value_now AS membervalue, discount_now AS discount, days_to_go,
+       later.discount AS next_discount
+FROM ({common.valued("FROM rising", f"{common.RUN_DATE} + days_to_go::INT")}) later"""
+
+PAYMENT_LAPSES = """
+WITH periods AS (
+    SELECT DISTINCT memberid, amountpaiddate::DATE AS paid_on, amountpaiduntildate::DATE AS until
+    FROM payment WHERE amountpaid > 0 AND until >= paid_on)
+SELECT a.memberid, a.until + 1 AS first_day, min(b.paid_on) - 1 AS last_day,
+       min(b.paid_on) - a.until - 1 AS unpaid_days
+FROM periods a JOIN periods b ON b.memberid = a.memberid AND b.until > a.until
+GROUP BY a.memberid, a.until HAVING unpaid_days > 0"""
+
 MEMBER_VALUE_BACKFILL = f"""
 SELECT {common.month_of("month_end")} AS monthid, memberid, membershipid, membervalue, discount
 FROM ({common.valued(_VERSIONS_AT_MONTH_ENDS, "month_end")})"""

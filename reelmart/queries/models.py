@@ -9,7 +9,7 @@ from reelmart.queries.schedule import HOLD_OUT_FROM, RUN_DATE
 
 
 def bias_adjusted_dvd_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each DVD's stars with the effect of harsh and generous reviewers removed."""
+    """Each DVD's stars with the effect of harsh and generous members removed."""
     return ratings.adjusted_ratings(RawTables(spark, data_dir)["dvdreview"])
 
 

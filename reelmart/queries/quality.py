@@ -1,16 +1,21 @@
 """Data-quality checks and profiles. A check that returns no rows has passed."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.mart import checks, staging
 from reelmart.mart.members import without_password
-from reelmart.mart.sources import STOCK_COUNTS
+from reelmart.mart.sources import CITY, CREDIT, PERSON, QUEUE, ROLE, STOCK_COUNTS
 from reelmart.operators.profiling import exact_profiles
 from reelmart.operators.quality import failing_rows, has_negative, run_checks, unaccepted_values
 from reelmart.operators.sets import stack
 from reelmart.queries.inputs import Inputs
 from reelmart.queries.schedule import RUN_TIME
+from reelmart.sources.csv_lines import checked_delivery
+from reelmart.sources.landing import archived_lines
+from reelmart.sources.workspace import new_table
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +29,14 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(staged, checks.staging_checks(RUN_TIME))
 
 
+def check_file_only_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of the declared constraints on cities, people, roles, credits and wish lists."""
+    data, sources = Inputs(spark, data_dir), (CITY, ROLE, PERSON, CREDIT, QUEUE)
+    with checked_delivery(archived_lines(data["landing_lines"]), sources) as delivery:
+        tables = ChainMap({source.name: delivery.accepted(source) for source in sources}, data)
+        return new_table(spark, "check_results").replace(run_checks(tables, checks.file_only_checks()))
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once."""
     return checks.repeated_key_report(Inputs(spark, data_dir))

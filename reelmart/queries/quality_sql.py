@@ -21,12 +21,18 @@ def column_profiles(*tables: str) -> str:
     )
 
 
-QUALITY_CHECK_SUITE = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS failures,
-           count(*) = 0 AS passed
-    FROM {failing}"""
-    for table, check, failing in (
+def _failure_counts(checks: list[tuple[str, str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{check}' AS check_name, count(*) AS failures,
+               count(*) = 0 AS passed
+        FROM {failing}"""
+        for table, check, failing in checks
+    )
+
+
+QUALITY_CHECK_SUITE = _failure_counts(
+    [
         ("stg_dvd", "dvdid_unique", "(SELECT dvdid FROM dvd GROUP BY dvdid HAVING count(dvdid) > 1)"),
         ("stg_dvd", "dvdid_not_null", "dvd WHERE dvdid IS NULL"),
         ("stg_dvd", "dvdtitle_not_empty", "dvd WHERE trim(dvdtitle, ' ') = ''"),
@@ -36,7 +42,44 @@ QUALITY_CHECK_SUITE = " UNION ALL ".join(
         ("stg_member", "memberid_not_null", f"{_VERSIONS} WHERE memberid IS NULL"),
         ("stg_member", "memberaddres_not_empty", f"{_VERSIONS} WHERE trim(memberaddres, ' ') = ''"),
         ("stg_payment", "membership_cost", "payment WHERE amountpaid <> 20 AND amountpaid <> 25"),
-    )
+    ]
+)
+
+_FILE_ONLY_TABLES = ", ".join(
+    f"{source} AS ({common.loaded_lines(source)})"
+    for source in ("city", "role", "movieperson", "moviepersonrole", "rentalqueue")
+)
+
+CHECK_FILE_ONLY_TABLES = f"WITH {_FILE_ONLY_TABLES}" + _failure_counts(
+    [
+        (table, f"{key}_unique", f"(SELECT {key} FROM {table} GROUP BY ALL HAVING count(*) > 1)")
+        for table, key in (("city", "cityid"), ("role", "roleid"), ("movieperson", "personid"))
+    ]
+    + [
+        (
+            table,
+            f"{key}_known",
+            f"(SELECT {key} FROM {table} WHERE {key} IS NOT NULL EXCEPT SELECT {key} FROM {parent})",
+        )
+        for table, key, parent in (
+            ("zipcode", "cityid", "city"),
+            ("moviepersonrole", "personid", "movieperson"),
+            ("moviepersonrole", "roleid", "role"),
+            ("moviepersonrole", "dvdid", "dvd"),
+            ("rentalqueue", "memberid", "member_extract"),
+            ("rentalqueue", "dvdid", "dvd"),
+        )
+    ]
+    + [
+        (table, f"{column}_fits", f"{table} WHERE length({column}) > {width}")
+        for table, column, width in (
+            ("city", "cityname", 100),
+            ("role", "rolename", 256),
+            ("movieperson", "personfirstname", 256),
+            ("movieperson", "personlastname", 256),
+            ("movieperson", "personinitial", 256),
+        )
+    ]
 )
 
 CHECK_UNIQUE_KEYS = " UNION ALL ".join(

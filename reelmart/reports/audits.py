@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import any_of, differs
 from reelmart.functions.numeric import or_zero
-from reelmart.functions.temporal import date_of, days_between
+from reelmart.functions.temporal import date_of, days_between, month_id
 from reelmart.mart.member_fact import member_row_counts
 from reelmart.mart.members import MEMBER_TRACKING, current_members, without_password
 from reelmart.mart.sources import DVD
@@ -43,6 +43,28 @@ def late_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def unrented_reviews(reviews: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per month of review, how many were of a DVD that their author had not asked for by that day.
+
+    Both sides are reduced to a member and DVD first, so a hot pair is few rows in the join.
+    """
+    pair = ["memberid", "dvdid"]
+    written = reviews.groupBy(*pair, date_of("reviewdate").alias("day")).agg(F.count("*").alias("rows"))
+    rented = rental.groupBy(*pair).agg(
+        F.count("*").alias("rentals"), F.min(date_of("rentalrequestdate")).alias("first_request")
+    )
+    kinds = {
+        "reviews": F.lit(True),
+        "never_rented": F.isnull("rentals"),
+        "rented_later": F.col("first_request") > F.col("day"),
+    }
+    return (
+        written.join(rented, pair, "left")
+        .groupBy(month_id("day").alias("monthid"))
+        .agg(*[or_zero(F.sum(F.when(holds, F.col("rows")))).alias(name) for name, holds in kinds.items()])
+    )
+
+
 def member_changes(extracts: DataFrame) -> DataFrame:
     """Per extract and attribute, how many members' values differ from their previous extract."""
     rows = without_password(extracts).distinct()

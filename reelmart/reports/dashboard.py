@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.mart.staging import CALENDAR
+from reelmart.operators.joins import NO_HOT_KEYS
 from reelmart.operators.ranking import top_rows
 from reelmart.operators.sets import exclude_tuples, stack
 from reelmart.operators.star import Dimension, star_query
@@ -23,7 +24,7 @@ def top_titles_in_stock(fact_inventory: DataFrame, dvd: DataFrame, count: int =
     """The titles with the highest summed percentage in stock. DVDs that share a title add up."""
     totals = star_query(
         fact_inventory,
-        [Dimension(dvd, "dvdid", ["dvdtitle"])],
+        [Dimension(dvd, "dvdid", ["dvdtitle"], hot=NO_HOT_KEYS)],
         by=["dvdtitle"],
         measures={"stock_percentage": F.sum("dvdpercentagestock")},
     )
@@ -45,7 +46,7 @@ def member_genre_ratings(
     return star_query(
         fact_review,
         [
-            Dimension(members, "memberid", required=True),
+            Dimension(members, "memberid", required=True, hot=NO_HOT_KEYS),
             Dimension(genre, "genreid", ["genrename"]),
             Dimension(months, "monthid", ["year", "month"]),
         ],

@@ -12,6 +12,7 @@ from reelmart.mart.inventory_fact import stock_percentage
 from reelmart.mart.sources import STOCK_COUNTS
 from reelmart.operators.history import Tracking, versions
 from reelmart.operators.intervals import monthly_peaks
+from reelmart.operators.joins import NO_HOT_KEYS
 from reelmart.operators.star import Dimension, star_query
 
 STOCK_TRACKING = Tracking(keys=("dvdid",), copied_at="snapshot_ts", tracked=STOCK_COUNTS)
@@ -30,7 +31,7 @@ def inventory_star_report(
     return star_query(
         fact_inventory,
         [
-            Dimension(dvd, "dvdid", ["dvdquantityonhand"]),
+            Dimension(dvd, "dvdid", ["dvdquantityonhand"], hot=NO_HOT_KEYS),
             Dimension(genre, "genreid", ["genrename"]),
             Dimension(rating, "ratingid", ["ratingname"]),
         ],

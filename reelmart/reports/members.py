@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.numeric import or_zero, to_two_places
-from reelmart.functions.temporal import date_of, month_id, year_of
+from reelmart.functions.numeric import Tier, or_zero, tiered_rate, to_two_places
+from reelmart.functions.temporal import date_of, days_between, month_id, year_of
 from reelmart.functions.text import empty_to_null, lower_ascii
-from reelmart.mart.members import located_members, valued_members
+from reelmart.mart.members import DAYS_PER_MONTH, DISCOUNT_TIERS, located_members, valued_members
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import HotKeys, lookup
 from reelmart.operators.ranking import top_rows
 from reelmart.operators.star import Dimension, star_query
 
@@ -38,6 +38,52 @@ def discount_offers(members: DataFrame, membership: DataFrame, as_of: date) -> D
     return valued.select("memberid", "membershipid", "membervalue", "discount")
 
 
+def tier_outlook(
+    members: DataFrame, membership: DataFrame, as_of: date, tiers: Sequence[Tier] = DISCOUNT_TIERS
+) -> DataFrame:
+    """For each member below a tier, the days until they reach it and the discount they get then."""
+    price, value = F.col("membershipmonthlyprice"), F.col("exact_value")
+    bounds = sorted(tier.at_least for tier in tiers if tier.at_least is not None)
+    next_bound = F.coalesce(*[F.when(value < bound, bound) for bound in bounds])
+    days_needed = F.ceil(F.try_divide(next_bound * DAYS_PER_MONTH, price)).cast("int")
+    value_then = price * F.col("days_needed") / DAYS_PER_MONTH
+    return (
+        valued_members(members, membership, F.lit(as_of), tiers)
+        .where((price > 0) & (value < bounds[-1]))
+        .withColumn("days_needed", days_needed)
+        .select(
+            "memberid",
+            "membervalue",
+            "discount",
+            (F.col("days_needed") - days_between("membershipsincedate", F.lit(as_of))).alias("days_to_go"),
+            to_two_places(price * tiered_rate(value_then, tiers)).alias("next_discount"),
+        )
+    )
+
+
+def payment_lapses(payment: DataFrame) -> DataFrame:
+    """The stretches between a member's paid periods that no payment covers, both ends inclusive.
+
+    A positive payment covers the days from its date through its paid-until date. Payments are
+    reduced to one row per member and day first, so the calendar bounds a member's window.
+    """
+    paid_on, until = date_of("amountpaiddate"), date_of("amountpaiduntildate")
+    earlier = Window.partitionBy("memberid").orderBy("paid_on").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        payment.where((F.col("amountpaid") > 0) & (until >= paid_on))
+        .groupBy("memberid", paid_on.alias("paid_on"))
+        .agg(F.max(until).alias("until"))
+        .withColumn("covered", F.max("until").over(earlier))
+        .select(
+            "memberid",
+            F.date_add("covered", 1).alias("first_day"),
+            F.date_sub("paid_on", 1).alias("last_day"),
+            (days_between("covered", "paid_on") - 1).alias("unpaid_days"),
+        )
+        .where(F.col("unpaid_days") > 0)
+    )
+
+
 def state_popularity(members: DataFrame, zipcode: DataFrame, states: DataFrame) -> DataFrame:
     """Every state with its number of members and its place. Only the states are ranked."""
     residents = located_members(members, zipcode, states).groupBy("stateid").count()
@@ -167,18 +213,15 @@ def linked_accounts(extracts: DataFrame) -> DataFrame:
     """
     phone = F.concat(F.lit("phone:"), F.nullif("memberphone", F.lit(0)).cast("string"))
     email = F.concat(F.lit("email:"), empty_to_null(lower_ascii(F.trim("memberemail"))))
-    holders = (
-        extracts.select("memberid", F.explode(F.array(phone, email)).alias("contact"))
-        .where(F.isnotnull("contact"))
-        .distinct()
-    )
+    contacts = extracts.select("memberid", F.explode(F.array(phone, email)).alias("contact")).dropna()
+    holders = contacts.distinct()
     shared = (
         holders.groupBy("contact")
         .agg(F.min("memberid").alias("lowest"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    edges = lookup(holders, shared, "contact", "inner").select("memberid", "lowest")
-    roots = connected_components(edges).toDF("memberid", "root")
+    edges = lookup(holders, shared, "contact", "inner", hot=HotKeys(contacts, "contact"))
+    roots = connected_components(edges.select("memberid", "lowest")).toDF("memberid", "root")
     accounts = (
         extracts.groupBy("memberid")
         .agg(F.min("membershipsincedate").alias("since"))
@@ -188,4 +231,4 @@ def linked_accounts(extracts: DataFrame) -> DataFrame:
     groups = accounts.groupBy("group_id").agg(
         F.count("*").alias("accounts"), F.min("since").alias("customer_since")
     )
-    return lookup(accounts.drop("since"), groups, "group_id")
+    return lookup(accounts.drop("since"), groups, "group_id", hot=HotKeys(roots, "root"))

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numeric import exact_ratio, to_two_places
 from reelmart.functions.temporal import year_of
-from reelmart.operators.joins import lookup
-from reelmart.operators.ranking import first_free_positions, number_within, top_per_group
+from reelmart.operators.joins import NO_HOT_KEYS, HotKeys, lookup
+from reelmart.operators.ranking import (
+    at_positions,
+    first_free_positions,
+    number_within,
+    top_per_group,
+)
 from reelmart.operators.star import Dimension, star_query
 
 
@@ -57,9 +62,16 @@ def genre_recommendations(
     tastes = preferred_genre(reviews, dvd).select("memberid", "genreid")
     had = rental.select("memberid", "dvdid").union(reviews.select("memberid", "dvdid"))
     placed = lookup(had, ranking.select("dvdid", "genreid", "position"), "dvdid", "inner")
-    taken = lookup(placed, tastes, ["memberid", "genreid"], "left_semi")
+    taken = lookup(
+        placed,
+        tastes.withColumnRenamed("genreid", "preferred"),
+        "memberid",
+        "left_semi",
+        where=F.col("genreid") == F.col("preferred"),
+        hot=HotKeys(had, "memberid"),
+    )
     picks = first_free_positions(tastes, taken, count)
-    return lookup(picks, ranking, ["genreid", "position"], "inner").select(
+    return at_positions(picks, ranking, "genreid", count).select(
         "memberid", "place", "genreid", "dvdid", to_two_places("mean").alias("dvd_avg_stars")
     )
 
@@ -68,10 +80,11 @@ def review_star_report(
     fact_review: DataFrame, members: DataFrame, genre: DataFrame, months: DataFrame
 ) -> DataFrame:
     """The review fact by genre, year, and the year in which the current members joined."""
+    joined_year = year_of("membershipsincedate").alias("joined_year")
     return star_query(
         fact_review,
         [
-            Dimension(members, "memberid", [year_of("membershipsincedate").alias("joined_year")]),
+            Dimension(members, "memberid", [joined_year], hot=NO_HOT_KEYS),
             Dimension(genre, "genreid", ["genrename"]),
             Dimension(months, "monthid", ["year"]),
         ],

@@ -38,6 +38,7 @@ UNQUOTED = {
 
 def write_csv(rows: DataFrame, folder: Location, options: Mapping = LOSSLESS) -> None:
     """Replace the folder by the rows, with a header in each file. Null is an empty field."""
+    folder.require_replaceable()
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
     writer.options(**options).csv(folder.path)
 

@@ -2,16 +2,18 @@
 
 Spark's own CSV reader is too forgiving for a load that must account for every line: it accepts
 ``+5`` and ``2023-1-5``, drops lines of spaces, ignores required fields, and judges only the
-columns that a query happens to select. So files are read as text. One pattern per source decides
-whether a line is good, and only good lines are split and cast.
+columns that a query happens to select. So files are read as text. A pattern made from the schema
+decides whether a line is good, and only good lines are split and cast.
 
 Frames of lines have ``file_path`` (whose first folder names the source), ``line_position``
 (anything that sorts in file order) and ``line_text``.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,13 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from reelmart.functions.columns import any_of
+from reelmart.functions.columns import differs
+from reelmart.functions.numeric import or_zero
 from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_per_group
+from reelmart.session import cached
 from reelmart.sources.tables import Table
+from reelmart.sources.workspace import materialize
 
 ORIGIN = ("file_path", "line_position")
 
@@ -67,7 +72,7 @@ def _whole_number_up_to(limit: int) -> str:
 
 
 # The written forms of a 64-bit integer and of a real time as yyyy-MM-dd HH:mm:ss.
-_LONG = f"{_whole_number_up_to(2**63 - 1)}|-{_whole_number_up_to(2**63)}"
+_LONG = f"-?{_whole_number_up_to(2**63 - 1)}|-0*{2**63}"
 _DAY_OF_ANY_YEAR = (
     r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
@@ -105,20 +110,22 @@ def _line_form(source: CsvSource, typed: bool, filled: bool) -> str:
         guard = f"(?!{empty}{_FIELD_END})" if filled and not field.nullable else ""
         # An atomic group is never tried again, which keeps the time for a bad line linear.
         fields.append(f"{guard}(?>(?:{form})(?={_FIELD_END}))")
-    return rf"\A{','.join(fields)}\z"
+    return ",".join(fields)
 
 
-def _fault(source: CsvSource) -> Column:
-    line = F.col("line_text")
-    fault = F.when(line.rlike(_line_form(source, typed=True, filled=True)), None)
-    if source.format.quoted:
-        any_fields = rf"\A(?:(?:{_QUOTABLE_FIELD}),)*+(?:{_QUOTABLE_FIELD})\z"
-        fault = fault.when(~line.rlike(any_fields), "bad_quote")
-    return (
-        fault.when(~line.rlike(_line_form(source, typed=False, filled=False)), "field_count")
-        .when(~line.rlike(_line_form(source, typed=True, filled=False)), "bad_value")
-        .otherwise("missing_required")
-    )
+def _quoting_form(source: CsvSource) -> str:
+    """A line whose enclosing quotes, if its format has any, are all closed in the right place."""
+    return f"(?:(?:{_QUOTABLE_FIELD}),)*+(?:{_QUOTABLE_FIELD})" if source.format.quoted else "(?s:.*)"
+
+
+def _has_form(sources: Sequence[CsvSource], form: Callable[[CsvSource], str]) -> Column:
+    """Whether a line has the form of its own source.
+
+    The source's name selects a branch of a single pattern. With one test per source, the
+    generated method would grow too large for the JVM to compile.
+    """
+    branches = "|".join(f"{re.escape(source.name)}/{form(source)}" for source in sources)
+    return F.concat_ws("/", "source", "line_text").rlike(rf"\A(?:{branches})\z")
 
 
 def source_of(file_path: str) -> Column:
@@ -128,7 +135,7 @@ def source_of(file_path: str) -> Column:
 
 def in_folders_of(sources: Sequence[CsvSource]) -> Column:
     """Whether a line's file belongs to one of the sources. Parquet scans can push it down."""
-    return any_of(F.col("file_path").startswith(f"{source.name}/") for source in sources)
+    return F.expr(" OR ".join(f"startswith(file_path, '{source.name}/')" for source in sources))
 
 
 def judge_lines(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
@@ -137,9 +144,14 @@ def judge_lines(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     The reason is the first that applies of ``bad_quote``, ``field_count``, ``bad_value`` and
     ``missing_required``. Empty lines are neither good nor bad and have no reason.
     """
-    reason = F.when(F.col("line_text") == "", None)
-    for source in sources:
-        reason = reason.when(F.col("source") == source.name, _fault(source))
+    good = _has_form(sources, partial(_line_form, typed=True, filled=True))
+    reason = (
+        F.when((F.col("line_text") == "") | good, None)
+        .when(~_has_form(sources, _quoting_form), "bad_quote")
+        .when(~_has_form(sources, partial(_line_form, typed=False, filled=False)), "field_count")
+        .when(~_has_form(sources, partial(_line_form, typed=True, filled=False)), "bad_value")
+        .otherwise("missing_required")
+    )
     named = lines.where(in_folders_of(sources)).withColumn("source", source_of("file_path"))
     return named.withColumn("reason", reason)
 
@@ -200,35 +212,50 @@ class Delivery:
         """Every bad line, whether or not it failed its file."""
         return bad_lines(self.lines)
 
+    def failed_files(self) -> DataFrame:
+        """Each failed file with its first bad line's position and reason, but not its text.
+
+        That keeps passwords out of a report that is meant for whoever sent the file.
+        """
+        bad_position = F.when(F.isnotnull("reason"), F.col("line_position"))
+        return (
+            self.lines.where("failed")
+            .groupBy("source", "file_path")
+            .agg(
+                F.count("reason").alias("bad_lines"),
+                F.count_if(F.isnull("reason")).alias("good_lines"),
+                F.min(bad_position).alias("first_bad_line"),
+                F.min_by("reason", bad_position).alias("reason"),
+            )
+        )
 
-@contextmanager
-def checked_delivery(lines: DataFrame, sources: Sequence[CsvSource]) -> Iterator[Delivery]:
-    """Apply the rules that span a file: skip its first non-empty line, fail it for a bad one.
 
-    Lines are judged once and cached while the block runs. Files are summed up by partial
-    aggregates and the verdicts looked up again, so no file has to pass through a single task.
-    """
-    with_header = F.col("source").isin([source.name for source in sources if source.format.header])
-    all_or_nothing = F.col("source").isin(
-        [source.name for source in sources if source.format.whole_files]
-    )
-    candidate = F.when(with_header & (F.col("line_text") != ""), F.col("line_position"))
+def _verdicts(judged: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
+    """Per file, the position of its ``header``, its other ``bad_lines`` and whether it ``failed``."""
+    source = F.col("source")
+    has_header = source.isin([each.name for each in sources if each.format.header])
+    all_or_nothing = source.isin([each.name for each in sources if each.format.whole_files])
+    candidate = F.when(has_header & (F.col("line_text") != ""), F.col("line_position"))
     bad = F.isnotnull("reason").cast("long")
-    judged = judge_lines(lines, sources).persist()
-    verdicts = (
+    return (
         judged.groupBy("source", "file_path")
         .agg(
             F.min(candidate).alias("header"),
-            (F.sum(bad) - F.coalesce(F.min_by(bad, candidate), F.lit(0))).alias("bad_lines"),
+            (F.sum(bad) - or_zero(F.min_by(bad, candidate))).alias("bad_lines"),
         )
         .withColumn("failed", all_or_nothing & (F.col("bad_lines") > 0))
-        .persist()
     )
-    try:
-        verdicts.count()
+
+
+@contextmanager
+def checked_delivery(lines: DataFrame, sources: Sequence[CsvSource]) -> Iterator[Delivery]:
+    """Apply the rules that span a file: skip its first non-empty line, fail it for a bad one.
+
+    Lines are judged once and cached while the block runs. Files are summed up by partial
+    aggregates and the verdicts looked up again, so no file has to pass through a single task.
+    """
+    with cached(judge_lines(lines, sources)) as judged:
+        verdicts = materialize(_verdicts(judged, sources), "verdicts")
         marked = lookup(judged, verdicts.select("file_path", "header", "failed"), "file_path")
-        data_lines = marked.where(~F.equal_null("line_position", "header")).drop("header")
+        data_lines = marked.where(differs("line_position", "header")).drop("header")
         yield Delivery(data_lines, verdicts.drop("header"))
-    finally:
-        verdicts.unpersist()
-        judged.unpersist()

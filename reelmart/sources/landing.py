@@ -11,7 +11,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.literals import empty_frame
+from reelmart.functions.numeric import or_zero
+from reelmart.operators.literals import empty_frame, small_frame
 from reelmart.operators.sizing import shuffle_width
 from reelmart.sources.csv_lines import source_of
 from reelmart.sources.location import Location
@@ -22,7 +23,8 @@ LINES_PER_PIECE = 5_000_000
 # A line's piece, the byte offset of the split that read it, and its turn within that split.
 POSITION_TYPE = "struct<piece:bigint,offset:bigint,serial:bigint>"
 
-_PIECE_SUFFIX = r"\.part-(\d+)$"
+_PIECE_MARK = ".part-"
+_PIECE_SUFFIX = rf"{re.escape(_PIECE_MARK)}(\d+)$"
 _LINES_SCHEMA = f"file_path string, line_position {POSITION_TYPE}, line_text string"
 
 
@@ -31,6 +33,10 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     return archive.select("file_path", F.col("line_no").alias("line_position"), "line_text")
 
 
+def _whole_file(name: Column) -> Column:
+    return F.regexp_replace(name, _PIECE_SUFFIX, "")
+
+
 class Landing:
     """The files under a root folder. ``file_path`` is always relative to that root."""
 
@@ -43,7 +49,7 @@ class Landing:
         folder = new_folder(archive.sparkSession, "landing")
         written, root = folder / "written", (folder / "files").make_folder()
         piece = F.expr(f"(line_no - 1) div {lines_per_piece}")
-        suffix = F.when(piece > 0, F.concat(F.lit(".part-"), piece.cast("string"))).otherwise("")
+        suffix = F.when(piece > 0, F.concat(F.lit(_PIECE_MARK), piece.cast("string"))).otherwise("")
         (
             archive.withColumn("name", F.concat("file_path", suffix))
             .repartition(shuffle_width(archive), "name")
@@ -63,17 +69,18 @@ class Landing:
 
     def stored_names(self) -> list[str]:
         """The sorted paths of all files and pieces. Marker and checksum files are left out."""
-        prefix = len(self.root.absolute_path()) + 1
-        return sorted(unquote(urlsplit(uri).path)[prefix:] for uri in self._scan().inputFiles())
+        prefix = len(urlsplit(self.root.uri).path) + 1
+        return sorted(unquote(urlsplit(uri).path[prefix:]) for uri in self._scan().inputFiles())
 
-    def waiting(self, sources: Collection[str], loaded: Collection[str] = ()) -> list[str]:
-        """The stored names in those sources' folders that belong to no loaded file."""
+    def waiting(self, sources: Collection[str], loaded: DataFrame | None = None) -> list[str]:
+        """The stored names in those sources' folders that belong to no ``file_path`` of a ledger."""
         folders = tuple(f"{source}/" for source in sources)
-        return [
-            name
-            for name in self.stored_names()
-            if name.startswith(folders) and re.sub(_PIECE_SUFFIX, "", name) not in loaded
-        ]
+        names = [name for name in self.stored_names() if name.startswith(folders)]
+        if loaded is None:
+            return names
+        listed = small_frame(self.root.spark, [(name,) for name in names], "name string")
+        unloaded = listed.withColumn("file_path", _whole_file(F.col("name")))
+        return sorted(row.name for row in unloaded.join(loaded, "file_path", "left_anti").collect())
 
     def listing(self) -> DataFrame:
         """``file_path``, ``source``, ``size_bytes`` and ``line_count`` of each file with content."""
@@ -103,22 +110,22 @@ class Landing:
         return self.root.spark.read.text(self.root.path, recursiveFileLookup=True)
 
     def _file_path(self, uri: Column) -> Column:
-        path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        relative = F.substr(decoded, F.lit(len(self.root.absolute_path()) + 2))
-        return F.regexp_replace(relative, _PIECE_SUFFIX, "")
+        """This runs for every line, so the rare cases that need decoding are tested for first."""
+        root = urlsplit(self.root.uri)
+        folder = f"{root.path}/"
+        start = F.locate(folder, uri, len(root.scheme) + len(root.netloc) + 2) + len(folder)
+        name = F.substr(uri, start)
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        is_plain = ~uri.contains("%") & ~uri.contains(_PIECE_MARK)
+        return F.when(is_plain, name).otherwise(_whole_file(decoded))
 
     def _as_lines(self, text: DataFrame) -> DataFrame:
-        piece = F.regexp_extract("_metadata.file_name", _PIECE_SUFFIX, 1)
-        position = F.struct(
-            F.concat(F.lit("0"), piece).cast("long").alias("piece"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            (F.lit(0).cast("long") if text.isStreaming else F.monotonically_increasing_id()).alias(
-                "serial"
-            ),
-        )
+        name = F.col("_metadata.file_name")
+        piece = F.when(name.contains(_PIECE_MARK), F.regexp_extract(name, _PIECE_SUFFIX, 1))
+        serial = F.lit(0) if text.isStreaming else F.monotonically_increasing_id()
+        position = F.struct(or_zero(piece.try_cast("long")), "_metadata.file_block_start", serial)
         return text.select(
             self._file_path(F.col("_metadata.file_path")).alias("file_path"),
-            position.alias("line_position"),
+            position.cast(POSITION_TYPE).alias("line_position"),
             F.col("value").alias("line_text"),
         )

@@ -2,65 +2,80 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
+class _Hadoop:
+    """Handles into the JVM, looked up once and shared by all locations under one root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.files = self.path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Location:
     """A file or folder, such as ``hdfs:///warehouse`` or ``/data/landing``.
 
     Its methods handle names and small marker files. Rows always go through Spark.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, hadoop: _Hadoop | None = None):
+        self.spark = spark
+        self.path = path
+        self._hadoop = hadoop or _Hadoop(spark, path)
+
+    def __repr__(self) -> str:
+        return f"Location({self.path!r})"
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self._hadoop)
 
     @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _handle(self):
+        return self._hadoop.path(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+    def uri(self) -> str:
+        """The full, percent-encoded URI, as Spark reports it for files."""
+        return self._hadoop.files.makeQualified(self._handle).toUri().toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._file_system.exists(self._hadoop_path)
+        return self._hadoop.files.exists(self._handle)
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with the prefix; none if it is missing."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in self._hadoop.files.listStatus(self._handle))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def require_replaceable(self) -> None:
+        """Refuse a folder that holds anything but the output, whole or not, of a Spark write."""
+        if (self / "_SUCCESS").exists():
+            return
+        for name in self.names():
+            if not name.startswith(("part-", "_", ".")) and "=" not in name:
+                raise FileExistsError(f"{self.path} holds {name}, which no job has written")
+
     def make_folder(self) -> Location:
         """Create this folder and its parents, if they are missing."""
-        self._file_system.mkdirs(self._hadoop_path)
+        self._hadoop.files.mkdirs(self._handle)
         return self
 
     def move_to(self, target: Location) -> None:
         """Rename to a target that must not exist yet."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._file_system.mkdirs(target._hadoop_path.getParent())
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+        self._hadoop.files.mkdirs(target._handle.getParent())
+        if not self._hadoop.files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._file_system.open(self._hadoop_path)
+        stream = self._hadoop.files.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -68,8 +83,8 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.draft")
-        stream = self._file_system.create(draft._hadoop_path, True)
+        draft = Location(self.spark, f"{self.path}.draft", self._hadoop)
+        stream = self._hadoop.files.create(draft._handle, True)
         try:
             stream.write(text.encode())
         finally:

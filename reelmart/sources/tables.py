@@ -16,10 +16,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from reelmart.operators.literals import empty_frame
 from reelmart.operators.sizing import fits_one_task
+from reelmart.session import cached
 from reelmart.sources.location import Location
 
 RUN_COLUMN = "run"
 RUN_MARKER = "_complete.json"
+SCHEMA_FILE = "_schema.json"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -47,26 +49,39 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
 class Table:
     """A Parquet folder that is replaced whole, or some partitions at a time."""
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, partition_by: str | None = None):
         self.folder = folder
+        self.partition_by = partition_by
+        self._schema_file = folder / SCHEMA_FILE
 
     def read(self) -> DataFrame:
         """The stored rows."""
+        if self._schema_file.exists():
+            return self._read_as(StructType.fromJson(json.loads(self._schema_file.read_text())))
         return self.folder.spark.read.parquet(self.folder.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows as a full refresh, and return the stored table."""
-        _overwriter(rows, None, "static").parquet(self.folder.path)
-        return self._read_as(rows.schema)
+        self.folder.require_replaceable()
+        return self._write(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that the rows fall in and no other; return the stored table."""
-        writer = _overwriter(_gathered(rows, partition_by), partition_by, "dynamic")
-        writer.parquet(self.folder.path)
-        return self._read_as(rows.schema).select(*rows.columns)
+        if not self.partition_by:
+            raise ValueError(f"{self.folder.path} has no partitions")
+        return self._write(rows, "dynamic")
+
+    def _write(self, rows: DataFrame, scope: str) -> DataFrame:
+        arranged = _gathered(rows, self.partition_by) if self.partition_by else rows
+        _overwriter(arranged, self.partition_by, scope).parquet(self.folder.path)
+        # Partition folders tell neither their column's type nor its place, and there may be none.
+        if self.partition_by and not self._schema_file.exists():
+            self._schema_file.write_text(rows.schema.json())
+        return self._read_as(rows.schema)
 
     def _read_as(self, schema: StructType) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        return rows.select(*schema.names) if self._schema_file.exists() else rows
 
 
 class RunTable:
@@ -193,15 +208,12 @@ class MergeTable(RunTable):
             return run
         if run < runs[-1]:
             raise ValueError(f"run {run} can't follow run {runs[-1]} of {self.folder.path}")
-        changes.persist()
-        try:
+        with cached(changes):
             values = changes.select(self.partition_by).distinct().collect()
             touched = {f"{self.partition_by}={value}" for (value,) in values}
             current = dict(self._partitions(runs))
             stored = self._read_folders([current[name] for name in touched & set(current)], runs)
             self._write_partitions(combine(stored, changes), run)
-        finally:
-            changes.unpersist()
         return run
 
     def superseded(self) -> list[str]:

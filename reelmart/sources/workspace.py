@@ -28,10 +28,15 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> Table:
+    """A table in a new folder."""
+    return Table(new_folder(spark, name), partition_by)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts their lineage in a way that survives lost executors, and tells later joins how
     large they really are.
     """
-    return Table(new_folder(rows.sparkSession, purpose)).replace(rows)
+    return new_table(rows.sparkSession, purpose).replace(rows)

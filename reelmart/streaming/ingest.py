@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.operators.incremental import mark_unseen
 from reelmart.operators.literals import empty_frame
+from reelmart.session import cached
 from reelmart.sources.csv_lines import LENIENT, ORIGIN, CsvSource, bad_lines, judge_lines, typed_rows
 from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
@@ -29,14 +30,11 @@ class FileIngest:
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Judge one batch of lines, and append the rows that were not sent before."""
-        judged = judge_lines(lines, [self.source]).persist()
-        try:
+        with cached(judge_lines(lines, [self.source])) as judged:
             self.quarantine.append(bad_lines(judged), batch)
             rows = typed_rows(judged, self.source).drop(*ORIGIN).distinct()
             unseen = mark_unseen(rows, self.read(), rows.columns).where("unseen").drop("unseen")
             self.table.append(unseen, batch)
-        finally:
-            judged.unpersist()
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first file has landed."""

@@ -8,7 +8,7 @@ from reelmart.functions.columns import any_of
 from reelmart.functions.temporal import date_of
 from reelmart.mart.checks import is_wrong_fee
 from reelmart.operators.incremental import mark_unseen
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import HotKeys, lookup
 from reelmart.sources.location import Location
 from reelmart.sources.tables import AppendTable
 from reelmart.streaming.arrivals import for_each_batch
@@ -53,8 +53,9 @@ class PaymentChecks:
     def _verdicts(self, payment: DataFrame) -> DataFrame:
         distinct = payment.groupBy(*payment.columns).agg(F.count("*").alias("copies"))
         seen = self.checked.read().where("unseen") if self.checked.runs() else None
+        marked = mark_unseen(distinct, seen, ["paymentid"])
         return (
-            lookup(mark_unseen(distinct, seen, ["paymentid"]), self._members, "memberid")
+            lookup(marked, self._members, "memberid", hot=HotKeys(payment, "memberid"))
             .withColumns(
                 {
                     "wrong_amount": is_wrong_fee(),

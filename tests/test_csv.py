@@ -6,7 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,9 +75,11 @@ def test_exactly_the_64_bit_integers_are_read(spark):
 
 def test_exactly_the_real_times_are_read(spark):
     days = [f"{year:04}-02-29" for year in range(10_000)]
-    days += [f"{year}-{month:02}-{day:02}" for year in (2023, 2024) for month in range(14) for day in range(33)]
+    for year in (2023, 2024):
+        days += [f"{year}-{month:02}-{day:02}" for month in range(14) for day in range(33)]
     texts = [f"{day} 00:00:00" for day in days]
-    texts += [f"2023-01-01 {n:02}:00:00" for n in range(62)] + [f"2023-01-01 00:{n:02}:{n:02}" for n in range(62)]
+    texts += [f"2023-01-01 {n:02}:00:00" for n in range(62)]
+    texts += [f"2023-01-01 00:{n:02}:{n:02}" for n in range(62)]
 
     def real(text):
         try:
@@ -94,7 +96,7 @@ def test_money_has_at_most_ten_digits_and_two_places(spark):
     assert parsed(spark, good + bad, "amount decimal(12,2)") == expected
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(SPECIAL_TEXT, SPECIAL_TEXT), min_size=60, max_size=120))
 def test_any_text_survives_an_export(spark, texts):
     rows = small_frame(spark, texts, "one string, other string")

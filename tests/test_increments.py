@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from reelmart.plans import increments
-from reelmart.sources.tables import AppendTable, Table
+from reelmart.sources.tables import AppendTable
 from tests.support import assert_same_rows, raw_table, stopped_at
 
 
@@ -57,10 +57,10 @@ def test_a_store_of_undated_reviews_takes_every_dated_one(spark, folder):
 
 def test_a_daily_copy_replaces_its_own_day_only(spark, folder):
     first = catalogue(spark, (1, "a", day(1)), (1, "a", day(2, 9)), (2, "gone", day(2, 9)))
-    increments.store_daily_copies(Table(folder), first, "snapshot_ts")
+    increments.store_daily_copies(folder, first, "snapshot_ts")
     for _ in range(2):
         again = catalogue(spark, (3, "outdated", day(2, 12)), (1, "b", day(2, 23)))
-        stored = increments.store_daily_copies(Table(folder), again, "snapshot_ts")
+        stored = increments.store_daily_copies(folder, again, "snapshot_ts")
     expected = [(date(2023, 1, 1), 1, "a"), (date(2023, 1, 2), 1, "b")]
     assert_same_rows(stored.select("snapshot_date", "dvdid", "dvdtitle"), expected)
 
