@@ -16,21 +16,23 @@ def unseen_keys(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     return lookup(source, stored.select(*keys), keys, "left_anti")
 
 
-def mark_unseen(batch: DataFrame, stored: DataFrame | None, columns: Sequence[str]) -> DataFrame:
+def mark_unseen(batch: DataFrame, stored: DataFrame, columns: Sequence[str], partition: str) -> DataFrame:
     """The batch with ``unseen``: whether no stored row equals it on the columns, null for null.
 
-    Neither side may repeat those values. A batch that passes the size check is broadcast to
-    find its matches, so the far larger store is scanned but not shuffled.
+    Neither side may repeat those values, and they must determine the store's ``partition`` column.
+    Of a large store only the batch's partitions are scanned. If the batch passes the size check, it
+    is broadcast to find its matches there, so that the store isn't shuffled either.
     """
-    if stored is None:
-        return batch.withColumn("unseen", F.lit(True))
     matches = all_of(F.equal_null(name, f"_stored_{name}") for name in columns)
-    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in columns])
-    probes = batch.select(*columns)
-    if not fits_broadcast(known) and fits_broadcast(probes):
-        known = known.join(F.broadcast(probes), matches, "left_semi")
-    joined = batch.join(known.withColumn("_seen", F.lit(True)), matches, "left")
-    return joined.select(*batch.columns, F.isnull("_seen").alias("unseen"))
+    known = stored.selectExpr(*[f"`{name}` AS `_stored_{name}`" for name in (*columns, partition)])
+    stored_partition = F.col(f"_stored_{partition}")
+    if not fits_broadcast(known):
+        touched = [value for (value,) in batch.select(partition).distinct().collect()]
+        known = known.where(stored_partition.isin(touched))
+        if fits_broadcast(probes := batch.select(*columns)):
+            known = known.join(F.broadcast(probes), matches, "left_semi")
+    joined = batch.join(known, matches, "left")
+    return joined.select(*batch.columns, stored_partition.isNull().alias("unseen"))
 
 
 def since_high_water_mark(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import any_of, surrogate_key
+from reelmart.functions.columns import surrogate_key
 from reelmart.functions.temporal import time_literal
 from reelmart.operators.history import Tracking, opening_rows, versions
 from reelmart.sources.location import Location
@@ -37,7 +37,7 @@ class History:
         return datetime.fromisoformat(newest) if newest else None
 
     def merge_newer(self, copies: DataFrame) -> None:
-        """Merge from a source that keeps its old copies, without reading those again."""
+        """Merge from a source that keeps its old copies. None up to the newest merged one is read."""
         if newest := self.newest_copy():
             copies = copies.where(F.col(self.tracking.copied_at) > time_literal(newest))
         self.merge(copies)
@@ -82,22 +82,21 @@ class History:
         moment = self.tracking.copied_at
         identity = [*self.tracking.keys, moment]
         # Hashing skips nulls, so where they stand is hashed too.
-        row_hash = F.xxhash64(*copies.columns, *map(F.isnull, copies.columns)).alias("hash")
-        rows = copies.select(*identity, row_hash, F.lit(True).alias("given"))
+        hashed = ", ".join(f"`{name}`, `{name}` IS NULL" for name in copies.columns)
+        narrow = [*identity, f"xxhash64({hashed}) AS hash"]
+        rows = copies.selectExpr(*narrow, "true AS given")
         if newest:
             rivals = stored.where(F.col(moment) == time_literal(newest))
-            rows = rows.union(rivals.select(*identity, row_hash, F.lit(False)))
+            rows = rows.union(rivals.selectExpr(*narrow, "false"))
         keyed = rows.groupBy(*identity).agg(
             F.min("hash").alias("hash"), F.max("hash").alias("other"), F.max("given").alias("given")
         )
-        return (
-            keyed.where("given")
-            .agg(
-                F.min(moment).alias("oldest"),
-                F.max(moment).alias("newest"),
-                F.bool_or(any_of(map(F.isnull, identity))).alias("null_key"),
-                F.bool_or(F.col("hash") != F.col("other")).alias("conflict"),
-                F.bit_xor("hash").alias("content"),
-            )
-            .first()
+        has_null = " OR ".join(f"`{name}` IS NULL" for name in identity)
+        findings = keyed.where("given").selectExpr(
+            f"min(`{moment}`) AS oldest",
+            f"max(`{moment}`) AS newest",
+            f"bool_or({has_null}) AS null_key",
+            "bool_or(hash <> other) AS conflict",
+            "bit_xor(hash) AS content",
         )
+        return findings.first()

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import any_of, differs
+from reelmart.functions.columns import IdRanges, any_of, differs
 from reelmart.functions.temporal import date_of, time_literal
 from reelmart.mart import review_fact, staging
 from reelmart.mart.sources import PAYMENT, PAYMENT_HISTORY, RENTAL
@@ -61,16 +61,14 @@ class RestatedReviewFact:
 
 
 class RentalTable:
-    """Rentals stored by ranges of their id, one row each, that deliveries are merged into.
+    """Rentals, one row each, that deliveries are merged into.
 
-    New and newly returned rentals have recent ids, so a delivery rewrites few ranges. Range
-    numbers wrap around at ``ranges``, which bounds the number of folders for any ids. Both
-    settings must stay the same for the life of a table.
+    New and newly returned rentals have recent ids, so a delivery rewrites few id ranges.
     """
 
-    def __init__(self, folder: Location, ids_per_range: int = 50_000_000, ranges: int = 4096):
+    def __init__(self, folder: Location, ranges: IdRanges = IdRanges()):
         self.table = MergeTable(folder, "id_range")
-        self._id_range = f"pmod(rentalid div {ids_per_range}, {ranges})"
+        self._ranges = ranges
 
     def merge(self, rentals: DataFrame) -> None:
         """Insert the rentals, which have distinct ids, or let them replace stored ones whole."""
@@ -78,7 +76,7 @@ class RentalTable:
         def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             return upsert(stored, delivered, ["rentalid"])
 
-        self.table.merge(rentals.selectExpr("*", f"{self._id_range} AS id_range"), combine)
+        self.table.merge(rentals.select("*", self._ranges.of("rentalid")), combine)
 
     def read(self) -> DataFrame:
         """The rentals, with what the last merge did to each as ``merge_action``."""

@@ -106,10 +106,8 @@ class RawLayer:
         files = self.files().where(F.col("source").isin(list(names))).selectExpr(
             "source AS table_name", "1L AS files", "bigint(failed) AS failed_files", "bad_lines"
         )
-        rows = [
-            self.rows(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("rows_loaded"))
-            for name in names
-        ]
+        stored = concurrently(self.folder.spark, names, self.rows)
+        rows = [stored[name].selectExpr(f"'{name}' AS table_name", "1L AS rows_loaded") for name in names]
         totals = ("files", "failed_files", "bad_lines", "rows_loaded")
         return (
             stack([*rows, files, listed])

@@ -11,7 +11,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.numeric import or_zero
 from reelmart.functions.temporal import end_of_day, in_period
 from reelmart.mart import dimensions, staging
 from reelmart.mart.checks import staging_checks
@@ -192,28 +191,22 @@ def fact_steps(sources: Tables, staged: Tables, warehouse: Warehouse, run_date:
     )
 
 
-def key_counts(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
-    """``row_count`` and the distinct ``key_count`` of each table, as proof of a layer's build."""
+def _measured(tables: Tables, aggregates: Mapping[str, str]) -> DataFrame:
     return stack(
-        tables[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("key_count"),
-        )
-        for name, key in keys.items()
+        tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", aggregate)
+        for name, aggregate in aggregates.items()
     )
 
 
+def key_counts(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
+    """``row_count`` and the distinct ``key_count`` of each table, as proof of a layer's build."""
+    return _measured(tables, {name: f"count(DISTINCT {key}) AS key_count" for name, key in keys.items()})
+
+
 def control_totals(mart: Tables) -> DataFrame:
     """``row_count`` and ``control_total`` of each table in ``CONTROL_TOTALS``."""
-    return stack(
-        mart[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            or_zero(F.sum(F.expr(measure))).cast("decimal(38,2)").alias("control_total"),
-        )
-        for name, measure in CONTROL_TOTALS.items()
-    )
+    total = "cast(coalesce(sum({}), 0) AS decimal(38,2)) AS control_total"
+    return _measured(mart, {name: total.format(measure) for name, measure in CONTROL_TOTALS.items()})
 
 
 def refresh(sources: Tables, warehouse: Warehouse, run_date: date) -> Tables:

@@ -165,17 +165,15 @@ def typed_rows(judged: DataFrame, source: CsvSource) -> DataFrame:
     """One source's good lines as typed rows, followed by their ``ORIGIN`` columns."""
     if source.format.quoted:
         ended = F.concat("line_text", F.lit(","))
-        fields = F.transform(
-            F.regexp_extract_all(ended, F.lit(rf"\G({_QUOTABLE_FIELD}),")), _unenclosed
-        )
+        fields = F.transform(F.regexp_extract_all(ended, F.lit(rf"\G({_QUOTABLE_FIELD}),")), _unenclosed)
     else:
         fields = F.split("line_text", ",")
     values = [
         f"try_cast(nullif(fields[{index}], '') AS {field.dataType.simpleString()}) AS `{field.name}`"
         for index, field in enumerate(source.schema)
     ]
-    good = (F.col("source") == source.name) & (F.col("line_text") != "") & F.isnull("reason")
-    return judged.where(good).select(fields.alias("fields"), *ORIGIN).selectExpr(*values, *ORIGIN)
+    good = judged.where(f"source = '{source.name}' AND line_text <> '' AND reason IS NULL")
+    return good.withColumn("fields", fields).selectExpr(*values, *ORIGIN)
 
 
 def _unenclosed(field: Column) -> Column:
@@ -206,7 +204,7 @@ class Delivery:
 
     def accepted(self, source: CsvSource) -> DataFrame:
         """The typed rows that the source's format lets through."""
-        return typed_rows(self.lines.where(~F.col("failed")), source)
+        return typed_rows(self.lines.where("NOT failed"), source)
 
     def rejected(self) -> DataFrame:
         """Every bad line, whether or not it failed its file."""

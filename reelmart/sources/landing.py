@@ -42,6 +42,7 @@ class Landing:
 
     def __init__(self, root: Location):
         self.root = root
+        self._folder = urlsplit(root.uri).path.rstrip("/") + "/"
 
     @classmethod
     def from_archive(cls, archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> "Landing":
@@ -69,8 +70,8 @@ class Landing:
 
     def stored_names(self) -> list[str]:
         """The sorted paths of all files and pieces. Marker and checksum files are left out."""
-        prefix = len(urlsplit(self.root.uri).path) + 1
-        return sorted(unquote(urlsplit(uri).path[prefix:]) for uri in self._scan().inputFiles())
+        paths = (urlsplit(uri).path for uri in self._scan().inputFiles())
+        return sorted(unquote(path.removeprefix(self._folder)) for path in paths)
 
     def waiting(self, sources: Collection[str], loaded: DataFrame | None = None) -> list[str]:
         """The stored names in those sources' folders that belong to no ``file_path`` of a ledger."""
@@ -112,9 +113,8 @@ class Landing:
     def _file_path(self, uri: Column) -> Column:
         """This runs for every line, so the rare cases that need decoding are tested for first."""
         root = urlsplit(self.root.uri)
-        folder = f"{root.path}/"
-        start = F.locate(folder, uri, len(root.scheme) + len(root.netloc) + 2) + len(folder)
-        name = F.substr(uri, start)
+        after_host = len(f"{root.scheme}://{root.netloc}".rstrip("/")) + 1
+        name = F.substr(uri, F.locate(self._folder, uri, after_host) + len(self._folder))
         decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
         is_plain = ~uri.contains("%") & ~uri.contains(_PIECE_MARK)
         return F.when(is_plain, name).otherwise(_whole_file(decoded))

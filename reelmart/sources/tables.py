@@ -46,6 +46,11 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
+def _in_order(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Undo the reader's habit of putting partition columns last."""
+    return rows if rows.columns == names else rows.select(*names)
+
+
 class Table:
     """A Parquet folder that is replaced whole, or some partitions at a time."""
 
@@ -80,8 +85,7 @@ class Table:
         return self._read_as(rows.schema)
 
     def _read_as(self, schema: StructType) -> DataFrame:
-        rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
-        return rows.select(*schema.names) if self._schema_file.exists() else rows
+        return _in_order(self.folder.spark.read.schema(schema).parquet(self.folder.path), schema.names)
 
 
 class RunTable:
@@ -137,7 +141,8 @@ class RunTable:
             rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         else:
             rows = empty_frame(spark, schema)
-        return rows.select(*stored.names, *([F.col(RUN_COLUMN).alias(run_as)] if run_as else []))
+        rows = _in_order(rows, schema.names)
+        return rows.withColumnRenamed(RUN_COLUMN, run_as) if run_as else rows.drop(RUN_COLUMN)
 
 
 class AppendTable(RunTable):

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelmart.functions.columns import IdRanges
 from reelmart.operators.incremental import mark_unseen
 from reelmart.operators.literals import empty_frame
 from reelmart.session import cached
-from reelmart.sources.csv_lines import LENIENT, ORIGIN, CsvSource, bad_lines, judge_lines, typed_rows
+from reelmart.sources.csv_lines import LENIENT, CsvSource, bad_lines, judge_lines, typed_rows
 from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
 from reelmart.sources.tables import AppendTable
@@ -16,13 +17,15 @@ from reelmart.streaming.arrivals import for_each_batch
 class FileIngest:
     """Stores each distinct good row of a lenient source once, and quarantines its bad lines."""
 
-    def __init__(self, folder: Location, source: CsvSource):
+    def __init__(self, folder: Location, source: CsvSource, ranges: IdRanges = IdRanges()):
+        """The source's first field must be a required id. Rows are stored by its ranges."""
         if source.format != LENIENT:
             raise ValueError(f"{source.name} has rules about whole files; load it as a raw table")
         self.folder = folder
         self.source = source
-        self.table = AppendTable(folder / source.name)
+        self.table = AppendTable(folder / source.name, partition_by="id_range")
         self.quarantine = AppendTable(folder / "quarantine")
+        self._id_range = ranges.of(source.schema.names[0])
 
     def writer(self, landing: Landing) -> DataStreamWriter:
         """The stream of the source's lines that feeds ``apply``."""
@@ -32,12 +35,15 @@ class FileIngest:
         """Judge one batch of lines, and append the rows that were not sent before."""
         with cached(judge_lines(lines, [self.source])) as judged:
             self.quarantine.append(bad_lines(judged), batch)
-            rows = typed_rows(judged, self.source).drop(*ORIGIN).distinct()
-            unseen = mark_unseen(rows, self.read(), rows.columns).where("unseen").drop("unseen")
-            self.table.append(unseen, batch)
+            fields = self.source.schema.names
+            rows = typed_rows(judged, self.source).select(*fields, self._id_range).distinct()
+            if self.table.runs():
+                marked = mark_unseen(rows, self.table.read(), fields, "id_range")
+                rows = marked.where("unseen").drop("unseen")
+            self.table.append(rows, batch)
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first file has landed."""
         if not self.table.runs():
             return empty_frame(self.folder.spark, self.source.schema)
-        return self.table.read()
+        return self.table.read().drop("id_range")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.functions.columns import any_of
+from reelmart.functions.columns import IdRanges, any_of
 from reelmart.functions.temporal import date_of
 from reelmart.mart.checks import is_wrong_fee
 from reelmart.operators.incremental import mark_unseen
@@ -25,11 +25,12 @@ class PaymentChecks:
     stopped between the three tables completes the others when it is replayed.
     """
 
-    def __init__(self, folder: Location, extracts: DataFrame):
+    def __init__(self, folder: Location, extracts: DataFrame, ranges: IdRanges = IdRanges()):
         self.folder = folder
-        self.checked = AppendTable(folder / "checked")
+        self.checked = AppendTable(folder / "checked", partition_by="id_range")
         self.quarantine = AppendTable(folder / "quarantine")
         self._summaries = AppendTable(folder / "daily_summary")
+        self._id_range = ranges.of("paymentid")
         self._members = extracts.select("memberid", F.lit(True).alias("is_member")).distinct()
 
     def writer(self, payment: DataFrame) -> DataStreamWriter:
@@ -43,7 +44,7 @@ class PaymentChecks:
         self.checked.append(self._verdicts(payment), batch)
         checked = self.checked.read_run(batch)
         failures = checked.where(F.col("unseen") & any_of(map(F.col, FAULTS)))
-        self.quarantine.append(failures.drop("copies", "unseen"), batch)
+        self.quarantine.append(failures.drop("copies", "id_range", "unseen"), batch)
         self._summaries.append(self._updated_summary(checked), batch)
 
     def read(self) -> DataFrame:
@@ -52,8 +53,9 @@ class PaymentChecks:
 
     def _verdicts(self, payment: DataFrame) -> DataFrame:
         distinct = payment.groupBy(*payment.columns).agg(F.count("*").alias("copies"))
-        seen = self.checked.read().where("unseen") if self.checked.runs() else None
-        marked = mark_unseen(distinct, seen, ["paymentid"])
+        ranged = distinct.select("*", self._id_range)
+        seen = self.checked.read().where("unseen") if self.checked.runs() else ranged.where("false")
+        marked = mark_unseen(ranged, seen, ["paymentid"], "id_range")
         return (
             lookup(marked, self._members, "memberid", hot=HotKeys(payment, "memberid"))
             .withColumns(

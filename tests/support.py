@@ -72,19 +72,21 @@ class Dataset:
         return self.duck.sql(sql).fetchall()
 
     def run(self, spark, job):
-        """The job's result, and its rows as tuples."""
-        with settings(spark, self.session_settings):
-            result = job(spark, str(self.folder))
-            return result, rows_of(result)
-
-    def assert_matches(self, spark, job, sql):
-        result, rows = self.run(spark, job)
+        """The job's result, and its rows as tuples, from a session of its own."""
+        session = spark.newSession()
+        for key, value in self.session_settings.items():
+            session.conf.set(key, value)
+        result = job(session, str(self.folder))
+        return result, rows_of(result)
+
+    def assert_matches(self, outcome, sql):
+        """Compare what ``run`` returned with the names, types and rows of a statement."""
+        result, rows = outcome
         expected = self.duck.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
         assert result.columns == expected.columns
         assert [kind for _, kind in result.dtypes] == [SPARK_TYPES.get(kind, kind) for kind in types]
         assert_same_rows(rows, expected.fetchall())
-        return result
 
 
 def raw_table(spark, name, *rows):

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from reelmart.functions.columns import IdRanges
 from reelmart.plans import increments
 from reelmart.sources.tables import AppendTable
 from tests.support import assert_same_rows, raw_table, stopped_at
@@ -91,7 +92,7 @@ def test_a_restatement_rewrites_only_the_months_that_it_touches(spark, folder):
 
 
 def test_a_rental_merge_is_all_or_nothing_and_touches_only_its_ranges(spark, folder):
-    table = increments.RentalTable(folder, ids_per_range=10)
+    table = increments.RentalTable(folder, IdRanges(width=10))
 
     def merge(**returned):
         rows = [

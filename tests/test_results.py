@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL returns exactly that result, by a sound plan."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -15,19 +16,28 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, dataset, name):
-    plan = physical_plan(dataset.assert_matches(spark, JOBS[name], STATEMENTS[name]))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dataset):
+    """The selected jobs, started a few at a time because no single one keeps the cores busy."""
+    selected = [item.callspec.params["job"] for item in request.session.items if "job" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(dataset.run, spark, JOBS[name]) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_agrees_with_its_sql(dataset, outcomes, job):
+    result, rows = outcomes[job].result()
+    dataset.assert_matches((result, rows), STATEMENTS[job])
     for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_operator not in plan
+        assert slow_operator not in physical_plan(result)
 
 
 def test_payment_log_holds_the_changes_under_unique_ids(spark, dataset):
     log, rows = dataset.run(spark, increments.payment_change_log)
     assert len({row[0] for row in rows} - {None}) == len(rows)
-    dataset.assert_matches(
-        spark, lambda *_: log.drop("paymenthistoryid"), increments_sql.PAYMENT_CHANGES
-    )
+    changes = log.drop("paymenthistoryid"), [row[1:] for row in rows]
+    dataset.assert_matches(changes, increments_sql.PAYMENT_CHANGES)
 
 
 def test_export_reports_the_missing_table_and_counts_the_others(spark, dataset):

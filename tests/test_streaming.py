@@ -52,7 +52,8 @@ def test_being_killed_before_and_after_each_write_loses_and_doubles_nothing(spar
         mock.patch.object(Location, "write_text", write_with_two_stops),
         mock.patch.object(arrivals, "catch_up", restart_until_done),
     ):
-        small.assert_matches(spark, getattr(streams, name), getattr(streams_sql, name.upper()))
+        outcome = small.run(spark, getattr(streams, name))
+    small.assert_matches(outcome, getattr(streams_sql, name.upper()))
     assert len(stops) >= 2
 
 
