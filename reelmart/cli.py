@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.mart.sources import CSV_SOURCES, PAYMENT_HISTORY, RawTables
+from reelmart.plans.catalog import register
 from reelmart.plans.delivery import process_delivery
 from reelmart.plans.raw_layer import RawLayer
 from reelmart.plans.refresh import Warehouse, refresh
@@ -56,6 +57,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish a warehouse's mart as a database of views in the session's catalog."""
+    return register(Warehouse(Location(spark, args.warehouse)), args.database)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made job over the raw tables."""
     return all_jobs()[args.job](spark, args.tables)
@@ -78,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, "--tables", "--warehouse", "--date")
     add(_deliver, "--landing", "--tables", "--warehouse", "--at")
     add(_sql, "--warehouse").add_argument("statement")
+    add(_register, "--warehouse").add_argument("database")
     add(_run, "--tables").add_argument("job", choices=all_jobs(), metavar="job")
     return parser
 

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numeric import or_zero
-from reelmart.functions.temporal import date_id, month_id
 from reelmart.functions.text import default_if_empty, initials
 from reelmart.operators.joins import lookup_known
 
 # What reports show for a member without an address.
 DEFAULT_ADDRESS = "1 Null Road"
 
+# In SQL, because the date dimension is a view and the catalog stores its text.
+DIM_DATE_COLUMNS = (
+    "year(fulldate) * 10000L + month(fulldate) * 100 + day(fulldate) AS dateid",
+    "fulldate",
+    "year(fulldate) * 100L + month(fulldate) AS monthid",
+    "day",
+    "month",
+    "quarter",
+    "year",
+)
+
 
 def dim_date(stg_date: DataFrame) -> DataFrame:
     """The days with their keys, ``dateid`` and ``monthid``."""
-    keys = [date_id("fulldate").alias("dateid"), "fulldate", month_id("fulldate").alias("monthid")]
-    return stg_date.select(*keys, "day", "month", "quarter", "year")
+    return stg_date.selectExpr(*DIM_DATE_COLUMNS)
 
 
 def dim_members(stg_member: DataFrame) -> DataFrame:

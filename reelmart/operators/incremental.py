@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.columns import all_of, differs
 from reelmart.functions.temporal import time_literal
 from reelmart.operators.joins import lookup
-from reelmart.operators.sizing import fits_broadcast
+from reelmart.operators.sizing import is_small
 
 
 def unseen_keys(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,10 +26,10 @@ def mark_unseen(batch: DataFrame, stored: DataFrame, columns: Sequence[str], par
     matches = all_of(F.equal_null(name, f"_stored_{name}") for name in columns)
     known = stored.selectExpr(*[f"`{name}` AS `_stored_{name}`" for name in (*columns, partition)])
     stored_partition = F.col(f"_stored_{partition}")
-    if not fits_broadcast(known):
+    if not is_small(known):
         touched = [value for (value,) in batch.select(partition).distinct().collect()]
         known = known.where(stored_partition.isin(touched))
-        if fits_broadcast(probes := batch.select(*columns)):
+        if is_small(probes := batch.select(*columns)):
             known = known.join(F.broadcast(probes), matches, "left_semi")
     joined = batch.join(known, matches, "left")
     return joined.select(*batch.columns, stored_partition.isNull().alias("unseen"))

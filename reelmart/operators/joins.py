@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.sizing import fits_broadcast, shuffle_width
+from reelmart.operators.sizing import is_small, shuffle_width
 
 HOT_SHARE = 0.005
 MAX_SALTS = 8192
@@ -63,7 +63,7 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     keys = _names(on)
-    if fits_broadcast(dimension):
+    if is_small(dimension):
         dimension = F.broadcast(dimension)
     elif hot is not NO_HOT_KEYS:
         facts, dimension = _salted(facts, dimension, keys, hot or HotKeys(facts, keys))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
@@ -21,6 +21,12 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def top_groups(rows: DataFrame, group: str, measure: Column, name: str, count: int) -> DataFrame:
+    """The groups with the greatest aggregate, with ``place``. Nulls go last, ties to the lower key."""
+    totals = rows.groupBy(group).agg(measure.alias(name))
+    return top_rows(totals, [F.desc_nulls_last(name), F.asc_nulls_last(group)], count)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int = 1
 ) -> DataFrame:

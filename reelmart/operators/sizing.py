@@ -1,17 +1,16 @@
-"""Size checks that decide between a cheap plan for small data and a safe one for large data."""
+"""The size check that decides between a cheap plan for small data and a safe one for large data."""
 
 from pyspark.sql import DataFrame
 
-TASK_BYTES = 16 * 1024 * 1024
 
-
-def _is_within(rows: DataFrame, limit: int) -> bool:
-    """Whether a frame that is no larger than its inputs is within a size, without running it.
+def is_small(rows: DataFrame) -> bool:
+    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``, without running it.
 
     Spark takes a join to be as large as the product of its sides. Lookups and aggregates never
-    add rows, so the total size of the inputs is a second bound, and often the tighter one. An
-    input of unknown size counts as unbounded.
+    add rows, so for frames made of those, the total size of the inputs is a second bound and often
+    the tighter one. An input of unknown size counts as unbounded.
     """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
     if plan.stats().sizeInBytes() <= limit:
         return True
@@ -19,16 +18,6 @@ def _is_within(rows: DataFrame, limit: int) -> bool:
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _is_within(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the frame is so small that no skew within it can matter."""
-    return _is_within(rows, TASK_BYTES)
-
-
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelmart.functions.text import empty_to_null, strip_chars
-from reelmart.sources.csv_export import LOSSLESS, UNQUOTED, read_csv, write_csv
+from reelmart.sources.csv_export import landing_options, read_csv, write_csv
 from reelmart.sources.csv_lines import ORIGIN, CsvSource, checked_delivery
 from reelmart.sources.landing import Landing
 
@@ -18,9 +18,7 @@ def clean_column(
     """
     if (target.root / source.name).exists():
         raise FileExistsError(f"{(target.root / source.name).path} would be overwritten")
-    options = {**UNQUOTED, "header": source.format.header}
-    if source.format.quoted:
-        options |= {"quote": LOSSLESS["quote"], "escape": LOSSLESS["escape"], "escapeQuotes": True}
+    options = landing_options(source.format)
     with checked_delivery(landing.lines(landing.waiting([source.name])), [source]) as delivery:
         rows = delivery.accepted(source).drop(*ORIGIN)
         cleaned = rows.withColumn(column, empty_to_null(strip_chars(column, characters)))

@@ -97,9 +97,12 @@ def publish_dashboard(
 def process_delivery(
     landing: Landing, sources: Tables, warehouse: Warehouse, delivered_at: datetime
 ) -> dict[str, DataFrame]:
-    """Load the new files, refresh and check the warehouse, and return the stored dashboard."""
+    """Load the new files, refresh and check the warehouse, and return the stored dashboard.
+
+    A delivery brings reviews written over weeks, so they are staged by their time of arrival.
+    """
     raw = RawLayer(warehouse.root / "raw")
     raw.load(landing, CSV_SOURCES, delivered_at)
     current = with_deliveries(sources, raw)
-    stored = refresh(current, warehouse, delivered_at.date())
+    stored = refresh(current, warehouse, delivered_at.date(), review_mark="arrived_at")
     return publish_dashboard(current, stored, warehouse, warehouse.run_dates()[-1])

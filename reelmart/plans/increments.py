@@ -31,18 +31,21 @@ def stage_new_dvds(table: AppendTable, dvd: DataFrame, seen_at: str, run: int |
     table.append(staging.stg_dvd(earliest_rows(dvd, ["dvdid"], seen_at), seen_at), run)
 
 
-def stage_new_reviews(table: AppendTable, reviews: DataFrame) -> None:
-    """Append the reviews dated at or after the newest staged one. Late reviews are passed over."""
+def stage_new_reviews(table: AppendTable, reviews: DataFrame, mark: str = "reviewdate") -> None:
+    """Append the reviews at or after the high-water mark of a column.
+
+    By ``reviewdate``, reviews that arrive late are passed over. By ``arrived_at``, none is.
+    """
     if table.runs():
-        reviews = since_high_water_mark(reviews, table.read(), "reviewdate", ["memberid", "dvdid"])
+        reviews = since_high_water_mark(reviews, table.read(), mark, ["memberid", "dvdid"])
     table.append(staging.stg_dvdreview(reviews))
 
 
-def store_daily_copies(folder: Location, copies: DataFrame, copied_at: str) -> DataFrame:
+def store_daily_copies(table: Table, copies: DataFrame, copied_at: str) -> DataFrame:
     """Let the latest given copy of each date replace what is stored for that ``snapshot_date``."""
     latest = daily_copies(copies, copied_at, F.col("latest"))
     dated = latest.select(date_of(copied_at).alias("snapshot_date"), "*").drop(copied_at)
-    return Table(folder, "snapshot_date").replace_partitions(dated.distinct())
+    return table.replace_partitions(dated.distinct(), "snapshot_date")
 
 
 class RestatedReviewFact:

@@ -5,8 +5,9 @@ simply started again.
 """
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,8 +77,8 @@ class Warehouse:
     def __init__(self, root: Location):
         self.root = root
         self.member_history = History(root / "history" / "members", MEMBER_TRACKING)
-        self.check_results = Table(root / "audit" / "check_results", "run_date")
-        self.control_totals = Table(root / "audit" / "control_totals", "run_date")
+        self.check_results = Table(root / "audit" / "check_results")
+        self.control_totals = Table(root / "audit" / "control_totals")
 
     def folder(self, name: str) -> Location:
         """Where a staged table, dimension or fact is stored."""
@@ -101,10 +102,11 @@ class Warehouse:
 
     def rebuilding(self, models: Builders) -> Builders:
         """Turn models into steps that store them as full refreshes."""
-        return {
-            name: lambda name=name: Table(self.folder(name), PARTITIONS.get(name)).replace(models[name]())
-            for name in models
-        }
+
+        def store(name: str) -> DataFrame:
+            return Table(self.folder(name)).replace(models[name](), PARTITIONS.get(name))
+
+        return {name: partial(store, name) for name in models}
 
     def build(self, steps: Builders) -> dict[str, DataFrame]:
         """Run independent steps side by side, and return what each has published."""
@@ -117,7 +119,11 @@ def arrived_by(sources: Tables, name: str, run_date: date) -> DataFrame:
 
 
 def build_staging(
-    sources: Tables, warehouse: Warehouse, run_date: date, only: tuple[str, ...] = tuple(STAGED_KEYS)
+    sources: Tables,
+    warehouse: Warehouse,
+    run_date: date,
+    only: Collection[str] = tuple(STAGED_KEYS),
+    review_mark: str = "reviewdate",
 ) -> dict[str, DataFrame]:
     """Extend member history and store the staged tables, or only the named ones."""
     spark = warehouse.root.spark
@@ -133,7 +139,7 @@ def build_staging(
 
     def reviews() -> DataFrame:
         table = AppendTable(warehouse.folder("stg_dvdreview"))
-        stage_new_reviews(table, sources["dvdreview"])
+        stage_new_reviews(table, sources["dvdreview"], review_mark)
         return table.read()
 
     steps = {"stg_dvdreview": reviews, "stg_dvd": dvds} | warehouse.rebuilding(
@@ -209,12 +215,12 @@ def control_totals(mart: Tables) -> DataFrame:
     return _measured(mart, {name: total.format(measure) for name, measure in CONTROL_TOTALS.items()})
 
 
-def refresh(sources: Tables, warehouse: Warehouse, run_date: date) -> Tables:
+def refresh(sources: Tables, warehouse: Warehouse, run_date: date, review_mark: str = "reviewdate") -> Tables:
     """Bring the warehouse up to the end of the run date, and record its checks and totals.
 
     Failing checks are recorded and don't stop the run. The latest date may be run again, say
-    after a source was corrected. An earlier date is left as it was recorded. Returns the stored
-    tables by name.
+    after a source was corrected. An earlier date is left as it was recorded. ``review_mark`` is the
+    column by which new reviews are told from staged ones. Returns the stored tables by name.
     """
     complete = warehouse.run_dates()
     if complete and run_date < complete[-1]:
@@ -223,11 +229,11 @@ def refresh(sources: Tables, warehouse: Warehouse, run_date: date) -> Tables:
         raise ValueError(f"the warehouse is at {complete[-1]} and can't go back to {run_date}")
 
     def record(table: Table, rows: DataFrame) -> DataFrame:
-        return table.replace_partitions(rows.withColumn("run_date", F.lit(run_date)))
+        return table.replace_partitions(rows.withColumn("run_date", F.lit(run_date)), "run_date")
 
     arrived = {name: arrived_by(sources, name, run_date) for name in ARRIVAL_COLUMNS}
     visible = ChainMap(arrived, sources)
-    staged = build_staging(visible, warehouse, run_date)
+    staged = build_staging(visible, warehouse, run_date, review_mark=review_mark)
     checks = staging_checks(end_of_day(run_date))
     mart = warehouse.build(
         fact_steps(visible, staged, warehouse, run_date)

@@ -47,11 +47,11 @@ def stg_review_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def dvd_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's first catalogue copy, then let a day's last copy replace it."""
     copies = RawTables(spark, data_dir)["dvd_history"]
-    folder = new_folder(spark, "dvd_daily")
+    table = new_table(spark, "dvd_daily")
     first = daily_copies(copies, "snapshot_ts", F.col("earliest"))
     retaken = daily_copies(copies, "snapshot_ts", F.nullif("latest", "earliest"))
-    increments.store_daily_copies(folder, first, "snapshot_ts")
-    return increments.store_daily_copies(folder, retaken, "snapshot_ts")
+    increments.store_daily_copies(table, first, "snapshot_ts")
+    return increments.store_daily_copies(table, retaken, "snapshot_ts")
 
 
 def dvd_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,14 +71,14 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the review fact: each member's mean stars per genre and month."""
     fact = Inputs(spark, data_dir).fact_review
-    return new_table(spark, "fact_review", partition_by="monthid").replace(fact)
+    return new_table(spark, "fact_review").replace(fact, partition_if_large="monthid")
 
 
 def inventory_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store true month-end stock per DVD, from the dated copies of the catalogue."""
     data = Inputs(spark, data_dir)
     fact = inventory_fact.inventory_month_end(data["dvd_history"], data["genre"], data["rating"])
-    return new_table(spark, "inventory_month_end", partition_by="monthid").replace(fact)
+    return new_table(spark, "inventory_month_end").replace(fact, partition_if_large="monthid")
 
 
 def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

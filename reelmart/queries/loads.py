@@ -74,7 +74,7 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every line that the lenient loads reject and why, so that it can be repaired."""
     lines = archived_lines(RawTables(spark, data_dir)["landing_lines"])
     judged = judge_lines(lines, [source for source in CSV_SOURCES if source.format == LENIENT])
-    return new_table(spark, "quarantine", partition_by="source").replace(bad_lines(judged))
+    return new_table(spark, "quarantine").replace_partitions(bad_lines(judged), "source")
 
 
 def csv_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:

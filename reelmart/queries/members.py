@@ -61,7 +61,7 @@ def member_value_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each member's value and discount at the last twelve month ends."""
     data = Inputs(spark, data_dir)
     values = members.month_end_values(data.member_history, data["membership"], RUN_DATE)
-    return new_table(spark, "member_value_monthly", partition_by="monthid").replace(values)
+    return new_table(spark, "member_value_monthly").replace(values, partition_if_large="monthid")
 
 
 def member_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reelmart.mart.staging import CALENDAR
 from reelmart.operators.joins import NO_HOT_KEYS
-from reelmart.operators.ranking import top_rows
+from reelmart.operators.ranking import top_groups
 from reelmart.operators.sets import exclude_tuples, stack
-from reelmart.operators.star import Dimension, star_query
+from reelmart.operators.star import Dimension, star_query, with_attributes
 
 # The company's own account, which would otherwise lead the ranking of members.
 HOUSE_ACCOUNT = {"memberfirstname": "House", "memberid": 2, "memberlastname": "Account"}
@@ -22,14 +22,9 @@ HOUSE_ACCOUNT = {"memberfirstname": "House", "memberid": 2, "memberlastname": "A
 
 def top_titles_in_stock(fact_inventory: DataFrame, dvd: DataFrame, count: int = 10) -> DataFrame:
     """The titles with the highest summed percentage in stock. DVDs that share a title add up."""
-    totals = star_query(
-        fact_inventory,
-        [Dimension(dvd, "dvdid", ["dvdtitle"], hot=NO_HOT_KEYS)],
-        by=["dvdtitle"],
-        measures={"stock_percentage": F.sum("dvdpercentagestock")},
-    )
-    order = [F.desc_nulls_last("stock_percentage"), F.asc_nulls_last("dvdtitle")]
-    return top_rows(totals, order, count).select("place", "dvdtitle", "stock_percentage")
+    titled = with_attributes(fact_inventory, [Dimension(dvd, "dvdid", ["dvdtitle"], hot=NO_HOT_KEYS)])
+    best = top_groups(titled, "dvdtitle", F.sum("dvdpercentagestock"), "stock_percentage", count)
+    return best.select("place", "dvdtitle", "stock_percentage")
 
 
 def member_genre_ratings(
@@ -73,8 +68,8 @@ def top_members_by_discount(
     excluded: Iterable[Mapping[str, Any]] = (HOUSE_ACCOUNT,),
 ) -> DataFrame:
     """The members with the greatest summed discount. An excluded one leaves a gap in the places."""
-    totals = fact_member.groupBy("memberid").agg(F.sum("discount").alias("total_discount"))
-    best = top_rows(totals.dropna(), [F.desc("total_discount"), "memberid"], count)
+    offers = fact_member.where(F.isnotnull("discount"))
+    best = top_groups(offers, "memberid", F.sum("discount"), "total_discount", count)
     named = best.join(members, "memberid").select(
         "memberid", "place", "memberfirstname", "memberlastname", "total_discount"
     )

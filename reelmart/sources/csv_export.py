@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.operators.literals import small_frame
 from reelmart.session import concurrently
+from reelmart.sources.csv_lines import CsvFormat
 from reelmart.sources.location import Location
 
 # A file with line breaks inside its fields can't be split for reading, so files are kept short.
@@ -17,6 +18,7 @@ LOSSLESS = {
     "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "multiLine": True,
     "quote": '"',
     "escape": '"',
     "nullValue": "",
@@ -26,14 +28,18 @@ LOSSLESS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# The format of unquoted landing files, for rows that came from such files.
-UNQUOTED = {
-    **LOSSLESS,
-    "quote": "",
-    "escape": "",
-    "escapeQuotes": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
+
+def landing_options(file_format: CsvFormat) -> dict:
+    """Options that write rows which came from landed files in those files' own format again."""
+    # Spark's writer always has a quote character. No landed field can hold a carriage return.
+    quote = '"' if file_format.quoted else "\r"
+    return LOSSLESS | {
+        "header": file_format.header,
+        "multiLine": False,
+        "quote": quote,
+        "escape": quote,
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    }
 
 
 def write_csv(rows: DataFrame, folder: Location, options: Mapping = LOSSLESS) -> None:
@@ -45,8 +51,7 @@ def write_csv(rows: DataFrame, folder: Location, options: Mapping = LOSSLESS) ->
 
 def read_csv(folder: Location, schema: StructType, options: Mapping = LOSSLESS) -> DataFrame:
     """Read what ``write_csv`` wrote. An empty field is null, and a damaged file is an error."""
-    reader = folder.spark.read.schema(schema).options(**options)
-    return reader.csv(folder.path, multiLine=bool(options["quote"]), mode="FAILFAST")
+    return folder.spark.read.schema(schema).options(**options).csv(folder.path, mode="FAILFAST")
 
 
 def export_tables(tables: Mapping[str, DataFrame], names: Sequence[str], lake: Location) -> DataFrame:

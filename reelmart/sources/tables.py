@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelmart.operators.literals import empty_frame
-from reelmart.operators.sizing import fits_one_task
+from reelmart.operators.sizing import is_small
 from reelmart.session import cached
 from reelmart.sources.location import Location
 
@@ -41,7 +41,7 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     Rebalancing splits a heavy partition over many tasks. A small write is bound by opening
     files instead, so it is spread over the cores.
     """
-    if fits_one_task(rows):
+    if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
     return rows.hint("rebalance", partition_by)
 
@@ -54,9 +54,8 @@ def _in_order(rows: DataFrame, names: list[str]) -> DataFrame:
 class Table:
     """A Parquet folder that is replaced whole, or some partitions at a time."""
 
-    def __init__(self, folder: Location, partition_by: str | None = None):
+    def __init__(self, folder: Location):
         self.folder = folder
-        self.partition_by = partition_by
         self._schema_file = folder / SCHEMA_FILE
 
     def read(self) -> DataFrame:
@@ -65,22 +64,25 @@ class Table:
             return self._read_as(StructType.fromJson(json.loads(self._schema_file.read_text())))
         return self.folder.spark.read.parquet(self.folder.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the rows as a full refresh, and return the stored table."""
+    def replace(self, rows: DataFrame, partition_if_large: str | None = None) -> DataFrame:
+        """Store the rows as a full refresh, and return the stored table.
+
+        A large table is partitioned so that readers can prune it. A small one would only be cut
+        into tiny files, and reads the same either way.
+        """
         self.folder.require_replaceable()
-        return self._write(rows, "static")
+        partitioned = partition_if_large and not is_small(rows)
+        return self._write(rows, partition_if_large if partitioned else None, "static")
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that the rows fall in and no other; return the stored table."""
-        if not self.partition_by:
-            raise ValueError(f"{self.folder.path} has no partitions")
-        return self._write(rows, "dynamic")
+        return self._write(rows, partition_by, "dynamic")
 
-    def _write(self, rows: DataFrame, scope: str) -> DataFrame:
-        arranged = _gathered(rows, self.partition_by) if self.partition_by else rows
-        _overwriter(arranged, self.partition_by, scope).parquet(self.folder.path)
+    def _write(self, rows: DataFrame, partition_by: str | None, scope: str) -> DataFrame:
+        arranged = _gathered(rows, partition_by) if partition_by else rows
+        _overwriter(arranged, partition_by, scope).parquet(self.folder.path)
         # Partition folders tell neither their column's type nor its place, and there may be none.
-        if self.partition_by and not self._schema_file.exists():
+        if partition_by and not self._schema_file.exists():
             self._schema_file.write_text(rows.schema.json())
         return self._read_as(rows.schema)
 

@@ -28,9 +28,9 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def new_table(spark: SparkSession, name: str, partition_by: str | None = None) -> Table:
+def new_table(spark: SparkSession, name: str) -> Table:
     """A table in a new folder."""
-    return Table(new_folder(spark, name), partition_by)
+    return Table(new_folder(spark, name))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

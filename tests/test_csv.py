@@ -128,13 +128,13 @@ def test_a_failing_export_leaves_no_data_and_a_rerun_replaces(spark, folder):
 
 
 def test_cleaning_twice_equals_cleaning_once_and_spares_the_input(folder):
-    content = "header\n1,D'Arcy,O'Neil,\"q\",1980-02-05 00:00:00\n2, a\\ ,'',,\n3,\"x,O’Hara \"',#,\n"
+    content = "header\n1,D'Arcy,O'Neil,\"q\",1980-02-05 00:00:00\n2, a\\ ,'',,\n3,\"x,O’Hara \"',\0#,\n"
     write_files(folder.path, {"in/movieperson/people.csv": content})
     original, once, twice = (Landing(folder / name) for name in ("in", "once", "twice"))
     expected = [
         (1, "D'Arcy", "ONeil", '"q"', datetime(1980, 2, 5)),
         (2, " a\\ ", None, None, None),
-        (3, '"x', 'O’Hara "', "#", None),
+        (3, '"x', 'O’Hara "', "\0#", None),
     ]
     assert_same_rows(clean_column(original, PERSON, "personlastname", "'", once), expected)
     assert_same_rows(clean_column(once, PERSON, "personlastname", "'", twice), expected)

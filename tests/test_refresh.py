@@ -69,6 +69,14 @@ def test_sql_from_the_command_line(spark, warehouse, small, folder):
     assert_same_rows(spark.read.parquet(output), small.fetch(members_sql.MEMBER_VALUE_BY_STATE))
 
 
+def test_the_catalog_shows_what_the_warehouse_holds(spark, warehouse):
+    for _ in range(2):
+        main(["register", "rentals", "--warehouse", warehouse.root.path])
+    for name in ("dim_date", "dim_members", "fact_review"):
+        assert spark.table(f"rentals.{name}").dtypes == warehouse.read(name).dtypes
+        assert_same_rows(spark.table(f"rentals.{name}"), warehouse.read(name))
+
+
 def test_listing_and_running_jobs_from_the_command_line(spark, small, capsys):
     main(["list"])
     assert "most_stocked_dvd" in capsys.readouterr().out
@@ -76,9 +84,10 @@ def test_listing_and_running_jobs_from_the_command_line(spark, small, capsys):
     assert small.fetch(inventory_sql.MOST_STOCKED_DVD)[0][1] in capsys.readouterr().out
 
 
-def test_a_delivery_that_was_stopped_twice_reaches_the_dashboard(spark, small, folder):
+def test_a_delivery_that_was_stopped_twice_reaches_the_dashboard_of_a_running_warehouse(spark, small, folder):
     landing = Landing.from_archive(RawTables(spark, small.folder)["landing_lines"])
     places = ["--landing", landing.root.path, "--tables", str(small.folder), "--warehouse", folder.path]
+    refresh(RawTables(spark, small.folder), Warehouse(folder), MONDAY)
     command = ["deliver", *places, "--at", "2023-08-01T00:00"]
     for table in ("loaded_files", "stg_dvd/"):
         with stopped_at(table):

@@ -12,10 +12,11 @@ from reelmart.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, settings, write_files
 
 
-def test_a_partitioned_table_keeps_its_types_and_column_order_even_when_empty(spark, folder):
+def test_a_partitioned_table_keeps_its_types_and_column_order_even_when_empty(spark, folder, at_scale):
     rows = spark.range(3).selectExpr("id AS monthid", "'x' AS value")
     for kept in (rows, rows.where("monthid = 1"), rows.where("false")):
-        Table(folder, "monthid").replace(kept)
+        Table(folder).replace(kept, partition_if_large="monthid")
+        assert len(folder.names("monthid=")) == kept.count()
         assert Table(folder).read().dtypes == rows.dtypes
         assert_same_rows(Table(folder).read(), kept)
 
@@ -23,7 +24,7 @@ def test_a_partitioned_table_keeps_its_types_and_column_order_even_when_empty(sp
 def test_a_heavy_partition_is_written_by_several_tasks(spark, folder):
     rows = spark.range(2_500_000).withColumn("monthid", F.least("id", F.lit(3)))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}):
-        Table(folder, "monthid").replace(rows)
+        Table(folder).replace(rows, partition_if_large="monthid")
     assert len((folder / "monthid=3").names("part-")) > 1
     assert len((folder / "monthid=0").names("part-")) == 1
 
