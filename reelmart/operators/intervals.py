@@ -3,24 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.temporal import date_of, month_id
+from reelmart.functions.temporal import month_id
+from reelmart.operators.joins import HotKeys
 
 
-def monthly_peaks(intervals: DataFrame, month_starts: DataFrame, key: str) -> DataFrame:
+def monthly_peaks(
+    intervals: DataFrame, month_starts: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
     """The most intervals of a key that are open at one instant, as ``peak`` per ``monthid``.
 
     ``intervals`` has the key, ``start`` (inclusive) and ``end`` (exclusive, null for never).
     ``month_starts`` has the key and, as ``moment``, the first instant of each month asked for;
     only those months take account of what was open as they began.
 
-    The number open is a running sum of starts and ends. It is taken within each hour and then
-    across the hours' totals, so that no task ever holds all the events of a hot key.
+    The number open is a running sum of starts and ends. It is taken within slices of time and then
+    across the slices' totals. A slice is a month, or an hour for a hot key, so that no task holds
+    much of a hot key and the other keys shrink to one row per month.
     """
     start, end = F.col("start"), F.col("end")
     both_ends = F.array(
         F.struct(start.alias("moment"), F.lit(1).alias("change")),
         F.struct(end.alias("moment"), F.lit(-1).alias("change")),
     )
+    hour_of_month = F.dayofmonth("moment") * 24 + F.hour("moment")
+    time_slice = F.when((hot or HotKeys(intervals, key)).include(key), hour_of_month).otherwise(0)
     changes = (
         intervals.where(start.isNotNull() & (end.isNull() | (end > start)))
         .select(key, F.inline(both_ends))
@@ -28,19 +34,19 @@ def monthly_peaks(intervals: DataFrame, month_starts: DataFrame, key: str) -> Da
         .union(month_starts.select(key, "moment", F.lit(0)))
         .groupBy(key, "moment")
         .agg(F.sum("change").alias("change"))
-        .withColumns({"day": date_of("moment"), "hour": F.hour("moment")})
+        .withColumns({"monthid": month_id("moment"), "slice": time_slice})
     )
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    within_hour = Window.partitionBy(key, "day", "hour").orderBy("moment").rowsBetween(*so_far)
-    hours = (
-        changes.withColumn("rise", F.sum("change").over(within_hour))
-        .groupBy(key, "day", "hour")
+    within_slice = Window.partitionBy(key, "monthid", "slice").orderBy("moment").rowsBetween(*so_far)
+    slices = (
+        changes.withColumn("rise", F.sum("change").over(within_slice))
+        .groupBy(key, "monthid", "slice")
         .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"))
     )
-    across_hours = Window.partitionBy(key).orderBy("day", "hour").rowsBetween(*so_far)
-    open_before = F.sum("change").over(across_hours) - F.col("change")
+    across_slices = Window.partitionBy(key).orderBy("monthid", "slice").rowsBetween(*so_far)
+    open_before = F.sum("change").over(across_slices) - F.col("change")
     return (
-        hours.withColumn("peak", open_before + F.col("rise"))
-        .groupBy(key, month_id("day").alias("monthid"))
+        slices.withColumn("peak", open_before + F.col("rise"))
+        .groupBy(key, "monthid")
         .agg(F.max("peak").alias("peak"))
     )

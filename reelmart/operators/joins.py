@@ -36,6 +36,12 @@ class HotKeys:
         hashed = self._rows.select(F.xxhash64(*self._keys).alias("key"))
         return hashed.freqItems(["key"], HOT_SHARE).first()[0]
 
+    def include(self, *columns: str) -> Column:
+        """Whether the key in these columns is among them. Some that are not hot may be too."""
+        kinds = [self._rows.schema[key].dataType.simpleString() for key in self._keys]
+        key = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in zip(columns, kinds, strict=True))
+        return F.expr(f"xxhash64({key}) IN ({', '.join(map(str, self.hashes))})" if self.hashes else "false")
+
 
 # For facts that have few rows per key by construction, such as one per member and month.
 NO_HOT_KEYS = HotKeys(None)
@@ -80,8 +86,7 @@ def _salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     salts = min(shuffle_width(facts) * PIECES_PER_TASK, MAX_SALTS)
-    typed_keys = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
-    width = F.when(F.xxhash64(*typed_keys).isin(hot.hashes), salts).otherwise(1)
+    width = F.when(hot.include(*keys), salts).otherwise(1)
     return (
         facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), width)),
         dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1))),

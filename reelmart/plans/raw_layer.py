@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,11 @@ class RawLayer:
         spark = self.folder.spark
         added = StructType.fromDDL(_LOAD_COLUMNS)
         schemas = {source.name: StructType([*source.schema, *added]) for source in sources} | others
-        concurrently(
-            spark,
-            schemas,
-            lambda name: self.table(name).append(empty_frame(spark, schemas[name]), CREATION_RUN),
-        )
+
+        def create(name: str) -> None:
+            self.table(name).append(empty_frame(spark, schemas[name]), CREATION_RUN)
+
+        concurrently(spark, {name: partial(create, name) for name in schemas})
 
     def load(self, landing: Landing, sources: Sequence[CsvSource], loaded_at: datetime) -> None:
         """Load the sources' files that the ledger doesn't list yet, reading each of them once.
@@ -73,13 +74,11 @@ class RawLayer:
         with checked_delivery(landing.lines(waiting), sources) as delivery:
 
             def store(name: str) -> None:
-                if name in runs:
-                    rows = delivery.accepted(by_name[name]).withColumns(stamp)
-                    self.table(name).redo(rows, runs[name])
-                else:
-                    self._quarantine.redo(delivery.rejected(), load_number)
+                self.table(name).redo(delivery.accepted(by_name[name]).withColumns(stamp), runs[name])
 
-            concurrently(self.folder.spark, ["quarantine", *runs], store)
+            writes = {name: partial(store, name) for name in runs}
+            writes["quarantine"] = partial(self._quarantine.redo, delivery.rejected(), load_number)
+            concurrently(self.folder.spark, writes)
             self._ledger.append(delivery.files.withColumns(stamp), load_number, last_runs | runs)
             for file in delivery.files.where("failed").collect():
                 log.warning("%s was not loaded: %d bad lines", file.file_path, file.bad_lines)
@@ -106,7 +105,7 @@ class RawLayer:
         files = self.files().where(F.col("source").isin(list(names))).selectExpr(
             "source AS table_name", "1L AS files", "bigint(failed) AS failed_files", "bad_lines"
         )
-        stored = concurrently(self.folder.spark, names, self.rows)
+        stored = concurrently(self.folder.spark, {name: partial(self.rows, name) for name in names})
         rows = [stored[name].selectExpr(f"'{name}' AS table_name", "1L AS rows_loaded") for name in names]
         totals = ("files", "failed_files", "bad_lines", "rows_loaded")
         return (

@@ -110,7 +110,7 @@ class Warehouse:
 
     def build(self, steps: Builders) -> dict[str, DataFrame]:
         """Run independent steps side by side, and return what each has published."""
-        return concurrently(self.root.spark, steps, lambda name: steps[name]())
+        return concurrently(self.root.spark, steps)
 
 
 def arrived_by(sources: Tables, name: str, run_date: date) -> DataFrame:

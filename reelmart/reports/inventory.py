@@ -12,7 +12,7 @@ from reelmart.mart.inventory_fact import stock_percentage
 from reelmart.mart.sources import STOCK_COUNTS
 from reelmart.operators.history import Tracking, versions
 from reelmart.operators.intervals import monthly_peaks
-from reelmart.operators.joins import NO_HOT_KEYS
+from reelmart.operators.joins import NO_HOT_KEYS, HotKeys
 from reelmart.operators.star import Dimension, star_query
 
 STOCK_TRACKING = Tracking(keys=("dvdid",), copied_at="snapshot_ts", tracked=STOCK_COUNTS)
@@ -89,7 +89,7 @@ def stock_against_demand(month_ends: DataFrame, rental: DataFrame) -> DataFrame:
     ).distinct()
     months = month_ends.select("dvdid", month_start("snapshot_ts").alias("moment"))
     copies = F.col("dvdquantityonhand") + F.col("dvdquantityonrent")
-    peaks = monthly_peaks(loans, months, "dvdid")
+    peaks = monthly_peaks(loans, months, "dvdid", HotKeys(rental, "dvdid"))
     return month_ends.join(peaks, ["dvdid", "monthid"], "left").select(
         "dvdid",
         "monthid",

@@ -1,6 +1,6 @@
 """Starting a Spark session, caching on it, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -43,13 +43,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(
-    spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Run ``job`` for each name at once, so that small tables don't leave the cluster idle.
+def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run independent jobs at once, so that small tables don't leave the cluster idle.
 
-    Waits for every job, then raises the first failure, if any.
+    Waits for every job, then returns their results by name or raises the first failure.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: future.result() for name, future in futures.items()}

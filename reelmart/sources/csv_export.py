@@ -1,6 +1,7 @@
 """Writing tables to a lake as CSV that reads back without loss."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -69,6 +70,6 @@ def export_tables(tables: Mapping[str, DataFrame], names: Sequence[str], lake: L
         except Exception as error:
             return name, "failed", None, f"{type(error).__name__}: {error}".splitlines()[0]
 
-    outcomes = concurrently(lake.spark, dict.fromkeys(names), export)
+    outcomes = concurrently(lake.spark, {name: partial(export, name) for name in names})
     schema = "table_name string, status string, row_count bigint, error string"
     return small_frame(lake.spark, list(outcomes.values()), schema)

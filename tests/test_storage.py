@@ -63,5 +63,5 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ValueError):
-        concurrently(spark, ["x", "1", "2"], lambda name: finished.append(int(name)))
-    assert sorted(finished) == [1, 2]
+        concurrently(spark, {"fails": lambda: int("x"), "works": lambda: finished.append(1)})
+    assert finished == [1]
