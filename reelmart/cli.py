@@ -1,9 +1,11 @@
-"""The command line: load a delivery, refresh a warehouse, query it, or run a ready-made job."""
+"""The command line: move data in and out, refresh a warehouse, query it, or run a ready-made job."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from reelmart.plans.raw_layer import RawLayer
 from reelmart.plans.refresh import Warehouse, refresh
 from reelmart.queries import all_jobs
 from reelmart.session import build_session
+from reelmart.sources.csv_export import export_tables
+from reelmart.sources.jdbc import Database, extract_table
 from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
 
@@ -24,8 +28,26 @@ _OPTIONS = {
     "--warehouse": {"help": "folder that the warehouse is kept in"},
     "--date": {"type": date.fromisoformat, "help": "the run date, such as 2023-07-31"},
     "--at": {"type": datetime.fromisoformat, "help": "when the delivery came, without a zone"},
+    "--lake": {"help": "folder to export to, with one subfolder per table"},
+    "--url": {"help": "JDBC URL of the operational database"},
+    "--split-by": {"help": "number or time column to cut the table into slices by"},
+    "--slices": {"type": int, "help": "about how many connections read at once"},
 }
 
+_SOURCE_SCHEMAS = {source.name: source.schema for source in CSV_SOURCES}
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read a whole source table out of the operational database, in parallel."""
+    schema = _SOURCE_SCHEMAS[args.table]
+    database = Database(args.url, json.loads(args.login.read_text()) if args.login else {})
+    return extract_table(spark, database, args.table, schema, args.split_by, schema.names[0], args.slices)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export raw tables to a lake as CSV, and show how each fared."""
+    return export_tables(RawTables(spark, args.tables), args.names, Location(spark, args.lake))
+
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the landed files that are new into the warehouse's raw layer."""
@@ -80,6 +102,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder to write the whole result to, as Parquet")
         return command
 
+    extract = add(_extract, "--url", "--split-by", "--slices")
+    extract.add_argument("table", choices=_SOURCE_SCHEMAS)
+    extract.add_argument("--login", type=Path, help="JSON file of JDBC properties, such as the password")
+    add(_export, "--tables", "--lake").add_argument("names", nargs="+")
     add(_load, "--landing", "--warehouse", "--at")
     add(_refresh, "--tables", "--warehouse", "--date")
     add(_deliver, "--landing", "--tables", "--warehouse", "--at")

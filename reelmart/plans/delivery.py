@@ -2,19 +2,21 @@
 
 from collections import ChainMap
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.temporal import time_literal
+from reelmart.functions.temporal import in_period
 from reelmart.mart.member_fact import member_fact_rollup
 from reelmart.mart.sources import CSV_SOURCES
 from reelmart.operators.incremental import unseen_keys
 from reelmart.operators.quality import Tables
+from reelmart.plans.increments import log_payment_changes
 from reelmart.plans.raw_layer import RawLayer
 from reelmart.plans.refresh import Warehouse, member_fact_inputs, refresh
 from reelmart.reports import dashboard
-from reelmart.session import cached
+from reelmart.session import cached, concurrently
 from reelmart.sources.csv_lines import ORIGIN, last_delivered
 from reelmart.sources.landing import Landing
 
@@ -41,19 +43,18 @@ def _extended(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     return stored.unionByName(stamped.select(*stored.columns))
 
 
-def _payments(stored: DataFrame, raw: RawLayer) -> DataFrame:
-    """Payments come as full copies, so a complete copy also deletes.
+def _payments(stored: DataFrame, raw: RawLayer, before: datetime | None = None) -> DataFrame:
+    """The payments after all deliveries, or after those before a time.
 
-    A copy with a failed file only inserts and corrects: what it lacks may be in that file.
+    Payments come as full copies, so a complete copy also deletes. A copy with a failed file only
+    inserts and corrects: what it lacks may be in that file.
     """
-    loaded = raw.rows("payment")
-    copies = raw.files().where(F.col("source") == "payment").groupBy("loaded_at")
+    in_time = in_period("loaded_at", None, before)
+    copies = raw.files().where((F.col("source") == "payment") & in_time).groupBy("loaded_at")
     whole = copies.agg(F.bool_or("failed").alias("failed")).where(~F.col("failed"))
     (last_whole,) = whole.agg(F.max("loaded_at")).first()
-    if last_whole is None:
-        return _overlaid(stored, loaded)
-    since = loaded.where(F.col("loaded_at") >= time_literal(last_whole))
-    return _overlaid(stored.where(F.lit(False)), since)
+    since = raw.rows("payment").where(in_period("loaded_at", last_whole, before))
+    return _overlaid(stored.where(F.lit(last_whole is None)), since)
 
 
 def with_deliveries(sources: Tables, raw: RawLayer) -> Tables:
@@ -99,10 +100,18 @@ def process_delivery(
 ) -> dict[str, DataFrame]:
     """Load the new files, refresh and check the warehouse, and return the stored dashboard.
 
-    A delivery brings reviews written over weeks, so they are staged by their time of arrival.
+    What the delivery does to payments is logged in the raw table ``payment_history``. Its reviews
+    were written over weeks, so they are staged by their time of arrival.
     """
     raw = RawLayer(warehouse.root / "raw")
     raw.load(landing, CSV_SOURCES, delivered_at)
     current = with_deliveries(sources, raw)
-    stored = refresh(current, warehouse, delivered_at.date(), review_mark="arrived_at")
+
+    def log_payments() -> None:
+        earlier = _payments(sources["payment"], raw, before=delivered_at).distinct()
+        history = raw.table("payment_history")
+        log_payment_changes(history, earlier, current["payment"].distinct(), delivered_at)
+
+    rebuild = partial(refresh, current, warehouse, delivered_at.date(), review_mark="arrived_at")
+    stored = concurrently(warehouse.root.spark, {"tables": rebuild, "log": log_payments})["tables"]
     return publish_dashboard(current, stored, warehouse, warehouse.run_dates()[-1])

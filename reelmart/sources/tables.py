@@ -119,17 +119,12 @@ class RunTable:
     def _marker(self, run: int) -> dict[str, Any]:
         return json.loads((self._run_folder(run) / RUN_MARKER).read_text())
 
-    def _write_run(
-        self,
-        rows: DataFrame,
-        run: int,
-        partition_by: str | None = None,
-        notes: dict[str, Any] | None = None,
-    ) -> None:
-        folder = self._run_folder(run)
-        _overwriter(rows, partition_by, "static").parquet(folder.path)
-        marker = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
-        (folder / RUN_MARKER).write_text(json.dumps(marker))
+    def _write_rows(self, rows: DataFrame, run: int, partition_by: str | None) -> None:
+        _overwriter(rows, partition_by, "static").parquet(self._run_folder(run).path)
+
+    def _complete(self, run: int, schema: StructType, notes: dict[str, Any] | None) -> None:
+        marker = {"schema": schema.jsonValue(), "notes": notes or {}}
+        (self._run_folder(run) / RUN_MARKER).write_text(json.dumps(marker))
 
     def _read_folders(
         self, folders: Iterable[Location], runs: Sequence[int], run_as: str | None = None
@@ -177,7 +172,8 @@ class AppendTable(RunTable):
         """Store the rows as a given run, in place of any earlier attempt at it."""
         if self.partition_by:
             rows = _gathered(rows, self.partition_by)
-        self._write_run(rows, run, self.partition_by, notes)
+        self._write_rows(rows, run, self.partition_by)
+        self._complete(run, rows.schema, notes)
 
 
 class MergeTable(RunTable):
@@ -193,52 +189,60 @@ class MergeTable(RunTable):
     def read(self, run_as: str | None = None) -> DataFrame:
         """The current rows, on request with the run that wrote each as a last column."""
         runs = self.runs()
-        return self._read_folders(dict(self._partitions(runs)).values(), runs, run_as)
+        return self._read_folders(self._folders(self._last_writers(runs)), runs, run_as)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         run: int | None = None,
-    ) -> int:
+    ) -> None:
         """Rewrite the partitions that the changes touch as ``combine(stored, changes)``.
 
-        Returns the run's number. A run that is complete already is not applied again.
+        A run that is complete already is not applied again.
         """
         runs = self.runs()
         if run is None:
             run = max(runs, default=0) + 1
         if run in runs:
-            return run
+            return
         if not runs:
-            self._write_partitions(combine(changes.where(F.lit(False)), changes), run)
-            return run
+            self._write_partitions(combine(changes.where(F.lit(False)), changes), run, {})
+            return
         if run < runs[-1]:
             raise ValueError(f"run {run} can't follow run {runs[-1]} of {self.folder.path}")
+        writers = self._last_writers(runs)
         with cached(changes):
             values = changes.select(self.partition_by).distinct().collect()
-            touched = {f"{self.partition_by}={value}" for (value,) in values}
-            current = dict(self._partitions(runs))
-            stored = self._read_folders([current[name] for name in touched & set(current)], runs)
-            self._write_partitions(combine(stored, changes), run)
-        return run
+            touched = {f"{self.partition_by}={value}" for (value,) in values} & set(writers)
+            stored = self._read_folders(self._folders({name: writers[name] for name in touched}), runs)
+            self._write_partitions(combine(stored, changes), run, writers)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire."""
-        partitions = self._partitions(self.runs())
-        current = dict(partitions)
-        return [folder.path for name, folder in partitions if folder != current[name]]
-
-    def _write_partitions(self, rows: DataFrame, run: int) -> None:
-        self._write_run(_gathered(rows, self.partition_by), run, self.partition_by)
-
-    def _partitions(self, runs: Sequence[int]) -> list[tuple[str, Location]]:
+        runs = self.runs()
+        writers = self._last_writers(runs)
         return [
-            (name, folder / name)
-            for folder in map(self._run_folder, runs)
-            for name in folder.names(f"{self.partition_by}=")
+            (self._run_folder(run) / name).path
+            for run in runs
+            for name in self._written_by(run)
+            if writers[name] != run
         ]
 
+    def _last_writers(self, runs: Sequence[int]) -> dict[str, int]:
+        """Each partition's last run. The newest marker holds them all, so old runs aren't listed."""
+        return self.notes(runs[-1]) if runs else {}
+
+    def _folders(self, writers: dict[str, int]) -> list[Location]:
+        return [self._run_folder(run) / name for name, run in writers.items()]
+
+    def _written_by(self, run: int) -> list[str]:
+        return self._run_folder(run).names(f"{self.partition_by}=")
+
+    def _write_partitions(self, rows: DataFrame, run: int, writers: dict[str, int]) -> None:
+        self._write_rows(_gathered(rows, self.partition_by), run, self.partition_by)
+        self._complete(run, rows.schema, writers | dict.fromkeys(self._written_by(run), run))
+
 
 class SettlingTable(RunTable):
     """A table whose rows are open for a while and then settled for good.
@@ -262,8 +266,9 @@ class SettlingTable(RunTable):
         self, rows: DataFrame, is_open: Column, run: int, notes: dict[str, Any] | None = None
     ) -> None:
         """Store a run's rows: all that are open now, and those that it settles."""
-        state = F.when(is_open, "open").otherwise("settled")
-        self._write_run(rows.withColumn("row_state", state), run, "row_state", notes)
+        rows = rows.withColumn("row_state", F.when(is_open, "open").otherwise("settled"))
+        self._write_rows(rows, run, "row_state")
+        self._complete(run, rows.schema, notes)
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire."""

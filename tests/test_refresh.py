@@ -11,7 +11,7 @@ from reelmart.mart.sources import CSV_SOURCES, RawTables
 from reelmart.plans.delivery import with_deliveries
 from reelmart.plans.raw_layer import RawLayer
 from reelmart.plans.refresh import Warehouse, refresh
-from reelmart.queries import inventory_sql, layers_sql, members_sql, quality_sql
+from reelmart.queries import increments_sql, inventory_sql, layers_sql, members_sql, quality_sql
 from reelmart.reports.dashboard import as_feed
 from reelmart.sources.landing import Landing
 from reelmart.sources.workspace import new_folder
@@ -84,6 +84,11 @@ def test_listing_and_running_jobs_from_the_command_line(spark, small, capsys):
     assert small.fetch(inventory_sql.MOST_STOCKED_DVD)[0][1] in capsys.readouterr().out
 
 
+def test_exporting_from_the_command_line(spark, small, folder):
+    main(["export", "genre", "absent", "--tables", str(small.folder), "--lake", folder.path])
+    assert folder.names() == ["genre"]
+
+
 def test_a_delivery_that_was_stopped_twice_reaches_the_dashboard_of_a_running_warehouse(spark, small, folder):
     landing = Landing.from_archive(RawTables(spark, small.folder)["landing_lines"])
     places = ["--landing", landing.root.path, "--tables", str(small.folder), "--warehouse", folder.path]
@@ -95,6 +100,8 @@ def test_a_delivery_that_was_stopped_twice_reaches_the_dashboard_of_a_running_wa
     main(command)
     stored = {name: Warehouse(folder).read(name) for name in (folder / "mart").names()}
     assert_same_rows(as_feed(stored), small.fetch(layers_sql.DELIVERY_TO_DASHBOARD))
+    log = RawLayer(folder / "raw").table("payment_history").read()
+    assert_same_rows(log.drop("paymenthistoryid"), small.fetch(increments_sql.PAYMENT_CHANGES))
 
 
 def test_only_a_complete_copy_of_the_payments_deletes(spark, small, folder):
