@@ -1,6 +1,7 @@
 """The command line: move data in and out, refresh a warehouse, query it, or run a ready-made job."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -86,7 +87,12 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made job over the raw tables."""
-    return all_jobs()[args.job](spark, args.tables)
+    job = all_jobs()[args.job]
+    if args.date is None:
+        return job(spark, args.tables)
+    if "run_date" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} takes no date")
+    return job(spark, args.tables, run_date=args.date)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,7 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_deliver, "--landing", "--tables", "--warehouse", "--at")
     add(_sql, "--warehouse").add_argument("statement")
     add(_register, "--warehouse").add_argument("database")
-    add(_run, "--tables").add_argument("job", choices=all_jobs(), metavar="job")
+    run = add(_run, "--tables")
+    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("--date", **_OPTIONS["--date"])
     return parser
 
 

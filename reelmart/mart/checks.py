@@ -99,12 +99,12 @@ def file_only_checks() -> list[Check]:
         quality.unique("city", "cityid"),
         quality.unique("role", "roleid"),
         quality.unique("movieperson", "personid"),
-        quality.references("zipcode", "cityid", "city"),
-        quality.references("moviepersonrole", "personid", "movieperson"),
-        quality.references("moviepersonrole", "roleid", "role"),
-        quality.references("moviepersonrole", "dvdid", "dvd"),
-        quality.references("rentalqueue", "memberid", "member_extract"),
-        quality.references("rentalqueue", "dvdid", "dvd"),
+        quality.foreign_key("zipcode", "cityid", "city"),
+        quality.foreign_key("moviepersonrole", "personid", "movieperson"),
+        quality.foreign_key("moviepersonrole", "roleid", "role"),
+        quality.foreign_key("moviepersonrole", "dvdid", "dvd"),
+        quality.foreign_key("rentalqueue", "memberid", "member_extract"),
+        quality.foreign_key("rentalqueue", "dvdid", "dvd"),
         *[
             RowCheck(table, f"{column}_fits", quality.is_longer_than(column, width))
             for table, column, width in widths

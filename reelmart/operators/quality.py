@@ -106,7 +106,7 @@ def unique(table: str, key: str) -> TableCheck:
     return TableCheck(table, f"{key}_unique", lambda tables: repeated_keys(tables[table], [key]))
 
 
-def references(table: str, key: str, parent: str) -> TableCheck:
+def foreign_key(table: str, key: str, parent: str) -> TableCheck:
     """A check that fails once for each value of a key that the parent's column of that name lacks."""
     return TableCheck(
         table, f"{key}_known", lambda tables: orphan_keys(tables[table], key, tables[parent], key)

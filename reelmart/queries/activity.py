@@ -11,33 +11,36 @@ from reelmart.sources.workspace import new_table
 
 
 def daily_activity_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension with each day's rentals, payments and reviews, quiet days included."""
+    """Total the rentals, payments and reviews of every calendar day, with zeros where there are none."""
     data = Inputs(spark, data_dir)
     dates = dim_date(stg_date(CALENDAR.days(spark)))
     return activity.daily_activity(dates, data["rental"], data["payment"], data["dvdreview"])
 
 
 def genre_popularity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's genres placed by rentals, beside their audience and ratings."""
+    """Place each month's genres by rentals, and add how many rented them and how they rated them."""
     data = Inputs(spark, data_dir)
     return activity.genre_popularity(data["rental"], data["dvdreview"], data["dvd"], data["genre"])
 
 
 def monthly_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money received per state and month, with running totals."""
+    """Total the payments per home state and month, and cumulatively. Refunds count against them."""
     data = Inputs(spark, data_dir)
     residents = located_members(data.members, data["zipcode"], data["states"])
     return activity.monthly_revenue(data["payment"], residents)
 
 
 def rental_member_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rental with the member's name, address and plan as they were when it was requested."""
+    """Show each rental with the member version that was valid when it was requested.
+
+    That is where the DVD went, even if the member has moved since.
+    """
     data = Inputs(spark, data_dir)
     return activity.rentals_with_member_as_of(data["rental"], data.member_history)
 
 
 def rental_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store rentals and all their dimensions as one flat table for self-service reporting."""
+    """Store one flat row per rental with its names and durations, for users who don't write joins."""
     data = Inputs(spark, data_dir)
     members = activity.member_descriptions(data.members, data.plans, data["zipcode"], data["states"])
     rentals = activity.wide_rentals(data["rental"], data.catalogue, members)

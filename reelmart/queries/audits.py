@@ -8,35 +8,44 @@ from reelmart.reports import audits
 
 
 def late_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reviews arrive behind the high-water mark, so that a daily load would skip them."""
+    """Count per day of arrival the reviews that staging by review date would pass over."""
     return audits.late_reviews(Inputs(spark, data_dir)["dvdreview"])
 
 
 def unrented_review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the ratings behind the review fact come from members who hadn't rented the DVD."""
+    """Count per month the reviews by members who hadn't rented the DVD."""
     data = Inputs(spark, data_dir)
     return audits.unrented_reviews(data["dvdreview"], data["rental"])
 
 
 def member_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each member attribute changes, to decide which ones history should track."""
+    """Count the changes to each member attribute from one extract to the next.
+
+    An untracked attribute that changes often is one that history ought to track.
+    """
     return audits.member_changes(Inputs(spark, data_dir)["member_extract"])
 
 
 def member_untracked_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members whose stored plan or zipcode is stale, because history doesn't track those."""
+    """Find the members whose plan or zipcode has changed without opening a version.
+
+    The facts still use the old value for them.
+    """
     return audits.untracked_drift(Inputs(spark, data_dir)["member_extract"])
 
 
 def staged_dvd_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the insert-only staged catalogue disagrees with today's source."""
+    """Find the DVDs whose staged row is stale, missing, or outlives a withdrawn DVD.
+
+    Staging never updates a DVD, so these differences only grow.
+    """
     data = Inputs(spark, data_dir)
     staged = earliest_rows(data["dvd_history"], ["dvdid"], "snapshot_ts")
     return audits.staged_dvd_drift(staged, data["dvd"])
 
 
 def fact_member_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each member has in the member fact, or why they have none."""
+    """Give each member's number of rows in the member fact, or the first reason for having none."""
     data = Inputs(spark, data_dir)
     tables = ("rental", "dvd", "payment", "membership", "zipcode", "states")
     return audits.member_fact_coverage(data.members, **{name: data[name] for name in tables})

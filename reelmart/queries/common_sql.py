@@ -154,7 +154,7 @@ def review_fact(reviews: str = "dvdreview", dvd: str = "dvd") -> str:
     GROUP BY ALL"""
 
 
-def judged_lines(source: str) -> str:
+def validated_lines(source: str) -> str:
     """A source's data lines with their typed fields and, if they are bad, the ``reason``."""
     file_format, layout = FILE_LAYOUTS[source]
     fields = [field.split(":") for field in layout.split()]
@@ -190,7 +190,7 @@ def judged_lines(source: str) -> str:
 
 def good_lines(source: str) -> str:
     """A source's good lines as ``file_path``, ``line_no`` and typed fields."""
-    return f"SELECT * EXCLUDE (line_text, reason) FROM ({judged_lines(source)}) WHERE reason IS NULL"
+    return f"SELECT * EXCLUDE (line_text, reason) FROM ({validated_lines(source)}) WHERE reason IS NULL"
 
 
 def loaded_lines(source: str) -> str:
@@ -198,7 +198,7 @@ def loaded_lines(source: str) -> str:
     if FILE_LAYOUTS[source][0] == "lenient":
         return good_lines(source)
     return f"""
-    SELECT * EXCLUDE (line_text, reason) FROM ({judged_lines(source)})
+    SELECT * EXCLUDE (line_text, reason) FROM ({validated_lines(source)})
     QUALIFY count(reason) OVER (PARTITION BY file_path) = 0"""
 
 

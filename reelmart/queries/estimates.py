@@ -1,5 +1,7 @@
 """Cheap answers from sketches, for tables that are too large to count exactly."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,20 @@ from reelmart.sources.workspace import new_table
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, nulls and estimated cardinality of every column of the growing tables."""
+    """Profile the four largest tables with estimated distinct counts, in one scan each.
+
+    Estimates have a standard error of 0.8%.
+    """
     data = Inputs(spark, data_dir)
     names = ("rental", "dvdreview", "payment", "dvd_history")
     return estimated_profiles({name: data[name] for name in names})
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DVDs and members that hold at least a hundredth of the rentals or reviews."""
+    """Spot the DVDs and members with at least a hundredth of the rentals or reviews.
+
+    These are the keys that would skew a join.
+    """
     data = Inputs(spark, data_dir)
     return stack(
         dominant_values(data[name], ["dvdid", "memberid"], share=0.01).select(
@@ -29,14 +37,20 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_member_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of member value per plan, to judge where the discount tiers should lie."""
+def approx_member_value_quantiles(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Estimate six percentiles of member value for each plan.
+
+    They show how many members a discount tier would reach.
+    """
     data = Inputs(spark, data_dir)
-    return members.value_quantiles(members.discount_offers(data.members, data["membership"], RUN_DATE))
+    return members.value_quantiles(members.discount_offers(data.members, data["membership"], run_date))
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many members rent each genre per month, year and overall, from stored monthly sketches."""
+    """Estimate each genre's distinct renters by month, by year and over all time.
+
+    Rentals are read once into stored monthly sketches, and longer periods merge those.
+    """
     data = Inputs(spark, data_dir)
     sketches = activity.monthly_audience_sketches(data["rental"], data["dvd"], data["genre"])
     return activity.audience_estimates(new_table(spark, "genre_audience").replace(sketches))

@@ -19,7 +19,10 @@ from reelmart.sources.workspace import new_folder, new_table
 
 
 def member_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build type-2 member history in successive runs, each merging the later member extracts."""
+    """Catch member history up with the extracts in three runs, and return every version.
+
+    History is what lets a member keep their value when their name or contact details change.
+    """
     extracts = without_password(RawTables(spark, data_dir)["member_extract"])
     history = History(new_folder(spark, "member_history"), MEMBER_TRACKING)
     for copies in backfill_slices(extracts, "extracted_at"):
@@ -28,7 +31,7 @@ def member_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_dvd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the catalogue in successive runs that add unseen DVDs and never update one."""
+    """Catch the staged catalogue up in three runs. Each DVD stays as it was first seen."""
     table = AppendTable(new_folder(spark, "stg_dvd"))
     for copies in backfill_slices(RawTables(spark, data_dir)["dvd_history"], "snapshot_ts"):
         increments.stage_new_dvds(table, copies, "snapshot_ts")
@@ -36,7 +39,10 @@ def stg_dvd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_review_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage reviews in successive runs that append what is at or after the high-water mark."""
+    """Catch the staged reviews up in three runs, each starting at the newest staged review date.
+
+    That spares a run the old reviews, at the price of those that arrive late.
+    """
     reviews = RawTables(spark, data_dir)["dvdreview"]
     table = AppendTable(new_folder(spark, "stg_dvdreview"))
     for cut in (*BACKFILL_CUTS, None):
@@ -45,7 +51,10 @@ def stg_review_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dvd_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each day's first catalogue copy, then let a day's last copy replace it."""
+    """Store each day's first catalogue copy, then let a day's last copy take its place.
+
+    The second run rewrites only the days that were copied more than once.
+    """
     copies = RawTables(spark, data_dir)["dvd_history"]
     table = new_table(spark, "dvd_daily")
     first = daily_copies(copies, "snapshot_ts", F.col("earliest"))
@@ -55,13 +64,19 @@ def dvd_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dvd_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dated catalogue copies as type-2 ranges of unchanged stock."""
+    """Shrink the catalogue copies to one stored row per stretch of unchanged stock.
+
+    ``snapshots`` says how many copies each row stands for.
+    """
     ranges = stock_ranges(RawTables(spark, data_dir)["dvd_history"])
     return new_table(spark, "stock_ranges").replace(ranges)
 
 
 def fact_review_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the review fact right over successive runs, rewriting only the months they touch."""
+    """Catch the review fact up in three runs that let late reviews correct old months.
+
+    ``written_by_run`` shows which run last had to rewrite each month.
+    """
     data = RawTables(spark, data_dir)
     fact = increments.RestatedReviewFact(new_folder(spark, "fact_review"))
     for run, reviews in enumerate(backfill_slices(data["dvdreview"], "arrived_at"), start=1):
@@ -70,7 +85,10 @@ def fact_review_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the old and new values of each payment that the delivered full copy changes."""
+    """Record what the delivered copy of the payments inserts, corrects and deletes.
+
+    Each entry has the values before and after, so that money can be audited.
+    """
     data, folder = RawTables(spark, data_dir), new_folder(spark, "payments")
     history, source = AppendTable(folder / "payment_history"), increments.PAYMENT_COPY
     with checked_delivery(archived_lines(data["landing_lines"]), [source]) as delivery:
@@ -81,7 +99,10 @@ def payment_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rental_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rentals, merge the delivered ones in, and show what happened to each."""
+    """Store the rentals, merge the delivered ones in, and show what happened to each.
+
+    Of several lines for one rental, the last one of the last file counts.
+    """
     data, folder = RawTables(spark, data_dir), new_folder(spark, "rentals")
     table = increments.RentalTable(folder / "rental")
     table.merge(data["rental"].distinct())

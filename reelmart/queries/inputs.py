@@ -1,6 +1,8 @@
 """The raw tables of a folder, and the models that several ready-made jobs start from."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.mart import dimensions, inventory_fact, member_fact, members, review_fact, staging
 from reelmart.mart.sources import RawTables
@@ -13,6 +15,10 @@ class Inputs(RawTables):
     Nothing is computed until a job runs, and then only the columns that it uses.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, run_date: date = RUN_DATE):
+        super().__init__(spark, folder)
+        self.run_date = run_date
+
     @property
     def member_history(self) -> DataFrame:
         """Every member version."""
@@ -42,7 +48,7 @@ class Inputs(RawTables):
     def member_measures(self) -> DataFrame:
         """The member fact's keys and measures, once per member."""
         return member_fact.member_measures(
-            self.members, self["membership"], self["zipcode"], self["states"], RUN_DATE
+            self.members, self["membership"], self["zipcode"], self["states"], self.run_date
         )
 
     @property
@@ -56,7 +62,7 @@ class Inputs(RawTables):
     def fact_inventory(self) -> DataFrame:
         """The inventory fact."""
         staged = staging.stg_dvd(self["dvd"])
-        return inventory_fact.fact_inventory(staged, self["genre"], self["rating"], RUN_DATE)
+        return inventory_fact.fact_inventory(staged, self["genre"], self["rating"], self.run_date)
 
     @property
     def fact_review(self) -> DataFrame:

@@ -1,10 +1,13 @@
 """Questions about stock."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.mart.sources import QUEUE
 from reelmart.mart.staging import stg_dvd
 from reelmart.queries.inputs import Inputs
+from reelmart.queries.schedule import RUN_DATE
 from reelmart.reports import dashboard, inventory
 from reelmart.sources.csv_lines import sifted_rows
 from reelmart.sources.landing import archived_lines
@@ -12,42 +15,45 @@ from reelmart.sources.workspace import new_table
 
 
 def most_stocked_dvd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DVD with the most copies on the shelf."""
+    """Pick the one DVD with the fullest shelf."""
     return inventory.most_stocked_dvd(stg_dvd(Inputs(spark, data_dir)["dvd"]))
 
 
 def top_titles_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten titles with the highest summed percentage in stock."""
+    """Place the first ten titles by percentage in stock, summed over DVDs of the same title."""
     data = Inputs(spark, data_dir)
     return dashboard.top_titles_in_stock(data.fact_inventory, data["dvd"])
 
 
-def inventory_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory fact by genre, age rating and month."""
-    data = Inputs(spark, data_dir)
+def inventory_star_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Break the inventory fact down by genre name, age rating and month."""
+    data = Inputs(spark, data_dir, run_date)
     return inventory.inventory_star_report(
         data.fact_inventory, data["dvd"], data["genre"], data["rating"]
     )
 
 
 def dvds_lost_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many copies are lost each month."""
+    """Turn the running lost counts at month ends into each month's losses."""
     return inventory.dvds_lost_per_month(Inputs(spark, data_dir).month_ends)
 
 
 def overstocked_dvds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DVDs that stay mostly on the shelf at every month end."""
+    """Name the DVDs that were at least 80% in stock at every month end, as candidates to sell off."""
     return inventory.overstocked_dvds(Inputs(spark, data_dir).month_ends)
 
 
 def stock_against_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copies owned at each month end against the most that were out at once."""
+    """Give each DVD's spare copies at its busiest instant of every month.
+
+    A negative ``surplus`` means that more were out than the catalogue says are owned.
+    """
     data = Inputs(spark, data_dir)
     return inventory.stock_against_demand(data.month_ends, data["rental"])
 
 
 def queue_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DVDs that more members have on their delivered wish lists than there are copies."""
+    """Count the copies that each DVD lacks to serve everyone who has it on a delivered wish list."""
     data = Inputs(spark, data_dir)
     quarantine = new_table(spark, "quarantine")
     queue = sifted_rows(archived_lines(data["landing_lines"]), QUEUE, quarantine)

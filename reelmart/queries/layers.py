@@ -1,16 +1,17 @@
 """Building the warehouse: staging, dimensions, facts, and the runs that do it all."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.temporal import end_of_day
 from reelmart.mart import dimensions, inventory_fact, member_fact, staging
 from reelmart.plans import refresh
 from reelmart.plans.delivery import process_delivery
 from reelmart.plans.refresh import Warehouse
 from reelmart.queries.inputs import Inputs
-from reelmart.queries.schedule import DELIVERY_TIME, RUN_DATE, RUN_TIME
+from reelmart.queries.schedule import DELIVERY_TIME, RUN_DATE
 from reelmart.reports.dashboard import as_feed
 from reelmart.sources.landing import Landing
 from reelmart.sources.tables import publish_view
@@ -21,17 +22,20 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(new_folder(spark, "warehouse"))
 
 
-def staging_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ten staged tables, and count the rows and keys of each."""
-    staged = refresh.build_staging(Inputs(spark, data_dir), _new_warehouse(spark), RUN_DATE)
+def staging_layer_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the first step of a refresh on a new warehouse, and count each staged table's rows and keys."""
+    staged = refresh.build_staging(Inputs(spark, data_dir), _new_warehouse(spark), run_date)
     return refresh.key_counts(staged, refresh.STAGED_KEYS)
 
 
-def dimension_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage what the nine dimensions need, publish them, and count the rows and keys of each."""
+def dimension_layer_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Publish the nine dimensions of a new warehouse, and count each one's rows and keys.
+
+    What they need is staged first. ``dim_date`` is a view; the others are stored.
+    """
     warehouse = _new_warehouse(spark)
     needed = tuple(name for name in refresh.STAGED_KEYS if name != "stg_dvdreview")
-    staged = refresh.build_staging(Inputs(spark, data_dir), warehouse, RUN_DATE, only=needed)
+    staged = refresh.build_staging(Inputs(spark, data_dir), warehouse, run_date, only=needed)
     published = warehouse.build(refresh.dimension_steps(staged, warehouse))
     stored_as = F.when(F.col("table_name").isin(*refresh.VIEWS), "view").otherwise("table")
     return refresh.key_counts(published, refresh.DIMENSION_KEYS).select(
@@ -39,59 +43,77 @@ def dimension_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stg_member(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_member(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Store the staged members: every version with its plan, zipcode and a current flag."""
-    staged = staging.stg_member(Inputs(spark, data_dir).member_history, RUN_TIME)
+    staged = staging.stg_member(Inputs(spark, data_dir).member_history, end_of_day(run_date))
     return new_table(spark, "stg_member").replace(staged)
 
 
-def dim_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the member dimension: every version, with initials, defaults and a current flag."""
-    staged = staging.stg_member(Inputs(spark, data_dir).member_history, RUN_TIME)
+def dim_members(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store the member dimension that reports take names and addresses from.
+
+    It has a row per version, so join on ``currentflag = 'Y'`` to count a member once.
+    """
+    staged = staging.stg_member(Inputs(spark, data_dir).member_history, end_of_day(run_date))
     return new_table(spark, "dim_members").replace(dimensions.dim_members(staged))
 
 
 def dvd_catalogue_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the view ``dvd_catalogue``: DVDs with genre names and clean rating descriptions."""
+    """Give analysts the view ``dvd_catalogue``, which spells out each DVD's genre and age rating."""
     return publish_view(Inputs(spark, data_dir).catalogue, "dvd_catalogue")
 
 
-def fact_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the member fact: value and discount for each pair of a member's rentals and payments."""
-    data = Inputs(spark, data_dir)
+def fact_member(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store the member fact: value and discount for each pair of a member's rentals and payments.
+
+    ``fact_member_coverage`` explains who is missing from it.
+    """
+    data = Inputs(spark, data_dir, run_date)
     fact = member_fact.fact_member(data.member_measures, data["rental"], data["dvd"], data["payment"])
     return new_table(spark, "fact_member").replace(fact)
 
 
-def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the inventory fact: stock totals and the percentage in stock of each DVD."""
-    return new_table(spark, "fact_inventory").replace(Inputs(spark, data_dir).fact_inventory)
+def fact_inventory(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store the inventory fact: each DVD's copies, losses and share on the shelf.
+
+    A DVD is filed under its month of arrival in the run's year.
+    """
+    return new_table(spark, "fact_inventory").replace(Inputs(spark, data_dir, run_date).fact_inventory)
 
 
 def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the review fact: each member's mean stars per genre and month."""
+    """Store the review fact, which has one mean rating per member, genre and month.
+
+    Reviews that are undated, outside the calendar or of an unknown DVD or genre drop out.
+    """
     fact = Inputs(spark, data_dir).fact_review
     return new_table(spark, "fact_review").replace(fact, partition_if_large="monthid")
 
 
 def inventory_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store true month-end stock per DVD, from the dated copies of the catalogue."""
+    """Store what each DVD's stock really was in the last catalogue copy of every month."""
     data = Inputs(spark, data_dir)
     fact = inventory_fact.inventory_month_end(data["dvd_history"], data["genre"], data["rating"])
     return new_table(spark, "inventory_month_end").replace(fact, partition_if_large="monthid")
 
 
-def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh one warehouse on two successive days, and show the control totals after each."""
+def mart_daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Refresh one warehouse for the day before the run date and then for that date.
+
+    The second run builds on the first one's tables. The result is the control totals that each recorded.
+    """
     sources, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
-    for run_date in (RUN_DATE - timedelta(days=1), RUN_DATE):
+    for run_date in (run_date - timedelta(days=1), run_date):
         refresh.refresh(sources, warehouse, run_date)
     totals = warehouse.control_totals.read()
     return totals.select("run_date", "table_name", "row_count", "control_total")
 
 
 def delivery_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the waiting delivery through loads, refresh and checks to the four dashboard reports."""
+    """Load the delivery, refresh and check a warehouse with it, and return its dashboard.
+
+    The four reports come as one long table, told apart by ``report``.
+    """
     sources = Inputs(spark, data_dir)
     landing = Landing.from_archive(sources["landing_lines"])
     return as_feed(process_delivery(landing, sources, _new_warehouse(spark), DELIVERY_TIME))

@@ -53,7 +53,7 @@ dvdquantityonhand + dvdquantityonrent AS dvdtotalquantity, dvdquantitylost AS dv
 dvdquantityonrent AS dvdtotalrent, {common.stock_percentage()} AS dvdpercentagestock"""
 
 _NO_WHOLE_PAYMENT_COPY = f"""(
-    EXISTS (FROM ({common.judged_lines("payment")}) WHERE reason IS NOT NULL)
+    EXISTS (FROM ({common.validated_lines("payment")}) WHERE reason IS NOT NULL)
     OR NOT EXISTS (FROM landing_lines WHERE starts_with(file_path, 'payment/')))"""
 
 STAGING_LAYER_BUILD = _key_counts(

@@ -23,7 +23,7 @@ from reelmart.sources.csv_lines import (
     bad_lines,
     checked_delivery,
     in_folders_of,
-    judge_lines,
+    validate_lines,
 )
 from reelmart.sources.landing import Landing, archived_lines
 from reelmart.sources.workspace import new_folder, new_table
@@ -43,7 +43,10 @@ def _loaded(spark: SparkSession, data_dir: str, source: CsvSource) -> DataFrame:
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the raw layer, load all fifteen sources by their own rules, and count each table."""
+    """Set up the sixteen raw tables, load the delivery into them, and account for every file.
+
+    One row per table says how many files came, how many failed, and how many lines were bad or stored.
+    """
     raw = RawLayer(new_folder(spark, "raw"))
     raw.create_tables(CSV_SOURCES, payment_history=PAYMENT_HISTORY)
     raw.load(_landed(spark, data_dir, CSV_SOURCES), CSV_SOURCES, DELIVERY_TIME)
@@ -51,34 +54,52 @@ def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files that wait in the landing zone, with their sizes and line counts."""
+    """Take stock of the landing zone: each file's source, bytes and lines.
+
+    A file that is missing or cut short shows here before anything is loaded.
+    """
     return Landing.from_archive(RawTables(spark, data_dir)["landing_lines"]).listing()
 
 
 def review_csv_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the unquoted review files, each one whole or not at all."""
+    """Store the reviews of every file that has no bad line, with their file's path.
+
+    Files have a header and no quoting. Failed ones are logged, and their bad lines quarantined.
+    """
     return _loaded(spark, data_dir, REVIEW).select("file_path", *REVIEW.schema.names)
 
 
 def dvd_csv_load_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the catalogue files, whose titles may be quoted, each one whole or not at all."""
+    """Store the DVDs of every file that has no bad line, with their file's path.
+
+    Fields may be enclosed in double quotes, since titles hold commas and quotes.
+    """
     return _loaded(spark, data_dir, DVD).select("file_path", *DVD.schema.names)
 
 
 def rental_csv_load_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the good lines of the rental files, and quarantine the others."""
+    """Store every good rental line, whatever else is in its file.
+
+    One damaged line shouldn't hold up a day's rentals, so bad lines, headers too, go to the quarantine.
+    """
     return _loaded(spark, data_dir, RENTAL).select(*RENTAL.schema.names)
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every line that the lenient loads reject and why, so that it can be repaired."""
+    """Quarantine the bad lines of all lenient sources, each with its file and reason.
+
+    This is the list to send back for repair.
+    """
     lines = archived_lines(RawTables(spark, data_dir)["landing_lines"])
-    judged = judge_lines(lines, [source for source in CSV_SOURCES if source.format == LENIENT])
-    return new_table(spark, "quarantine").replace_partitions(bad_lines(judged), "source")
+    validated = validate_lines(lines, [source for source in CSV_SOURCES if source.format == LENIENT])
+    return new_table(spark, "quarantine").replace_partitions(bad_lines(validated), "source")
 
 
 def csv_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each file that a whole-file load would refuse, where it first goes wrong and why."""
+    """Name the files that a strict or quoted load would refuse, and where each first goes wrong.
+
+    ``good_lines`` tells how much data the fault is holding back.
+    """
     lines = archived_lines(RawTables(spark, data_dir)["landing_lines"])
     sources = [source for source in CSV_SOURCES if source.format.whole_files]
     with checked_delivery(lines, sources) as delivery:
@@ -86,18 +107,27 @@ def csv_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a list of tables as CSV. A table that fails is reported, and the rest carry on."""
+    """Write each table of ``EXPORT_LIST`` to the lake as CSV, and give its status and record count.
+
+    ``payment_history`` has no Parquet table, so it shows how one failure leaves the others alone.
+    """
     return export_tables(RawTables(spark, data_dir), EXPORT_LIST, new_folder(spark, "lake"))
 
 
 def review_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the reviews with their free text as CSV, and read them back."""
+    """Write the reviews as CSV and return what the files hold.
+
+    Comments keep their quotes, commas and line breaks. Only an empty comment changes: it comes back null.
+    """
     reviews, folder = RawTables(spark, data_dir)["dvdreview"], new_folder(spark, "lake")
     write_csv(reviews, folder)
     return read_csv(folder, reviews.schema)
 
 
 def person_name_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the files of people to a new folder without apostrophes in their last names."""
+    """Copy the files of people to a new folder without apostrophes in their last names.
+
+    The originals stay as they are, and a file with a bad line is left out.
+    """
     target = Landing(new_folder(spark, "cleaned"))
     return clean_column(_landed(spark, data_dir, [PERSON]), PERSON, "personlastname", "'", target)

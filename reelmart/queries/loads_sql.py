@@ -1,6 +1,6 @@
 """The results of the loads and exports, in DuckDB SQL."""
 
-from reelmart.queries.common_sql import FILE_LAYOUTS, judged_lines, loaded_lines
+from reelmart.queries.common_sql import FILE_LAYOUTS, validated_lines, loaded_lines
 
 RAW_LAYER_LOAD = " UNION ALL ".join(
     [
@@ -12,7 +12,7 @@ RAW_LAYER_LOAD = " UNION ALL ".join(
                    count(DISTINCT file_path) FILTER ('{file_format}' <> 'lenient') AS failed_files,
                    count(*) AS bad_lines,
                    (SELECT count(*) FROM ({loaded_lines(source)})) AS rows_loaded
-            FROM ({judged_lines(source)}) WHERE reason IS NOT NULL"""
+            FROM ({validated_lines(source)}) WHERE reason IS NOT NULL"""
             for source, (file_format, _) in FILE_LAYOUTS.items()
         ),
         "SELECT 'payment_history', 0, 0, 0, 0",
@@ -33,7 +33,7 @@ RENTAL_CSV_LOAD_LENIENT = f"SELECT * EXCLUDE (file_path, line_no) FROM ({loaded_
 CSV_REJECT_REPORT = " UNION ALL ".join(
     f"""
     SELECT '{source}' AS source, file_path, line_text, reason
-    FROM ({judged_lines(source)}) WHERE reason IS NOT NULL"""
+    FROM ({validated_lines(source)}) WHERE reason IS NOT NULL"""
     for source, (file_format, _) in FILE_LAYOUTS.items()
     if file_format == "lenient"
 )
@@ -44,7 +44,7 @@ CSV_FAILED_FILES = " UNION ALL ".join(
            count(*) - count(reason) AS good_lines,
            min(line_no) FILTER (reason IS NOT NULL) AS first_bad_line,
            first(reason ORDER BY line_no) FILTER (reason IS NOT NULL) AS reason
-    FROM ({judged_lines(source)}) GROUP BY file_path HAVING bad_lines > 0"""
+    FROM ({validated_lines(source)}) GROUP BY file_path HAVING bad_lines > 0"""
     for source, (file_format, _) in FILE_LAYOUTS.items()
     if file_format != "lenient"
 )

@@ -1,5 +1,7 @@
 """Questions about members."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.queries.inputs import Inputs
@@ -8,70 +10,85 @@ from reelmart.reports import dashboard, members
 from reelmart.sources.workspace import new_table
 
 
-def member_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member fact's total value per state."""
-    data = Inputs(spark, data_dir)
+def member_value_by_state(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Sum the member fact's value by state name, for the dashboard's map.
+
+    Like the fact, it weighs a member by their rentals times their payments.
+    """
+    data = Inputs(spark, data_dir, run_date)
     return dashboard.member_value_by_state(data.member_fact_rollup, data["states"])
 
 
-def top_members_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten members with the greatest summed discount, less the house account."""
-    data = Inputs(spark, data_dir)
+def top_members_by_discount(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Place the first ten members by their discount summed over the member fact.
+
+    The house account is taken out afterwards, so a place may be missing.
+    """
+    data = Inputs(spark, data_dir, run_date)
     return dashboard.top_members_by_discount(data.member_fact_rollup, data.members)
 
 
-def member_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member fact by state, plan, year of payment and year of DVD release."""
-    data = Inputs(spark, data_dir)
+def member_star_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Break the member fact down by state, plan, payment year and release year."""
+    data = Inputs(spark, data_dir, run_date)
     return members.member_star_report(
         data.member_measures, data["rental"], data["dvd"], data["payment"], data.plans, data["states"]
     )
 
 
-def most_valued_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most valuable members, each counted once."""
+def most_valued_members(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Place the first hundred members by their own value, however much they rent or pay."""
     data = Inputs(spark, data_dir)
-    return members.most_valued_members(data.members, data["membership"], RUN_DATE)
+    return members.most_valued_members(data.members, data["membership"], run_date)
 
 
 def state_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states placed by their number of members."""
+    """Count the members who live in each state, and place the states by that."""
     data = Inputs(spark, data_dir)
     return members.state_popularity(data.members, data["zipcode"], data["states"])
 
 
-def discount_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one discount on future fees that each member may be offered."""
+def discount_offers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Look up the value of every member with a known plan, and the discount that they get on request."""
     data = Inputs(spark, data_dir)
-    return members.discount_offers(data.members, data["membership"], RUN_DATE)
+    return members.discount_offers(data.members, data["membership"], run_date)
 
 
-def discount_tier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many more days each member must stay to earn their next discount, and what that is."""
+def discount_tier_outlook(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Tell how many more days each member must stay to earn their next discount, and what that is."""
     data = Inputs(spark, data_dir)
-    return members.tier_outlook(data.members, data["membership"], RUN_DATE)
+    return members.tier_outlook(data.members, data["membership"], run_date)
 
 
 def payment_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unpaid stretches between payments, which member value counts as if they were paid."""
+    """Find the unpaid stretches between payments, which member value counts as if they were paid."""
     return members.payment_lapses(Inputs(spark, data_dir)["payment"])
 
 
-def member_value_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each member's value and discount at the last twelve month ends."""
+def member_value_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store what each member was worth and offered at the last twelve month ends.
+
+    Each month uses the member's version of that time, so later changes don't rewrite the past.
+    """
     data = Inputs(spark, data_dir)
-    values = members.month_end_values(data.member_history, data["membership"], RUN_DATE)
+    values = members.month_end_values(data.member_history, data["membership"], run_date)
     return new_table(spark, "member_value_monthly").replace(values, partition_if_large="monthid")
 
 
-def member_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's computed value beside what they really paid, rented and reviewed."""
+def member_overview(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Set each member's computed value against their real payments, rentals and reviews.
+
+    A large ``paid_minus_value`` either way marks a member whom the value formula gets wrong.
+    """
     data = Inputs(spark, data_dir)
     return members.member_overview(
-        data.members, data["membership"], data["rental"], data["payment"], data["dvdreview"], RUN_DATE
+        data.members, data["membership"], data["rental"], data["payment"], data["dvdreview"], run_date
     )
 
 
 def linked_member_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts grouped by shared phones and emails, so that returning customers keep their age."""
+    """Tie together the accounts that a shared phone or email connects, however indirectly.
+
+    Someone who signed up again can then be credited with their first joining date.
+    """
     return members.linked_accounts(Inputs(spark, data_dir)["member_extract"])

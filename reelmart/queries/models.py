@@ -9,12 +9,15 @@ from reelmart.queries.schedule import HOLD_OUT_FROM, RUN_DATE
 
 
 def bias_adjusted_dvd_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each DVD's stars with the effect of harsh and generous members removed."""
+    """Rate each DVD as if an average member had written all its reviews.
+
+    A DVD with few reviews stays near the overall mean.
+    """
     return ratings.adjusted_ratings(RawTables(spark, data_dir)["dvdreview"])
 
 
 def star_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted stars of each member and DVD that has a review in the held-out period."""
+    """Predict the stars of each member and DVD that has a review in the held-out period."""
     data = RawTables(spark, data_dir)
     reviews = ratings.valid_reviews(data["dvdreview"])
     training = reviews.where(in_period("reviewdate", None, HOLD_OUT_FROM))
@@ -24,20 +27,23 @@ def star_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dvd_recommendation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five unseen DVDs for each member, learned from the rentals before the held-out period."""
+    """Pick each member's five likeliest next rentals, from those before the held-out period."""
     data = RawTables(spark, data_dir)
     training = data["rental"].where(in_period("rentalrequestdate", None, HOLD_OUT_FROM))
     return recommendations.recommend_dvds(training, data["dvd"])
 
 
 def member_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members in eight segments by the genres that they rent."""
+    """Cluster the members into eight segments by their mix of genres, one for each campaign."""
     data = RawTables(spark, data_dir)
     return segments.taste_segments(segments.genre_profiles(data["rental"], data["dvd"], data["genre"]))
 
 
 def dvd_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """July's requests per DVD as forecast from earlier ones, beside June's and July's true ones."""
+    """Predict July's requests per DVD from earlier ones, beside June's and July's true counts.
+
+    Buyers use it to decide how many copies to hold.
+    """
     data = RawTables(spark, data_dir)
     forecast = demand.demand_forecast(data["rental"], data["dvd"], RUN_DATE)
     return forecast.toDF("dvdid", "june_demand", "july_demand", "forecast")

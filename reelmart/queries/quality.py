@@ -1,10 +1,12 @@
 """Data-quality checks and profiles. A check that returns no rows has passed."""
 
 from collections import ChainMap
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.temporal import end_of_day
 from reelmart.mart import checks, staging
 from reelmart.mart.members import without_password
 from reelmart.mart.sources import CITY, CREDIT, PERSON, QUEUE, ROLE, STOCK_COUNTS
@@ -12,25 +14,25 @@ from reelmart.operators.profiling import exact_profiles
 from reelmart.operators.quality import failing_rows, has_negative, run_checks, unaccepted_values
 from reelmart.operators.sets import stack
 from reelmart.queries.inputs import Inputs
-from reelmart.queries.schedule import RUN_TIME
+from reelmart.queries.schedule import RUN_DATE
 from reelmart.sources.csv_lines import checked_delivery
 from reelmart.sources.landing import archived_lines
 from reelmart.sources.workspace import new_table
 
 
-def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of each of the nine checks on staged DVDs, members and payments."""
+def quality_check_suite(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Count the failures of the nine checks that a refresh applies to the staging layer."""
     data = Inputs(spark, data_dir)
     staged = {
         "stg_dvd": staging.stg_dvd(data["dvd"]),
-        "stg_member": staging.stg_member(data.member_history, RUN_TIME),
+        "stg_member": staging.stg_member(data.member_history, end_of_day(run_date)),
         "stg_payment": data["payment"],
     }
-    return run_checks(staged, checks.staging_checks(RUN_TIME))
+    return run_checks(staged, checks.staging_checks(end_of_day(run_date)))
 
 
 def check_file_only_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of the declared constraints on cities, people, roles, credits and wish lists."""
+    """Count the failures of the constraints on cities, people, roles, credits and wish lists."""
     data, sources = Inputs(spark, data_dir), (CITY, ROLE, PERSON, CREDIT, QUEUE)
     with checked_delivery(archived_lines(data["landing_lines"]), sources) as delivery:
         tables = ChainMap({source.name: delivery.accepted(source) for source in sources}, data)
@@ -38,45 +40,45 @@ def check_file_only_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that occur more than once."""
+    """List the ids, and the pairs of reviewing member and DVD, that several rows share."""
     return checks.repeated_key_report(Inputs(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The foreign key values without a parent."""
+    """List the foreign key values that point at nothing, since inner joins drop their rows."""
     return checks.orphan_report(Inputs(spark, data_dir))
 
 
 def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with a null or blank value in a column that ought to be filled."""
+    """List each null, and each blank text, in a required column."""
     found = failing_rows(Inputs(spark, data_dir), checks.missing_value_checks())
     return found.select("table_name", "column_name", "check_name", "row_id")
 
 
-def check_dvd_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DVDs with no copy on hand, or with a theater release in the future."""
-    found = failing_rows(Inputs(spark, data_dir), checks.dvd_range_checks("dvd", RUN_TIME))
+def check_dvd_ranges(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """List the DVDs with an empty shelf, and those that come to theaters after the run."""
+    found = failing_rows(Inputs(spark, data_dir), checks.dvd_range_checks("dvd", end_of_day(run_date)))
     return found.selectExpr("row_id AS dvdid", "check_name", "dvdquantityonhand", "theaterreleasedate")
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text values that are longer than their column's declared width."""
+    """List the texts that wouldn't fit their column in the operational database."""
     return failing_rows(Inputs(spark, data_dir), checks.width_checks()).drop("check_name")
 
 
 def check_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows whose times are out of order, by one rule that is bound to four columns."""
+    """List the rows whose times are out of order, by one rule of our own bound to four columns."""
     return failing_rows(Inputs(spark, data_dir), checks.chronology_checks()).drop("check_name")
 
 
 def check_membership_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments whose amount is not one of the membership fees."""
+    """List the payments of anything but 20 or 25, refunds included."""
     wrong = Inputs(spark, data_dir)["payment"].where(checks.is_wrong_fee())
     return wrong.selectExpr("paymentid", "memberid", "amountpaid AS amount_paid")
 
 
 def check_stock_not_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current and historic catalogue rows with a negative stock count."""
+    """List the rows of today's catalogue and of its copies that count fewer than zero discs."""
     data = Inputs(spark, data_dir)
     rows = stack(data[name].withColumn("table_name", F.lit(name)) for name in ("dvd", "dvd_history"))
     negative = rows.where(has_negative(STOCK_COUNTS))
@@ -84,12 +86,15 @@ def check_stock_not_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The impossible numbers of stars, and how often each occurs."""
+    """List the numbers of stars other than 1 to 5, and how often each was given."""
     return unaccepted_values(Inputs(spark, data_dir)["dvdreview"], "starvalue", checks.STAR_VALUES)
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, nulls and exact cardinality of every column of the main raw tables."""
+    """Count the rows, nulls and distinct values of every column of the five main raw tables.
+
+    The password is left out.
+    """
     data = Inputs(spark, data_dir)
     names = ("dvd", "dvdreview", "member_extract", "payment", "rental")
     return exact_profiles({name: without_password(data[name]) for name in names})

@@ -8,7 +8,7 @@ from reelmart.reports import dashboard, ratings
 
 
 def member_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known member's monthly ratings by genre name."""
+    """List the monthly ratings of every known member by genre name, for the dashboard's lookup."""
     data = Inputs(spark, data_dir)
     known = data["member_extract"].select("memberid").distinct()
     return dashboard.member_genre_ratings(
@@ -17,7 +17,7 @@ def member_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review fact by genre, year, and the year in which members joined."""
+    """Break the review fact down by genre name, year of review and year of joining."""
     data = Inputs(spark, data_dir)
     return ratings.review_star_report(
         data.fact_review, data.members, data["genre"], CALENDAR.months(spark)
@@ -25,18 +25,21 @@ def review_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_genre_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's all-time average rating per genre."""
+    """Average all the stars that each member ever gave to each genre."""
     data = Inputs(spark, data_dir)
     return ratings.member_genre_average(data["dvdreview"], data["dvd"])
 
 
 def preferred_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's best-rated genre, for marketing campaigns."""
+    """Pick the genre that each member rates highest, so that a campaign can lead with it."""
     data = Inputs(spark, data_dir)
     return ratings.preferred_genre(data["dvdreview"], data["dvd"])
 
 
 def genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three well-rated DVDs in stock for each member, new to them and of their preferred genre."""
+    """Pick for each member the three best-rated DVDs of their preferred genre that they never had.
+
+    Only DVDs with a copy on the shelf are offered.
+    """
     data = Inputs(spark, data_dir)
     return ratings.genre_recommendations(data["dvdreview"], data["dvd"], data["rental"])

@@ -6,10 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.temporal import end_of_day, in_period
+from reelmart.functions.temporal import in_period
 
 RUN_DATE = date(2023, 7, 31)
-RUN_TIME = end_of_day(RUN_DATE)
 
 # When the delivery that waits in the landing zone is loaded.
 DELIVERY_TIME = datetime(2023, 8, 1)
@@ -18,7 +17,7 @@ DELIVERY_TIME = datetime(2023, 8, 1)
 BACKFILL_CUTS = (date(2023, 1, 1), date(2023, 6, 1))
 BACKFILL_RUNS = len(BACKFILL_CUTS) + 1
 
-# Models learn from what happened before this date, and are judged on what came after.
+# Models learn from what happened before this date, and are measured on what came after.
 HOLD_OUT_FROM = date(2023, 6, 1)
 
 

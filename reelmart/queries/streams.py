@@ -32,7 +32,7 @@ def _any_turn(by: Column) -> Column:
 
 
 def stream_review_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage reviews as they arrive, each row exactly once."""
+    """Stream the reviews into staging. Unlike the batch job, this loses no late review."""
     replay, reviews = _replayed(RawTables(spark, data_dir)["dvdreview"], backfill_turn("arrived_at"))
     job = ReviewStaging(new_folder(spark, "review_staging"))
     play(job.writer(reviews), replay)
@@ -40,7 +40,7 @@ def stream_review_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep monthly mean ratings per member and genre current as reviews arrive."""
+    """Stream the reviews into the review fact, which ends up equal to a full rebuild."""
     data = RawTables(spark, data_dir)
     replay, reviews = _replayed(data["dvdreview"], backfill_turn("arrived_at"))
     job = ReviewFactStream(new_folder(spark, "review_fact"), data["dvd"], data["genre"])
@@ -49,7 +49,10 @@ def stream_fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reviews_await_dvds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold each arriving review until its DVD has arrived too."""
+    """Stream reviews and DVDs together, parking a review until its DVD is staged.
+
+    Reviews of a DVD that never comes are still ``waiting`` at the end.
+    """
     data = RawTables(spark, data_dir)
     review_replay, reviews = _replayed(data["dvdreview"], backfill_turn("arrived_at"))
     dvd_replay, dvds = _replayed(data["dvd"], _any_turn(F.col("dvdid")))
@@ -60,7 +63,7 @@ def stream_reviews_await_dvds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_member_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update type-2 member history as member extracts arrive."""
+    """Stream the member extracts, oldest first, into member history."""
     rows = without_password(RawTables(spark, data_dir)["member_extract"])
     replay, extracts = _replayed(rows, backfill_turn("extracted_at"))
     job = MemberHistoryStream(new_folder(spark, "member_history"))
@@ -69,7 +72,7 @@ def stream_member_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_inventory_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each DVD's latest stock per month current as catalogue copies arrive out of order."""
+    """Stream the catalogue copies, in no particular order, into month-end stock."""
     rows = RawTables(spark, data_dir)["dvd_history"]
     replay, copies = _replayed(rows, _any_turn(F.col("snapshot_ts")))
     job = MonthEndStockStream(new_folder(spark, "month_end_stock"))
@@ -78,7 +81,10 @@ def stream_inventory_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_payment_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily counts of repeats and faults as payments, and their repeats, arrive in any order."""
+    """Stream the payments through their checks, and return the counts per day of payment.
+
+    A payment and its repeat may land in different waves.
+    """
     data = RawTables(spark, data_dir)
     replay, payments = _replayed(data["payment"], _any_turn(F.col("_metadata.row_index")))
     job = PaymentChecks(new_folder(spark, "payment_checks"), data["member_extract"])
@@ -87,7 +93,7 @@ def stream_payment_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest rental files as they land, setting aside bad lines and rows that were sent before."""
+    """Stream the rental files into a raw table that holds each distinct good row once."""
     archive = RawTables(spark, data_dir)["landing_lines"].where(in_folders_of([RENTAL]))
     replay = Replay.of_archive(archive, BACKFILL_RUNS, new_folder(spark, "arrivals"))
     job = FileIngest(new_folder(spark, "rental_ingest"), RENTAL)

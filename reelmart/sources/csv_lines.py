@@ -1,7 +1,7 @@
-"""Judging and typing the lines of CSV files against a declared schema.
+"""Validating and typing the lines of CSV files against a declared schema.
 
 Spark's own CSV reader is too forgiving for a load that must account for every line: it accepts
-``+5`` and ``2023-1-5``, drops lines of spaces, ignores required fields, and judges only the
+``+5`` and ``2023-1-5``, drops lines of spaces, ignores required fields, and validates only the
 columns that a query happens to select. So files are read as text. A pattern made from the schema
 decides whether a line is good, and only good lines are split and cast.
 
@@ -138,7 +138,7 @@ def in_folders_of(sources: Sequence[CsvSource]) -> Column:
     return F.expr(" OR ".join(f"startswith(file_path, '{source.name}/')" for source in sources))
 
 
-def judge_lines(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
+def validate_lines(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     """The lines of the sources' folders with ``source`` and, for a bad line, its ``reason``.
 
     The reason is the first that applies of ``bad_quote``, ``field_count``, ``bad_value`` and
@@ -156,12 +156,12 @@ def judge_lines(lines: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     return named.withColumn("reason", reason)
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
+def bad_lines(validated: DataFrame) -> DataFrame:
     """The bad lines in the form in which they are quarantined."""
-    return judged.where(F.isnotnull("reason")).select("source", "file_path", "line_text", "reason")
+    return validated.where(F.isnotnull("reason")).select("source", "file_path", "line_text", "reason")
 
 
-def typed_rows(judged: DataFrame, source: CsvSource) -> DataFrame:
+def typed_rows(validated: DataFrame, source: CsvSource) -> DataFrame:
     """One source's good lines as typed rows, followed by their ``ORIGIN`` columns."""
     if source.format.quoted:
         ended = F.concat("line_text", F.lit(","))
@@ -172,7 +172,7 @@ def typed_rows(judged: DataFrame, source: CsvSource) -> DataFrame:
         f"try_cast(nullif(fields[{index}], '') AS {field.dataType.simpleString()}) AS `{field.name}`"
         for index, field in enumerate(source.schema)
     ]
-    good = judged.where(f"source = '{source.name}' AND line_text <> '' AND reason IS NULL")
+    good = validated.where(f"source = '{source.name}' AND line_text <> '' AND reason IS NULL")
     return good.withColumn("fields", fields).selectExpr(*values, *ORIGIN)
 
 
@@ -185,9 +185,9 @@ def sifted_rows(lines: DataFrame, source: CsvSource, quarantine: Table) -> DataF
     """A lenient source's typed rows, once its bad lines are in the quarantine."""
     if source.format != LENIENT:
         raise ValueError(f"{source.name} has rules about whole files; use checked_delivery")
-    judged = judge_lines(lines, [source])
-    quarantine.replace(bad_lines(judged))
-    return typed_rows(judged, source)
+    validated = validate_lines(lines, [source])
+    quarantine.replace(bad_lines(validated))
+    return typed_rows(validated, source)
 
 
 def last_delivered(rows: DataFrame, *keys: str, origin: Sequence[str] = ORIGIN) -> DataFrame:
@@ -228,7 +228,7 @@ class Delivery:
         )
 
 
-def _verdicts(judged: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
+def _verdicts(validated: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     """Per file, the position of its ``header``, its other ``bad_lines`` and whether it ``failed``."""
     source = F.col("source")
     has_header = source.isin([each.name for each in sources if each.format.header])
@@ -236,7 +236,7 @@ def _verdicts(judged: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
     candidate = F.when(has_header & (F.col("line_text") != ""), F.col("line_position"))
     bad = F.isnotnull("reason").cast("long")
     return (
-        judged.groupBy("source", "file_path")
+        validated.groupBy("source", "file_path")
         .agg(
             F.min(candidate).alias("header"),
             (F.sum(bad) - or_zero(F.min_by(bad, candidate))).alias("bad_lines"),
@@ -249,11 +249,11 @@ def _verdicts(judged: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
 def checked_delivery(lines: DataFrame, sources: Sequence[CsvSource]) -> Iterator[Delivery]:
     """Apply the rules that span a file: skip its first non-empty line, fail it for a bad one.
 
-    Lines are judged once and cached while the block runs. Files are summed up by partial
+    Lines are validated once and cached while the block runs. Files are summed up by partial
     aggregates and the verdicts looked up again, so no file has to pass through a single task.
     """
-    with cached(judge_lines(lines, sources)) as judged:
-        verdicts = materialize(_verdicts(judged, sources), "verdicts")
-        marked = lookup(judged, verdicts.select("file_path", "header", "failed"), "file_path")
+    with cached(validate_lines(lines, sources)) as validated:
+        verdicts = materialize(_verdicts(validated, sources), "verdicts")
+        marked = lookup(validated, verdicts.select("file_path", "header", "failed"), "file_path")
         data_lines = marked.where(differs("line_position", "header")).drop("header")
         yield Delivery(data_lines, verdicts.drop("header"))

@@ -7,7 +7,7 @@ from reelmart.functions.columns import IdRanges
 from reelmart.operators.incremental import mark_unseen
 from reelmart.operators.literals import empty_frame
 from reelmart.session import cached
-from reelmart.sources.csv_lines import LENIENT, CsvSource, bad_lines, judge_lines, typed_rows
+from reelmart.sources.csv_lines import LENIENT, CsvSource, bad_lines, validate_lines, typed_rows
 from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
 from reelmart.sources.tables import AppendTable
@@ -32,11 +32,11 @@ class FileIngest:
         return for_each_batch(landing.arriving_lines(self.source.name), self.apply, self.folder)
 
     def apply(self, lines: DataFrame, batch: int) -> None:
-        """Judge one batch of lines, and append the rows that were not sent before."""
-        with cached(judge_lines(lines, [self.source])) as judged:
-            self.quarantine.append(bad_lines(judged), batch)
+        """Validate one batch of lines, and append the rows that were not sent before."""
+        with cached(validate_lines(lines, [self.source])) as validated:
+            self.quarantine.append(bad_lines(validated), batch)
             fields = self.source.schema.names
-            rows = typed_rows(judged, self.source).select(*fields, self._id_range).distinct()
+            rows = typed_rows(validated, self.source).select(*fields, self._id_range).distinct()
             if self.table.runs():
                 marked = mark_unseen(rows, self.table.read(), fields, "id_range")
                 rows = marked.where("unseen").drop("unseen")

@@ -15,7 +15,7 @@ from reelmart.mart.sources import PERSON
 from reelmart.operators.literals import small_frame
 from reelmart.plans.cleaning import clean_column
 from reelmart.sources.csv_export import export_tables, read_csv, write_csv
-from reelmart.sources.csv_lines import LENIENT, QUOTED, CsvSource, judge_lines, typed_rows
+from reelmart.sources.csv_lines import LENIENT, QUOTED, CsvSource, validate_lines, typed_rows
 from reelmart.sources.landing import Landing
 from reelmart.sources.workspace import new_folder
 from tests.support import assert_same_rows, rows_of, write_files
@@ -28,9 +28,9 @@ def parsed(spark, texts, schema, file_format=LENIENT):
     source = CsvSource("s", StructType.fromDDL(schema), file_format)
     rows = [("s/file.csv", number, text) for number, text in enumerate(texts)]
     lines = small_frame(spark, rows, "file_path string, line_position bigint, line_text string")
-    judged = judge_lines(lines, [source])
-    outcomes = {row.line_position: row.reason for row in judged.collect()}
-    outcomes |= {row[-1]: row[:-2] for row in rows_of(typed_rows(judged, source))}
+    validated = validate_lines(lines, [source])
+    outcomes = {row.line_position: row.reason for row in validated.collect()}
+    outcomes |= {row[-1]: row[:-2] for row in rows_of(typed_rows(validated, source))}
     return [outcomes[number] for number in range(len(texts))]
 
 

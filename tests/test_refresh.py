@@ -84,6 +84,15 @@ def test_listing_and_running_jobs_from_the_command_line(spark, small, capsys):
     assert small.fetch(inventory_sql.MOST_STOCKED_DVD)[0][1] in capsys.readouterr().out
 
 
+def test_a_job_runs_for_another_date(spark, small, folder):
+    options = ["--tables", str(small.folder), "--date", "2024-02-29", "--output", (folder / "out").path]
+    main(["run", "member_value_by_state", *options])
+    expected = small.fetch(members_sql.MEMBER_VALUE_BY_STATE.replace("2023-07-31", "2024-02-29"))
+    assert_same_rows(spark.read.parquet((folder / "out").path), expected)
+    with pytest.raises(SystemExit, match="takes no date"):
+        main(["run", "preferred_genre", *options])
+
+
 def test_exporting_from_the_command_line(spark, small, folder):
     main(["export", "genre", "absent", "--tables", str(small.folder), "--lake", folder.path])
     assert folder.names() == ["genre"]

@@ -19,7 +19,8 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def outcomes(request, spark, dataset):
     """The selected jobs, started a few at a time because no single one keeps the cores busy."""
-    selected = [item.callspec.params["job"] for item in request.session.items if "job" in item.fixturenames]
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [test.callspec.params["job"] for test in tests]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(dataset.run, spark, JOBS[name]) for name in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
