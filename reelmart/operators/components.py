@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import materialize, ship_package
 
 LINKS_PER_CHUNK = 1_000_000
 
@@ -56,24 +56,26 @@ def _unsettled(links: DataFrame) -> DataFrame:
     return degrees.where((F.col("side") == 0) & (F.col("links") > 1))
 
 
-def _shortcut(links: DataFrame, links_per_chunk: int) -> DataFrame:
-    """Flatten the chains that lie within one bounded chunk of a task, which saves whole passes.
+def star_links(ends: np.ndarray) -> pa.RecordBatch:
+    """Links from each ``node`` to ``root``, the lowest one that a 2 x n array of links ties it to."""
+    nodes, indexes = np.unique(ends, return_inverse=True)
+    upper, lower = indexes.reshape(ends.shape)
+    roots = np.arange(len(nodes))
+    while (roots[upper] != roots[lower]).any():
+        pairs = np.stack([roots[upper], roots[lower]])
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    moved = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[moved], "root": nodes[roots][moved]})
 
-    The helpers are nested so that they travel with the task and executors need no install.
-    """
+
+def _shortcut(links: DataFrame, links_per_chunk: int) -> DataFrame:
+    """Flatten the chains that lie within one bounded chunk of a task, which saves whole passes."""
+    ship_package(links.sparkSession)
 
     def flatten(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-        nodes, indexes = np.unique(ends, return_inverse=True)
-        upper, lower = indexes.reshape(ends.shape)
-        roots = np.arange(len(nodes))
-        while (roots[upper] != roots[lower]).any():
-            pairs = np.stack([roots[upper], roots[lower]])
-            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-        moved = nodes[roots] != nodes
-        return pa.record_batch({"node": nodes[moved], "root": nodes[roots][moved]})
+        return star_links(np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns]))
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0

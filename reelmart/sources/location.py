@@ -83,10 +83,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft", self._hadoop)
         stream = self._hadoop.files.create(draft._handle, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

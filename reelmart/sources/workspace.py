@@ -1,7 +1,11 @@
 """Working folders on the storage that every executor shares."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,9 @@ from reelmart.sources.location import Location
 from reelmart.sources.tables import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PACKAGE = Path(__file__).resolve().parents[1]
+
+_contexts_with_package: WeakSet = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -33,10 +40,32 @@ def new_table(spark: SparkSession, name: str) -> Table:
     return Table(new_folder(spark, name))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts their lineage in a way that survives lost executors, and tells later joins how
-    large they really are.
+    large they really are. ``options`` go to the Parquet writer.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.options(**options).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package without having it installed.
+
+    A package that was itself imported from an archive has been sent by ``--py-files`` already.
     """
-    return new_table(rows.sparkSession, purpose).replace(rows)
+    context = spark.sparkContext
+    if context in _contexts_with_package or not PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(PACKAGE.rglob("*.py")):
+            name = module.relative_to(PACKAGE.parent).as_posix()
+            archive.writestr(name, module.read_bytes(), zipfile.ZIP_DEFLATED)
+    target = shared_folder(spark) / f"{PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    target.write_bytes(content.getvalue())
+    context.addPyFile(target.uri)
+    _contexts_with_package.add(context)
