@@ -6,13 +6,14 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelmart.sources.workspace import ship_package
 
 CHUNK_BYTES = 2 << 20
-CACHE_BYTES = 96 << 20
-CACHE_ENTRY_OVERHEAD = 130
+CACHED_FRAGMENTS = 1 << 21
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -63,25 +64,73 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 class FragmentCache:
-    """Remembers a costly function of short pieces of text, such as words, up to a size in bytes."""
+    """Remembers a costly function of short, non-empty pieces of text, such as words.
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], capacity: int = CACHE_BYTES):
+    ``compute`` maps an array of fragments to an array of binary values. Everything is held in flat
+    arrays of a fixed size, with no object per fragment. A slot remembers the last fragment that hashed
+    to it, every hit is compared in full, and a cache that fills up starts afresh.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = CACHED_FRAGMENTS):
         self._compute = compute
-        self._capacity = capacity
-        self._values: dict[bytes, bytes] = {}
-        self._size = 0
+        self._slots = np.zeros(2 * capacity, np.int32)
+        self._keys = _Arena(capacity, bytes_each=12)
+        self._values = _Arena(capacity, bytes_each=24)
 
     def resolve(self, fragments: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of the distinct fragments, and each fragment's index among them."""
-        if self._size > self._capacity:
-            self._values, self._size = {}, 0
         coded = fragments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        values = np.fromiter(map(self._values.get, distinct), object, len(distinct))
-        unknown = np.equal(values, None)
-        if missing := distinct[unknown].tolist():
+        slots = _hash_ends(coded.dictionary) % len(self._slots)
+        entries = self._slots[slots]
+        values = self._values.take(entries)
+        unknown = pc.not_equal(self._keys.take(entries), coded.dictionary)
+        if unknown.true_count:
+            missing = coded.dictionary.filter(unknown)
             computed = self._compute(missing)
-            values[unknown] = np.fromiter(computed, object, len(computed))
-            self._values.update(zip(missing, computed, strict=True))
-            self._size += sum(map(len, missing + computed)) + CACHE_ENTRY_OVERHEAD * len(missing)
-        return pa.array(values, pa.large_binary()), coded.indices.to_numpy()
+            values = pc.replace_with_mask(values, unknown, computed)
+            self._remember(slots[unknown.to_numpy(zero_copy_only=False)], missing, computed)
+        return values, coded.indices.to_numpy()
+
+    def _remember(self, slots: np.ndarray, keys: pa.Array, values: pa.Array) -> None:
+        first = self._keys.count
+        if self._keys.extend(keys) and self._values.extend(values):
+            self._slots[slots] = np.arange(first, self._keys.count)
+        else:
+            self._slots[:] = 0
+            self._keys.count = self._values.count = 1
+
+
+class _Arena:
+    """Binary values end to end in a fixed buffer. The first is empty, and stands for no entry."""
+
+    def __init__(self, capacity: int, bytes_each: int):
+        self._data = np.empty(capacity * bytes_each, np.uint8)
+        self._offsets = np.zeros(capacity + 2, np.int32)
+        self.count = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(entries)
+
+    def extend(self, values: pa.Array) -> bool:
+        """Add the values if they fit, and tell whether they did."""
+        data, offsets = flat_bytes(values)
+        used, count = int(self._offsets[self.count]), self.count + len(values)
+        if used + len(data) > len(self._data) or count >= len(self._offsets):
+            return False
+        self._data[used : used + len(data)] = data
+        self._offsets[self.count : count + 1] = used + offsets
+        self.count = count
+        return True
+
+
+def _hash_ends(values: pa.Array) -> np.ndarray:
+    """A 32-bit hash of each value's length and of its first and last eight bytes."""
+    data, offsets = flat_bytes(values)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    lengths = np.diff(offsets)
+    beyond = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    hashes = lengths.astype(np.uint64)
+    for start in (offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - 8)):
+        hashes = (hashes ^ (hashes >> 32) ^ (eight_from[start] << beyond >> beyond)) * HASH_MULTIPLIER
+    return (hashes >> 32).astype(np.int64)

@@ -6,20 +6,23 @@ uses those scores as its heuristic, which is exact, so it completes paths in ord
 without ever following a dead end (Nagata, 1994).
 """
 
+import math
 import struct
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, count
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10
 # Scores are whole multiples of this unit, so that sums are exact and equal paths tie exactly.
 SCORE_UNIT = 2.0**-20
-NO_PATH = -(1 << 200)
+NO_PATH = -math.inf
 
-Edge = tuple[int, bytes]
+Edge = tuple[float, bytes]
 
 
 def pack_id(piece_id: int) -> bytes:
@@ -37,7 +40,7 @@ class PieceLattice:
     def __init__(self, model: SentencePieceProcessor):
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         self.pieces: dict[str, Edge] = {
-            model.id_to_piece(i).replace(WORD_MARK, " "): (round(model.get_score(i) / SCORE_UNIT), pack_id(i))
+            model.id_to_piece(i).replace(WORD_MARK, " "): (_in_units(model.get_score(i)), pack_id(i))
             for i in range(len(model))
             if not any(test(i) for test in special)
         }
@@ -48,9 +51,9 @@ class PieceLattice:
             int(model.id_to_piece(i)[1:-1], 16): pack_id(i) for i in range(len(model)) if model.is_byte(i)
         }
         self._unknown_id = pack_id(model.unk_id())
-        self._unknown_score = min(self.pieces.values())[0] - round(UNKNOWN_PENALTY / SCORE_UNIT)
+        self._unknown_score = min(self.pieces.values())[0] - UNKNOWN_PENALTY
 
-    def viterbi(self, text: str) -> tuple[list[int], int, bytes]:
+    def viterbi(self, text: str) -> tuple[list[float], float, bytes]:
         """The best score of reaching each node, the second-best path's score, and the best path's ids."""
         size, find = len(text), self._prefixes.get
         best, second, came_by = [0] + [NO_PATH] * size, [NO_PATH] * (size + 1), [(0, b"")] * (size + 1)
@@ -74,7 +77,7 @@ class PieceLattice:
             path.append(ids)
         return best, second[size], b"".join(reversed(path))
 
-    def best_paths(self, fragments: Sequence[str], n: int) -> Iterator[tuple[int, list[bytes]]]:
+    def best_paths(self, fragments: Sequence[str], n: int) -> Iterator[tuple[float, list[bytes]]]:
         """The ``n`` best ways to segment the fragments together: the score, and each fragment's ids.
 
         Every hypothesis can be completed at exactly its estimate, so the agenda needs no more of
@@ -112,6 +115,67 @@ class PieceLattice:
         return self._unknown_score, b"".join(self._byte_ids[byte] for byte in character.encode())
 
 
+class BatchViterbi:
+    """The forward pass of ``PieceLattice`` for many short fragments at once, a character per step.
+
+    The pieces form a trie whose node 0 is dead and node 1 the root. Characters are numbered from the
+    commonest on, which keeps each node's row of children short.
+    """
+
+    def __init__(self, pieces: dict[str, Edge]):
+        letters = [letter for letter, _ in Counter("".join(pieces)).most_common() if letter in pieces]
+        self._numbers = np.full(0x110000, -1, np.int32)
+        self._numbers[list(map(ord, letters))] = range(len(letters))
+        usable = [piece for piece in pieces if all(letter in pieces for letter in piece)]
+        prefixes = sorted({piece[:end] for piece in usable for end in range(len(piece) + 1)})
+        nodes = {prefix: node for node, prefix in enumerate(prefixes, 1)}
+        parents = [nodes[prefix[:-1]] for prefix in prefixes[1:]]
+        last_letters = self.number("".join(prefix[-1:] for prefix in prefixes))
+        self._widths = np.zeros(len(nodes) + 1, np.int32)
+        np.maximum.at(self._widths, parents, last_letters + 1)
+        self._rows = (np.cumsum(self._widths + 1) - self._widths - 1).astype(np.int32)
+        self._children = np.zeros((self._widths + 1).sum(), np.int32)
+        self._children[self._rows[parents] + last_letters] = range(2, len(nodes) + 1)
+        scores, ids = zip(*(pieces.get(prefix, (NO_PATH, pack_id(0))) for prefix in ["", *prefixes]), strict=True)
+        self._scores, self._ids = np.array(scores), np.frombuffer(b"".join(ids), "<i4")
+
+    def number(self, text: str) -> np.ndarray:
+        """Each character's number, or -1 if it is no piece."""
+        return self._numbers[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+
+    def run(self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The best and second-best scores of fragments of numbered text, which come longest first.
+
+        The third result has a row per fragment, with the best path's ids where pieces end and else -1.
+        """
+        shape, every = (lengths.max(initial=0) + 1, len(lengths)), np.arange(len(lengths))
+        best, second = np.zeros(shape), np.full(shape, NO_PATH)
+        came_from, came_by = np.zeros(shape, np.int32), np.full(shape, -1, np.int32)
+        open_pieces = np.empty((0, len(lengths)), np.int32)
+        for end in range(1, len(best)):
+            live = np.count_nonzero(lengths >= end)
+            open_pieces = np.vstack([open_pieces[:, :live], np.ones(live, np.int32)])
+            letter = np.minimum(letters[starts[:live] + end - 1], self._widths.take(open_pieces))
+            open_pieces = self._children.take(self._rows.take(open_pieces) + letter)
+            open_pieces = open_pieces[open_pieces.any(axis=1).argmax() :]
+            first, edges = end - len(open_pieces), self._scores.take(open_pieces)
+            totals = best[first:end, :live] + edges
+            winner = totals.argmax(axis=0), every[:live]
+            best[end, :live] = totals[winner]
+            totals[winner] = second[first:end][winner] + edges[winner]
+            second[end, :live] = totals.max(axis=0)
+            came_from[end, :live], came_by[end, :live] = first + winner[0], self._ids[open_pieces[winner]]
+        paths, node = np.full(shape[::-1], -1, "<i4"), lengths
+        while node.any():
+            paths[every, node] = came_by[node, every]
+            node = came_from[node, every]
+        return best[lengths, every], second[lengths, every], paths
+
+
+def _in_units(score: float) -> float:
+    return round(score / SCORE_UNIT) * SCORE_UNIT
+
+
 def _ids_by_fragment(path: tuple | None, borders: list[int]) -> list[bytes]:
     parts = [[] for _ in borders[1:]]
     while path:

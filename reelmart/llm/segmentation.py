@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from reelmart.llm.batches import Batches, FragmentCache, cut_bytes, flat_bytes, map_batches, text_chunks
 from reelmart.llm.documents import id_and_text
-from reelmart.llm.piece_lattice import SCORE_UNIT, WORD_MARK, PieceLattice
+from reelmart.llm.piece_lattice import WORD_MARK, BatchViterbi, PieceLattice
 from reelmart.llm.tokenizing import share_vocabulary
 from reelmart.sources.workspace import ship_package
 
@@ -29,6 +29,8 @@ SEGMENTATION_SCHEMA = "doc_id long, rank int, score double, ids array<int>, roun
 # A fragment is remembered as its best score, the loss of its second-best path, and its best ids.
 SUMMARY = struct.Struct("<dd")
 TEXT_BYTES_PER_STEP = 1 << 20
+# Longer fragments are too few to gain from taking their steps together.
+LONGEST_BATCHED = 24
 
 
 def segment_texts(
@@ -78,7 +80,8 @@ class Segmenter:
     def __init__(self, model_bytes: bytes):
         self._model = SentencePieceProcessor(model_proto=model_bytes)
         self._lattice = PieceLattice(self._model)
-        self._cache = FragmentCache(lambda fragments: list(map(self._summary, fragments)))
+        self._batch = BatchViterbi(self._lattice.pieces)
+        self._cache = FragmentCache(self._summaries)
         self._spellings = pa.array(map(self._spelling, range(len(self._model))), pa.large_binary())
         self._added_prefix = b" " if self._model.normalize("a").startswith(WORD_MARK) else b""
         # Indexed by two neighbouring bytes: whether a character or a piece may hold both.
@@ -110,7 +113,7 @@ class Segmenter:
             fixed_score, found = scores[first:stop].sum(), []
             for score, varied_ids in self._lattice.best_paths(fragments, n_best):
                 parts[1::2] = varied_ids
-                found.append(((fixed_score + score) * SCORE_UNIT, b"".join(parts)))
+                found.append((fixed_score + score, b"".join(parts)))
             yield found
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
@@ -124,8 +127,23 @@ class Segmenter:
     def _normalized(self, text: bytes) -> str:
         return self._model.normalize(text.decode(errors="replace")).replace(WORD_MARK, " ")
 
-    def _summary(self, fragment: bytes) -> bytes:
-        best, second, ids = self._lattice.viterbi(fragment.decode())
+    def _summaries(self, fragments: pa.Array) -> pa.Array:
+        texts = fragments.view(pa.string())
+        lengths = pc.utf8_length(texts).to_numpy()
+        letters, starts = self._batch.number(flat_bytes(texts)[0].tobytes().decode()), lengths.cumsum() - lengths
+        plain = (lengths <= LONGEST_BATCHED) & (np.minimum.reduceat(letters, starts) >= 0)
+        order = np.argsort(-lengths * plain, kind="stable")
+        together, apart = np.split(order, [plain.sum()])
+
+        best, second, paths = self._batch.run(letters, starts[together], lengths[together])
+        figures = np.column_stack([best, best - second]).view("<i4")
+        used = np.hstack([np.ones(figures.shape, bool), paths >= 0])
+        batched = cut_bytes(np.hstack([figures, paths])[used], np.append(0, used.sum(axis=1).cumsum()))
+        single = pa.array(map(self._summary, texts.take(apart).to_pylist()), pa.binary())
+        return pa.concat_arrays([batched, single]).take(np.argsort(order))
+
+    def _summary(self, fragment: str) -> bytes:
+        best, second, ids = self._lattice.viterbi(fragment)
         return SUMMARY.pack(best[-1], best[-1] - second) + ids
 
     def _spelling(self, piece_id: int) -> bytes:

@@ -2,8 +2,8 @@
 
 import json
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from reelmart.llm.batches import FragmentCache, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-FRAGMENTS_PER_CALL = 4096
+FRAGMENTS_PER_CALL = 128
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,14 +57,15 @@ class TextEncoder:
         bounds = places[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         return np.insert(encoded.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        ids = []
-        for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
-            texts = [text.decode(errors="replace") for text in fragments[start : start + FRAGMENTS_PER_CALL]]
-            ids += [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        bounds = np.cumsum([0, *map(len, ids)])
-        packed = cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds)
-        return packed.to_numpy(zero_copy_only=False).tolist()
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        texts = [text.decode(errors="replace") for text in fragments.to_numpy(zero_copy_only=False)]
+        ids, bounds = array("I"), [0]
+        for start in range(0, len(texts), FRAGMENTS_PER_CALL):
+            some = texts[start : start + FRAGMENTS_PER_CALL]
+            for found in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(found.ids)
+                bounds.append(len(ids))
+        return cut_bytes(np.array(ids, ID_TYPE), np.array(bounds))
 
 
 @lru_cache(maxsize=1)
