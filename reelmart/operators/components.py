@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.sources.workspace import materialize, ship_package
+from reelmart.sources.workspace import materialize, scratch_folder, ship_package
 
 LINKS_PER_CHUNK = 1_000_000
 
@@ -23,12 +23,13 @@ def connected_components(edges: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     links = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     )
-    while True:
-        distinct = links.where(F.col("node") != F.col("root")).distinct()
-        links = materialize(_shortcut(distinct, links_per_chunk), "links")
-        if _unsettled(links).isEmpty():
-            return links
-        links = _small_star(materialize(_large_star(links), "links"))
+    with scratch_folder(edges.sparkSession) as scratch:
+        while True:
+            distinct = links.where(F.col("node") != F.col("root")).distinct()
+            links = materialize(_shortcut(distinct, links_per_chunk), "links", scratch)
+            if _unsettled(links).isEmpty():
+                return materialize(links, "components")
+            links = _small_star(materialize(_large_star(links), "links", scratch))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

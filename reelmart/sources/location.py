@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -65,6 +68,15 @@ class Location:
         self._hadoop.files.mkdirs(self._handle)
         return self
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """A new folder in this one, which is deleted with all its content when the block ends."""
+        folder = (self / f"scratch-{uuid.uuid4().hex}").make_folder()
+        try:
+            yield folder
+        finally:
+            self._hadoop.files.delete(folder._handle, True)
+
     def move_to(self, target: Location) -> None:
         """Rename to a target that must not exist yet."""
         if target.exists():

@@ -4,6 +4,7 @@ import io
 import tempfile
 import uuid
 import zipfile
+from contextlib import AbstractContextManager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -40,14 +41,19 @@ def new_table(spark: SparkSession, name: str) -> Table:
     return Table(new_folder(spark, name))
 
 
-def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new shared folder for what a job needs only until the end of a block."""
+    return shared_folder(spark).temporary_folder()
+
+
+def materialize(rows: DataFrame, purpose: str, scratch: Location | None = None, **options: str) -> DataFrame:
+    """Write the rows to the shared folder, or to a scratch folder in it, and read them back.
 
     This cuts their lineage in a way that survives lost executors, and tells later joins how
     large they really are. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = (scratch or shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
     rows.write.options(**options).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 

@@ -25,6 +25,12 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("dataset", names, indirect=True, scope="session")
 
 
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -45,7 +51,7 @@ def spark(tmp_path_factory):
 def dataset(request, tmp_path_factory):
     kind, _, seed = request.param.partition("-")
     if kind not in ("awkward", "empty"):
-        return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return Dataset(data_folder() / request.param)
     folder = tmp_path_factory.mktemp(kind)
     if kind == "empty":
         awkward_tables.write(folder, {})
@@ -56,12 +62,12 @@ def dataset(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def realistic():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Dataset(data_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Dataset(data_folder() / "sf0.001")
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ from reelmart.sources.location import Location
 # With nothing small enough to broadcast, small tables take the paths that large ones would.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
+SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 
 
 @contextmanager
@@ -64,13 +64,16 @@ class Dataset:
     @cached_property
     def duck(self):
         connection = duckdb.connect()
-        for table in PARQUET_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{self.folder}/{table}.parquet'")
+        for table in self.folder.glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection
 
     def fetch(self, sql):
         return self.duck.sql(sql).fetchall()
 
+    def read(self, table, *columns):
+        return self.fetch(f"SELECT {', '.join(columns)} FROM {table}")
+
     def run(self, spark, job):
         """The job's result, and its rows as tuples, from a session of its own."""
         session = spark.newSession()
