@@ -12,12 +12,12 @@ import zlib
 
 import numpy as np
 
-MAX_LANES = 1024
+MAX_LANES = 2048
 STEPS_PER_SEGMENT = 512
 WORD_BITS = 32
 LOWEST_STATE = 1 << 31
 STATE_BITS = 63
-# Slots per symbol, as a power of two. Every symbol takes one, and the others follow the counts.
+# Slots per symbol that occurs, as a power of two. Each takes one, and the others follow the counts.
 SPARE_BITS = 4
 HEADER = np.dtype([("symbols", "<u4"), ("lanes", "<u4")])
 
@@ -27,9 +27,10 @@ class CorruptBlock(ValueError):
 
 
 def scale_counts(counts: np.ndarray) -> np.ndarray:
-    """Frequencies that add up to a power of two. None is zero, so every symbol can be coded."""
-    total = 1 << ((len(counts) - 1).bit_length() + SPARE_BITS)
-    frequencies = 1 + (counts / max(counts.sum(), 1) * (total - len(counts))).astype(np.int64)
+    """Frequencies that add up to a power of two, and are zero only where the count is."""
+    occurring = np.count_nonzero(counts)
+    total = 1 << (int(occurring).bit_length() + SPARE_BITS)
+    frequencies = (counts > 0) + (counts / max(counts.sum(), 1) * (total - occurring)).astype(np.int64)
     frequencies[frequencies.argmax()] += total - frequencies.sum()
     return frequencies
 
@@ -58,6 +59,8 @@ class Coder:
         for start in reversed(range(0, len(symbols), lanes)):
             step = symbols[start : start + lanes]
             state, width = states[: len(step)], self._widths.take(step)
+            if not width.all():
+                raise ValueError("a symbol has no frequency")
             (full,) = (state >> (STATE_BITS - self._bits) >= width).nonzero()
             words.append(state[full].astype("<u4").tobytes())
             written += len(full)

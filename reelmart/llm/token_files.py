@@ -16,14 +16,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import Batches, cut_bytes, map_batches, text_chunks
+from reelmart.llm.batches import CHUNK_BYTES, Batches, cut_bytes, flat_bytes, map_batches, text_chunks
 from reelmart.llm.documents import id_and_text
 from reelmart.llm.rans import Coder, scale_counts
 from reelmart.llm.tokenizing import share_vocabulary, text_encoder
 from reelmart.operators.joins import NO_HOT_KEYS, lookup
 from reelmart.sources.location import Location
+from reelmart.sources.workspace import materialize, scratch_folder
 
-TOKENS_PER_BLOCK = 2_000_000
+TOKENS_PER_BLOCK = 3_000_000
 FREQUENCIES_FILE = "frequencies.json"
 BLOCK_SCHEMA = """shard int, first_token long, n_tokens long, lowest_id long, highest_id long,
     doc_ids array<long>, lengths array<long>, block binary"""
@@ -48,31 +49,36 @@ def write_token_files(
 ) -> None:
     """Store the ids of all texts in ascending id order, each text closed by ``end_id``, in a new folder.
 
-    One pass counts every id of the corpus for the shared table, and a second one codes them, so the
-    ids are never stored uncompressed. A block holds whole documents, and ends with the one that
-    takes it to ``tokens_per_block``.
+    Texts are tokenized once. Every id of the corpus is counted for the shared table, and the ids are
+    then sorted into shards and coded. A block holds whole documents, and ends with the one that takes
+    it to ``tokens_per_block``.
 
     A null or empty text is just the end id, and texts of any length are stored whole. Every row is
-    stored, repeated ones too. Null ids come last, and rows with one id are ordered by their text's
-    hash. Other columns are ignored, and an empty table gives a folder that reads as empty.
+    stored, repeated ones too. Null ids come last, and rows with one id are ordered by a hash of
+    their ids. Other columns are ignored, and an empty table gives a folder that reads as empty.
     """
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
     spark = docs.sparkSession
-    texts = id_and_text(docs, id_col, text_col)
-    encoding = {"vocabulary": share_vocabulary(spark, tokenizer_file), "end_id": end_id}
-    frequencies = scale_counts(_count_ids(texts, encoding))
-
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    blocks = map_batches(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order),
-        _encode_shard,
-        BLOCK_SCHEMA,
-        frequencies=spark.sparkContext.broadcast(frequencies),
-        tokens_per_block=tokens_per_block,
-        **encoding,
+    encoded = map_batches(
+        id_and_text(docs, id_col, text_col),
+        _tokenize,
+        "doc_id long, n_tokens long, ids binary",
+        vocabulary=share_vocabulary(spark, tokenizer_file),
+        end_id=end_id,
     )
-    blocks.write.options(**BLOCK_FILE_OPTIONS).parquet((folder / "blocks").path)
+    with scratch_folder(spark) as scratch:
+        tokens = materialize(encoded, "tokens", scratch, compression="zstd")
+        frequencies = scale_counts(_count_ids(tokens))
+        order = [F.asc_nulls_last("doc_id"), F.xxhash64("ids")]
+        blocks = map_batches(
+            tokens.repartitionByRange(*order).sortWithinPartitions(*order),
+            _encode_shard,
+            BLOCK_SCHEMA,
+            frequencies=spark.sparkContext.broadcast(frequencies),
+            tokens_per_block=tokens_per_block,
+        )
+        blocks.write.options(**BLOCK_FILE_OPTIONS).parquet((folder / "blocks").path)
 
     # This window sees one row per writing task.
     sizes = _blocks(folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -107,31 +113,45 @@ def _blocks(folder: Location) -> DataFrame:
     return folder.spark.read.schema(BLOCK_SCHEMA).parquet((folder / "blocks").path)
 
 
-def _count_ids(texts: DataFrame, encoding: dict) -> np.ndarray:
+def _tokenize(batches: Batches, vocabulary: Broadcast, end_id: int) -> Batches:
+    """Each text's ids, in as few bytes each as the vocabulary needs."""
+    for chunk in text_chunks(batches):
+        encoder = text_encoder(vocabulary.value)
+        ids, bounds = encoder.encode(chunk["text"], end_id)
+        narrow = cut_bytes(ids.astype(np.min_scalar_type(max(encoder.id_count - 1, end_id))), bounds)
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds), "ids": narrow})
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of rows of ``_tokenize`` end to end, and the offsets that part them."""
+    data, offsets = flat_bytes(batch["ids"])
+    width = len(data) // pc.sum(batch["n_tokens"]).as_py()
+    return data.view(f"<u{width}"), offsets // width
+
+
+def _count_ids(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs, up to the highest one that does."""
-    by_task = map_batches(texts.select("text"), _count_task_ids, "id long, count long", **encoding)
+    by_task = map_batches(tokens, _count_task_ids, "id long, count long")
     counted = by_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(counted["id"].to_numpy(), counted["count"].to_numpy(), minlength=1)
 
 
-def _count_task_ids(batches: Batches, vocabulary: Broadcast, end_id: int) -> Batches:
-    encoder = text_encoder(vocabulary.value)
-    counts = np.zeros(max(encoder.id_count, end_id + 1), np.int64)
-    for chunk in text_chunks(batches):
-        counts += np.bincount(encoder.encode(chunk["text"], end_id)[0], minlength=len(counts))
-    yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _count_task_ids(batches: Batches) -> Batches:
+    for batch in batches:
+        ids, _ = _unpacked(batch)
+        parts = np.array_split(ids, len(ids) // CHUNK_BYTES + 1)
+        counts = sum(np.bincount(part, minlength=int(ids.max()) + 1) for part in parts)
+        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _document_groups(
-    batches: Batches, vocabulary: Broadcast, end_id: int, size: int
-) -> Iterator[list[tuple[int | None, np.ndarray]]]:
+def _document_groups(batches: Batches, size: int) -> Iterator[list[tuple[int | None, np.ndarray]]]:
     """Consecutive documents with their ids, in groups that just reach ``size`` ids."""
     group, held = [], 0
-    for chunk in text_chunks(batches):
-        ids, bounds = text_encoder(vocabulary.value).encode(chunk["text"], end_id)
-        for doc_id, first, stop in zip(chunk["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
-            group.append((doc_id, ids[first:stop]))
-            held += stop - first
+    for batch in batches:
+        ids, bounds = _unpacked(batch)
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]), strict=True):
+            group.append((doc_id, own))
+            held += len(own)
             if held >= size:
                 yield group
                 group, held = [], 0
@@ -139,11 +159,9 @@ def _document_groups(
         yield group
 
 
-def _encode_shard(
-    batches: Batches, vocabulary: Broadcast, end_id: int, frequencies: Broadcast, tokens_per_block: int
-) -> Batches:
+def _encode_shard(batches: Batches, frequencies: Broadcast, tokens_per_block: int) -> Batches:
     coder, first_token = Coder(frequencies.value), 0
-    for group in _document_groups(batches, vocabulary, end_id, tokens_per_block):
+    for group in _document_groups(batches, tokens_per_block):
         doc_ids, ids = zip(*group, strict=True)
         named = [doc_id for doc_id in doc_ids if doc_id is not None]
         symbols = np.concatenate(ids)

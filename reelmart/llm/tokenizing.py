@@ -2,12 +2,15 @@
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,7 +18,14 @@ from tokenizers import Tokenizer
 from reelmart.llm.batches import FragmentCache, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-FRAGMENTS_PER_CALL = 128
+FRAGMENTS_PER_CALL = 64
+
+# What the byte-level pattern leaves in one piece: Latin, Greek or Cyrillic letters after at most a space.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# A byte-level vocabulary spells each printable Latin-1 byte as itself, and the others from U+0100 on.
+_PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+BYTE_CHARACTERS = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+SEPARATOR = chr(BYTE_CHARACTERS[0])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,7 +45,8 @@ class TextEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens around them.
 
     A byte-level tokenizer never joins a word to the white space after it. Texts are cut there, and
-    the library encodes each distinct word once. Any other tokenizer gets the texts uncut.
+    the library encodes each distinct word once. Plain words need no further splitting, so they go
+    straight to its model, many to a call. Any other kind of tokenizer gets the texts uncut.
     """
 
     def __init__(self, definition: bytes):
@@ -43,6 +54,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_after_words(json.loads(definition))
+        self._model_alone = Tokenizer(self._tokenizer.model)
         self._cache = FragmentCache(self._encode_fragments)
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
 
@@ -58,6 +70,24 @@ class TextEncoder:
         return np.insert(encoded.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        if not self._by_words:
+            return self._encode_each(fragments)
+        plain = pc.match_substring_regex(fragments.view(pa.string()), PLAIN_WORD)
+        parts = [self._encode_each(fragments.filter(pc.invert(plain))), self._encode_words(fragments.filter(plain))]
+        return pa.concat_arrays(parts).take(np.argsort(pc.sort_indices(plain)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words end to end, parted by a byte that merges with nothing."""
+        data, offsets = flat_bytes(words)
+        spelled = BYTE_CHARACTERS[np.insert(data, offsets[1:], 0)].tobytes().decode("utf-16-le")
+        starts, found = (offsets + np.arange(len(offsets)))[:-1:FRAGMENTS_PER_CALL], array("I")
+        for start, stop in pairwise([*starts.tolist(), len(spelled)]):
+            found.fromlist(self._model_alone.encode_batch_fast([spelled[start:stop]])[0].ids)
+        ids = np.array(found, ID_TYPE)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(SEPARATOR))
+        return cut_bytes(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_each(self, fragments: pa.Array) -> pa.Array:
         texts = [text.decode(errors="replace") for text in fragments.to_numpy(zero_copy_only=False)]
         ids, bounds = array("I"), [0]
         for start in range(0, len(texts), FRAGMENTS_PER_CALL):
@@ -76,14 +106,19 @@ def text_encoder(definition: bytes) -> TextEncoder:
 
 
 def _splits_after_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether this is a plain byte-level BPE whose added tokens are all of the form ``<|name|>``."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,.")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, variations))
+        and [token for token in model["vocab"] if SEPARATOR in token] == [SEPARATOR]
+        and all(
+            re.fullmatch(r"<\|\w+\|>", token["content"]) and not token["rstrip"] and not token["lstrip"]
             for token in definition.get("added_tokens", [])
         )
     )
@@ -92,13 +127,16 @@ def _splits_after_words(definition: dict) -> bool:
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The places where the tokenizer's own pattern is sure to cut.
 
-    Those are between a letter a-z and a comma or point, and before a space or line feed that follows
-    printable ASCII or a two-byte character from U+00C0 on, none of which is white space.
+    Those are between a letter a-z and a comma or point, before a space or line feed that follows
+    something solid, and after such a line feed if more that is solid follows. Solid are printable ASCII
+    and the two-byte characters from U+00C0 on, none of which is white space.
     """
-    solid = (data > ord(" ")) & (data <= ord("~"))
-    solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    leads = (data >= 0xC3) & (data <= 0xDF)
+    solid = (data > ord(" ")) & (data <= ord("~")) | leads
+    solid[1:] |= leads[:-1]
     before, after = data[:-1], data[1:]
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = solid[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    ends[1:-1] |= ends[:-2] & (before == ord("\n")) & solid[1:]
     ends[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(",")) | (after == ord(".")))
     return ends
