@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.numeric import or_zero
-from reelmart.operators.joins import HotKeys, lookup
-from reelmart.session import cached
-from reelmart.sources.workspace import materialize
+from reelmart.operators.joins import HotKeys, lookup, repeated_lookup
+from reelmart.sources.workspace import materialize, scratch_folder
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
 
@@ -45,22 +44,27 @@ def _damped_residual(expected: Column) -> Column:
 def _fit_offsets(pairs: DataFrame, passes: int) -> Offsets:
     """Fit DVD offsets and member offsets in turn, each given the other, starting from 0.
 
-    Every step is a lookup and a partial aggregate. Its result is stored, which keeps plans short
-    and means that a lost executor costs one step at most.
+    Every step is a lookup that moves only offsets, and a partial aggregate. Its result is stored, which
+    keeps plans short and limits what a lost executor costs. Only the last pass's offsets are kept.
     """
     if passes < 1:
         raise ValueError("fitting takes at least one pass")
     (mean,) = pairs.agg(F.sum("stars") / F.sum("reviews")).first()
     if mean is None:
         mean = (LOWEST_STARS + HIGHEST_STARS) / 2
-    hot = {key: HotKeys(pairs, key) for key in ("memberid", "dvdid")}
     offset = _damped_residual(mean + F.col("offset")).alias("offset")
     fitted = {}
-    with cached(pairs):
+    with (
+        repeated_lookup(pairs, "dvdid") as with_dvds,
+        repeated_lookup(pairs, "memberid") as with_members,
+        scratch_folder(pairs.sparkSession) as scratch,
+    ):
         rows = pairs.withColumn("offset", F.lit(0.0))
-        for key in ("dvdid", "memberid") * passes:
-            fitted[key] = materialize(rows.groupBy(key).agg(offset), "offsets")
-            rows = lookup(pairs, fitted[key], key, hot=hot[key])
+        for passes_left in reversed(range(passes)):
+            place = scratch if passes_left else None
+            for key, with_offsets in (("dvdid", with_dvds), ("memberid", with_members)):
+                fitted[key] = materialize(rows.groupBy(key).agg(offset), "offsets", place)
+                rows = with_offsets(fitted[key])
     return Offsets(
         mean,
         fitted["dvdid"].withColumnRenamed("offset", "dvd_offset"),

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.temporal import date_id
 from reelmart.mart.members import located_members, valued_members
-from reelmart.operators.joins import fan_out_join, lookup
+from reelmart.mart.staging import require_calendar_date
+from reelmart.operators.joins import CountedHotKeys, HotKeys, fan_out_join, lookup
+from reelmart.sources.workspace import materialize
 
 FACT_MEMBER_COLUMNS = (
     "memberid",
@@ -31,6 +33,7 @@ def member_measures(
     members: DataFrame, membership: DataFrame, zipcode: DataFrame, states: DataFrame, run_date: date
 ) -> DataFrame:
     """The fact's keys and measures for each current member with a known plan and state."""
+    require_calendar_date(run_date)
     valued = valued_members(located_members(members, zipcode, states), membership, F.lit(run_date))
     return valued.select(
         "memberid",
@@ -43,19 +46,33 @@ def member_measures(
     )
 
 
-def catalogued_rentals(rental: DataFrame, dvd: DataFrame) -> DataFrame:
+def catalogued_rentals(rental: DataFrame, dvd: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rental rows whose DVD is in the catalogue."""
-    return lookup(rental, dvd.select("dvdid"), "dvdid", "left_semi")
+    return lookup(rental, dvd.select("dvdid"), "dvdid", "left_semi", hot=hot)
 
 
 def fact_member(
     measures: DataFrame, rental: DataFrame, dvd: DataFrame, payment: DataFrame
 ) -> DataFrame:
-    """One row per member, rental row and payment row. Repeated rows multiply."""
-    rentals = catalogued_rentals(rental.select("memberid", "dvdid"), dvd)
-    payments = lookup(payment.select("memberid", "paymentid"), measures, "memberid", "inner")
-    pairs = fan_out_join(rentals, payments, "memberid", sized_like=(rental, payment))
-    return pairs.select(*FACT_MEMBER_COLUMNS)
+    """One row per member, rental row and payment row. Repeated rows multiply.
+
+    Rentals and payments are read twice: to count their keys, which shows all skew, and to be joined.
+    """
+    counts = materialize(_key_counts(rental, payment), "key-counts")
+    by_dvd, by_member = counts.where("memberid IS NULL"), counts.where("dvdid IS NULL")
+    hot_dvds = CountedHotKeys(by_dvd, "dvdid", "left_rows")
+    hot_payers = CountedHotKeys(by_member, "memberid", "right_rows")
+    rentals = catalogued_rentals(rental.select("memberid", "dvdid"), dvd, hot_dvds)
+    payments = lookup(payment.select("memberid", "paymentid"), measures, "memberid", "inner", hot=hot_payers)
+    return fan_out_join(rentals, payments, "memberid", by_member).select(*FACT_MEMBER_COLUMNS)
+
+
+def _key_counts(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """A row for each member and one for each DVD, with rentals on the left and payments on the right."""
+    rows = rental.select("memberid", "dvdid").union(payment.selectExpr("memberid", "NULL"))
+    return rows.groupingSets([["memberid"], ["dvdid"]], "memberid", "dvdid").agg(
+        F.count("dvdid").alias("left_rows"), F.count_if(F.isnull("dvdid")).alias("right_rows")
+    )
 
 
 def member_row_counts(rental: DataFrame, dvd: DataFrame, payment: DataFrame) -> DataFrame:

@@ -16,6 +16,12 @@ from reelmart.operators.calendars import Calendar
 CALENDAR = Calendar(first_year=2015, last_year=2030)
 
 
+def require_calendar_date(run_date: date) -> None:
+    """Refuse a run date that the date dimension lacks, since its facts would join to no day."""
+    if not CALENDAR.start < run_date < CALENDAR.end:
+        raise ValueError(f"{run_date} is outside the calendar, {CALENDAR.first_year} to {CALENDAR.last_year}")
+
+
 def stg_date(days: DataFrame, after: date = CALENDAR.start) -> DataFrame:
     """The days strictly after a cut-off. ``year`` is text and loses any thousands separator."""
     return days.where(F.col("date") > after).select(

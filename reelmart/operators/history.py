@@ -46,7 +46,17 @@ def versions(copies: DataFrame, tracking: Tracking, count_as: str | None = None)
         marks["_end"] = F.count("*").over(whole_life) + 1
         next_opening = F.coalesce(F.lead("_number").over(timeline), "_end")
         output.append((next_opening - F.col("_number")).alias(count_as))
-    return copies.distinct().withColumns(marks).where("_opens").select(*output)
+    return _distinct_by_key(copies, tracking).withColumns(marks).where("_opens").select(*output)
+
+
+def _distinct_by_key(copies: DataFrame, tracking: Tracking) -> DataFrame:
+    """The distinct rows, in one shuffle that also brings each key's rows together.
+
+    Every task drops its own repeats first, so a mass of them never reaches the key's task.
+    """
+    values = F.struct(*[name for name in copies.columns if name not in tracking.keys])
+    gathered = copies.groupBy(*tracking.keys).agg(F.collect_set(values).alias("_rows"))
+    return gathered.select(*tracking.keys, F.inline("_rows"))
 
 
 def open_versions(history: DataFrame) -> DataFrame:

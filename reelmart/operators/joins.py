@@ -4,13 +4,15 @@ Salts are hashes of row content, never random, so a task that is run again after
 lost sends every row to the same place as before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.sizing import is_small, shuffle_width
+from reelmart.session import cached
 
 HOT_SHARE = 0.005
 MAX_SALTS = 8192
@@ -43,6 +45,20 @@ class HotKeys:
         return F.expr(f"xxhash64({key}) IN ({', '.join(map(str, self.hashes))})" if self.hashes else "false")
 
 
+class CountedHotKeys(HotKeys):
+    """The hot keys of a table whose rows have been counted by key already."""
+
+    def __init__(self, counts: DataFrame, key: str, count: str):
+        super().__init__(counts, key)
+        self._count = count
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        """Their hashes, of which there can be no more than ``1 / HOT_SHARE``."""
+        hot = self._rows.where(F.col(self._count) > self._rows.agg(F.sum(self._count) * HOT_SHARE).scalar())
+        return [value for (value,) in hot.select(F.xxhash64(*self._keys)).collect()]
+
+
 # For facts that have few rows per key by construction, such as one per member and month.
 NO_HOT_KEYS = HotKeys(None)
 
@@ -72,7 +88,8 @@ def lookup(
     if is_small(dimension):
         dimension = F.broadcast(dimension)
     elif hot is not NO_HOT_KEYS:
-        facts, dimension = _salted(facts, dimension, keys, hot or HotKeys(facts, keys))
+        salts = _salts(facts, keys, hot or HotKeys(facts, keys))
+        facts, dimension = _with_one_salt(facts, salts), _with_every_salt(dimension, salts)
         keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` = `{alias}`" for key, alias in aliases.items()))
@@ -82,15 +99,30 @@ def lookup(
     return joined.drop("_salt", *aliases.values())
 
 
-def _salted(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys
-) -> tuple[DataFrame, DataFrame]:
-    salts = min(shuffle_width(facts) * PIECES_PER_TASK, MAX_SALTS)
-    width = F.when(hot.include(*keys), salts).otherwise(1)
-    return (
-        facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), width)),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1))),
-    )
+@contextmanager
+def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A left lookup of one dimension after another for the same facts.
+
+    The facts are salted, shuffled and sorted once and stay cached, so only the dimensions move.
+    """
+    keys, tasks, salts = [key, "_salt"], shuffle_width(facts), _salts(facts, [key], HotKeys(facts, key))
+    with cached(_with_one_salt(facts, salts).repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed:
+        # Later plans see how a cache is partitioned only once it has been filled.
+        placed.count()
+        yield lambda dimension: placed.join(_with_every_salt(dimension, salts), keys, "left").drop("_salt")
+
+
+def _salts(facts: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
+    """How many salts a row's key has."""
+    return F.when(hot.include(*keys), min(shuffle_width(facts) * PIECES_PER_TASK, MAX_SALTS)).otherwise(1)
+
+
+def _with_one_salt(facts: DataFrame, salts: Column) -> DataFrame:
+    return facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+
+
+def _with_every_salt(dimension: DataFrame, salts: Column) -> DataFrame:
+    return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def lookup_known(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -108,37 +140,36 @@ def lookup_as_of(
     return lookup(facts, versions, key, where=valid, hot=hot)
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, key: str, sized_like: Sequence[DataFrame] | None = None
-) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
     """An inner join of many rows to many, spread evenly by the size of its output.
 
     Adaptive execution sees only the input of a join, and a key with modest input can produce
     most of the output. So the work of a heavy key is cut into a grid of tiles: each left row
     goes to one row of the grid, each right row to one column, and they meet in exactly one tile.
 
-    ``sized_like`` gives two tables that are cheaper to count by key than the sides, and about as
-    large. It affects the balance only, never the result.
+    ``counts`` gives each key's approximate ``left_rows`` and ``right_rows``, if those are stored
+    somewhere. It affects the balance only, never the result.
     """
+    if counts is None:
+        sides = left.selectExpr(key, "1 AS on_left").union(right.selectExpr(key, "0")).groupBy(key)
+        counts = sides.agg(F.expr("sum(on_left) AS left_rows"), F.expr("sum(1 - on_left) AS right_rows"))
     tasks = shuffle_width(left)
-    grids = F.broadcast(_tile_grids(*(sized_like or (left, right)), key, tasks * PIECES_PER_TASK))
+    grids = F.broadcast(_tile_grids(counts, key, tasks * PIECES_PER_TASK))
     left_tiles = _tiled(left, grids, key, "_row", "_column", tasks)
     right_tiles = _tiled(right, grids, key, "_column", "_row", tasks)
     joined = left_tiles.hint("merge").join(right_tiles, [key, "_row", "_column"])
     return joined.drop("_row", "_column")
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, key: str, tiles: int) -> DataFrame:
+def _tile_grids(counts: DataFrame, key: str, tiles: int) -> DataFrame:
     """The grid of each key with more than ``1 / tiles`` of the work: fewer than ``tiles`` rows.
 
     A grid is shaped like the key's two sides, which keeps the number of copied rows lowest.
     """
-    sizes = (
-        left.selectExpr(key, "true AS on_left")
-        .union(right.selectExpr(key, "false"))
-        .groupBy(key)
-        .agg(F.expr("count_if(on_left) + 1 AS height"), F.expr("count_if(NOT on_left) + 1 AS width"))
-        .selectExpr(key, "height / width AS shape", "cast(height AS decimal(18,0)) * width AS work")
+    sizes = counts.selectExpr(
+        key,
+        "(left_rows + 1) / (right_rows + 1) AS shape",
+        "cast(left_rows + 1 AS decimal(18,0)) * (right_rows + 1) AS work",
     )
     share = F.col("work").cast("double") / sizes.selectExpr("sum(work)").scalar()
     return (

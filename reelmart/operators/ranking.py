@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
-from reelmart.operators.joins import HotKeys, lookup
+from reelmart.operators.joins import NO_HOT_KEYS, HotKeys, lookup
 from reelmart.sources.workspace import materialize
 
 BLOCK = 64
@@ -59,7 +59,7 @@ def number_within(rows: DataFrame, group: str, order: Sequence[ColumnOrName]) ->
     )
     earlier = F.sum("size").over(Window.partitionBy(group).orderBy("_range")) - F.col("size")
     shifts = extents.select(group, "_range", (earlier - F.col("first")).alias("_shift"))
-    return lookup(ranged, shifts, [group, "_range"], "inner").select(
+    return lookup(ranged, shifts, [group, "_range"], "inner", hot=NO_HOT_KEYS).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position")
     )
 

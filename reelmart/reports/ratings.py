@@ -13,20 +13,23 @@ from reelmart.operators.ranking import (
     top_per_group,
 )
 from reelmart.operators.star import Dimension, star_query
+from reelmart.sources.workspace import materialize
 
 
-def _mean_stars(reviews: DataFrame, dvd: DataFrame, key: str) -> DataFrame:
-    """``reviews`` and their unrounded ``mean`` per key and genre, over reviews that have stars."""
-    starred = reviews.select("memberid", "dvdid", "starvalue").where(F.isnotnull("starvalue"))
+def _star_totals(reviews: DataFrame) -> DataFrame:
+    """Each review as a total of ``reviews`` with stars and of their ``stars``."""
+    return reviews.selectExpr("memberid", "dvdid", "int(isnotnull(starvalue)) AS reviews", "starvalue AS stars")
+
+
+def _means(totals: DataFrame, *keys: str) -> DataFrame:
+    """``reviews`` and their unrounded ``mean`` per key, over reviews that have stars."""
+    mean = exact_ratio(F.sum("stars"), F.sum("reviews")).alias("mean")
+    return totals.where("reviews > 0").groupBy(*keys).agg(F.sum("reviews").alias("reviews"), mean)
+
+
+def _genre_means(totals: DataFrame, dvd: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     genres = dvd.select("dvdid", "genreid").where(F.isnotnull("genreid"))
-    return (
-        lookup(starred, genres, "dvdid", "inner")
-        .groupBy(key, "genreid")
-        .agg(
-            F.count("*").alias("reviews"),
-            exact_ratio(F.sum("starvalue"), F.count("*")).alias("mean"),
-        )
-    )
+    return _means(lookup(totals, genres, "dvdid", "inner", hot=hot), "memberid", "genreid")
 
 
 def _best_first(tie_breaker: str) -> list[Column]:
@@ -39,12 +42,12 @@ def _shown(means: DataFrame) -> DataFrame:
 
 def member_genre_average(reviews: DataFrame, dvd: DataFrame) -> DataFrame:
     """Each member's all-time mean stars per genre: a mean of reviews, not of monthly means."""
-    return _shown(_mean_stars(reviews, dvd, "memberid"))
+    return _shown(_genre_means(_star_totals(reviews), dvd))
 
 
 def preferred_genre(reviews: DataFrame, dvd: DataFrame, count: int = 1) -> DataFrame:
     """Each member's best-rated genre. Ties go to more reviews, then to the lower id."""
-    means = _mean_stars(reviews, dvd, "memberid")
+    means = _genre_means(_star_totals(reviews), dvd)
     return _shown(top_per_group(means, ["memberid"], _best_first("genreid"), count))
 
 
@@ -55,13 +58,19 @@ def genre_recommendations(
 
     Every genre's DVDs are ranked once. A member's picks are the first positions of that ranking
     that they have neither rented nor reviewed, so the work grows with rentals and reviews, not
-    with members times DVDs.
+    with members times DVDs. Both are read once, into one stored row per member and DVD.
     """
-    in_stock = dvd.where(F.col("dvdquantityonhand") > 0)
-    ranking = number_within(_mean_stars(reviews, in_stock, "dvdid"), "genreid", _best_first("dvdid"))
-    tastes = preferred_genre(reviews, dvd).select("memberid", "genreid")
-    had = rental.select("memberid", "dvdid").union(reviews.select("memberid", "dvdid"))
-    placed = lookup(had, ranking.select("dvdid", "genreid", "position"), "dvdid", "inner")
+    events = _star_totals(reviews).union(rental.selectExpr("memberid", "dvdid", "0", "NULL"))
+    totals = [F.sum(name).alias(name) for name in ("reviews", "stars")]
+    had = materialize(events.groupBy("memberid", "dvdid").agg(*totals), "had")
+    hot_dvds = HotKeys(had, "dvdid")
+
+    in_stock = dvd.where(F.col("dvdquantityonhand") > 0).select("dvdid", "genreid").dropna()
+    ranking = number_within(_means(had, "dvdid").join(in_stock, "dvdid"), "genreid", _best_first("dvdid"))
+    best = top_per_group(_genre_means(had, dvd, hot_dvds), ["memberid"], _best_first("genreid"))
+    tastes = materialize(best.select("memberid", "genreid"), "tastes")
+    positions = ranking.select("dvdid", "genreid", "position")
+    placed = lookup(had.select("memberid", "dvdid"), positions, "dvdid", "inner", hot=hot_dvds)
     taken = lookup(
         placed,
         tastes.withColumnRenamed("genreid", "preferred"),

@@ -23,15 +23,13 @@ SELECT dvdid,
 FROM dvd LEFT JOIN rental USING (dvdid) GROUP BY ALL"""
 
 
-@pytest.fixture(scope="module")
-def other_future(small, tmp_path_factory):
-    """The small tables with different stars from June on, and rentals and stock from July on."""
+def with_other_future(small, folder, start):
+    """The small tables with different stock, and different stars and rentals from a day on."""
     changes = {
-        "dvdreview": "if(reviewdate >= '2023-06-01', 6 - starvalue, starvalue) AS starvalue",
-        "rental": "if(rentalrequestdate >= '2023-07-01', 1, dvdid) AS dvdid",
+        "dvdreview": f"if(reviewdate >= '{start}', 6 - starvalue, starvalue) AS starvalue",
+        "rental": f"if(rentalrequestdate >= '{start}', 1, dvdid) AS dvdid",
         "dvd": "dvdid AS dvdquantityonhand, dvdid AS dvdquantityonrent",
     }
-    folder = tmp_path_factory.mktemp("other_future")
     for table in PARQUET_SCHEMAS:
         columns = f"* REPLACE ({changes[table]})" if table in changes else "*"
         small.duck.execute(f"COPY (SELECT {columns} FROM {table}) TO '{folder}/{table}.parquet'")
@@ -39,13 +37,18 @@ def other_future(small, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "model", [models.star_rating_model, models.dvd_recommendation_model, models.dvd_demand_forecast]
+    ("model", "start"),
+    [
+        (models.star_rating_model, "2023-06-01"),
+        (models.dvd_recommendation_model, "2023-06-01"),
+        (models.dvd_demand_forecast, "2023-07-01"),
+    ],
 )
-def test_the_future_does_not_change_a_prediction(spark, small, other_future, model):
+def test_the_future_does_not_change_a_prediction(spark, small, tmp_path, model, start):
     def predictions(tables):
         return model(spark, str(tables.folder)).drop("july_demand")
 
-    assert_same_rows(predictions(other_future), predictions(small))
+    assert_same_rows(predictions(with_other_future(small, tmp_path, start)), predictions(small))
 
 
 def test_every_held_out_pair_gets_possible_stars(spark, dataset):
