@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from reelmart.mart.sources import CSV_SOURCES, PAYMENT_HISTORY, RawTables
 from reelmart.plans.catalog import register
-from reelmart.plans.delivery import process_delivery
-from reelmart.plans.raw_layer import RawLayer
-from reelmart.plans.refresh import Warehouse, refresh
+from reelmart.plans.delivery import daily_run, process_delivery
+from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import all_jobs
 from reelmart.session import build_session
 from reelmart.sources.csv_export import export_tables
@@ -35,6 +34,9 @@ _OPTIONS = {
     "--slices": {"type": int, "help": "about how many connections read at once"},
 }
 
+# The options of ``run``, and the parameter of a job that each one sets.
+_JOB_PARAMETERS = {"date": "run_date", "member": "memberid", "years": "years"}
+
 _SOURCE_SCHEMAS = {source.name: source.schema for source in CSV_SOURCES}
 
 
@@ -51,17 +53,23 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the landed files that are new into the warehouse's raw layer."""
-    raw = RawLayer(Location(spark, args.warehouse) / "raw")
+    """Load the landed files that are new into the raw layer, for the next refresh to take in."""
+    raw = Warehouse(Location(spark, args.warehouse)).raw
     raw.create_tables(CSV_SOURCES, payment_history=PAYMENT_HISTORY)
     raw.load(Landing(Location(spark, args.landing)), CSV_SOURCES, args.at)
     return raw.summary([source.name for source in CSV_SOURCES]).orderBy("table_name")
 
 
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what became of each landed file, the failed ones of the newest load first."""
+    files = Warehouse(Location(spark, args.warehouse)).raw.files()
+    return files.orderBy(F.desc("load"), "status", "file_path").drop("checksum")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the daily refresh, and show its checks."""
     warehouse = Warehouse(Location(spark, args.warehouse))
-    refresh(RawTables(spark, args.tables), warehouse, args.date)
+    daily_run(RawTables(spark, args.tables), warehouse, args.date)
     return warehouse.check_results.read().where(F.col("run_date") == args.date)
 
 
@@ -70,7 +78,7 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(Location(spark, args.warehouse))
     landing = Landing(Location(spark, args.landing))
     process_delivery(landing, RawTables(spark, args.tables), warehouse, args.at)
-    return warehouse.check_results.read().where(F.col("run_date") == args.at.date())
+    return warehouse.check_results.read().where(F.col("run_date") == warehouse.run_dates()[-1])
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,11 +96,11 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made job over the raw tables."""
     job = all_jobs()[args.job]
-    if args.date is None:
-        return job(spark, args.tables)
-    if "run_date" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} takes no date")
-    return job(spark, args.tables, run_date=args.date)
+    given = {option: value for option in _JOB_PARAMETERS if (value := getattr(args, option)) is not None}
+    for option in given:
+        if _JOB_PARAMETERS[option] not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} takes no {option}")
+    return job(spark, args.tables, **{_JOB_PARAMETERS[option]: value for option, value in given.items()})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--login", type=Path, help="JSON file of JDBC properties, such as the password")
     add(_export, "--tables", "--lake").add_argument("names", nargs="+")
     add(_load, "--landing", "--warehouse", "--at")
+    add(_ledger, "--warehouse")
     add(_refresh, "--tables", "--warehouse", "--date")
     add(_deliver, "--landing", "--tables", "--warehouse", "--at")
     add(_sql, "--warehouse").add_argument("statement")
@@ -120,6 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, "--tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--date", **_OPTIONS["--date"])
+    run.add_argument("--member", type=int, help="the one member to look up")
+    run.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="the years to cover")
     return parser
 
 

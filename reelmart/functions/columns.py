@@ -2,7 +2,6 @@
 
 import operator
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
@@ -37,19 +36,3 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
     """Lower-case hex MD5 of the parts as text, joined by ``-``. A null part keeps its place."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit(NULL_KEY_PART)) for part in parts]
     return F.md5(F.concat_ws("-", *texts))
-
-
-@dataclass(frozen=True)
-class IdRanges:
-    """Partitions of consecutive ids, so that work on recent ids touches few of them.
-
-    Their numbers wrap around at ``count``, which bounds the partitions whatever the ids are. Both
-    settings must stay the same for the life of a table.
-    """
-
-    width: int = 50_000_000
-    count: int = 4096
-
-    def of(self, key: str) -> Column:
-        """The partition of an id, as ``id_range``."""
-        return F.expr(f"pmod(`{key}` div {self.width}, {self.count}) AS id_range")

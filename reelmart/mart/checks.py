@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.temporal import time_literal
-from reelmart.mart.sources import STOCK_COUNTS
+from reelmart.mart.sources import DELETION, LOOKUPS, STOCK_COUNTS
 from reelmart.operators import quality
 from reelmart.operators.quality import Check, RowCheck, Tables
 from reelmart.operators.sets import stack
@@ -105,13 +105,42 @@ def file_only_checks() -> list[Check]:
         quality.foreign_key("moviepersonrole", "dvdid", "dvd"),
         quality.foreign_key("rentalqueue", "memberid", "member_extract"),
         quality.foreign_key("rentalqueue", "dvdid", "dvd"),
-        *[
-            RowCheck(table, f"{column}_fits", quality.is_longer_than(column, width))
-            for table, column, width in widths
-        ],
+        *[_fits(*width) for width in widths],
     ]
 
 
+def lookup_checks() -> list[Check]:
+    """The declared keys and widths of the five lookups, which their landed files needn't keep."""
+    texts = (
+        ("genre", "genrename"),
+        ("membership", "memmbershiptype"),
+        ("rating", "ratingname"),
+        ("rating", "ratingdescription"),
+        ("state", "statename"),
+    )
+    keys = [quality.unique(source.name, source.schema.names[0]) for source in LOOKUPS]
+    return keys + [_fits(table, column, 256) for table, column in texts]
+
+
+def payment_history_checks() -> list[Check]:
+    """The declared keys of the payment history. A payment may be missing if it is logged as deleted."""
+
+    def vanished(tables: Tables) -> DataFrame:
+        history = tables["payment_history"]
+        known = stack([tables["payment"], history.where(F.col("changetype") == DELETION)])
+        return quality.orphan_keys(history, "paymentid", known, "paymentid")
+
+    return [
+        quality.unique("payment_history", "paymenthistoryid"),
+        quality.foreign_key("payment_history", "memberid", "member_extract"),
+        quality.TableCheck("payment_history", "paymentid_known", vanished),
+    ]
+
+
+def _fits(table: str, column: str, width: int) -> RowCheck:
+    return RowCheck(table, f"{column}_fits", quality.is_longer_than(column, width))
+
+
 def missing_value_checks() -> list[RowCheck]:
     """Required columns should not be null, and required text should not be blank."""
     nulls = [

@@ -1,5 +1,6 @@
 """The inventory facts: stock per DVD and month."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,16 +35,16 @@ def _conformed(rows: DataFrame, genre: DataFrame, rating: DataFrame) -> DataFram
 
 
 def fact_inventory(
-    stg_dvd: DataFrame, genre: DataFrame, rating: DataFrame, run_date: date
+    stg_dvd: DataFrame, genre: DataFrame, rating: DataFrame, run_date: date, carried: Sequence[str] = ()
 ) -> DataFrame:
     """Each staged DVD's stock as first ingested, filed under that month of the run's year.
 
     Staging never updates a DVD, so this is not what was on the shelf at the end of the month.
-    ``inventory_month_end`` is.
+    ``inventory_month_end`` is. ``carried`` names DVD columns to keep, which spares a report a join.
     """
     monthid = (F.month("ingestion_timestamp") + run_date.year * 100).cast("long")
     return _conformed(stg_dvd, genre, rating).select(
-        "dvdid", "genreid", "ratingid", monthid.alias("monthid"), *stock_measures()
+        "dvdid", "genreid", "ratingid", monthid.alias("monthid"), *stock_measures(), *carried
     )
 
 

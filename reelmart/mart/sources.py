@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from reelmart.sources.csv_lines import LENIENT, QUOTED, STRICT, CsvSource
+from reelmart.sources.location import Location
 
 # A field's type, and whether it may be empty.
 ID = (LongType(), False)
@@ -130,6 +131,8 @@ ZIPCODE = CsvSource(
     "zipcode", _schema(zipcodeid=ID, zipcode=NUMBER, stateid=NUMBER, cityid=NUMBER), LENIENT
 )
 
+LOOKUPS = (GENRE, MEMBERSHIP, RATING, STATE, ZIPCODE)
+
 CSV_SOURCES = (
     CITY,
     DVD,
@@ -163,17 +166,27 @@ PAYMENT_HISTORY = _schema(
     time_stamp=TIME,
 )
 
+# The codes of ``changetype`` in the payment history.
+INSERTION, CORRECTION, DELETION = 1, 2, 3
+
 STOCK_COUNTS = ("dvdquantityonhand", "dvdquantityonrent", "dvdquantitylost")
 
+# The tables whose rows say when they reached the raw layer, and the column that does.
+ARRIVAL_COLUMNS = {"dvd": "arrived_at", "dvdreview": "arrived_at", "member_extract": "extracted_at"}
+
+# Deliveries that are kept as tables of lines, in the order in which they land.
+ARCHIVES = ("landing_lines", "landing_lines_2", "landing_lines_3")
+
 PARQUET_SCHEMAS = {
+    **dict.fromkeys(ARCHIVES, _schema(file_path=TEXT, line_no=ID, line_text=TEXT)),
     "dvd": _stamped(DVD, "arrived_at"),
     "dvd_history": _stamped(DVD, "snapshot_ts"),
     "dvdreview": _stamped(REVIEW, "arrived_at"),
     "genre": GENRE.schema,
-    "landing_lines": _schema(file_path=TEXT, line_no=ID, line_text=TEXT),
     "member_extract": _stamped(MEMBER, "extracted_at"),
     "membership": MEMBERSHIP.schema,
     "payment": PAYMENT.schema,
+    "payment_manifest": _schema(pieceid=ID, copied_at=TIME, file_path=TEXT),
     "rating": RATING.schema,
     "rental": RENTAL.schema,
     "states": STATE.schema,
@@ -197,6 +210,10 @@ class RawTables(Mapping[str, DataFrame]):
             self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
         return self._opened[name]
 
+    def get(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
+        """A table that the folder need not hold."""
+        return self[name] if Location(self._spark, f"{self._folder}/{name}.parquet").exists() else default
+
     def __iter__(self) -> Iterator[str]:
         return iter(PARQUET_SCHEMAS)
 

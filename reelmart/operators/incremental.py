@@ -1,19 +1,24 @@
 """Finding what an incremental load has to add, and what changed between two states of a table."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import all_of, differs
 from reelmart.functions.temporal import time_literal
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import HotKeys, lookup
 from reelmart.operators.sizing import is_small
 
+INSERTED, UPDATED, UNCHANGED, DELETED = "inserted", "updated", "unchanged", "deleted"
 
-def unseen_keys(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def unseen_keys(
+    source: DataFrame, stored: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The source rows whose key isn't among the stored rows, which have one row per key."""
-    return lookup(source, stored.select(*keys), keys, "left_anti")
+    return lookup(source, stored.select(*keys), keys, "left_anti", hot=hot)
 
 
 def mark_unseen(batch: DataFrame, stored: DataFrame, columns: Sequence[str], partition: str) -> DataFrame:
@@ -36,16 +41,13 @@ def mark_unseen(batch: DataFrame, stored: DataFrame, columns: Sequence[str], par
 
 
 def since_high_water_mark(
-    source: DataFrame, stored: DataFrame, moment: str, identity: Sequence[str]
+    source: DataFrame, stored: DataFrame, moment: str, mark: datetime | None, identity: Sequence[str]
 ) -> DataFrame:
-    """The source rows at or after the greatest stored moment that aren't stored yet.
+    """The dated source rows at or after ``mark``, the greatest stored moment, that aren't stored yet.
 
-    An empty store takes every row, undated ones too. The mark becomes a constant that the scan
-    can push down, and only the stored rows right at the mark are compared by ``identity``.
+    The mark is a constant that both scans can push down, and only the stored rows right at the mark
+    are compared by ``identity``.
     """
-    stored_rows, mark = stored.agg(F.count("*"), F.max(moment)).first()
-    if stored_rows == 0:
-        return source
     if mark is None:
         return source.where(F.col(moment).isNotNull())
     keys = [*identity, moment]
@@ -64,20 +66,36 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def upsert(stored: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert delivered rows, or let them replace the stored row whole, nulls included.
+def row_changes(
+    stored: DataFrame, delivered: DataFrame, surviving: DataFrame | None = None, stamps: Sequence[str] = ()
+) -> DataFrame:
+    """What it takes to merge delivered rows: the id, ``action``, and the ``old`` and ``new`` values.
 
-    ``merge_action`` is ``inserted``, ``updated``, ``unchanged`` (delivered but equal) or
-    ``kept`` (not delivered).
+    Both sides have one row per id, their first column. A delivered row is inserted, or replaces the
+    stored one whole, nulls included. One that differs at most in ``stamps`` is unchanged, and is listed
+    without values. If ``surviving`` is given, every id that it lacks is deleted or not inserted.
     """
+    key, *values = delivered.columns
+    old = stored.select(key, F.struct(*values).alias("old"))
+    new = delivered.select(key, F.struct(*values).alias("new"))
+    if surviving is None:
+        if is_small(delivered):
+            old = old.join(F.broadcast(delivered.select(key)), key, "left_semi")
+        pairs = new.join(old, key, "left").withColumn("stays", F.lit(True))
+    else:
+        staying = surviving.select(key, F.lit(True).alias("stays")).distinct()
+        pairs = new.join(old, key, "full").join(staying, key, "left")
+    compared = [F.col(side).dropFields(*stamps) if stamps else F.col(side) for side in ("old", "new")]
     action = (
-        F.when(F.isnull("new"), "kept")
-        .when(F.isnull("old"), "inserted")
-        .when(differs("old", "new"), "updated")
-        .otherwise("unchanged")
+        F.when(F.isnull("stays"), F.when(F.isnotnull("old"), DELETED))
+        .when(F.isnull("new"), None)
+        .when(F.isnull("old"), INSERTED)
+        .when(differs(*compared), UPDATED)
+        .otherwise(UNCHANGED)
     )
-    return (
-        side_by_side(stored, delivered, keys)
-        .select(*keys, F.coalesce("new", "old").alias("row"), action.alias("merge_action"))
-        .select(*keys, "row.*", "merge_action")
+    return pairs.withColumn("action", action).dropna(subset=["action"]).select(
+        key,
+        "action",
+        F.when(F.col("action").isin(UPDATED, DELETED), F.col("old")).alias("old"),
+        F.when(F.col("action").isin(UPDATED, INSERTED), F.col("new")).alias("new"),
     )

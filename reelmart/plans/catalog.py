@@ -3,22 +3,43 @@
 from pyspark.sql import DataFrame
 
 from reelmart.mart.dimensions import DIM_DATE_COLUMNS
-from reelmart.plans.refresh import Warehouse
+from reelmart.plans.warehouse import Warehouse
+from reelmart.sources.tables import Table
+
+DATABASES = "databases"
 
 
 def register(warehouse: Warehouse, database: str) -> DataFrame:
     """Create a database with a lasting view of everything in the mart, and list those views.
 
-    The views read the warehouse's folders, so they follow every later refresh, and dropping one
-    deletes nothing.
+    The views show one complete refresh, and each later one moves them on when it has succeeded.
+    Dropping a view deletes nothing.
     """
+    _create_views(warehouse, database)
+    (warehouse.root / DATABASES / database).make_folder()
+    views = warehouse.root.spark.sql(f"SHOW VIEWS IN `{database}`")
+    return views.where("NOT isTemporary").drop("isTemporary")
+
+
+def update_views(warehouse: Warehouse) -> None:
+    """Point the views of every registered database at the tables as they are now."""
+    for database in (warehouse.root / DATABASES).names():
+        _create_views(warehouse, database)
+
+
+def _create_views(warehouse: Warehouse, database: str) -> None:
     spark = warehouse.root.spark
-    views = {"dim_date": ("stg_date", DIM_DATE_COLUMNS)}
-    for name in (warehouse.root / "mart").names():
-        typed = [f"cast(`{column}` AS {kind}) AS `{column}`" for column, kind in warehouse.read(name).dtypes]
-        views[name] = (name, typed)
+    views = {name: _query(warehouse.table(name)) for name in warehouse.mart_names()}
+    views["dim_date"] = f"SELECT {', '.join(DIM_DATE_COLUMNS)} FROM ({_query(warehouse.table('stg_date'))})"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for view, (table, columns) in views.items():
-        query = f"SELECT {', '.join(columns)} FROM parquet.`{warehouse.folder(table).path}`"
+    for view, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{view} AS {query}")
-    return spark.sql(f"SHOW VIEWS IN `{database}`").where("NOT isTemporary").drop("isTemporary")
+
+
+def _query(table: Table) -> str:
+    """A table's rows with their declared types. A partitioned one without rows has no file to read."""
+    folder, types = table.published(), table.read().dtypes
+    if all(name.startswith(("_", ".")) for name in folder.names()):
+        return f"SELECT {', '.join(f'cast(NULL AS {kind}) AS `{name}`' for name, kind in types)} WHERE false"
+    columns = ", ".join(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in types)
+    return f"SELECT {columns} FROM parquet.`{folder.path}`"

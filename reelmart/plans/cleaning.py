@@ -19,7 +19,7 @@ def clean_column(
     if (target.root / source.name).exists():
         raise FileExistsError(f"{(target.root / source.name).path} would be overwritten")
     options = landing_options(source.format)
-    with checked_delivery(landing.lines(landing.waiting([source.name])), [source]) as delivery:
+    with checked_delivery(landing.lines(), [source]) as delivery:
         rows = delivery.accepted(source).drop(*ORIGIN)
         cleaned = rows.withColumn(column, empty_to_null(strip_chars(column, characters)))
         write_csv(cleaned, target.root / source.name, options)

@@ -1,75 +1,35 @@
-"""From a delivery of CSV files to the dashboard, in one job that can be restarted anywhere."""
+"""From deliveries of CSV files to the dashboard, in jobs that can be restarted anywhere."""
 
-from collections import ChainMap
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.temporal import in_period
 from reelmart.mart.member_fact import member_fact_rollup
 from reelmart.mart.sources import CSV_SOURCES
-from reelmart.operators.incremental import unseen_keys
+from reelmart.mart.staging import require_calendar_date
 from reelmart.operators.quality import Tables
-from reelmart.plans.increments import log_payment_changes
-from reelmart.plans.raw_layer import RawLayer
-from reelmart.plans.refresh import Warehouse, member_fact_inputs, refresh
+from reelmart.plans.catalog import update_views
+from reelmart.plans.merged_tables import MergedTables
+from reelmart.plans.refresh import member_fact_inputs, refresh
+from reelmart.plans.warehouse import Warehouse
 from reelmart.reports import dashboard
-from reelmart.session import cached, concurrently
-from reelmart.sources.csv_lines import ORIGIN, last_delivered
+from reelmart.session import cached
 from reelmart.sources.landing import Landing
 
-# Raw tables whose rows a delivery replaces by their first column, and the source that does it.
-KEYED_TABLES = {
-    "genre": "genre",
-    "membership": "membership",
-    "rating": "rating",
-    "rental": "rental",
-    "states": "state",
-    "zipcode": "zipcode",
-}
 
+def daily_run(initial: Tables, warehouse: Warehouse, run_date: date) -> tuple[Tables, Tables]:
+    """Refresh the warehouse from its raw tables, and return those and what it stored.
 
-def _overlaid(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    key = stored.columns[0]
-    newest = last_delivered(loaded, key, origin=("loaded_at", *ORIGIN))
-    return unseen_keys(stored, newest, [key]).unionByName(newest)
-
-
-def _extended(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Add loaded rows to a table whose last column is the time at which a row arrived."""
-    stamped = loaded.withColumnRenamed("loaded_at", stored.columns[-1])
-    return stored.unionByName(stamped.select(*stored.columns))
-
-
-def _payments(stored: DataFrame, raw: RawLayer, before: datetime | None = None) -> DataFrame:
-    """The payments after all deliveries, or after those before a time.
-
-    Payments come as full copies, so a complete copy also deletes. A copy with a failed file only
-    inserts and corrects: what it lacks may be in that file.
+    Until a delivery has been loaded, the raw tables are the ``initial`` ones. From then on they are the
+    warehouse's own, with every load merged in. Delivered reviews were written over weeks, so they are
+    staged by their time of arrival.
     """
-    in_time = in_period("loaded_at", None, before)
-    copies = raw.files().where((F.col("source") == "payment") & in_time).groupBy("loaded_at")
-    whole = copies.agg(F.bool_or("failed").alias("failed")).where(~F.col("failed"))
-    (last_whole,) = whole.agg(F.max("loaded_at")).first()
-    since = raw.rows("payment").where(in_period("loaded_at", last_whole, before))
-    return _overlaid(stored.where(F.lit(last_whole is None)), since)
-
-
-def with_deliveries(sources: Tables, raw: RawLayer) -> Tables:
-    """The raw tables as they stand after all loaded deliveries."""
-    dvds = last_delivered(raw.rows("dvd"), "dvdid", "loaded_at")
-    members = last_delivered(raw.rows("member"), "memberid", "loaded_at")
-    updated = {
-        "dvd": _extended(sources["dvd"], dvds),
-        "dvdreview": _extended(sources["dvdreview"], raw.rows("dvdreview")),
-        "member_extract": _extended(sources["member_extract"], members),
-        "payment": _payments(sources["payment"], raw),
-    }
-    for table, source in KEYED_TABLES.items():
-        updated[table] = _overlaid(sources[table], raw.rows(source))
-    return ChainMap(updated, sources)
+    if not warehouse.raw.loads():
+        return initial, refresh(initial, warehouse, run_date)
+    merged = MergedTables(warehouse.raw, initial)
+    merged.catch_up(max([run_date, *warehouse.run_dates()]))
+    return merged, refresh(merged, warehouse, run_date, review_mark="arrived_at")
 
 
 def publish_dashboard(
@@ -92,26 +52,19 @@ def publish_dashboard(
         "top_members_by_discount": lambda: dashboard.top_members_by_discount(rollup, members),
     }
     with cached(rollup):
-        return warehouse.build(warehouse.rebuilding(reports))
+        published = warehouse.build(warehouse.rebuilding(reports))
+    update_views(warehouse)
+    return published
 
 
 def process_delivery(
-    landing: Landing, sources: Tables, warehouse: Warehouse, delivered_at: datetime
+    landing: Landing, initial: Tables, warehouse: Warehouse, delivered_at: datetime
 ) -> dict[str, DataFrame]:
-    """Load the new files, refresh and check the warehouse, and return the stored dashboard.
+    """Load and merge the new files, refresh and check the warehouse, and return the stored dashboard.
 
-    What the delivery does to payments is logged in the raw table ``payment_history``. Its reviews
-    were written over weeks, so they are staged by their time of arrival.
+    The run is dated by the delivery, or by the warehouse's last run if that is later.
     """
-    raw = RawLayer(warehouse.root / "raw")
-    raw.load(landing, CSV_SOURCES, delivered_at)
-    current = with_deliveries(sources, raw)
-
-    def log_payments() -> None:
-        earlier = _payments(sources["payment"], raw, before=delivered_at).distinct()
-        history = raw.table("payment_history")
-        log_payment_changes(history, earlier, current["payment"].distinct(), delivered_at)
-
-    rebuild = partial(refresh, current, warehouse, delivered_at.date(), review_mark="arrived_at")
-    stored = concurrently(warehouse.root.spark, {"tables": rebuild, "log": log_payments})["tables"]
-    return publish_dashboard(current, stored, warehouse, warehouse.run_dates()[-1])
+    run_date = max([delivered_at.date(), *warehouse.run_dates()])
+    require_calendar_date(run_date)
+    warehouse.raw.load(landing, CSV_SOURCES, delivered_at)
+    return publish_dashboard(*daily_run(initial, warehouse, run_date), warehouse, run_date)

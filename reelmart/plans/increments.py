@@ -6,18 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import IdRanges, any_of, differs
+from reelmart.functions.columns import any_of, differs
 from reelmart.functions.temporal import date_of, time_literal
 from reelmart.mart import review_fact, staging
-from reelmart.mart.sources import PAYMENT, PAYMENT_HISTORY, RENTAL
-from reelmart.operators.incremental import side_by_side, since_high_water_mark, unseen_keys, upsert
+from reelmart.mart.sources import CORRECTION, DELETION, INSERTION, PAYMENT, PAYMENT_HISTORY
+from reelmart.operators.incremental import since_high_water_mark, unseen_keys
+from reelmart.operators.joins import NO_HOT_KEYS, lookup
 from reelmart.operators.snapshots import daily_copies, earliest_rows
+from reelmart.plans.keyed_table import KeyedTable
 from reelmart.sources.location import Location
-from reelmart.sources.tables import AppendTable, MergeTable, Table
-
-# The codes of ``changetype`` in the payment history.
-INSERTED, UPDATED, DELETED = 1, 2, 3
+from reelmart.sources.tables import AppendTable, MergeTable, PartitionedTable
 
+REVIEW_MARKS = ("reviewdate", "arrived_at")
 LOGGED_PAYMENT_COLUMNS = ("amountpaid", "amountpaiddate", "amountpaiduntildate")
 
 # In a full copy, a failed file would look as if all its payments had been deleted.
@@ -35,17 +35,29 @@ def stage_new_reviews(table: AppendTable, reviews: DataFrame, mark: str = "revie
     """Append the reviews at or after the high-water mark of a column.
 
     By ``reviewdate``, reviews that arrive late are passed over. By ``arrived_at``, none is.
+    Each run notes the marks, so none has to search the table for them. An empty table takes every
+    review, undated ones too.
     """
-    if table.runs():
-        reviews = since_high_water_mark(reviews, table.read(), mark, ["memberid", "dvdid"])
-    table.append(staging.stg_dvdreview(reviews))
+    before = table.last_notes()
+    if before.get("rows"):
+        newest = before[mark] and datetime.fromisoformat(before[mark])
+        reviews = since_high_water_mark(reviews, table.read(), mark, newest, ["memberid", "dvdid"])
+
+    def marks(added: DataFrame) -> dict:
+        count, *times = added.agg(F.count("*"), *map(F.max, REVIEW_MARKS)).first()
+        return {"rows": before.get("rows", 0) + count} | {
+            name: max(filter(None, [before.get(name), time and time.isoformat()]), default=None)
+            for name, time in zip(REVIEW_MARKS, times, strict=True)
+        }
+
+    table.append(staging.stg_dvdreview(reviews), notes=marks)
 
 
-def store_daily_copies(table: Table, copies: DataFrame, copied_at: str) -> DataFrame:
+def store_daily_copies(folder: Location, copies: DataFrame, copied_at: str) -> DataFrame:
     """Let the latest given copy of each date replace what is stored for that ``snapshot_date``."""
     latest = daily_copies(copies, copied_at, F.col("latest"))
     dated = latest.select(date_of(copied_at).alias("snapshot_date"), "*").drop(copied_at)
-    return table.replace_partitions(dated.distinct(), "snapshot_date")
+    return PartitionedTable(folder, "snapshot_date").replace_partitions(dated.distinct())
 
 
 class RestatedReviewFact:
@@ -63,66 +75,43 @@ class RestatedReviewFact:
         return self.table.read(run_as="written_by_run")
 
 
-class RentalTable:
-    """Rentals, one row each, that deliveries are merged into.
-
-    New and newly returned rentals have recent ids, so a delivery rewrites few id ranges.
-    """
-
-    def __init__(self, folder: Location, ranges: IdRanges = IdRanges()):
-        self.table = MergeTable(folder, "id_range")
-        self._ranges = ranges
-
-    def merge(self, rentals: DataFrame) -> None:
-        """Insert the rentals, which have distinct ids, or let them replace stored ones whole."""
-
-        def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            return upsert(stored, delivered, ["rentalid"])
+def with_merge_actions(table: KeyedTable, run: int) -> DataFrame:
+    """The rows after a merge, with ``merge_action``: what it did to each, or ``kept`` if nothing."""
+    rows = table.read(run)
+    key = rows.columns[0]
+    actions = table.changes.read_run(run).select(key, F.col("action").alias("merge_action"))
+    return lookup(rows, actions, key, hot=NO_HOT_KEYS).fillna({"merge_action": "kept"})
 
-        self.table.merge(rentals.select("*", self._ranges.of("rentalid")), combine)
-
-    def read(self) -> DataFrame:
-        """The rentals, with what the last merge did to each as ``merge_action``."""
-        rewritten = F.col("written_by") == self.table.next_run() - 1
-        action = F.when(rewritten, F.col("merge_action")).otherwise("kept")
-        rentals = self.table.read(run_as="written_by")
-        return rentals.select(*RENTAL.schema.names, action.alias("merge_action"))
 
-
-def payment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The payments that two states disagree on, with old and ``_new`` values and ``changetype``."""
+def payment_changes(states: DataFrame) -> DataFrame:
+    """The payments whose ``old`` and ``new`` states disagree, with both values and ``changetype``."""
     changed = any_of(differs(f"old.{name}", f"new.{name}") for name in LOGGED_PAYMENT_COLUMNS)
-    change = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), DELETED).when(changed, UPDATED)
+    change = F.when(F.isnull("old"), INSERTION).when(F.isnull("new"), DELETION).when(changed, CORRECTION)
     values = [
         F.col(f"{state}.{name}").alias(name + suffix)
         for name in LOGGED_PAYMENT_COLUMNS
         for state, suffix in (("old", ""), ("new", "_new"))
     ]
-    return (
-        side_by_side(old, new, ["paymentid"])
-        .select(
-            F.coalesce("new.memberid", "old.memberid").alias("memberid"),
-            "paymentid",
-            *values,
-            change.cast("long").alias("changetype"),
-        )
-        .where(F.isnotnull("changetype"))
-    )
+    member = F.coalesce("new.memberid", "old.memberid").alias("memberid")
+    logged = states.where(differs("old", "new") & change.isNotNull())
+    return logged.select(member, "paymentid", *values, change.cast("long").alias("changetype"))
 
 
-def log_payment_changes(
-    history: AppendTable, old: DataFrame, new: DataFrame, logged_at: datetime
-) -> None:
-    """Append the changes between two states to the history, once for each ``logged_at`` second.
+def log_payment_changes(history: AppendTable, states: DataFrame, logged_at: datetime, run: int) -> None:
+    """Append the changes between the ``old`` and ``new`` states of payments to the history, once a run.
 
-    History ids continue above the highest stored one. They are unique but not consecutive, so
-    that every task can hand out its own.
+    History ids continue above the highest one so far. They are unique but not consecutive, so that
+    every task can hand out its own.
     """
-    highest = history.read().agg(F.max("paymenthistoryid")).first()[0] if history.runs() else None
-    entries = payment_changes(old, new).withColumns(
+    highest = history.last_notes().get("highest", 0)
+    entries = payment_changes(states).withColumns(
         {
-            "paymenthistoryid": F.monotonically_increasing_id() + (highest or 0) + 1,
+            "paymenthistoryid": F.monotonically_increasing_id() + highest + 1,
             "time_stamp": time_literal(logged_at),
         }
     )
-    history.append(entries.select(*PAYMENT_HISTORY.names), run=int(f"{logged_at:%Y%m%d%H%M%S}"))
+    history.append(
+        entries.select(*PAYMENT_HISTORY.names),
+        run,
+        lambda added: {"highest": added.agg(F.max("paymenthistoryid")).first()[0] or highest},
+    )

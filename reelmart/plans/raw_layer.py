@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from reelmart.functions.numeric import or_zero
 from reelmart.functions.temporal import time_literal
+from reelmart.operators.joins import lookup
 from reelmart.operators.literals import empty_frame, small_frame
 from reelmart.operators.sets import stack
 from reelmart.session import concurrently
-from reelmart.sources.csv_lines import CsvSource, checked_delivery
+from reelmart.sources.csv_lines import CsvSource, checked_delivery, in_folders_of, source_of
 from reelmart.sources.landing import POSITION_TYPE, Landing
 from reelmart.sources.location import Location
 from reelmart.sources.tables import AppendTable
@@ -22,19 +23,20 @@ from reelmart.sources.tables import AppendTable
 log = logging.getLogger(__name__)
 
 CREATION_RUN = 0
+LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
 _LOAD_COLUMNS = f"file_path string, line_position {POSITION_TYPE}, loaded_at timestamp_ntz"
-_LEDGER_SCHEMA = (
-    "source string, file_path string, bad_lines bigint, failed boolean, loaded_at timestamp_ntz"
-)
+_LEDGER_SCHEMA = """delivery bigint, file_path string, source string, status string, rows_loaded bigint,
+    bad_lines bigint, checksum bigint, loaded_at timestamp_ntz, load bigint"""
 _QUARANTINE_SCHEMA = "source string, file_path string, line_text string, reason string"
 
 
 class RawLayer:
     """One table per source under a folder. Rows keep their file, line and time of loading.
 
-    A load writes its rows and bad lines first and its ledger entry last. Only what the ledger
-    knows is visible, so a stopped load shows nothing, and its retry takes its place.
+    Each delivery is one numbered load, which writes its rows and bad lines first and its ledger entry
+    last. Only what the ledger knows is visible, so a stopped load shows nothing, and its retry takes
+    its place.
     """
 
     def __init__(self, folder: Location):
@@ -53,57 +55,58 @@ class RawLayer:
         schemas = {source.name: StructType([*source.schema, *added]) for source in sources} | others
 
         def create(name: str) -> None:
-            self.table(name).append(empty_frame(spark, schemas[name]), CREATION_RUN)
+            if not self.table(name).runs():
+                self.table(name).append(empty_frame(spark, schemas[name]), CREATION_RUN)
 
         concurrently(spark, {name: partial(create, name) for name in schemas})
 
     def load(self, landing: Landing, sources: Sequence[CsvSource], loaded_at: datetime) -> None:
-        """Load the sources' files that the ledger doesn't list yet, reading each of them once.
+        """Load the sources' files of each delivery that hasn't been loaded yet, oldest first.
 
-        A file that fails is listed too, so its repaired version must come under a new name.
+        A file is skipped if the same path was loaded before with the same lines in the same order.
+        So a failed file is tried again when it is sent again, and a changed one is read whole.
         """
-        by_name = {source.name: source for source in sources}
-        load_number, last_runs = self._ledger.next_run(), self._last_runs()
-        waiting = landing.waiting(by_name, self.files() if last_runs else None)
-        delivered = {name.partition("/")[0] for name in waiting}
-        self.create_tables([source for source in sources if source.name not in delivered])
-        if not waiting:
-            return
-        runs = {name: last_runs.get(name, CREATION_RUN) + 1 for name in sorted(delivered)}
-        stamp = {"loaded_at": time_literal(loaded_at)}
-        with checked_delivery(landing.lines(waiting), sources) as delivery:
-
-            def store(name: str) -> None:
-                self.table(name).redo(delivery.accepted(by_name[name]).withColumns(stamp), runs[name])
-
-            writes = {name: partial(store, name) for name in runs}
-            writes["quarantine"] = partial(self._quarantine.redo, delivery.rejected(), load_number)
-            concurrently(self.folder.spark, writes)
-            self._ledger.append(delivery.files.withColumns(stamp), load_number, last_runs | runs)
-            for file in delivery.files.where("failed").collect():
-                log.warning("%s was not loaded: %d bad lines", file.file_path, file.bad_lines)
-
-    def rows(self, name: str) -> DataFrame:
-        """The rows of a source that complete loads have stored."""
-        return self.table(name).read(before=self._last_runs().get(name, CREATION_RUN) + 1)
+        deliveries = landing.deliveries()
+        done = self._ledger.last_notes().get("zones", {}).get(landing.identity, {})
+        for delivery in deliveries:
+            if waiting := [source for source in sources if done.get(source.name, 0) < delivery]:
+                self._load_delivery(landing, delivery, waiting, loaded_at)
+        self.create_tables(sources)
+
+    def loads(self) -> list[int]:
+        """The numbers of the complete loads, oldest first."""
+        return self._ledger.runs()
+
+    def loaded_at(self, load: int) -> datetime:
+        """The time that a load was given."""
+        return datetime.fromisoformat(self._ledger.notes(load)["loaded_at"])
+
+    def rows(self, name: str, after: int = 0, until: int | None = None) -> DataFrame:
+        """The rows of a source that complete loads have stored, or those of a range of loads."""
+        last = self._ledger.next_run() - 1 if until is None else until
+        return self.table(name).read(after=self._last_run(name, after), until=self._last_run(name, last))
+
+    def brought(self, load: int, name: str) -> bool:
+        """Whether a load read any file of a source."""
+        return self._last_run(name, load) > self._last_run(name, load - 1)
 
     def files(self) -> DataFrame:
-        """The ledger: ``source``, ``file_path``, ``bad_lines`` and ``failed`` of each file seen."""
-        if not self._ledger.runs():
+        """The ledger: each file's ``delivery``, ``status``, ``rows_loaded``, ``bad_lines`` and ``load``."""
+        if not self.loads():
             return empty_frame(self.folder.spark, _LEDGER_SCHEMA)
-        return self._ledger.read()
+        return self._ledger.read(run_as="load")
 
     def quarantined(self) -> DataFrame:
         """The bad lines of all complete loads, with their files and reasons."""
-        if not self._ledger.runs():
+        if not (loads := self.loads()):
             return empty_frame(self.folder.spark, _QUARANTINE_SCHEMA)
-        return self._quarantine.read(before=self._ledger.next_run())
+        return self._quarantine.read(until=loads[-1])
 
     def summary(self, names: Sequence[str]) -> DataFrame:
         """``files``, ``failed_files``, ``bad_lines`` and the stored ``rows_loaded`` of each table."""
         listed = small_frame(self.folder.spark, [(name,) for name in names], "table_name string")
         files = self.files().where(F.col("source").isin(list(names))).selectExpr(
-            "source AS table_name", "1L AS files", "bigint(failed) AS failed_files", "bad_lines"
+            "source AS table_name", "1L AS files", f"bigint(status = '{FAILED}') AS failed_files", "bad_lines"
         )
         stored = concurrently(self.folder.spark, {name: partial(self.rows, name) for name in names})
         rows = [stored[name].selectExpr(f"'{name}' AS table_name", "1L AS rows_loaded") for name in names]
@@ -114,6 +117,47 @@ class RawLayer:
             .agg(*[or_zero(F.sum(total)).alias(total) for total in totals])
         )
 
-    def _last_runs(self) -> dict[str, int]:
-        loads = self._ledger.runs()
-        return self._ledger.notes(loads[-1]) if loads else {}
+    def _last_run(self, name: str, load: int) -> int:
+        """The last run of a source's table as of a load."""
+        return self._ledger.notes(load)["runs"].get(name, CREATION_RUN) if load else CREATION_RUN
+
+    def _load_delivery(
+        self, landing: Landing, delivery: int, sources: Sequence[CsvSource], loaded_at: datetime
+    ) -> None:
+        by_name = {source.name: source for source in sources}
+        load, notes = self._ledger.next_run(), {"runs": {}, "zones": {}} | self._ledger.last_notes()
+        files, lines = landing.contents(delivery).where(in_folders_of(sources)), landing.lines(delivery)
+        if self.loads():
+            resent = files.join(self.files().where(F.col("status") == LOADED), files.columns, "left_semi")
+            lines = lookup(lines, resent.select("file_path"), "file_path", "left_anti")
+
+        stamp = {"loaded_at": time_literal(loaded_at)}
+        with checked_delivery(lines, sources) as checked:
+            failures = dict(checked.files.groupBy("source").agg(F.count_if("failed")).collect())
+            notes["runs"] |= {name: notes["runs"].get(name, CREATION_RUN) + 1 for name in failures}
+            notes["zones"].setdefault(landing.identity, {}).update(dict.fromkeys(by_name, delivery))
+            notes["loaded_at"] = loaded_at.isoformat()
+
+            def store(name: str) -> None:
+                self.table(name).redo(checked.accepted(by_name[name]).withColumns(stamp), notes["runs"][name])
+
+            writes = {name: partial(store, name) for name in failures}
+            writes["quarantine"] = partial(self._quarantine.redo, checked.rejected(), load)
+            concurrently(self.folder.spark, writes)
+            self._ledger.append(_entries(files, checked.files, delivery).withColumns(stamp), load, notes)
+        if failed := sum(failures.values()):
+            log.warning("%d files of delivery %d failed; see %s", failed, delivery, self._ledger.folder.path)
+
+
+def _entries(files: DataFrame, verdicts: DataFrame, delivery: int) -> DataFrame:
+    """The ledger's rows for a delivery's files. Those without a verdict were not read."""
+    failed = F.col("failed")
+    return files.join(verdicts, "file_path", "left").select(
+        F.lit(delivery).cast("long").alias("delivery"),
+        "file_path",
+        source_of("file_path").alias("source"),
+        F.when(failed, FAILED).when(~failed, LOADED).otherwise(SKIPPED).alias("status"),
+        F.when(~failed, F.col("good_lines")).otherwise(0).alias("rows_loaded"),
+        or_zero("bad_lines").alias("bad_lines"),
+        "checksum",
+    )

@@ -5,9 +5,8 @@ simply started again.
 """
 
 from collections import ChainMap
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,49 +16,16 @@ from reelmart.mart import dimensions, staging
 from reelmart.mart.checks import staging_checks
 from reelmart.mart.inventory_fact import fact_inventory
 from reelmart.mart.member_fact import fact_member, member_measures
-from reelmart.mart.members import MEMBER_TRACKING, without_password
+from reelmart.mart.members import without_password
 from reelmart.mart.review_fact import fact_review
+from reelmart.mart.sources import ARRIVAL_COLUMNS
 from reelmart.operators.history import open_versions
 from reelmart.operators.quality import Tables, run_checks
 from reelmart.operators.sets import stack
-from reelmart.plans.history import History
+from reelmart.plans.catalog import update_views
 from reelmart.plans.increments import stage_new_dvds, stage_new_reviews
-from reelmart.session import concurrently
-from reelmart.sources.location import Location
-from reelmart.sources.tables import AppendTable, Table, publish_view
-
-Builders = dict[str, Callable[[], DataFrame]]
-
-ARRIVAL_COLUMNS = {"dvd": "arrived_at", "dvdreview": "arrived_at", "member_extract": "extracted_at"}
-
-STAGED_KEYS = {
-    "stg_genre": "genreid",
-    "stg_membership": "membershipid",
-    "stg_payment": "paymentid",
-    "stg_state": "stateid",
-    "stg_rating": "ratingid",
-    "stg_dvd": "dvdid",
-    "stg_dvdreview": "surrogate_id",
-    "stg_member": "memberid",
-    "stg_date": "fulldate",
-    "stg_month": "monthid",
-}
-
-DIMENSION_KEYS = {
-    "dim_dvd": "dvdid",
-    "dim_genre": "genreid",
-    "dim_payment": "paymentid",
-    "dim_state": "stateid",
-    "dim_rating": "ratingid",
-    "dim_membership": "membershipid",
-    "dim_members": "memberid",
-    "dim_date": "dateid",
-    "dim_month": "monthid",
-}
-
-VIEWS = ("dim_date",)
-PARTITIONS = {"fact_review": "monthid"}
-INCREMENTAL_TABLES = ("stg_dvd", "stg_dvdreview")
+from reelmart.plans.warehouse import STAGED_KEYS, Builders, Warehouse
+from reelmart.sources.tables import AppendTable, PartitionedTable, publish_view
 
 # What is summed over each table after a run, to reconcile it with other systems.
 CONTROL_TOTALS = {
@@ -71,48 +37,6 @@ CONTROL_TOTALS = {
 }
 
 
-class Warehouse:
-    """The folders ``history``, ``staging``, ``mart`` and ``audit`` under one root."""
-
-    def __init__(self, root: Location):
-        self.root = root
-        self.member_history = History(root / "history" / "members", MEMBER_TRACKING)
-        self.check_results = Table(root / "audit" / "check_results")
-        self.control_totals = Table(root / "audit" / "control_totals")
-
-    def folder(self, name: str) -> Location:
-        """Where a staged table, dimension or fact is stored."""
-        return self.root / ("staging" if name in STAGED_KEYS else "mart") / name
-
-    def read(self, name: str) -> DataFrame:
-        """A staged table, dimension or fact as the last run left it."""
-        if name == "dim_date":
-            return dimensions.dim_date(self.read("stg_date"))
-        kind = AppendTable if name in INCREMENTAL_TABLES else Table
-        return kind(self.folder(name)).read()
-
-    def tables(self) -> Tables:
-        """Every staged table and everything in the mart, by name."""
-        return {name: self.read(name) for name in (*STAGED_KEYS, *(self.root / "mart").names(), *VIEWS)}
-
-    def run_dates(self) -> list[date]:
-        """The dates of the complete runs, oldest first."""
-        partitions = self.control_totals.folder.names("run_date=")
-        return [date.fromisoformat(name.removeprefix("run_date=")) for name in partitions]
-
-    def rebuilding(self, models: Builders) -> Builders:
-        """Turn models into steps that store them as full refreshes."""
-
-        def store(name: str) -> DataFrame:
-            return Table(self.folder(name)).replace(models[name](), PARTITIONS.get(name))
-
-        return {name: partial(store, name) for name in models}
-
-    def build(self, steps: Builders) -> dict[str, DataFrame]:
-        """Run independent steps side by side, and return what each has published."""
-        return concurrently(self.root.spark, steps)
-
-
 def arrived_by(sources: Tables, name: str, run_date: date) -> DataFrame:
     """The rows of a dated source that had arrived by the end of the run date."""
     return sources[name].where(in_period(ARRIVAL_COLUMNS[name], None, run_date + timedelta(days=1)))
@@ -222,14 +146,15 @@ def refresh(sources: Tables, warehouse: Warehouse, run_date: date, review_mark:
     after a source was corrected. An earlier date is left as it was recorded. ``review_mark`` is the
     column by which new reviews are told from staged ones. Returns the stored tables by name.
     """
+    staging.require_calendar_date(run_date)
     complete = warehouse.run_dates()
     if complete and run_date < complete[-1]:
         if run_date in complete:
             return warehouse.tables()
         raise ValueError(f"the warehouse is at {complete[-1]} and can't go back to {run_date}")
 
-    def record(table: Table, rows: DataFrame) -> DataFrame:
-        return table.replace_partitions(rows.withColumn("run_date", F.lit(run_date)), "run_date")
+    def record(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+        return table.replace_partitions(rows.withColumn("run_date", F.lit(run_date)))
 
     arrived = {name: arrived_by(sources, name, run_date) for name in ARRIVAL_COLUMNS}
     visible = ChainMap(arrived, sources)
@@ -241,4 +166,5 @@ def refresh(sources: Tables, warehouse: Warehouse, run_date: date, review_mark:
         | dimension_steps(staged, warehouse)
     )
     record(warehouse.control_totals, control_totals(mart))
+    update_views(warehouse)
     return staged | mart

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.mart.dimensions import dim_date
 from reelmart.mart.members import located_members
+from reelmart.mart.sources import CREDIT, PERSON, ROLE
 from reelmart.mart.staging import CALENDAR, stg_date
 from reelmart.queries.inputs import Inputs
 from reelmart.reports import activity
+from reelmart.reports.credits import cast_and_crew
+from reelmart.sources.csv_lines import checked_delivery, last_delivered
+from reelmart.sources.landing import archived_lines
 from reelmart.sources.workspace import new_table
 
 
@@ -45,3 +49,14 @@ def rental_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     members = activity.member_descriptions(data.members, data.plans, data["zipcode"], data["states"])
     rentals = activity.wide_rentals(data["rental"], data.catalogue, members)
     return new_table(spark, "rental_wide").replace(rentals)
+
+
+def cast_and_crew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rentals and ratings of each delivered film person and role, with shares that add up."""
+    data = Inputs(spark, data_dir)
+    with checked_delivery(archived_lines(data["landing_lines"]), [CREDIT, PERSON, ROLE]) as delivery:
+        people = last_delivered(delivery.accepted(PERSON), "personid")
+        roles = last_delivered(delivery.accepted(ROLE), "roleid")
+        facts = data["dvd"], data["rental"], data["dvdreview"]
+        report = cast_and_crew(delivery.accepted(CREDIT), people, roles, *facts)
+        return new_table(spark, "cast_and_crew").replace(report)

@@ -60,3 +60,23 @@ SELECT rentalid, memberid, dvdid, strftime(rentalrequestdate, '%Y%m%d')::BIGINT
 FROM (SELECT DISTINCT * FROM rental)
 LEFT JOIN dvd USING (dvdid) LEFT JOIN genre USING (genreid) LEFT JOIN rating USING (ratingid)
 LEFT JOIN ({_HOME_STATES}) USING (memberid) LEFT JOIN membership USING (membershipid)"""
+
+CAST_AND_CREW_REPORT = f"""
+WITH credits AS (
+    SELECT DISTINCT personid, roleid, dvdid FROM ({common.loaded_lines("moviepersonrole")})
+    WHERE dvdid IN (SELECT dvdid FROM dvd)),
+shares AS (SELECT *, 1 / count(*) OVER (PARTITION BY dvdid) AS share FROM credits)
+SELECT personid, roleid, personfirstname, personlastname, rolename, dvds, coalesce(rentals, 0) AS rentals,
+       coalesce(shared_rentals, 0) AS shared_rentals, coalesce(reviews, 0) AS reviews, avg_stars
+FROM (SELECT personid, roleid, count(*) AS dvds FROM credits GROUP BY ALL)
+LEFT JOIN (
+    SELECT personid, roleid, count(*) AS rentals, fsum(share) AS shared_rentals
+    FROM shares JOIN (SELECT DISTINCT rentalid, dvdid FROM rental) USING (dvdid) GROUP BY ALL
+) USING (personid, roleid)
+LEFT JOIN (
+    SELECT personid, roleid, count(starvalue) AS reviews,
+           {common.two_places("sum(starvalue)", "count(starvalue)")} AS avg_stars
+    FROM credits JOIN dvdreview USING (dvdid) GROUP BY ALL
+) USING (personid, roleid)
+LEFT JOIN ({common.last_lines(common.loaded_lines("movieperson"), "personid")}) USING (personid)
+LEFT JOIN ({common.last_lines(common.loaded_lines("role"), "roleid")}) USING (roleid)"""

@@ -154,7 +154,7 @@ def review_fact(reviews: str = "dvdreview", dvd: str = "dvd") -> str:
     GROUP BY ALL"""
 
 
-def validated_lines(source: str) -> str:
+def validated_lines(source: str, archive: str = "landing_lines") -> str:
     """A source's data lines with their typed fields and, if they are bad, the ``reason``."""
     file_format, layout = FILE_LAYOUTS[source]
     fields = [field.split(":") for field in layout.split()]
@@ -181,24 +181,24 @@ def validated_lines(source: str) -> str:
     FROM (
         SELECT *, {", ".join(typed)}
         FROM (
-            SELECT *, {parts} AS parts FROM landing_lines
+            SELECT *, {parts} AS parts FROM {archive}
             WHERE starts_with(file_path, '{source}/') AND line_text <> ''
             QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) > {skipped}
         )
     )"""
 
 
-def good_lines(source: str) -> str:
+def good_lines(source: str, archive: str = "landing_lines") -> str:
     """A source's good lines as ``file_path``, ``line_no`` and typed fields."""
-    return f"SELECT * EXCLUDE (line_text, reason) FROM ({validated_lines(source)}) WHERE reason IS NULL"
+    return f"SELECT * EXCLUDE (line_text, reason) FROM ({validated_lines(source, archive)}) WHERE reason IS NULL"
 
 
-def loaded_lines(source: str) -> str:
+def loaded_lines(source: str, archive: str = "landing_lines") -> str:
     """The good lines that the source's format lets through."""
     if FILE_LAYOUTS[source][0] == "lenient":
-        return good_lines(source)
+        return good_lines(source, archive)
     return f"""
-    SELECT * EXCLUDE (line_text, reason) FROM ({validated_lines(source)})
+    SELECT * EXCLUDE (line_text, reason) FROM ({validated_lines(source, archive)})
     QUALIFY count(reason) OVER (PARTITION BY file_path) = 0"""
 
 

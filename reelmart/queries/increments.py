@@ -7,9 +7,11 @@ from reelmart.functions.temporal import in_period
 from reelmart.mart.members import MEMBER_TRACKING, without_password
 from reelmart.mart.review_fact import GRAIN
 from reelmart.mart.sources import RENTAL, RawTables
+from reelmart.operators.incremental import side_by_side
 from reelmart.operators.snapshots import daily_copies
 from reelmart.plans import increments
 from reelmart.plans.history import History
+from reelmart.plans.keyed_table import KeyedTable
 from reelmart.queries.schedule import BACKFILL_CUTS, DELIVERY_TIME, backfill_slices
 from reelmart.reports.inventory import stock_ranges
 from reelmart.sources.csv_lines import checked_delivery, last_delivered, sifted_rows
@@ -56,11 +58,11 @@ def dvd_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     The second run rewrites only the days that were copied more than once.
     """
     copies = RawTables(spark, data_dir)["dvd_history"]
-    table = new_table(spark, "dvd_daily")
+    folder = new_folder(spark, "dvd_daily")
     first = daily_copies(copies, "snapshot_ts", F.col("earliest"))
     retaken = daily_copies(copies, "snapshot_ts", F.nullif("latest", "earliest"))
-    increments.store_daily_copies(table, first, "snapshot_ts")
-    return increments.store_daily_copies(table, retaken, "snapshot_ts")
+    increments.store_daily_copies(folder, first, "snapshot_ts")
+    return increments.store_daily_copies(folder, retaken, "snapshot_ts")
 
 
 def dvd_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,8 @@ def payment_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     with checked_delivery(archived_lines(data["landing_lines"]), [source]) as delivery:
         Table(folder / "quarantine").replace(delivery.rejected())
         delivered = last_delivered(delivery.accepted(source), "paymentid")
-        increments.log_payment_changes(history, data["payment"].distinct(), delivered, DELIVERY_TIME)
+        states = side_by_side(data["payment"].distinct(), delivered, ["paymentid"])
+        increments.log_payment_changes(history, states, DELIVERY_TIME, run=1)
     return history.read()
 
 
@@ -104,8 +107,8 @@ def rental_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Of several lines for one rental, the last one of the last file counts.
     """
     data, folder = RawTables(spark, data_dir), new_folder(spark, "rentals")
-    table = increments.RentalTable(folder / "rental")
-    table.merge(data["rental"].distinct())
-    lines = archived_lines(data["landing_lines"])
-    table.merge(last_delivered(sifted_rows(lines, RENTAL, Table(folder / "quarantine")), "rentalid"))
-    return table.read()
+    table = KeyedTable(folder / "rental")
+    table.start(data["rental"].distinct())
+    good = sifted_rows(archived_lines(data["landing_lines"]), RENTAL, Table(folder / "quarantine"))
+    table.merge(last_delivered(good, "rentalid"), run=1)
+    return increments.with_merge_actions(table, run=1)

@@ -58,11 +58,10 @@ class Inputs(RawTables):
             self.member_measures, self["rental"], self["dvd"], self["payment"]
         )
 
-    @property
-    def fact_inventory(self) -> DataFrame:
-        """The inventory fact."""
+    def fact_inventory(self, *carried: str) -> DataFrame:
+        """The inventory fact, on request with further columns of each DVD."""
         staged = staging.stg_dvd(self["dvd"])
-        return inventory_fact.fact_inventory(staged, self["genre"], self["rating"], self.run_date)
+        return inventory_fact.fact_inventory(staged, self["genre"], self["rating"], self.run_date, carried)
 
     @property
     def fact_review(self) -> DataFrame:

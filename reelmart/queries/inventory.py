@@ -21,16 +21,14 @@ def most_stocked_dvd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_titles_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the first ten titles by percentage in stock, summed over DVDs of the same title."""
-    data = Inputs(spark, data_dir)
-    return dashboard.top_titles_in_stock(data.fact_inventory, data["dvd"])
+    return dashboard.top_titles_in_stock(Inputs(spark, data_dir).fact_inventory("dvdtitle"))
 
 
 def inventory_star_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Break the inventory fact down by genre name, age rating and month."""
     data = Inputs(spark, data_dir, run_date)
-    return inventory.inventory_star_report(
-        data.fact_inventory, data["dvd"], data["genre"], data["rating"]
-    )
+    fact = data.fact_inventory("dvdquantityonhand")
+    return inventory.inventory_star_report(fact, data["genre"], data["rating"])
 
 
 def dvds_lost_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

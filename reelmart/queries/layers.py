@@ -9,13 +9,13 @@ from reelmart.functions.temporal import end_of_day
 from reelmart.mart import dimensions, inventory_fact, member_fact, staging
 from reelmart.plans import refresh
 from reelmart.plans.delivery import process_delivery
-from reelmart.plans.refresh import Warehouse
+from reelmart.plans.warehouse import DIMENSION_KEYS, STAGED_KEYS, VIEWS, Warehouse
 from reelmart.queries.inputs import Inputs
 from reelmart.queries.schedule import DELIVERY_TIME, RUN_DATE
 from reelmart.reports.dashboard import as_feed
 from reelmart.sources.landing import Landing
 from reelmart.sources.tables import publish_view
-from reelmart.sources.workspace import new_folder, new_table
+from reelmart.sources.workspace import new_folder, new_table, scratch_folder
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -25,7 +25,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 def staging_layer_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run the first step of a refresh on a new warehouse, and count each staged table's rows and keys."""
     staged = refresh.build_staging(Inputs(spark, data_dir), _new_warehouse(spark), run_date)
-    return refresh.key_counts(staged, refresh.STAGED_KEYS)
+    return refresh.key_counts(staged, STAGED_KEYS)
 
 
 def dimension_layer_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -34,11 +34,11 @@ def dimension_layer_build(spark: SparkSession, data_dir: str, run_date: date = R
     What they need is staged first. ``dim_date`` is a view; the others are stored.
     """
     warehouse = _new_warehouse(spark)
-    needed = tuple(name for name in refresh.STAGED_KEYS if name != "stg_dvdreview")
+    needed = tuple(name for name in STAGED_KEYS if name != "stg_dvdreview")
     staged = refresh.build_staging(Inputs(spark, data_dir), warehouse, run_date, only=needed)
     published = warehouse.build(refresh.dimension_steps(staged, warehouse))
-    stored_as = F.when(F.col("table_name").isin(*refresh.VIEWS), "view").otherwise("table")
-    return refresh.key_counts(published, refresh.DIMENSION_KEYS).select(
+    stored_as = F.when(F.col("table_name").isin(*VIEWS), "view").otherwise("table")
+    return refresh.key_counts(published, DIMENSION_KEYS).select(
         "table_name", stored_as.alias("stored_as"), "row_count", "key_count"
     )
 
@@ -78,7 +78,7 @@ def fact_inventory(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 
     A DVD is filed under its month of arrival in the run's year.
     """
-    return new_table(spark, "fact_inventory").replace(Inputs(spark, data_dir, run_date).fact_inventory)
+    return new_table(spark, "fact_inventory").replace(Inputs(spark, data_dir, run_date).fact_inventory())
 
 
 def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +87,14 @@ def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     Reviews that are undated, outside the calendar or of an unknown DVD or genre drop out.
     """
     fact = Inputs(spark, data_dir).fact_review
-    return new_table(spark, "fact_review").replace(fact, partition_if_large="monthid")
+    return new_table(spark, "fact_review").replace(fact, partition_by="monthid")
 
 
 def inventory_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what each DVD's stock really was in the last catalogue copy of every month."""
     data = Inputs(spark, data_dir)
     fact = inventory_fact.inventory_month_end(data["dvd_history"], data["genre"], data["rating"])
-    return new_table(spark, "inventory_month_end").replace(fact, partition_if_large="monthid")
+    return new_table(spark, "inventory_month_end").replace(fact, partition_by="monthid")
 
 
 def mart_daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -115,5 +115,6 @@ def delivery_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     The four reports come as one long table, told apart by ``report``.
     """
     sources = Inputs(spark, data_dir)
-    landing = Landing.from_archive(sources["landing_lines"])
-    return as_feed(process_delivery(landing, sources, _new_warehouse(spark), DELIVERY_TIME))
+    with scratch_folder(spark) as root:
+        landing = Landing.from_archive(sources["landing_lines"], root)
+        return as_feed(process_delivery(landing, sources, _new_warehouse(spark), DELIVERY_TIME))

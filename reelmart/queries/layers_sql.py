@@ -40,21 +40,29 @@ def _delivered(source: str, key: str) -> str:
     return common.last_lines(common.loaded_lines(source), key)
 
 
-def _overlaid(table: str, source: str, key: str, keep_stored: str = "true") -> str:
+def _overlaid(table: str, source: str, key: str, stays: str = "true") -> str:
     return f"""{table} AS (
-        SELECT * FROM ({_delivered(source, key)})
-        UNION ALL
-        SELECT * FROM main.{table}
-        WHERE {keep_stored} AND {key} NOT IN (SELECT {key} FROM ({_delivered(source, key)})))"""
+        FROM (
+            SELECT * FROM ({_delivered(source, key)})
+            UNION BY NAME
+            SELECT * FROM main.{table} WHERE {key} NOT IN (SELECT {key} FROM ({_delivered(source, key)})))
+        WHERE {stays})"""
 
 
 _STOCK_MEASURES = f"""
 dvdquantityonhand + dvdquantityonrent AS dvdtotalquantity, dvdquantitylost AS dvdtotallost,
 dvdquantityonrent AS dvdtotalrent, {common.stock_percentage()} AS dvdpercentagestock"""
 
-_NO_WHOLE_PAYMENT_COPY = f"""(
-    EXISTS (FROM ({common.validated_lines("payment")}) WHERE reason IS NOT NULL)
-    OR NOT EXISTS (FROM landing_lines WHERE starts_with(file_path, 'payment/')))"""
+_NEWEST_WHOLE_COPY = f"""(
+    SELECT max(copied_at) FROM payment_manifest WHERE copied_at NOT IN (
+        SELECT copied_at FROM payment_manifest GROUP BY copied_at, pieceid
+        HAVING NOT bool_or(file_path IN (
+            SELECT file_path FROM landing_lines
+            EXCEPT SELECT file_path FROM ({common.validated_lines("payment")}) WHERE reason IS NOT NULL))))"""
+
+_PAYMENT_STAYS = f"""{_NEWEST_WHOLE_COPY} IS NULL OR paymentid IN (
+    SELECT paymentid FROM ({common.loaded_lines("payment")}) JOIN payment_manifest USING (file_path)
+    WHERE copied_at >= {_NEWEST_WHOLE_COPY})"""
 
 STAGING_LAYER_BUILD = _key_counts(
     stg_genre=("genre", "genreid"),
@@ -123,17 +131,22 @@ MART_DAILY_REFRESH = f"""
 UNION ALL
 {_control_totals("2023-07-31", staged_reviews("2023-07-31", "2023-08-01"))}"""
 
-DELIVERY_TO_DASHBOARD = f"""
+_FIRST_SEEN_DVDS = f"""dvd AS (
+    FROM main.dvd
+    UNION ALL BY NAME
+    FROM ({_delivered("dvd", "dvdid")}) WHERE dvdid NOT IN (SELECT dvdid FROM main.dvd))"""
+
+
+def dashboard_after_delivery(dvds_staged: bool) -> str:
+    """The dashboard as one table. DVDs that were staged before the delivery stay as they were."""
+    return f"""
 WITH {_overlaid("genre", "genre", "genreid")},
 {_overlaid("membership", "membership", "membershipid")},
 {_overlaid("rental", "rental", "rentalid")},
 {_overlaid("states", "state", "stateid")},
 {_overlaid("zipcode", "zipcode", "zipcodeid")},
-{_overlaid("payment", "payment", "paymentid", keep_stored=_NO_WHOLE_PAYMENT_COPY)},
-dvd AS (
-    SELECT * EXCLUDE (arrived_at) FROM main.dvd
-    UNION ALL
-    SELECT * FROM ({_delivered("dvd", "dvdid")}) WHERE dvdid NOT IN (SELECT dvdid FROM main.dvd)),
+{_overlaid("payment", "payment", "paymentid", stays=_PAYMENT_STAYS)},
+{_FIRST_SEEN_DVDS if dvds_staged else _overlaid("dvd", "dvd", "dvdid")},
 dvdreview AS (
     SELECT * EXCLUDE (arrived_at) FROM main.dvdreview
     UNION ALL
@@ -156,3 +169,6 @@ SELECT 'top_members_by_discount', place, memberid, NULL, NULL,
        concat_ws(' ', memberfirstname, memberlastname), total_discount
 FROM ({TOP_MEMBERS_BY_DISCOUNT})
 """.replace(common.RUN_DATE, "DATE '2023-08-01'")
+
+
+DELIVERY_TO_DASHBOARD = dashboard_after_delivery(dvds_staged=False)

@@ -1,10 +1,13 @@
 """Loading landed CSV files, and exporting tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.mart.sources import (
+    ARCHIVES,
     CSV_SOURCES,
     DVD,
     PAYMENT_HISTORY,
@@ -14,6 +17,7 @@ from reelmart.mart.sources import (
     RawTables,
 )
 from reelmart.plans.cleaning import clean_column
+from reelmart.plans.merged_tables import MergedTables
 from reelmart.plans.raw_layer import RawLayer
 from reelmart.queries.schedule import DELIVERY_TIME
 from reelmart.sources.csv_export import export_tables, read_csv, write_csv
@@ -26,22 +30,38 @@ from reelmart.sources.csv_lines import (
     validate_lines,
 )
 from reelmart.sources.landing import Landing, archived_lines
-from reelmart.sources.workspace import new_folder, new_table
+from reelmart.sources.tables import PartitionedTable
+from reelmart.sources.workspace import new_folder, new_table, scratch_folder
 
 EXPORT_LIST = ("dvd", "payment", "payment_history", "rental", "genre")
 
 
-def _landed(spark: SparkSession, data_dir: str, sources: Sequence[CsvSource]) -> Landing:
+@contextmanager
+def _landed(spark: SparkSession, data_dir: str, sources: Sequence[CsvSource] = ()) -> Iterator[Landing]:
+    """The delivery, or some sources of it, as files. They hold passwords, so they go with the block."""
     archive = RawTables(spark, data_dir)["landing_lines"]
-    return Landing.from_archive(archive.where(in_folders_of(sources)))
+    with scratch_folder(spark) as root:
+        yield Landing.from_archive(archive.where(in_folders_of(sources)) if sources else archive, root)
 
 
 def _loaded(spark: SparkSession, data_dir: str, source: CsvSource) -> DataFrame:
     raw = RawLayer(new_folder(spark, "raw"))
-    raw.load(_landed(spark, data_dir, [source]), [source], DELIVERY_TIME)
+    with _landed(spark, data_dir, [source]) as landing:
+        raw.load(landing, [source], DELIVERY_TIME)
     return raw.rows(source.name)
 
 
+def _daily_loads(data: RawTables, raw: RawLayer) -> Iterator[date]:
+    """Land the deliveries in one zone on successive days, and yield each day once it is loaded."""
+    with scratch_folder(raw.folder.spark) as root:
+        landing = Landing(root)
+        for days, archive in enumerate(ARCHIVES):
+            landed_at = DELIVERY_TIME + timedelta(days)
+            landing.receive(data[archive])
+            raw.load(landing, CSV_SOURCES, landed_at)
+            yield landed_at.date()
+
+
 def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the sixteen raw tables, load the delivery into them, and account for every file.
 
@@ -49,22 +69,46 @@ def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = RawLayer(new_folder(spark, "raw"))
     raw.create_tables(CSV_SOURCES, payment_history=PAYMENT_HISTORY)
-    raw.load(_landed(spark, data_dir, CSV_SOURCES), CSV_SOURCES, DELIVERY_TIME)
+    with _landed(spark, data_dir, CSV_SOURCES) as landing:
+        raw.load(landing, CSV_SOURCES, DELIVERY_TIME)
     return raw.summary([*(source.name for source in CSV_SOURCES), "payment_history"])
 
 
+def delivery_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three days of deliveries, and show whether each file was loaded, failed or skipped.
+
+    A file is skipped only if an earlier day loaded the same path with the same lines.
+    """
+    raw = RawLayer(new_folder(spark, "raw"))
+    list(_daily_loads(RawTables(spark, data_dir), raw))
+    return raw.files().select("delivery", "file_path", "source", "status", "rows_loaded", "bad_lines")
+
+
+def delivery_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge three days of deliveries into the raw tables, and count what each day did to each table.
+
+    Payments are deleted only on the day that completes a full copy of them.
+    """
+    data, raw = RawTables(spark, data_dir), RawLayer(new_folder(spark, "raw"))
+    merged = MergedTables(raw, data)
+    for day in _daily_loads(data, raw):
+        merged.catch_up(day)
+    return merged.tallies().selectExpr("load AS delivery", "* EXCEPT (load)")
+
+
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of the landing zone: each file's source, bytes and lines.
 
     A file that is missing or cut short shows here before anything is loaded.
     """
-    return Landing.from_archive(RawTables(spark, data_dir)["landing_lines"]).listing()
+    with _landed(spark, data_dir) as landing:
+        return new_table(spark, "listing").replace(landing.listing())
 
 
 def review_csv_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reviews of every file that has no bad line, with their file's path.
 
-    Files have a header and no quoting. Failed ones are logged, and their bad lines quarantined.
+    Files have a header and no quoting. Failed ones are listed in the ledger, and their bad lines quarantined.
     """
     return _loaded(spark, data_dir, REVIEW).select("file_path", *REVIEW.schema.names)
 
@@ -92,7 +136,7 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = archived_lines(RawTables(spark, data_dir)["landing_lines"])
     validated = validate_lines(lines, [source for source in CSV_SOURCES if source.format == LENIENT])
-    return new_table(spark, "quarantine").replace_partitions(bad_lines(validated), "source")
+    return PartitionedTable(new_folder(spark, "quarantine"), "source").replace_partitions(bad_lines(validated))
 
 
 def csv_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +174,5 @@ def person_name_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     The originals stay as they are, and a file with a bad line is left out.
     """
     target = Landing(new_folder(spark, "cleaned"))
-    return clean_column(_landed(spark, data_dir, [PERSON]), PERSON, "personlastname", "'", target)
+    with _landed(spark, data_dir, [PERSON]) as landing:
+        return clean_column(landing, PERSON, "personlastname", "'", target)

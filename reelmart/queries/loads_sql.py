@@ -1,6 +1,6 @@
 """The results of the loads and exports, in DuckDB SQL."""
 
-from reelmart.queries.common_sql import FILE_LAYOUTS, validated_lines, loaded_lines
+from reelmart.queries.common_sql import FILE_LAYOUTS, loaded_lines, validated_lines
 
 RAW_LAYER_LOAD = " UNION ALL ".join(
     [
@@ -19,6 +19,32 @@ RAW_LAYER_LOAD = " UNION ALL ".join(
     ]
 )
 
+# Every sending of a file becomes a file of its own, by its delivery's number after the path.
+_JUDGED_SENDINGS = " UNION ALL ".join(
+    f"""
+    SELECT file_path AS sending, count(*) - count(reason) AS good, count(reason) AS bad,
+           bad > 0 AND '{file_format}' <> 'lenient' AS failed
+    FROM ({validated_lines(source, "sent")}) GROUP BY file_path"""
+    for source, (file_format, _) in FILE_LAYOUTS.items()
+)
+
+DELIVERY_LOAD_LEDGER = f"""
+WITH lines AS (
+    SELECT 1::BIGINT AS delivery, * FROM landing_lines
+    UNION ALL SELECT 2, * FROM landing_lines_2
+    UNION ALL SELECT 3, * FROM landing_lines_3),
+sent AS (SELECT file_path || delivery AS file_path, line_no, line_text FROM lines),
+files AS (SELECT delivery, file_path, list(line_text ORDER BY line_no) AS content FROM lines GROUP BY ALL)
+SELECT * EXCLUDE (good, bad), if(status = 'loaded', coalesce(good, 0), 0) AS rows_loaded,
+       if(status = 'skipped', 0, coalesce(bad, 0)) AS bad_lines
+FROM (
+    SELECT delivery, file_path, regexp_extract(file_path, '^([^/]*)/', 1) AS source,
+           CASE WHEN failed THEN 'failed'
+                WHEN delivery > min(delivery) OVER (PARTITION BY file_path, content) THEN 'skipped'
+                ELSE 'loaded' END AS status, good, bad
+    FROM files LEFT JOIN ({_JUDGED_SENDINGS}) ON sending = file_path || delivery)
+WHERE source IN {tuple(FILE_LAYOUTS)}"""
+
 LANDING_FILE_LISTING = """
 SELECT file_path, split_part(file_path, '/', 1) AS source,
        sum(strlen(line_text) + 1)::BIGINT AS size_bytes, count(*) AS line_count

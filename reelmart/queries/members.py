@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.queries.inputs import Inputs
 from reelmart.queries.schedule import RUN_DATE
-from reelmart.reports import dashboard, members
+from reelmart.reports import cohorts, dashboard, members
 from reelmart.sources.workspace import new_table
 
 
@@ -72,7 +72,7 @@ def member_value_backfill(spark: SparkSession, data_dir: str, run_date: date = R
     """
     data = Inputs(spark, data_dir)
     values = members.month_end_values(data.member_history, data["membership"], run_date)
-    return new_table(spark, "member_value_monthly").replace(values, partition_if_large="monthid")
+    return new_table(spark, "member_value_monthly").replace(values, partition_by="monthid")
 
 
 def member_overview(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -86,6 +86,12 @@ def member_overview(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     )
 
 
+def member_cohort_value(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Follow each month's new members: how many rent and pay later on, and what each has brought in."""
+    data = Inputs(spark, data_dir)
+    return cohorts.cohort_values(data.members, data["rental"], data["payment"], run_date)
+
+
 def linked_member_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie together the accounts that a shared phone or email connects, however indirectly.
 

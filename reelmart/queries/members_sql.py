@@ -105,3 +105,25 @@ reach AS (
 SELECT reach.memberid, min(reached) AS group_id, count(DISTINCT reached) AS accounts,
        min(membershipsincedate) AS customer_since
 FROM reach JOIN member_extract e ON e.memberid = reached GROUP BY ALL"""
+
+MEMBER_COHORT_VALUE = f"""
+WITH cohorts AS (
+    SELECT memberid, {common.month_of("membershipsincedate")} AS cohort_monthid
+    FROM ({common.CURRENT_MEMBERS}) WHERE cohort_monthid BETWEEN 201501 AND 202307)
+SELECT cohort_monthid, monthid, row_number() OVER life - 1 AS months_since, members,
+       coalesce(renters, 0) AS renters, coalesce(payers, 0) AS payers,
+       coalesce(net, 0)::DECIMAL(38, 2) AS revenue,
+       {common.two_places("sum(coalesce(net, 0)) OVER life", "members")} AS value_per_member
+FROM (SELECT cohort_monthid, count(*) AS members FROM cohorts GROUP BY ALL)
+JOIN ({common.CALENDAR_MONTHS}) ON monthid BETWEEN cohort_monthid AND 202307
+LEFT JOIN (
+    SELECT cohort_monthid, {common.month_of("rentalrequestdate")} AS monthid,
+           count(DISTINCT memberid) AS renters
+    FROM rental JOIN cohorts USING (memberid) GROUP BY ALL
+) USING (cohort_monthid, monthid)
+LEFT JOIN (
+    SELECT cohort_monthid, {common.month_of("amountpaiddate")} AS monthid,
+           count(DISTINCT memberid) FILTER (amountpaid > 0) AS payers, sum(amountpaid) AS net
+    FROM (SELECT DISTINCT * FROM payment) JOIN cohorts USING (memberid) GROUP BY ALL
+) USING (cohort_monthid, monthid)
+WINDOW life AS (PARTITION BY cohort_monthid ORDER BY monthid)"""

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from reelmart.functions.temporal import end_of_day
 from reelmart.mart import checks, staging
 from reelmart.mart.members import without_password
-from reelmart.mart.sources import CITY, CREDIT, PERSON, QUEUE, ROLE, STOCK_COUNTS
+from reelmart.mart.sources import CITY, CREDIT, LOOKUPS, PERSON, QUEUE, ROLE, STOCK_COUNTS
 from reelmart.operators.profiling import exact_profiles
 from reelmart.operators.quality import failing_rows, has_negative, run_checks, unaccepted_values
 from reelmart.operators.sets import stack
+from reelmart.plans.increments import PAYMENT_COPY
+from reelmart.queries.increments import payment_change_log
 from reelmart.queries.inputs import Inputs
 from reelmart.queries.schedule import RUN_DATE
 from reelmart.sources.csv_lines import checked_delivery
@@ -39,6 +41,16 @@ def check_file_only_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         return new_table(spark, "check_results").replace(run_checks(tables, checks.file_only_checks()))
 
 
+def check_delivered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the failures of the constraints on the delivered lookups and on the payment history."""
+    data, sources = Inputs(spark, data_dir), (*LOOKUPS, PAYMENT_COPY)
+    history = {"payment_history": payment_change_log(spark, data_dir)}
+    with checked_delivery(archived_lines(data["landing_lines"]), sources) as delivery:
+        tables = ChainMap({source.name: delivery.accepted(source) for source in sources}, history, data)
+        results = run_checks(tables, checks.lookup_checks() + checks.payment_history_checks())
+        return new_table(spark, "check_results").replace(results)
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids, and the pairs of reviewing member and DVD, that several rows share."""
     return checks.repeated_key_report(Inputs(spark, data_dir))

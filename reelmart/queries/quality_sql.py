@@ -1,6 +1,7 @@
 """The checks and profiles, in DuckDB SQL."""
 
 from reelmart.queries import common_sql as common
+from reelmart.queries.increments_sql import PAYMENT_CHANGES
 
 _NEGATIVE_STOCK = "least(dvdquantityonhand, dvdquantityonrent, dvdquantitylost) < 0"
 _IN_FUTURE = f"theaterreleasedate > {common.RUN_TIME}"
@@ -82,6 +83,35 @@ CHECK_FILE_ONLY_TABLES = f"WITH {_FILE_ONLY_TABLES}" + _failure_counts(
     ]
 )
 
+_LOOKUPS = ("genre", "membership", "rating", "state", "zipcode")
+_DELIVERED_LOOKUPS = ", ".join(f"{source} AS ({common.loaded_lines(source)})" for source in _LOOKUPS)
+
+CHECK_DELIVERED_KEYS = f"WITH {_DELIVERED_LOOKUPS}, changes AS ({PAYMENT_CHANGES})" + _failure_counts(
+    [
+        (table, f"{table}id_unique", f"(SELECT {table}id FROM {table} GROUP BY ALL HAVING count(*) > 1)")
+        for table in _LOOKUPS
+    ]
+    + [
+        (table, f"{column}_fits", f"{table} WHERE length({column}) > 256")
+        for table, column in (
+            ("genre", "genrename"),
+            ("membership", "memmbershiptype"),
+            ("rating", "ratingname"),
+            ("rating", "ratingdescription"),
+            ("state", "statename"),
+        )
+    ]
+    + [
+        ("payment_history", "paymenthistoryid_unique", "changes WHERE false"),
+        ("payment_history", "paymentid_known", "changes WHERE false"),
+        (
+            "payment_history",
+            "memberid_known",
+            "(SELECT memberid FROM changes EXCEPT SELECT memberid FROM member_extract)",
+        ),
+    ]
+)
+
 CHECK_UNIQUE_KEYS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, ({key})::VARCHAR AS key_value, count(*) AS occurrences

@@ -7,12 +7,17 @@ from reelmart.queries.inputs import Inputs
 from reelmart.reports import dashboard, ratings
 
 
-def member_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the monthly ratings of every known member by genre name, for the dashboard's lookup."""
+def member_genre_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    memberid: int | None = None,
+    years: tuple[int, int] = (CALENDAR.first_year, CALENDAR.last_year),
+) -> DataFrame:
+    """List the monthly ratings of every known member, or of one, by genre name."""
     data = Inputs(spark, data_dir)
     known = data["member_extract"].select("memberid").distinct()
     return dashboard.member_genre_ratings(
-        data.fact_review, known, data["genre"], CALENDAR.months(spark)
+        data.fact_review, known, data["genre"], CALENDAR.months(spark), memberid, years
     )
 
 

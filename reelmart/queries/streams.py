@@ -13,7 +13,7 @@ from reelmart.mart.sources import RENTAL, RawTables
 from reelmart.queries.schedule import BACKFILL_RUNS, backfill_turn
 from reelmart.sources.csv_lines import in_folders_of
 from reelmart.sources.landing import Landing
-from reelmart.sources.workspace import new_folder
+from reelmart.sources.workspace import new_folder, scratch_folder
 from reelmart.streaming.arrivals import Replay, arriving_rows, play
 from reelmart.streaming.ingest import FileIngest
 from reelmart.streaming.inventory import MonthEndStockStream
@@ -95,7 +95,8 @@ def stream_payment_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rental files into a raw table that holds each distinct good row once."""
     archive = RawTables(spark, data_dir)["landing_lines"].where(in_folders_of([RENTAL]))
-    replay = Replay.of_archive(archive, BACKFILL_RUNS, new_folder(spark, "arrivals"))
     job = FileIngest(new_folder(spark, "rental_ingest"), RENTAL)
-    play(job.writer(Landing(replay.inbox)), replay)
+    with scratch_folder(spark) as inbox:
+        replay = Replay.of_archive(archive, _any_turn(F.col("file_path")), BACKFILL_RUNS, inbox)
+        play(job.writer(Landing(inbox)), replay)
     return job.read()

@@ -20,10 +20,14 @@ from reelmart.operators.star import Dimension, star_query, with_attributes
 HOUSE_ACCOUNT = {"memberfirstname": "House", "memberid": 2, "memberlastname": "Account"}
 
 
-def top_titles_in_stock(fact_inventory: DataFrame, dvd: DataFrame, count: int = 10) -> DataFrame:
-    """The titles with the highest summed percentage in stock. DVDs that share a title add up."""
-    titled = with_attributes(fact_inventory, [Dimension(dvd, "dvdid", ["dvdtitle"], hot=NO_HOT_KEYS)])
-    best = top_groups(titled, "dvdtitle", F.sum("dvdpercentagestock"), "stock_percentage", count)
+def top_titles_in_stock(fact: DataFrame, dvd: DataFrame | None = None, count: int = 10) -> DataFrame:
+    """The titles with the highest summed percentage in stock. DVDs that share a title add up.
+
+    ``dvd`` supplies the titles, unless the inventory fact carries them.
+    """
+    if dvd is not None:
+        fact = with_attributes(fact, [Dimension(dvd, "dvdid", ["dvdtitle"], hot=NO_HOT_KEYS)])
+    best = top_groups(fact, "dvdtitle", F.sum("dvdpercentagestock"), "stock_percentage", count)
     return best.select("place", "dvdtitle", "stock_percentage")
 
 

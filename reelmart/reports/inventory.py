@@ -12,7 +12,7 @@ from reelmart.mart.inventory_fact import stock_percentage
 from reelmart.mart.sources import STOCK_COUNTS
 from reelmart.operators.history import Tracking, versions
 from reelmart.operators.intervals import monthly_peaks
-from reelmart.operators.joins import NO_HOT_KEYS, HotKeys
+from reelmart.operators.joins import HotKeys
 from reelmart.operators.star import Dimension, star_query
 
 STOCK_TRACKING = Tracking(keys=("dvdid",), copied_at="snapshot_ts", tracked=STOCK_COUNTS)
@@ -23,15 +23,15 @@ def most_stocked_dvd(dvd: DataFrame) -> DataFrame:
     return dvd.orderBy(F.desc_nulls_last("dvdquantityonhand"), "dvdid").limit(1)
 
 
-def inventory_star_report(
-    fact_inventory: DataFrame, dvd: DataFrame, genre: DataFrame, rating: DataFrame
-) -> DataFrame:
-    """The inventory fact by genre, age rating and month. The percentage is a ratio of sums."""
+def inventory_star_report(fact_inventory: DataFrame, genre: DataFrame, rating: DataFrame) -> DataFrame:
+    """The inventory fact by genre, age rating and month.
+
+    The percentage is a ratio of sums, for which the fact must carry ``dvdquantityonhand``.
+    """
     on_hand, on_rent = F.sum("dvdquantityonhand"), F.sum("dvdtotalrent")
     return star_query(
         fact_inventory,
         [
-            Dimension(dvd, "dvdid", ["dvdquantityonhand"], hot=NO_HOT_KEYS),
             Dimension(genre, "genreid", ["genrename"]),
             Dimension(rating, "ratingid", ["ratingname"]),
         ],

@@ -32,7 +32,7 @@ from reelmart.operators.joins import lookup
 from reelmart.operators.ranking import top_per_group
 from reelmart.session import cached
 from reelmart.sources.tables import Table
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import materialize, scratch_folder
 
 ORIGIN = ("file_path", "line_position")
 
@@ -221,7 +221,7 @@ class Delivery:
             .groupBy("source", "file_path")
             .agg(
                 F.count("reason").alias("bad_lines"),
-                F.count_if(F.isnull("reason")).alias("good_lines"),
+                F.count_if(F.isnull("reason") & (F.col("line_text") != "")).alias("good_lines"),
                 F.min(bad_position).alias("first_bad_line"),
                 F.min_by("reason", bad_position).alias("reason"),
             )
@@ -229,7 +229,7 @@ class Delivery:
 
 
 def _verdicts(validated: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """Per file, the position of its ``header``, its other ``bad_lines`` and whether it ``failed``."""
+    """Per file, the position of its ``header``, its other ``bad_lines`` and ``good_lines``, and ``failed``."""
     source = F.col("source")
     has_header = source.isin([each.name for each in sources if each.format.header])
     all_or_nothing = source.isin([each.name for each in sources if each.format.whole_files])
@@ -240,7 +240,9 @@ def _verdicts(validated: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
         .agg(
             F.min(candidate).alias("header"),
             (F.sum(bad) - or_zero(F.min_by(bad, candidate))).alias("bad_lines"),
+            F.count_if(F.col("line_text") != "").alias("good_lines"),
         )
+        .withColumn("good_lines", F.expr("good_lines - bad_lines - int(header IS NOT NULL)"))
         .withColumn("failed", all_or_nothing & (F.col("bad_lines") > 0))
     )
 
@@ -252,8 +254,8 @@ def checked_delivery(lines: DataFrame, sources: Sequence[CsvSource]) -> Iterator
     Lines are validated once and cached while the block runs. Files are summed up by partial
     aggregates and the verdicts looked up again, so no file has to pass through a single task.
     """
-    with cached(validate_lines(lines, sources)) as validated:
-        verdicts = materialize(_verdicts(validated, sources), "verdicts")
+    with cached(validate_lines(lines, sources)) as validated, scratch_folder(lines.sparkSession) as scratch:
+        verdicts = materialize(_verdicts(validated, sources), "verdicts", scratch)
         marked = lookup(validated, verdicts.select("file_path", "header", "failed"), "file_path")
         data_lines = marked.where(differs("line_position", "header")).drop("header")
         yield Delivery(data_lines, verdicts.drop("header"))

@@ -1,31 +1,42 @@
-"""The landing zone: text files that wait to be loaded, in one folder per source.
+"""The landing zone: numbered deliveries of text files that wait to be loaded.
 
-A very long file may be landed in pieces, ``name``, ``name.part-1``, ``name.part-2`` and so on, so
-that no single task has to write it. Everything here treats the pieces as the one file ``name``.
+Senders leave plain files under the root, in one folder per source, or hand over a table of lines.
+Either way the zone keeps them as a delivery that never changes, so a file can be sent again under its
+old name while a load is running. Every file is stored alike, whatever its name and length, as
+
+    deliveries/run=<delivery>/file=<escaped path>/piece=<number>/checksum=<of the piece>/part-*.txt
+
+Tasks write the pieces of a long file side by side. The checksums of a file's pieces add up to one
+that depends on its lines and their order alone, so a listing tells whether a file has changed.
 """
 
-import re
-from collections.abc import Collection, Sequence
-from urllib.parse import unquote, urlsplit
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.numeric import or_zero
-from reelmart.operators.literals import empty_frame, small_frame
+from reelmart.operators.joins import NO_HOT_KEYS, lookup
+from reelmart.operators.literals import empty_frame
 from reelmart.operators.sizing import shuffle_width
+from reelmart.sources import drop_folder
 from reelmart.sources.csv_lines import source_of
 from reelmart.sources.location import Location
+from reelmart.sources.tables import AppendTable, RunTable
 from reelmart.sources.workspace import new_folder
 
-LINES_PER_PIECE = 5_000_000
+LINES_PER_PIECE = 1_000_000
+DELIVERIES = "deliveries"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A line's piece, the byte offset of the split that read it, and its turn within that split.
 POSITION_TYPE = "struct<piece:bigint,offset:bigint,serial:bigint>"
 
-_PIECE_MARK = ".part-"
-_PIECE_SUFFIX = rf"{re.escape(_PIECE_MARK)}(\d+)$"
 _LINES_SCHEMA = f"file_path string, line_position {POSITION_TYPE}, line_text string"
+_FOLDER_COLUMNS = "run long, file string, piece long, checksum long"
+_FILE_COLUMNS = {
+    "text": "value string",
+    "binaryFile": "path string, modificationTime timestamp, length long, content binary",
+}
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -33,99 +44,117 @@ def archived_lines(archive: DataFrame) -> DataFrame:
     return archive.select("file_path", F.col("line_no").alias("line_position"), "line_text")
 
 
-def _whole_file(name: Column) -> Column:
-    return F.regexp_replace(name, _PIECE_SUFFIX, "")
-
-
-class Landing:
-    """The files under a root folder. ``file_path`` is always relative to that root."""
+class Landing(RunTable):
+    """The deliveries under a root folder. ``file_path`` is always the path that the sender gave."""
 
     def __init__(self, root: Location):
+        super().__init__(root / DELIVERIES)
         self.root = root
-        self._folder = urlsplit(root.uri).path.rstrip("/") + "/"
+        self._dropped = AppendTable(self.folder / "dropped")
 
     @classmethod
-    def from_archive(cls, archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> "Landing":
-        """Unpack a delivery that is kept as a table of lines into files, in a new folder."""
-        folder = new_folder(archive.sparkSession, "landing")
-        written, root = folder / "written", (folder / "files").make_folder()
-        piece = F.expr(f"(line_no - 1) div {lines_per_piece}")
-        suffix = F.when(piece > 0, F.concat(F.lit(_PIECE_MARK), piece.cast("string"))).otherwise("")
-        (
-            archive.withColumn("name", F.concat("file_path", suffix))
-            .repartition(shuffle_width(archive), "name")
-            .sortWithinPartitions("name", "line_no")
-            .select("name", "line_text")
-            .write.option("maxRecordsPerFile", 0)
-            .partitionBy("name")
-            .text(written.path, compression="none", lineSep="\n")
-        )
-        for partition in written.names("name="):
-            name = unquote(partition.removeprefix("name="))
-            if ".." in name.split("/"):
-                raise ValueError(f"{name} points outside the landing zone")
-            (data_file,) = (written / partition).names("part-")
-            (written / partition / data_file).move_to(root / name)
-        return cls(root)
-
-    def stored_names(self) -> list[str]:
-        """The sorted paths of all files and pieces. Marker and checksum files are left out."""
-        paths = (urlsplit(uri).path for uri in self._scan().inputFiles())
-        return sorted(unquote(path.removeprefix(self._folder)) for path in paths)
-
-    def waiting(self, sources: Collection[str], loaded: DataFrame | None = None) -> list[str]:
-        """The stored names in those sources' folders that belong to no ``file_path`` of a ledger."""
-        folders = tuple(f"{source}/" for source in sources)
-        names = [name for name in self.stored_names() if name.startswith(folders)]
-        if loaded is None:
-            return names
-        listed = small_frame(self.root.spark, [(name,) for name in names], "name string")
-        unloaded = listed.withColumn("file_path", _whole_file(F.col("name")))
-        return sorted(row.name for row in unloaded.join(loaded, "file_path", "left_anti").collect())
+    def from_archive(cls, archive: DataFrame, root: Location | None = None) -> "Landing":
+        """A zone, by default in a new folder, that has received a table of lines."""
+        landing = cls(root or new_folder(archive.sparkSession, "landing"))
+        landing.receive(archive)
+        return landing
+
+    @property
+    def identity(self) -> str | None:
+        """What tells this zone's deliveries from those of any other, once it has one."""
+        return self.last_notes().get("zone")
+
+    def receive(self, archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
+        """Lay a table of ``file_path``, ``line_no`` and ``line_text`` out as the next delivery."""
+        self._store(archive, lines_per_piece, {})
+
+    def deliveries(self) -> list[int]:
+        """The numbers of all deliveries, after making one of the plain files that are new or changed."""
+        entries = [name for name in self.root.names() if name != DELIVERIES]
+        if entries:
+            number = self.next_run()
+            self._dropped.redo(drop_folder.list_files(self.root, entries), number)
+            fresh = self._dropped.read_run(number)
+            if last := self.last_notes().get("dropped"):
+                fresh = fresh.subtract(self._dropped.read_run(last))
+            if not fresh.isEmpty():
+                self._store(drop_folder.read_lines(self.root, fresh), LINES_PER_PIECE, {"dropped": number})
+        return self.runs()
+
+    def contents(self, delivery: int) -> DataFrame:
+        """``file_path`` and ``checksum`` of each file of a delivery. No file is opened."""
+        pieces = self._scan("binaryFile", [delivery]).select("file_path", "piece", "checksum").distinct()
+        return pieces.groupBy("file_path").agg(F.bit_xor("checksum").alias("checksum"))
+
+    def lines(self, delivery: int | None = None) -> DataFrame:
+        """The lines of one delivery, or of the newest version of every file."""
+        chosen = [delivery] if delivery else self.deliveries()
+        if not chosen:
+            return empty_frame(self.root.spark, _LINES_SCHEMA)
+        position = F.struct("piece", "_metadata.file_block_start", F.monotonically_increasing_id())
+        text = self._scan("text", chosen).withColumn("line_position", position.cast(POSITION_TYPE))
+        if len(chosen) > 1:
+            newest = self._scan("binaryFile", chosen).groupBy("file_path").agg(F.max("run").alias("run"))
+            text = lookup(text, newest, ["file_path", "run"], "left_semi")
+        return text.select("file_path", "line_position", F.col("value").alias("line_text"))
 
     def listing(self) -> DataFrame:
-        """``file_path``, ``source``, ``size_bytes`` and ``line_count`` of each file with content."""
-        pieces = self._scan().groupBy(
-            F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("size")
-        )
-        return (
-            pieces.count()
-            .groupBy(self._file_path(F.col("uri")).alias("file_path"))
-            .agg(F.sum("size").alias("size_bytes"), F.sum("count").alias("line_count"))
-            .select("file_path", source_of("file_path").alias("source"), "size_bytes", "line_count")
+        """``file_path``, ``source``, ``size_bytes`` and ``line_count`` of each file with a line.
+
+        Every line counts as ended by one line feed.
+        """
+        files = self.lines().groupBy("file_path")
+        return files.agg(
+            source_of("file_path").alias("source"),
+            F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
+            F.count("*").alias("line_count"),
         )
 
-    def lines(self, names: Sequence[str]) -> DataFrame:
-        """The lines of the named files. Large files are read in parallel splits."""
-        if not names:
-            return empty_frame(self.root.spark, _LINES_SCHEMA)
-        literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in names]
-        return self._as_lines(self.root.spark.read.text([(self.root / name).path for name in literal]))
-
-    def arriving_lines(self, source: str) -> DataFrame:
-        """The lines of one source's files as a stream."""
-        reader = self.root.spark.readStream.option("recursiveFileLookup", True)
-        return self._as_lines(reader.text((self.root / source).make_folder().path))
-
-    def _scan(self) -> DataFrame:
-        return self.root.spark.read.text(self.root.path, recursiveFileLookup=True)
-
-    def _file_path(self, uri: Column) -> Column:
-        """This runs for every line, so the rare cases that need decoding are tested for first."""
-        root = urlsplit(self.root.uri)
-        after_host = len(f"{root.scheme}://{root.netloc}".rstrip("/")) + 1
-        name = F.substr(uri, F.locate(self._folder, uri, after_host) + len(self._folder))
-        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        is_plain = ~uri.contains("%") & ~uri.contains(_PIECE_MARK)
-        return F.when(is_plain, name).otherwise(_whole_file(decoded))
-
-    def _as_lines(self, text: DataFrame) -> DataFrame:
-        name = F.col("_metadata.file_name")
-        piece = F.when(name.contains(_PIECE_MARK), F.regexp_extract(name, _PIECE_SUFFIX, 1))
-        serial = F.lit(0) if text.isStreaming else F.monotonically_increasing_id()
-        position = F.struct(or_zero(piece.try_cast("long")), "_metadata.file_block_start", serial)
-        return text.select(
-            self._file_path(F.col("_metadata.file_path")).alias("file_path"),
-            position.cast(POSITION_TYPE).alias("line_position"),
-            F.col("value").alias("line_text"),
-        )
+    def arriving_lines(self, source: str, max_bytes: str) -> DataFrame:
+        """The lines of one source's deliveries, without positions, as a stream of bounded batches.
+
+        Plain files are taken in now, and whenever ``deliveries`` is called while the stream runs.
+        """
+        self.deliveries()
+        reader = self.root.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
+        text = reader.text((self.folder / "run=*" / f"file={source}%2F*").path)
+        folder = F.regexp_extract("_metadata.file_path", "/file=([^/]*)%252F/piece=", 1)
+        named = text.withColumn("file_path", _unescaped(_unescaped(folder)))
+        return named.selectExpr("file_path", "0 AS line_position", "value AS line_text")
+
+    def _scan(self, kind: str, deliveries: list[int]) -> DataFrame:
+        reader = self.root.spark.read.format(kind).schema(f"{_FILE_COLUMNS[kind]}, {_FOLDER_COLUMNS}")
+        files = reader.load([self._run_folder(run).path for run in deliveries], basePath=self.folder.path)
+        return files.withColumn("file_path", F.expr("left(file, length(file) - 1)"))
+
+    def _store(self, archive: DataFrame, lines_per_piece: int, notes: dict) -> None:
+        number, folders = self.next_run(), ["file", "piece", "checksum"]
+        pieces = _pieces(archive, lines_per_piece).sortWithinPartitions(*folders, "line_no").drop("line_no")
+        writer = pieces.write.mode("overwrite").options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+        writer.partitionBy(*folders).text(self._run_folder(number).path, compression="none", lineSep="\n")
+        self._complete(number, pieces.schema, {"zone": uuid.uuid4().hex} | self.last_notes() | notes)
+
+
+def _pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Each line as it is stored, with the names of its folders."""
+    piece = ["file_path", "piece"]
+    lines = archive.withColumn("piece", F.expr(f"(line_no - 1) div {lines_per_piece}"))
+    earlier = F.sum("count").over(Window.partitionBy("file_path").orderBy("piece")) - F.col("count")
+    shifts = lines.groupBy(*piece).count().select(*piece, earlier.alias("earlier"))
+    placed = lookup(lines.repartition(shuffle_width(lines), *piece), shifts, piece, hot=NO_HOT_KEYS)
+    whole = Window.partitionBy(*piece)
+    text = F.col("line_text")
+    # Readers take a mark at the very start of a file for its encoding's, so one that is text is doubled.
+    opens_with_mark = (F.col("turn") == 1) & text.startswith(BYTE_ORDER_MARK)
+    return placed.withColumn("turn", F.row_number().over(whole.orderBy("line_no"))).select(
+        # The closing slash keeps the name apart from those that readers skip or take for null.
+        F.concat("file_path", F.lit("/")).alias("file"),
+        "piece",
+        F.bit_xor(F.xxhash64(F.col("earlier") + F.col("turn"), text)).over(whole).alias("checksum"),
+        "line_no",
+        F.when(opens_with_mark, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text).alias("value"),
+    )
+
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -1,9 +1,8 @@
 """Stored tables as Parquet folders, in the layouts that restartable jobs need.
 
-``Table`` is for results that can be rebuilt from their inputs, and is overwritten in place. The
-others hold state that can't be rebuilt, so each run writes a folder of its own, ``run=<n>``, and
-then a marker. Readers see marked runs only: a stopped run changes nothing, and its retry takes
-the same folder. Each table has one writer at a time.
+Each run writes a folder of its own, ``run=<n>``, and then a marker. Readers see marked runs only: a
+stopped run changes nothing, and its retry takes the same folder. The markers lie together, so one
+listing finds them all. Each table has one writer at a time.
 """
 
 import json
@@ -20,9 +19,12 @@ from reelmart.session import cached
 from reelmart.sources.location import Location
 
 RUN_COLUMN = "run"
-RUN_MARKER = "_complete.json"
+MARKER_FOLDER = "_complete"
 SCHEMA_FILE = "_schema.json"
 
+# What a run records about itself, or a function that works that out from the rows it has written.
+Notes = dict[str, Any] | Callable[[DataFrame], dict[str, Any]] | None
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name a query for the session's SQL users without storing rows, and read through it."""
@@ -51,43 +53,29 @@ def _in_order(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows if rows.columns == names else rows.select(*names)
 
 
-class Table:
-    """A Parquet folder that is replaced whole, or some partitions at a time."""
+def _read_as(folder: Location, schema: StructType) -> DataFrame:
+    return _in_order(folder.spark.read.schema(schema).parquet(folder.path), schema.names)
 
-    def __init__(self, folder: Location):
+
+class PartitionedTable:
+    """A Parquet folder whose partitions are replaced some at a time, once their rows are all written."""
+
+    def __init__(self, folder: Location, partition_by: str):
         self.folder = folder
+        self.partition_by = partition_by
         self._schema_file = folder / SCHEMA_FILE
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        if self._schema_file.exists():
-            return self._read_as(StructType.fromJson(json.loads(self._schema_file.read_text())))
-        return self.folder.spark.read.parquet(self.folder.path)
-
-    def replace(self, rows: DataFrame, partition_if_large: str | None = None) -> DataFrame:
-        """Store the rows as a full refresh, and return the stored table.
-
-        A large table is partitioned so that readers can prune it. A small one would only be cut
-        into tiny files, and reads the same either way.
-        """
-        self.folder.require_replaceable()
-        partitioned = partition_if_large and not is_small(rows)
-        return self._write(rows, partition_if_large if partitioned else None, "static")
+        return _read_as(self.folder, StructType.fromJson(json.loads(self._schema_file.read_text())))
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that the rows fall in and no other; return the stored table."""
-        return self._write(rows, partition_by, "dynamic")
-
-    def _write(self, rows: DataFrame, partition_by: str | None, scope: str) -> DataFrame:
-        arranged = _gathered(rows, partition_by) if partition_by else rows
-        _overwriter(arranged, partition_by, scope).parquet(self.folder.path)
+        _overwriter(_gathered(rows, self.partition_by), self.partition_by, "dynamic").parquet(self.folder.path)
         # Partition folders tell neither their column's type nor its place, and there may be none.
-        if partition_by and not self._schema_file.exists():
+        if not self._schema_file.exists():
             self._schema_file.write_text(rows.schema.json())
-        return self._read_as(rows.schema)
-
-    def _read_as(self, schema: StructType) -> DataFrame:
-        return _in_order(self.folder.spark.read.schema(schema).parquet(self.folder.path), schema.names)
+        return _read_as(self.folder, rows.schema)
 
 
 class RunTable:
@@ -98,12 +86,12 @@ class RunTable:
 
     def runs(self) -> list[int]:
         """The complete runs, oldest first."""
-        numbers = (int(name.partition("=")[2]) for name in self.folder.names(f"{RUN_COLUMN}="))
-        return sorted(run for run in numbers if self.has_run(run))
+        names = (self.folder / MARKER_FOLDER).names()
+        return sorted(int(name[len(RUN_COLUMN) + 1 : -len(".json")]) for name in names if name.endswith(".json"))
 
     def has_run(self, run: int) -> bool:
         """Whether that run is complete."""
-        return (self._run_folder(run) / RUN_MARKER).exists()
+        return self._marker_file(run).exists()
 
     def next_run(self) -> int:
         """The number after that of the last complete run, starting at 1."""
@@ -113,18 +101,27 @@ class RunTable:
         """What a run recorded about itself, together with its rows."""
         return self._marker(run)["notes"]
 
+    def last_notes(self) -> dict[str, Any]:
+        """What the last complete run recorded; nothing before the first."""
+        runs = self.runs()
+        return self.notes(runs[-1]) if runs else {}
+
+    def _marker_file(self, run: int) -> Location:
+        return self.folder / MARKER_FOLDER / f"{RUN_COLUMN}={run}.json"
+
     def _run_folder(self, run: int) -> Location:
         return self.folder / f"{RUN_COLUMN}={run}"
 
     def _marker(self, run: int) -> dict[str, Any]:
-        return json.loads((self._run_folder(run) / RUN_MARKER).read_text())
+        return json.loads(self._marker_file(run).read_text())
 
     def _write_rows(self, rows: DataFrame, run: int, partition_by: str | None) -> None:
         _overwriter(rows, partition_by, "static").parquet(self._run_folder(run).path)
 
-    def _complete(self, run: int, schema: StructType, notes: dict[str, Any] | None) -> None:
-        marker = {"schema": schema.jsonValue(), "notes": notes or {}}
-        (self._run_folder(run) / RUN_MARKER).write_text(json.dumps(marker))
+    def _complete(self, run: int, schema: StructType, notes: Notes) -> None:
+        if callable(notes):
+            notes = notes(_read_as(self._run_folder(run), schema))
+        self._marker_file(run).write_text(json.dumps({"schema": schema.jsonValue(), "notes": notes or {}}))
 
     def _read_folders(
         self, folders: Iterable[Location], runs: Sequence[int], run_as: str | None = None
@@ -142,6 +139,32 @@ class RunTable:
         return rows.withColumnRenamed(RUN_COLUMN, run_as) if run_as else rows.drop(RUN_COLUMN)
 
 
+class Table(RunTable):
+    """A table that is rebuilt whole: the rows of its last run. Readers keep the one before until then."""
+
+    def published(self) -> Location:
+        """The plain Parquet folder that holds the table now."""
+        if not (runs := self.runs()):
+            raise FileNotFoundError(f"no complete run in {self.folder.path}")
+        return self._run_folder(runs[-1])
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return _read_as(self.published(), StructType.fromJson(self._marker(self.runs()[-1])["schema"]))
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store the rows as a full refresh, and return the stored table."""
+        self.folder.require_replaceable()
+        run = self.next_run()
+        self._write_rows(_gathered(rows, partition_by) if partition_by else rows, run, partition_by)
+        self._complete(run, rows.schema, None)
+        return _read_as(self._run_folder(run), rows.schema)
+
+    def superseded(self) -> list[str]:
+        """Folders that the table no longer reads, for a retention policy to expire."""
+        return [self._run_folder(run).path for run in self.runs()[:-1]]
+
+
 class AppendTable(RunTable):
     """A table that only grows: the rows of all its runs."""
 
@@ -149,31 +172,30 @@ class AppendTable(RunTable):
         super().__init__(folder)
         self.partition_by = partition_by
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The stored rows, or those of the runs before a given one."""
+    def read(self, after: int = -1, until: int | None = None, run_as: str | None = None) -> DataFrame:
+        """The stored rows, or those of a range of runs, on request with the run as a last column."""
         runs = self.runs()
-        chosen = [run for run in runs if before is None or run < before]
-        return self._read_folders(map(self._run_folder, chosen), runs)
+        chosen = [run for run in runs if after < run and (until is None or run <= until)]
+        return self._read_folders(map(self._run_folder, chosen), runs, run_as)
 
     def read_run(self, run: int) -> DataFrame:
         """The rows that one run added."""
         return self._read_folders([self._run_folder(run)], [run])
 
-    def append(
-        self, rows: DataFrame, run: int | None = None, notes: dict[str, Any] | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, run: int | None = None, notes: Notes = None) -> None:
         """Add the rows as the next run, or as a given run unless that is complete already."""
         if run is None:
             run = self.next_run()
         if not self.has_run(run):
             self.redo(rows, run, notes)
 
-    def redo(self, rows: DataFrame, run: int, notes: dict[str, Any] | None = None) -> None:
-        """Store the rows as a given run, in place of any earlier attempt at it."""
+    def redo(self, rows: DataFrame, run: int, notes: Notes = None) -> None:
+        """Store the rows as a given run, in place of any earlier attempt that no one has read yet."""
         if self.partition_by:
             rows = _gathered(rows, self.partition_by)
         self._write_rows(rows, run, self.partition_by)
-        self._complete(run, rows.schema, notes)
+        if not self.has_run(run):
+            self._complete(run, rows.schema, notes)
 
 
 class MergeTable(RunTable):

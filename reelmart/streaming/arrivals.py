@@ -1,6 +1,6 @@
 """Reading files as they arrive, running a stream until it has caught up, and replaying tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
 
+# A batch takes no further file beyond this size. What is left over waits for the next one.
+BATCH_BYTES = "64g"
 
-def arriving_rows(inbox: Location, schema: StructType, max_bytes: str | None = None) -> DataFrame:
+
+def arriving_rows(inbox: Location, schema: StructType, max_bytes: str = BATCH_BYTES) -> DataFrame:
     """The rows of the Parquet files that appear under a folder, in batches of bounded size."""
-    reader = inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.parquet(inbox.make_folder().path)
+    reader = inbox.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
+    return reader.schema(schema).parquet(inbox.make_folder().path)
 
 
 def for_each_batch(
@@ -45,9 +46,9 @@ def catch_up(writer: DataStreamWriter) -> None:
 class Replay:
     """Stored data that lands in an inbox in waves, to backfill through a streaming job."""
 
-    pending: Location
     inbox: Location
-    waves: Sequence[Sequence[str]]
+    waves: int
+    land: Callable[[int], None]
 
     @classmethod
     def of_rows(cls, rows: DataFrame, wave: Column, waves: int, folder: Location) -> "Replay":
@@ -55,29 +56,22 @@ class Replay:
 
         A turn without rows lands as a file without rows, so that every turn makes a batch.
         """
-        pending = folder / "pending"
+        pending, inbox = folder / "pending", folder / "inbox"
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(pending.path)
         names = [f"wave={turn}" for turn in range(waves)]
         for name in set(names) - set(pending.names()):
             rows.where(F.lit(False)).write.parquet((pending / name).path)
-        return cls(pending, folder / "inbox", [[name] for name in names])
+        return cls(inbox, waves, lambda turn: (pending / names[turn]).move_to(inbox / names[turn]))
 
     @classmethod
-    def of_archive(cls, archive: DataFrame, waves: int, folder: Location) -> "Replay":
-        """Unpack a table of lines into text files, which take turns in name order."""
-        unpacked = Landing.from_archive(archive)
-        names = unpacked.stored_names()
-        return cls(unpacked.root, folder / "inbox", [names[turn::waves] for turn in range(waves)])
-
-    def land(self, turn: int) -> None:
-        """Move one wave's files into the inbox."""
-        for name in self.waves[turn]:
-            (self.pending / name).move_to(self.inbox / name)
+    def of_archive(cls, archive: DataFrame, wave: Column, waves: int, inbox: Location) -> "Replay":
+        """Land a table of lines as deliveries of text files. ``wave`` numbers each file's turn from 0."""
+        return cls(inbox, waves, lambda turn: Landing(inbox).receive(archive.where(wave == turn)))
 
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
     """Land the waves one by one. After each, the stream restarts, catches up and stops."""
-    for turn in range(len(replays[0].waves)):
+    for turn in range(replays[0].waves):
         for replay in replays:
             replay.land(turn)
         catch_up(writer)

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.functions.columns import IdRanges
 from reelmart.operators.incremental import mark_unseen
 from reelmart.operators.literals import empty_frame
 from reelmart.session import cached
-from reelmart.sources.csv_lines import LENIENT, CsvSource, bad_lines, validate_lines, typed_rows
+from reelmart.sources.csv_lines import LENIENT, CsvSource, bad_lines, typed_rows, validate_lines
 from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
 from reelmart.sources.tables import AppendTable
-from reelmart.streaming.arrivals import for_each_batch
+from reelmart.streaming.arrivals import BATCH_BYTES, for_each_batch
+from reelmart.streaming.id_ranges import IdRanges
 
 
 class FileIngest:
     """Stores each distinct good row of a lenient source once, and quarantines its bad lines."""
 
-    def __init__(self, folder: Location, source: CsvSource, ranges: IdRanges = IdRanges()):
+    def __init__(self, folder: Location, source: CsvSource):
         """The source's first field must be a required id. Rows are stored by its ranges."""
         if source.format != LENIENT:
             raise ValueError(f"{source.name} has rules about whole files; load it as a raw table")
@@ -25,22 +25,23 @@ class FileIngest:
         self.source = source
         self.table = AppendTable(folder / source.name, partition_by="id_range")
         self.quarantine = AppendTable(folder / "quarantine")
-        self._id_range = ranges.of(source.schema.names[0])
 
-    def writer(self, landing: Landing) -> DataStreamWriter:
+    def writer(self, landing: Landing, max_bytes: str = BATCH_BYTES) -> DataStreamWriter:
         """The stream of the source's lines that feeds ``apply``."""
-        return for_each_batch(landing.arriving_lines(self.source.name), self.apply, self.folder)
+        return for_each_batch(landing.arriving_lines(self.source.name, max_bytes), self.apply, self.folder)
 
     def apply(self, lines: DataFrame, batch: int) -> None:
         """Validate one batch of lines, and append the rows that were not sent before."""
         with cached(validate_lines(lines, [self.source])) as validated:
             self.quarantine.append(bad_lines(validated), batch)
             fields = self.source.schema.names
-            rows = typed_rows(validated, self.source).select(*fields, self._id_range).distinct()
+            good = typed_rows(validated, self.source)
+            ranges = IdRanges.of_table(self.table, good, fields[0])
+            rows = good.select(*fields, ranges.of(fields[0])).distinct()
             if self.table.runs():
                 marked = mark_unseen(rows, self.table.read(), fields, "id_range")
                 rows = marked.where("unseen").drop("unseen")
-            self.table.append(rows, batch)
+            self.table.append(rows, batch, ranges.notes())
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first file has landed."""

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmart.functions.columns import IdRanges, any_of
+from reelmart.functions.columns import any_of
 from reelmart.functions.temporal import date_of
 from reelmart.mart.checks import is_wrong_fee
 from reelmart.operators.incremental import mark_unseen
 from reelmart.operators.joins import HotKeys, lookup
 from reelmart.sources.location import Location
 from reelmart.sources.tables import AppendTable
+from reelmart.sources.workspace import materialize
 from reelmart.streaming.arrivals import for_each_batch
+from reelmart.streaming.id_ranges import IdRanges
 
 FAULTS = ("wrong_amount", "missing_amount", "unknown_member")
 COUNTS = ("payments", "repeated_rows", *FAULTS)
@@ -25,13 +27,13 @@ class PaymentChecks:
     stopped between the three tables completes the others when it is replayed.
     """
 
-    def __init__(self, folder: Location, extracts: DataFrame, ranges: IdRanges = IdRanges()):
+    def __init__(self, folder: Location, extracts: DataFrame):
+        """The members' ids are stored now, so that no batch has to read the extracts."""
         self.folder = folder
         self.checked = AppendTable(folder / "checked", partition_by="id_range")
         self.quarantine = AppendTable(folder / "quarantine")
         self._summaries = AppendTable(folder / "daily_summary")
-        self._id_range = ranges.of("paymentid")
-        self._members = extracts.select("memberid", F.lit(True).alias("is_member")).distinct()
+        self._members = materialize(extracts.selectExpr("memberid", "true AS is_member").distinct(), "ids")
 
     def writer(self, payment: DataFrame) -> DataStreamWriter:
         """The stream that feeds ``apply``."""
@@ -41,7 +43,8 @@ class PaymentChecks:
         """Check one batch, quarantine its new failures, and store the updated summary."""
         if self._summaries.has_run(batch):
             return
-        self.checked.append(self._verdicts(payment), batch)
+        ranges = IdRanges.of_table(self.checked, payment, "paymentid")
+        self.checked.append(self._verdicts(payment, ranges), batch, ranges.notes())
         checked = self.checked.read_run(batch)
         failures = checked.where(F.col("unseen") & any_of(map(F.col, FAULTS)))
         self.quarantine.append(failures.drop("copies", "id_range", "unseen"), batch)
@@ -51,9 +54,9 @@ class PaymentChecks:
         """The ``COUNTS`` per ``paid_date`` after the last batch."""
         return self._summaries.read_run(self._summaries.next_run() - 1)
 
-    def _verdicts(self, payment: DataFrame) -> DataFrame:
+    def _verdicts(self, payment: DataFrame, ranges: IdRanges) -> DataFrame:
         distinct = payment.groupBy(*payment.columns).agg(F.count("*").alias("copies"))
-        ranged = distinct.select("*", self._id_range)
+        ranged = distinct.select("*", ranges.of("paymentid"))
         seen = self.checked.read().where("unseen") if self.checked.runs() else ranged.where("false")
         marked = mark_unseen(ranged, seen, ["paymentid"], "id_range")
         return (

@@ -123,7 +123,7 @@ def invent(seed):
 
     rentals = [(i - 5, hot(MEMBERS), hot(DVDS), moment(), moment(), moment()) for i in range(600)]
     payments = [(i - 5, hot(MEMBERS), pick(AMOUNTS), moment(), moment()) for i in range(150)]
-    return {
+    tables = {
         "genre": [(1, "Drama"), (2, "Drama"), (3, None), (4, "drama "), (5, "Unused")],
         "rating": [(1, "A", '"fine"'), (2, None, '""'), (3, "A", None)],
         "states": [(1, "North"), (2, "North"), (3, None), (4, "Empty")],
@@ -158,6 +158,19 @@ def invent(seed):
         "payment": repeated(payments),
         "landing_lines": _landing_lines(chance),
     }
+    return tables | _later_deliveries(chance, tables["landing_lines"])
+
+
+def _later_deliveries(chance, first):
+    """Files that come again, changed or not, and the pieces of two copies of the payments."""
+    fresh = _landing_lines(chance)
+    second = [line for line in first if line[0].endswith(("dirty.csv", "[1].csv"))]
+    second += [line for line in fresh if line[0].endswith("/a.csv")]
+    third = [(path, 3 * number, text) for path, number, text in first if path.endswith("/a.csv")]
+    third += [(path.replace("day=2/bare", "_fixed"), *rest) for path, *rest in fresh if "bare" in path]
+    pieces = [(1, 0, "a"), (2, 0, "header_only"), (1, 1, "dirty"), (1, 1, "_fixed"), (1, 2, "never")]
+    manifest = [(piece, ARRIVALS[copy], f"payment/{name}.csv") for piece, copy, name in pieces]
+    return {"landing_lines_2": second, "landing_lines_3": third, "payment_manifest": manifest}
 
 
 def _landing_lines(chance):

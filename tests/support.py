@@ -1,6 +1,6 @@
 """Helpers that the tests share."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -9,14 +9,18 @@ from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelmart.mart.sources import PARQUET_SCHEMAS
 from reelmart.operators.literals import small_frame
 from reelmart.sources.location import Location
+from tests import awkward_tables
 
 # With nothing small enough to broadcast, small tables take the paths that large ones would.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+ARCHIVE = "file_path string, line_no bigint, line_text string"
+
 SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 
 
@@ -98,6 +102,21 @@ def raw_table(spark, name, *rows):
     return small_frame(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
 
 
+def tables_of(folder, **tables):
+    """A folder of raw tables from dictionaries. Other tables are empty, and other columns null."""
+    folder.mkdir(exist_ok=True)
+    names = {table: PARQUET_SCHEMAS[table].names for table in tables}
+    rows = {table: [tuple(map(row.get, names[table])) for row in given] for table, given in tables.items()}
+    awkward_tables.write(folder, rows)
+    return Dataset(folder)
+
+
+def archive_of(spark, files):
+    """A delivery as a table of lines, from its files' paths and contents."""
+    lines = [(path, *line) for path, text in files.items() for line in enumerate(text.splitlines(), start=1)]
+    return small_frame(spark, lines, ARCHIVE)
+
+
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
@@ -121,6 +140,19 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """The physical plans of all that the block writes as Parquet, by the session that wrote it."""
+    plans, parquet = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans[writer._df.sparkSession].append(physical_plan(writer._df))
+        return parquet(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def write_files(root, files):
     """Write text files under a folder, from their relative paths and contents."""
     for name, content in files.items():

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from reelmart.functions.columns import IdRanges
+from reelmart.operators.incremental import side_by_side
 from reelmart.plans import increments
-from reelmart.sources.tables import AppendTable, Table
+from reelmart.plans.keyed_table import KeyedTable
+from reelmart.sources.tables import AppendTable
 from tests.support import assert_same_rows, raw_table, stopped_at
 
 
@@ -58,10 +59,10 @@ def test_a_store_of_undated_reviews_takes_every_dated_one(spark, folder):
 
 def test_a_daily_copy_replaces_its_own_day_only(spark, folder):
     first = catalogue(spark, (1, "a", day(1)), (1, "a", day(2, 9)), (2, "gone", day(2, 9)))
-    increments.store_daily_copies(Table(folder), first, "snapshot_ts")
+    increments.store_daily_copies(folder, first, "snapshot_ts")
     for _ in range(2):
         again = catalogue(spark, (3, "outdated", day(2, 12)), (1, "b", day(2, 23)))
-        stored = increments.store_daily_copies(Table(folder), again, "snapshot_ts")
+        stored = increments.store_daily_copies(folder, again, "snapshot_ts")
     expected = [(date(2023, 1, 1), 1, "a"), (date(2023, 1, 2), 1, "b")]
     assert_same_rows(stored.select("snapshot_date", "dvdid", "dvdtitle"), expected)
 
@@ -91,31 +92,42 @@ def test_a_restatement_rewrites_only_the_months_that_it_touches(spark, folder):
     assert fact.table.superseded() == [f"{folder.path}/run=1/monthid=202301"]
 
 
-def test_a_rental_merge_is_all_or_nothing_and_touches_only_its_ranges(spark, folder):
-    table = increments.RentalTable(folder, IdRanges(width=10))
+def test_a_merge_is_all_or_nothing_and_writes_only_what_changed(spark, folder):
+    def rentals(returned):
+        rows = [dict(rentalid=i, memberid=1, dvdid=1, rentalreturneddate=day(n)) for i, n in returned.items()]
+        return raw_table(spark, "rental", *rows)
+
+    def state(run):
+        rows = increments.with_merge_actions(table, run).where("rentalid > 16").orderBy("rentalid")
+        return [(row.rentalreturneddate, row.merge_action) for row in rows.collect()]
+
+    table, first = KeyedTable(folder), rentals(dict.fromkeys(range(20), 1))
+    delivery, kept = rentals({17: None, 18: 1, 20: 2}), (day(1), "kept")
+    table.start(first)
+    with stopped_at("run=1"):
+        table.merge(delivery, 1)
+    assert_same_rows(table.read(), first)
+    for run in (1, 1, 3):
+        table.merge(delivery, run)
+    assert state(1) == [(None, "updated"), (day(1), "unchanged"), kept, (day(2), "inserted")]
+    assert state(3) == [(None, "unchanged"), (day(1), "unchanged"), kept, (day(2), "unchanged")]
+    assert table.copies.runs() == [0] and table.changes.read().where("new IS NOT NULL").count() == 2
+    with pytest.raises(ValueError, match="can't follow"):
+        table.merge(delivery, 2)
 
-    def merge(**returned):
-        rows = [
-            dict(rentalid=int(name[1:]), memberid=1, dvdid=1, rentalreturneddate=day(number))
-            for name, number in returned.items()
-        ]
-        table.merge(raw_table(spark, "rental", *rows))
 
-    def state():
-        rows = table.read().orderBy("rentalid").collect()
-        return [(row.rentalreturneddate, row.merge_action) for row in rows]
+def test_many_changes_are_compacted_and_a_deleted_id_can_return(spark, folder, at_scale):
+    def rows(ids, value):
+        return spark.range(*ids).selectExpr("id", f"{value} AS value")
 
-    merge(r1=1, r11=1, r12=1, r13=1)
-    before = state()
-    with stopped_at("run=2"):
-        merge(r11=None, r12=1, r14=2)
-    assert state() == before
-    merge(r11=None, r12=1, r14=2)
-    kept = (day(1), "kept")
-    assert state() == [kept, (None, "updated"), (day(1), "unchanged"), kept, (day(2), "inserted")]
-    assert (folder / "run=2").names("id_range") == ["id_range=1"]
-    merge(r11=None, r12=1, r14=2)
-    assert state() == [kept, (None, "unchanged"), (day(1), "unchanged"), kept, (day(2), "unchanged")]
+    table = KeyedTable(folder)
+    table.start(rows((0, 20), 0))
+    table.merge(rows((0, 1), 1), 1, surviving=spark.range(19))
+    table.merge(rows((1, 9), 2), 2)
+    table.merge(rows((19, 20), 3), 3)
+    assert table.copies.runs() == [0, 2]
+    assert [row.value for row in table.read().orderBy("id").collect()] == [1] + [2] * 8 + [0] * 10 + [3]
+    assert [table.tally(run)["rows"] for run in range(5)] == [20, 19, 19, 20, 20]
 
 
 def test_payment_changes_are_logged_once_under_ids_that_never_repeat(spark, folder):
@@ -126,8 +138,8 @@ def test_payment_changes_are_logged_once_under_ids_that_never_repeat(spark, fold
     history = AppendTable(folder)
     old, new = payments({1: 20, 2: 20, 3: None}), payments({2: 20, 3: 25, 4: None})
     for _ in range(2):
-        increments.log_payment_changes(history, old, new, day(1))
+        increments.log_payment_changes(history, side_by_side(old, new, ["paymentid"]), day(1), run=1)
     logged = history.read().select("paymentid", "amountpaid", "amountpaid_new", "changetype")
     assert_same_rows(logged, [(1, 20, None, 3), (3, None, 25, 2), (4, None, None, 1)])
-    increments.log_payment_changes(history, new, old, day(2))
+    increments.log_payment_changes(history, side_by_side(new, old, ["paymentid"]), day(2), run=2)
     assert history.read().select("paymenthistoryid").distinct().count() == 6

@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide how the jobs behave on large tables."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from reelmart.functions.columns import IdRanges
+from reelmart.mart.members import member_versions
+from reelmart.mart.sources import RawTables
 from reelmart.operators.incremental import mark_unseen
-from reelmart.queries import activity, audits, inventory, members, quality, ratings
+from reelmart.operators.joins import repeated_lookup
+from reelmart.queries import activity, audits, inventory, layers, members, quality, ratings
 from reelmart.sources.tables import AppendTable
-from tests.support import assert_same_rows, physical_plan, settings
+from reelmart.streaming.id_ranges import IdRanges
+from tests.support import assert_same_rows, physical_plan, settings, written_plans
 
 
 @pytest.fixture
@@ -50,6 +55,33 @@ def test_a_report_on_the_member_fact_reads_keys_only_and_no_password(plan_of):
     assert "memberpassword" not in plan
 
 
+def test_the_member_fact_reads_its_large_tables_twice_and_joins_them_by_tiles(spark, plan_of, at_scale):
+    with written_plans() as written, mock.patch.object(DataFrame, "freqItems", autospec=True) as hot_scan:
+        hot_scan.return_value.first.return_value = [[]]
+        plan_of(layers.fact_member)
+    plans = "\n".join(written[spark] + [physical_plan(call.args[0]) for call in hot_scan.call_args_list])
+    assert len(scans(plans, "rental")) == len(scans(plans, "payment")) == 2
+    assert re.search(r"SortMergeJoin \[memberid#\d+L, _row#\d+L, _column", plans)
+
+
+def test_member_versions_take_one_exchange(spark, small):
+    assert physical_plan(member_versions(RawTables(spark, small.folder)["member_extract"])).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [inventory.top_titles_in_stock, inventory.inventory_star_report])
+def test_inventory_reports_read_the_catalogue_once(plan_of, job):
+    assert len(scans(plan_of(job), "dvd")) == 1
+
+
+def test_a_repeated_lookup_shuffles_the_dimension_only(spark, at_scale):
+    facts, dimension = spark.range(900).selectExpr("id", "least(id, 600) AS key"), spark.range(700).toDF("key")
+    with repeated_lookup(facts, "key") as look_up:
+        joined = look_up(dimension.selectExpr("key", "-key AS value"))
+        assert "ENSURE_REQUIREMENTS" not in physical_plan(joined).partition("InMemoryTableScan")[0]
+        assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert_same_rows(joined.select("id", "value"), facts.selectExpr("id", "-key"))
+
+
 def test_month_ends_read_only_the_columns_that_a_report_uses(plan_of):
     (scan,) = scans(plan_of(inventory.dvds_lost_per_month), "dvd_history")
     assert columns_read(scan) == ["dvdid", "dvdquantitylost", "snapshot_ts"]

@@ -1,19 +1,15 @@
-"""Landing files and loading them once. The damaged lines here are made up for the tests."""
+"""Loading landed files once. The damaged lines here are made up for the tests."""
 
-import random
 from datetime import datetime
 
 import pytest
 
 from reelmart.mart.sources import GENRE, STATE
-from reelmart.operators.literals import small_frame
 from reelmart.plans.raw_layer import RawLayer
-from reelmart.sources.csv_lines import last_delivered
 from reelmart.sources.landing import Landing
-from tests.support import assert_same_rows, rows_of, settings, stopped_at, write_files
+from tests.support import archive_of, assert_same_rows, stopped_at, write_files
 
 NOON = datetime(2023, 8, 1, 12)
-ARCHIVE = "file_path string, line_no bigint, line_text string"
 
 
 @pytest.fixture
@@ -31,36 +27,6 @@ def landing(folder):
     return Landing(folder / "landing")
 
 
-def test_an_archive_unpacks_to_its_exact_files(spark):
-    texts = [f"é {number}" if number % 9 else "" for number in range(5000)]
-    rows = [("a/b c%.csv", number, text) for number, text in enumerate(texts, start=1)]
-    random.Random(0).shuffle(rows)
-    landing = Landing.from_archive(small_frame(spark, rows, ARCHIVE))
-    assert landing.stored_names() == ["a/b c%.csv"]
-    assert (landing.root / "a/b c%.csv").read_text() == "".join(f"{text}\n" for text in texts)
-
-
-def test_an_archive_cannot_write_outside_the_landing_zone(spark):
-    with pytest.raises(ValueError, match="outside"):
-        Landing.from_archive(small_frame(spark, [("a/../../b.csv", 1, "x")], ARCHIVE))
-
-
-def test_a_long_file_is_written_and_read_in_parallel_and_still_is_one_file(spark, folder):
-    texts = ["", "", "id,name", *(f"{number % 10},name {number}" for number in range(1200))]
-    rows = [("genre/long.csv", number, text) for number, text in enumerate(texts, start=1)]
-    landing = Landing.from_archive(small_frame(spark, rows, ARCHIVE), lines_per_piece=100)
-    raw = RawLayer(folder)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        listing = rows_of(landing.listing())
-        raw.load(landing, [GENRE], NOON)
-        raw.load(landing, [GENRE], NOON)
-    assert len(landing.stored_names()) == 13
-    assert listing == [("genre/long.csv", "genre", len("\n".join(texts)) + 1, len(texts))]
-    assert rows_of(raw.summary(["genre"])) == [("genre", 1, 0, 0, 1200)]
-    newest = last_delivered(raw.rows("genre"), "genreid").drop("loaded_at")
-    assert_same_rows(newest, [(digit, f"name {1190 + digit}") for digit in range(10)])
-
-
 def test_a_bad_line_fails_a_strict_file_and_is_rejected_alone_from_a_lenient_one(
     folder, landing, caplog
 ):
@@ -75,7 +41,33 @@ def test_a_bad_line_fails_a_strict_file_and_is_rejected_alone_from_a_lenient_one
             ("state", "state/all.csv", "id,name", "bad_value"),
         ],
     )
-    assert "genre/bad.csv was not loaded" in caplog.text
+    assert_same_rows(raw.files().where("status = 'failed'").select("file_path"), [("genre/bad.csv",)])
+    assert "1 files of delivery 1 failed" in caplog.text
+
+
+def test_only_the_same_lines_under_a_path_that_was_loaded_are_skipped(spark, folder):
+    raw, zone = RawLayer(folder / "raw"), Landing(folder / "zone")
+    good, swapped, bad = "h\n1,a\n2,b\n", "h\n2,b\n1,a\n", "h\n1,a\nx\n"
+    days = [{"a": good, "b": bad}, {"a": swapped, "b": bad, "c": good}, {"a": good, "b": good}]
+    for files in days:
+        zone.receive(archive_of(spark, {f"genre/{name}": text for name, text in files.items()}))
+    raw.load(zone, [GENRE], NOON)
+    raw.load(Landing.from_archive(archive_of(spark, {"genre/c": good, "genre/d": "h"})), [GENRE], NOON)
+    assert_same_rows(
+        raw.files().select("load", "file_path", "status", "rows_loaded", "bad_lines"),
+        [
+            (1, "genre/a", "loaded", 2, 0),
+            (1, "genre/b", "failed", 0, 1),
+            (2, "genre/a", "loaded", 2, 0),
+            (2, "genre/b", "failed", 0, 1),
+            (2, "genre/c", "loaded", 2, 0),
+            (3, "genre/a", "skipped", 0, 0),
+            (3, "genre/b", "loaded", 2, 0),
+            (4, "genre/c", "skipped", 0, 0),
+            (4, "genre/d", "loaded", 0, 0),
+        ],
+    )
+    assert raw.rows("genre").count() == 8
 
 
 def test_a_rerun_loads_only_new_files(folder, landing):

@@ -1,21 +1,21 @@
 """The daily refresh and the delivery job, stopped and repeated, and through the command line."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelmart.cli import main
-from reelmart.mart.sources import CSV_SOURCES, RawTables
-from reelmart.plans.delivery import with_deliveries
+from reelmart.mart.sources import RawTables
 from reelmart.plans.raw_layer import RawLayer
-from reelmart.plans.refresh import Warehouse, refresh
+from reelmart.plans.refresh import refresh
+from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import increments_sql, inventory_sql, layers_sql, members_sql, quality_sql
 from reelmart.reports.dashboard import as_feed
 from reelmart.sources.landing import Landing
 from reelmart.sources.workspace import new_folder
-from tests.support import assert_same_rows, stopped_at, write_files
+from tests.support import assert_same_rows, stopped_at
 
 SUNDAY, MONDAY = date(2023, 7, 30), date(2023, 7, 31)
 
@@ -108,22 +108,6 @@ def test_a_delivery_that_was_stopped_twice_reaches_the_dashboard_of_a_running_wa
             main(command)
     main(command)
     stored = {name: Warehouse(folder).read(name) for name in (folder / "mart").names()}
-    assert_same_rows(as_feed(stored), small.fetch(layers_sql.DELIVERY_TO_DASHBOARD))
+    assert_same_rows(as_feed(stored), small.fetch(layers_sql.dashboard_after_delivery(dvds_staged=True)))
     log = RawLayer(folder / "raw").table("payment_history").read()
     assert_same_rows(log.drop("paymenthistoryid"), small.fetch(increments_sql.PAYMENT_CHANGES))
-
-
-def test_only_a_complete_copy_of_the_payments_deletes(spark, small, folder):
-    raw, landing = RawLayer(folder / "raw"), Landing(folder / "landing")
-
-    def deliver(day, files):
-        write_files(landing.root.path, files)
-        raw.load(landing, CSV_SOURCES, datetime(2023, 8, day))
-        payments = with_deliveries(RawTables(spark, small.folder), raw)["payment"]
-        return payments.select("paymentid", "amountpaid")
-
-    whole = {"payment/z.csv": "header\n1,1,20,,\n2,1,20,,\n"}
-    assert_same_rows(deliver(1, whole), [(1, 20), (2, 20)])
-    # The damaged file is made up for the test.
-    damaged = {"payment/a.csv": "header\n2,1,25,,\n", "payment/b.csv": "header\ncut off"}
-    assert_same_rows(deliver(2, damaged), [(1, 20), (2, 25)])

@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from reelmart.queries import all_jobs, increments, increments_sql, loads
-from tests.support import physical_plan
+from tests.support import physical_plan, written_plans
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -17,7 +17,13 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, dataset):
+def written():
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dataset, written):
     """The selected jobs, started a few at a time because no single one keeps the cores busy."""
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     selected = [test.callspec.params["job"] for test in tests]
@@ -27,11 +33,12 @@ def outcomes(request, spark, dataset):
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(dataset, outcomes, job):
+def test_job_agrees_with_its_sql(dataset, outcomes, written, job):
     result, rows = outcomes[job].result()
     dataset.assert_matches((result, rows), STATEMENTS[job])
+    plans = "\n".join([*written[result.sparkSession], physical_plan(result)])
     for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_operator not in physical_plan(result)
+        assert slow_operator not in plans
 
 
 def test_payment_log_holds_the_changes_under_unique_ids(spark, dataset):

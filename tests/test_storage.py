@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from reelmart.session import concurrently
 from reelmart.sources.csv_export import write_csv
 from reelmart.sources.tables import AppendTable, Table
-from reelmart.sources.workspace import materialize, shared_folder
+from reelmart.sources.workspace import materialize, scratch_folder, shared_folder
 from tests.support import assert_same_rows, settings, write_files
 
 
-def test_a_partitioned_table_keeps_its_types_and_column_order_even_when_empty(spark, folder, at_scale):
+@pytest.mark.parametrize("threshold", ["-1", "1g"])
+def test_a_partitioned_table_has_one_layout_and_schema_at_any_size(spark, folder, threshold):
     rows = spark.range(3).selectExpr("id AS monthid", "'x' AS value")
     for kept in (rows, rows.where("monthid = 1"), rows.where("false")):
-        Table(folder).replace(kept, partition_if_large="monthid")
-        assert len(folder.names("monthid=")) == kept.count()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            Table(folder).replace(kept, partition_by="monthid")
+        assert len(Table(folder).published().names("monthid=")) == kept.count()
         assert Table(folder).read().dtypes == rows.dtypes
         assert_same_rows(Table(folder).read(), kept)
 
@@ -24,9 +26,9 @@ def test_a_partitioned_table_keeps_its_types_and_column_order_even_when_empty(sp
 def test_a_heavy_partition_is_written_by_several_tasks(spark, folder):
     rows = spark.range(2_500_000).withColumn("monthid", F.least("id", F.lit(3)))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}):
-        Table(folder).replace(rows, partition_if_large="monthid")
-    assert len((folder / "monthid=3").names("part-")) > 1
-    assert len((folder / "monthid=0").names("part-")) == 1
+        Table(folder).replace(rows, partition_by="monthid")
+    assert len((Table(folder).published() / "monthid=3").names("part-")) > 1
+    assert len((Table(folder).published() / "monthid=0").names("part-")) == 1
 
 
 def test_files_that_no_job_wrote_are_never_overwritten(spark, folder):
@@ -49,6 +51,25 @@ def test_a_write_whose_task_fails_adds_nothing(spark, folder):
     assert_same_rows(table.read(), spark.range(3))
 
 
+def test_a_failed_refresh_leaves_the_published_table(spark, folder):
+    table = Table(folder)
+    earlier = table.replace(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(100).selectExpr("1 div (id - 99) AS id"))
+    assert_same_rows(table.read(), spark.range(2))
+    table.replace(spark.range(3))
+    assert (earlier.count(), table.read().count()) == (2, 3)
+    assert table.superseded() == [f"{folder.path}/run=1"]
+
+
+def test_a_scratch_folder_goes_when_its_block_fails_and_takes_nothing_else(spark):
+    kept = materialize(spark.range(3), "kept")
+    with pytest.raises(KeyError), scratch_folder(spark) as scratch:
+        materialize(spark.range(3), "passing", scratch)
+        raise KeyError
+    assert not scratch.exists() and kept.count() == 3
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3), "cut").inputFiles())

@@ -34,7 +34,7 @@ def test_being_killed_before_and_after_each_write_loses_and_doubles_nothing(spar
     write_text, stops = Location.write_text, []
 
     def write_with_two_stops(location, text):
-        doomed = "/run=1/" in location.path
+        doomed = location.path.endswith("/run=1.json") and "/deliveries/" not in location.path
         if not doomed or location.path in stops:
             write_text(location, text)
         if doomed:
@@ -96,6 +96,15 @@ def test_a_failing_payment_is_quarantined_once_however_often_it_comes(spark, fol
     assert_same_rows(job.read(), [(None, 2, 2, 0, 1, 1)])
 
 
+def test_id_ranges_suit_the_first_rows_and_then_stay(spark, folder):
+    job = PaymentChecks(folder, raw_table(spark, "member_extract"))
+    for batch, ids in enumerate([[], [*range(1000), 10**15], [999, 1000]]):
+        job.apply(raw_table(spark, "payment", *[dict(paymentid=i, memberid=1) for i in ids]), batch)
+    assert len((job.checked.folder / "run=1").names("id_range")) == 11
+    assert (job.checked.folder / "run=2").names("id_range") == ["id_range=9"]
+    assert job.read().select("payments", "repeated_rows").first() == (1002, 1)
+
+
 def test_ingest_sets_bad_lines_aside_and_drops_rows_sent_before(folder):
     job, landing = FileIngest(folder / "job", RENTAL), Landing(folder / "inbox")
     # The junk line is made up for the test.
