@@ -110,7 +110,7 @@ class Landing(RunTable):
             F.count("*").alias("line_count"),
         )
 
-    def arriving_lines(self, source: str, max_bytes: str) -> DataFrame:
+    def arriving_lines(self, source: str, max_bytes: int) -> DataFrame:
         """The lines of one source's deliveries, without positions, as a stream of bounded batches.
 
         Plain files are taken in now, and whenever ``deliveries`` is called while the stream runs.

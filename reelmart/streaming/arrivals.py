@@ -12,10 +12,10 @@ from reelmart.sources.landing import Landing
 from reelmart.sources.location import Location
 
 # A batch takes no further file beyond this size. What is left over waits for the next one.
-BATCH_BYTES = "64g"
+BATCH_BYTES = 64 << 30
 
 
-def arriving_rows(inbox: Location, schema: StructType, max_bytes: str = BATCH_BYTES) -> DataFrame:
+def arriving_rows(inbox: Location, schema: StructType, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows of the Parquet files that appear under a folder, in batches of bounded size."""
     reader = inbox.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
     return reader.schema(schema).parquet(inbox.make_folder().path)

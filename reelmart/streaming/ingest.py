@@ -26,7 +26,7 @@ class FileIngest:
         self.table = AppendTable(folder / source.name, partition_by="id_range")
         self.quarantine = AppendTable(folder / "quarantine")
 
-    def writer(self, landing: Landing, max_bytes: str = BATCH_BYTES) -> DataStreamWriter:
+    def writer(self, landing: Landing, max_bytes: int = BATCH_BYTES) -> DataStreamWriter:
         """The stream of the source's lines that feeds ``apply``."""
         return for_each_batch(landing.arriving_lines(self.source.name, max_bytes), self.apply, self.folder)
 

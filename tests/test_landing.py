@@ -45,7 +45,7 @@ def test_odd_names_and_a_leading_mark_are_listed_loaded_and_streamed(spark, fold
 
     raw.load(landing, [RENTAL, GENRE], NOON)
     stream = FileIngest(folder / "stream", RENTAL)
-    catch_up(stream.writer(landing, max_bytes="30"))
+    catch_up(stream.writer(landing, max_bytes=30))
     assert len(stream.table.runs()) > 1
     assert_same_rows(raw.rows("genre").select("genreid"), [(1,), (2,)])
     rejected = [("rental", "rental/_day=2/é +%41[1]*.csv", "\ufeff5,1,1,,,", "bad_value")]

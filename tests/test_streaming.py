@@ -62,7 +62,7 @@ def test_a_run_without_new_files_adds_nothing(spark, small, folder):
     reviews.repartition(3).write.parquet((folder / "inbox").path)
     job = ReviewStaging(folder / "job")
     for _ in range(2):
-        catch_up(job.writer(arriving_rows(folder / "inbox", reviews.schema, max_bytes="1")))
+        catch_up(job.writer(arriving_rows(folder / "inbox", reviews.schema, max_bytes=1)))
     assert_same_rows(job.read(), small.fetch(streams_sql.STREAM_REVIEW_APPEND))
 
 
