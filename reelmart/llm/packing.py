@@ -4,11 +4,14 @@ A document is cut into as many full sequences as it fills, and one shorter piece
 are interchangeable, so the plan is made from the corpus's histogram of lengths, whose size depends
 on the sequence length alone. Spark then numbers the pieces of each length and deals them to the
 plan's slots. Packing is therefore global at any corpus size.
+
+Some lengths have no partners, as when a third of the corpus are copies of one text. Windows that stay
+loose for that reason are laid end to end and cut again, so padding is bounded whatever the lengths.
 """
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -26,7 +29,7 @@ from reelmart.sources.workspace import materialize
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 SLOT_SCHEMA = """length long, buckets long,
-    slots array<struct<first_rank long, first_sequence long, per_sequence long, offset long>>"""
+    slots array<struct<first_rank long, position long, per_window long, stride long>>"""
 
 
 def pack_documents(
@@ -35,6 +38,7 @@ def pack_documents(
     end_id: int,
     *,
     capacity: int = 1024,
+    max_slack: float = 0.03,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -43,7 +47,8 @@ def pack_documents(
     The columns are ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32``, ``doc_tokens``,
     ``ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and ``offset`` in the sequence.
     Each text is closed by ``end_id``, each id lies in exactly one piece, and sequences are numbered
-    and filled from 0 without gaps. The result doesn't depend on how the input is partitioned.
+    and filled from 0 without gaps. Only the last may leave more than ``max_slack`` of its room unused;
+    with 1, no document is cut more than it must be. Partitioning doesn't affect the result.
 
     A null or empty text is just the end id, and texts of any length are packed whole. Every row is
     packed, also a repeated one or one with a null id. Other columns are ignored, and an empty table
@@ -62,19 +67,22 @@ def pack_documents(
     )
     pieces = materialize(cut, "pieces", compression="zstd")
     histogram = dict(pieces.groupBy("length").count().collect())
+    patterns = list(plan_windows(histogram, capacity))
+    least = (1 - max_slack) * capacity
     # The plan has a row per length, so at most ``capacity`` rows.
-    plan = F.broadcast(small_frame(spark, _slots_by_length(histogram, capacity), SLOT_SCHEMA))
-    ranked = _ranked(pieces.join(plan.select("length", "buckets"), "length"))
-    slot = F.expr("element_at(filter(slots, slot -> slot.first_rank <= rank), -1)")
-    return (
-        ranked.join(plan.select("length", "slots"), "length")
-        .withColumn("slot", slot)
-        .selectExpr(
-            *pieces.columns,
-            "slot.first_sequence + (rank - slot.first_rank) div slot.per_sequence AS sequence_id",
-            "slot.offset + (rank - slot.first_rank) % slot.per_sequence * length AS offset",
-        )
+    plan = F.broadcast(small_frame(spark, _slots_by_length(patterns, capacity, least), SLOT_SCHEMA))
+    placed = (
+        _ranked(pieces.join(plan.select("length", "buckets"), "length"))
+        .join(plan.select("length", "slots"), "length")
+        .withColumn("slot", F.expr("element_at(filter(slots, slot -> slot.first_rank <= rank), -1)"))
+        .selectExpr("*", "slot.*", "rank - slot.first_rank AS turn")
+        .withColumn("onward", F.expr("turn div per_window * stride + turn % per_window * length"))
+        .selectExpr(*pieces.columns, "position + onward AS position")
     )
+    if loose := {length for pattern, _ in patterns if sum(pattern.elements()) < least for length in pattern}:
+        placed = _cut_at_borders(placed, sorted(loose), capacity)
+    places = f"position div {capacity} AS sequence_id", f"position % {capacity} AS offset"
+    return placed.selectExpr(*pieces.columns, *places)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
@@ -134,18 +142,36 @@ def closest_fill(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots_by_length(histogram: Mapping[int, int], capacity: int) -> list[tuple]:
-    """For each length, the runs of sequences that take its pieces, in the order of their ranks."""
-    slots = {length: [] for length in histogram}
-    dealt, sequence = Counter(), 0
-    for pattern, windows in plan_windows(histogram, capacity):
-        offset = 0
+def _slots_by_length(patterns: list[tuple[Counter, int]], capacity: int, least: float) -> list[tuple]:
+    """For each length, the runs of windows that take its pieces, in the order of their ranks.
+
+    Positions count through all sequences. Windows of under ``least`` ids come last, with no room between.
+    """
+    slots, dealt, start = defaultdict(list), Counter(), 0
+    for pattern, windows in sorted(patterns, key=lambda planned: sum(planned[0].elements()) < least):
+        filled, position = sum(pattern.elements()), start
+        stride = filled if filled < least else capacity
         for length, count in sorted(pattern.items(), reverse=True):
-            slots[length].append((dealt[length], sequence, count, offset))
+            slots[length].append((dealt[length], position, count, stride))
             dealt[length] += count * windows
-            offset += count * length
-        sequence += windows
-    return [(length, math.isqrt(histogram[length]), runs) for length, runs in slots.items()]
+            position += count * length
+        start += stride * windows
+    return [(length, math.isqrt(dealt[length]), runs) for length, runs in slots.items()]
+
+
+def _cut_at_borders(placed: DataFrame, lengths: list[int], capacity: int) -> DataFrame:
+    """Cut in two each piece that runs over the end of a sequence. Only those of some lengths can."""
+    room, width = f"({capacity} - position % {capacity})", ID_TYPE.itemsize
+    halves = f"stack(2, 0L, {room}, {room}, length - {room}) AS (skip, size)"
+    changes = {
+        "start": F.expr("start + skip"),
+        "length": F.col("size"),
+        "ids": F.expr(f"substring(ids, skip * {width} + 1, size * {width})"),
+        "position": F.expr("position + skip"),
+    }
+    crossing = placed.where(F.col("length").isin(lengths)).where(f"length > {room}")
+    cut = crossing.selectExpr("*", halves).withColumns(changes).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.where(f"length <= {room}").union(cut.select(*placed.columns))
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:

@@ -23,6 +23,17 @@ def expected_pieces(rows, library_ids, capacity):
             yield doc_id, start, len(piece), zlib.crc32(piece), len(ids)
 
 
+def assert_tiled(pieces, rows, library_ids):
+    """Each document's pieces hold its ids once, in order."""
+    ids = {doc_id: np.array([*library_ids(text), 0], "<u4") for doc_id, text in rows}
+    covered = dict.fromkeys(ids, 0)
+    for doc_id, start, length, checksum, doc_tokens in sorted(piece[:5] for piece in pieces):
+        assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
+        assert length > 0 and checksum == zlib.crc32(ids[doc_id][start : start + length])
+        covered[doc_id] += length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
 def sequence_lengths(pieces):
     """The sequences' lengths, once they are known to be numbered and filled without gaps."""
     sequences = defaultdict(list)
@@ -58,14 +69,22 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 def test_odd_rows_and_a_hot_length_are_packed_whole(spark, at_scale, tokenizer_file, library_ids):
     rows = [(i, prose(i if i % 3 else "hot", 2)) for i in range(150)] + ODD_ROWS
-    pieces = pack_documents(documents(spark, rows), tokenizer_file, 0, capacity=100).collect()
+    pieces = pack_documents(documents(spark, rows), tokenizer_file, 0, capacity=100, max_slack=1).collect()
     assert_same_rows([piece[:5] for piece in pieces], list(expected_pieces(rows, library_ids, 100)))
     assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
     assert max(sequence_lengths(pieces)) == 100
-    again = pack_documents(documents(spark, rows[::-1], partitions=2), tokenizer_file, 0, capacity=100)
+    again = pack_documents(documents(spark, rows[::-1], partitions=2), tokenizer_file, 0, capacity=100, max_slack=1)
     assert_same_rows(again.drop("ids"), [piece[:5] + piece[6:] for piece in pieces])
 
 
+def test_copies_that_fit_with_nothing_are_cut_again_rather_than_padded(spark, tokenizer_file, library_ids):
+    rows = [(i, " a" * (59 if i < 50 else i)) for i in range(80)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_file, 0, capacity=100).collect()
+    assert_tiled(pieces, rows, library_ids)
+    assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
+    assert sorted(sequence_lengths(pieces)) == [65] + [100] * 49
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     placed = [(0, 1, [5, 6]), (0, 0, [4]), (1, 0, [1, 2, 3, 4])]
     rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in placed]
@@ -83,7 +102,6 @@ def test_an_empty_table_gives_no_rows(spark, tokenizer_file):
 
 def test_the_job_packs_the_corpus_with_under_one_percent_of_padding(spark, realistic, library_ids):
     pieces = sequence_packing(spark, str(realistic.folder)).collect()
-    rows = realistic.read("documents", "doc_id", "text")
-    assert_same_rows([piece[:5] for piece in pieces], list(expected_pieces(rows, library_ids, 1024)))
+    assert_tiled(pieces, realistic.read("documents", "doc_id", "text"), library_ids)
     lengths = sequence_lengths(pieces)
     assert max(lengths) == 1024 and np.mean(lengths) > 0.99 * 1024
