@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import materialize, scratch_folder
 
 MAX_FILTER_BYTES = 64 << 20
 LATER_LEVEL_HASHES = 4
@@ -70,14 +70,15 @@ def build_cascade(
     key = F.col("key")
     admitted = universe.where(filters[0].admits(key)).select(key, F.lit(False).alias("member"))
     sides = admitted.union(members.select(key, F.lit(True))).groupBy(key).agg(F.max("member").alias("member"))
-    unsettled = materialize(sides, "cascade-keys")
-    while True:
-        level = len(filters)
-        mistaken = unsettled.where(F.col("member") == (level % 2 == 0))
-        if not (count := mistaken.count()):
-            return Cascade(tuple(filters))
-        filters.append(_build_filter(mistaken, count, level, LATER_LEVEL_HASHES, max_filter_bytes))
-        unsettled = unsettled.where(filters[-1].admits(key))
+    with scratch_folder(members.sparkSession) as scratch:
+        unsettled = materialize(sides, "cascade-keys", scratch)
+        while True:
+            level = len(filters)
+            mistaken = unsettled.where(F.col("member") == (level % 2 == 0))
+            if not (count := mistaken.count()):
+                return Cascade(tuple(filters))
+            filters.append(_build_filter(mistaken, count, level, LATER_LEVEL_HASHES, max_filter_bytes))
+            unsettled = unsettled.where(filters[-1].admits(key))
 
 
 def _bits_of(key: Column, level: int, hashes: int, words: int) -> Column:

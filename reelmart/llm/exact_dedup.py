@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.documents import IDENTITY, id_and_text, identity, keep_documents
 from reelmart.operators.joins import HotKeys, lookup
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import materialize, scratch_folder
 
 ENTRIES_PER_SLICE = 128
 SIGNATURE = ["digest", "witness"]
@@ -102,7 +102,8 @@ def _groups(
     )
     if compare_texts:
         members = groups.where("group_size > 1").select(*IDENTITY, *SIGNATURE, "kept")
-        _require_equal_texts(materialize(texts.join(members, IDENTITY), "copies"), hot)
+        with scratch_folder(docs.sparkSession) as scratch:
+            _require_equal_texts(materialize(texts.join(members, IDENTITY), "copies", scratch), hot)
     return groups
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.batches import Batches, map_batches, text_chunks
 from reelmart.llm.documents import text_bytes
 from reelmart.operators.ranking import top_per_group
-from reelmart.sources.workspace import materialize, ship_package
+from reelmart.sources.workspace import materialize, scratch_folder, ship_package
 
 UNDETERMINED = "und"
 MAX_WEIGHTS = 1 << 26
@@ -93,10 +93,11 @@ def fit_language_model(
     model = LanguageModel(tuple(sizes), training, _idf(rows, sum(sizes.values()), training), weights)
     if not sizes:
         return model
-    sample = materialize(_sample(rows, sizes, training), "language-sample")
-    aside = F.col("shard") == CALIBRATION_SHARD
-    model = replace(model, weights=_fit_weights(sample.where(~aside), model))
-    return replace(model, temperature=_fit_temperature(sample.where(aside), model))
+    with scratch_folder(rows.sparkSession) as scratch:
+        sample = materialize(_sample(rows, sizes, training), "language-sample", scratch)
+        aside = F.col("shard") == CALIBRATION_SHARD
+        model = replace(model, weights=_fit_weights(sample.where(~aside), model))
+        return replace(model, temperature=_fit_temperature(sample.where(aside), model))
 
 
 def identify_language(
@@ -206,11 +207,11 @@ def _weights(sums: np.ndarray, squares: np.ndarray, training: Training) -> np.nd
 
 def _fit_weights(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     training = model.training
-    shards = examples.repartitionById(training.shards + 1, F.col("shard").cast("int"))
+    shards = examples.repartitionById(training.shards + 1, F.expr("int(shard)")).sortWithinPartitions("turn")
     state = np.zeros((2, *model.weights.shape), np.float32)
     for _ in range(training.epochs):
         shared = examples.sparkSession.sparkContext.broadcast((model, state))
-        steps = shards.sortWithinPartitions("turn").mapInArrow(partial(_learn, shared), "cell long, step float")
+        steps = shards.mapInArrow(partial(_learn, shared), "cell long, step float")
         total = steps.groupBy("cell").agg(F.sum("step").alias("step")).toArrow()
         state.ravel()[total["cell"].to_numpy()] += total["step"].to_numpy() / training.shards
         shared.unpersist()

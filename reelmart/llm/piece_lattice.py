@@ -136,7 +136,8 @@ class BatchViterbi:
         self._rows = (np.cumsum(self._widths + 1) - self._widths - 1).astype(np.int32)
         self._children = np.zeros((self._widths + 1).sum(), np.int32)
         self._children[self._rows[parents] + last_letters] = range(2, len(nodes) + 1)
-        scores, ids = zip(*(pieces.get(prefix, (NO_PATH, pack_id(0))) for prefix in ["", *prefixes]), strict=True)
+        edges = [pieces.get(prefix, (NO_PATH, pack_id(0))) for prefix in ["", *prefixes]]
+        scores, ids = zip(*edges, strict=True)
         self._scores, self._ids = np.array(scores), np.frombuffer(b"".join(ids), "<i4")
 
     def number(self, text: str) -> np.ndarray:

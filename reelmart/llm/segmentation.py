@@ -130,7 +130,8 @@ class Segmenter:
     def _summaries(self, fragments: pa.Array) -> pa.Array:
         texts = fragments.view(pa.string())
         lengths = pc.utf8_length(texts).to_numpy()
-        letters, starts = self._batch.number(flat_bytes(texts)[0].tobytes().decode()), lengths.cumsum() - lengths
+        letters = self._batch.number(flat_bytes(texts)[0].tobytes().decode())
+        starts = lengths.cumsum() - lengths
         plain = (lengths <= LONGEST_BATCHED) & (np.minimum.reduceat(letters, starts) >= 0)
         order = np.argsort(-lengths * plain, kind="stable")
         together, apart = np.split(order, [plain.sum()])

@@ -73,8 +73,9 @@ class TextEncoder:
         if not self._by_words:
             return self._encode_each(fragments)
         plain = pc.match_substring_regex(fragments.view(pa.string()), PLAIN_WORD)
-        parts = [self._encode_each(fragments.filter(pc.invert(plain))), self._encode_words(fragments.filter(plain))]
-        return pa.concat_arrays(parts).take(np.argsort(pc.sort_indices(plain)))
+        others = self._encode_each(fragments.filter(pc.invert(plain)))
+        words = self._encode_words(fragments.filter(plain))
+        return pa.concat_arrays([others, words]).take(np.argsort(pc.sort_indices(plain)))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words end to end, parted by a byte that merges with nothing."""
