@@ -16,7 +16,7 @@ from reelmart.llm.language_id import keep_identified
 from reelmart.llm.queries import corpus_language_model, read_table, training_pieces
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.substring_dedup import remove_repeated_spans
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import materialize, scratch_folder
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +69,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a corpus folder through all stages, and return the stored pieces."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with scratch_folder(spark) as scratch:
+        for name, stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir), name, scratch)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
