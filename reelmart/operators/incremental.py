@@ -1,6 +1,7 @@
 """Finding what an incremental load has to add, and what changed between two states of a table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -66,8 +67,16 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
+@dataclass(frozen=True)
+class Stamps:
+    """The columns, if any, that tell when a row first came and when it last changed."""
+
+    created: str | None = None
+    changed: str | None = None
+
+
 def row_changes(
-    stored: DataFrame, delivered: DataFrame, surviving: DataFrame | None = None, stamps: Sequence[str] = ()
+    stored: DataFrame, delivered: DataFrame, surviving: DataFrame | None = None, stamps: Stamps = Stamps()
 ) -> DataFrame:
     """What it takes to merge delivered rows: the id, ``action``, and the ``old`` and ``new`` values.
 
@@ -85,7 +94,12 @@ def row_changes(
     else:
         staying = surviving.select(key, F.lit(True).alias("stays")).distinct()
         pairs = new.join(old, key, "full").join(staying, key, "left")
-    compared = [F.col(side).dropFields(*stamps) if stamps else F.col(side) for side in ("old", "new")]
+    if stamps.created:
+        first_seen = F.coalesce(f"old.{stamps.created}", f"new.{stamps.created}")
+        pairs = pairs.withColumn("new", F.col("new").withField(stamps.created, first_seen))
+    compared = [F.col("old"), F.col("new")]
+    if stamps.changed:
+        compared = [side.dropFields(stamps.changed) for side in compared]
     action = (
         F.when(F.isnull("stays"), F.when(F.isnotnull("old"), DELETED))
         .when(F.isnull("new"), None)

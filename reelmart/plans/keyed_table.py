@@ -1,12 +1,19 @@
 """A stored table with one row per id, into which changes are merged at the cost of what changed."""
 
 from collections import Counter
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.incremental import DELETED, INSERTED, UNCHANGED, UPDATED, row_changes, unseen_keys
+from reelmart.operators.incremental import (
+    DELETED,
+    INSERTED,
+    UNCHANGED,
+    UPDATED,
+    Stamps,
+    row_changes,
+    unseen_keys,
+)
 from reelmart.operators.joins import NO_HOT_KEYS
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.location import Location
@@ -25,7 +32,8 @@ class KeyedTable:
     A merge only appends to the log, and reading lays the newest logged rows over the copy.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, stamps: Stamps = Stamps()):
+        self._stamps = stamps
         self.copies = AppendTable(folder / "copies")
         self.changes = AppendTable(folder / "changes")
 
@@ -46,9 +54,7 @@ class KeyedTable:
         living = newest.where(F.col("action") != DELETED).select(key, "new.*")
         return unseen_keys(rows, newest, [key], NO_HOT_KEYS).unionByName(living)
 
-    def merge(
-        self, delivered: DataFrame, run: int, surviving: DataFrame | None = None, stamps: Sequence[str] = ()
-    ) -> None:
+    def merge(self, delivered: DataFrame, run: int, surviving: DataFrame | None = None) -> None:
         """Log the ``row_changes`` that a delivery makes. A run that is complete is not applied again."""
         runs = self.changes.runs()
         if run not in runs:
@@ -63,7 +69,7 @@ class KeyedTable:
                 counts["logged"] = logged_before + counts[INSERTED] + counts[UPDATED] + counts[DELETED]
                 return counts
 
-            self.changes.append(row_changes(self.read(), delivered, surviving, stamps), run, tally)
+            self.changes.append(row_changes(self.read(), delivered, surviving, self._stamps), run, tally)
         after, waiting = self.tally(run), sum(other > self.copies.runs()[-1] for other in {*runs, run})
         if waiting and (after["logged"] > COMPACTION_SHARE * after["rows"] or waiting >= COMPACTION_RUNS):
             self.copies.append(self.read(run), run)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.temporal import in_period, time_literal
 from reelmart.mart.sources import ARRIVAL_COLUMNS, PARQUET_SCHEMAS
-from reelmart.operators.incremental import DELETED, INSERTED, UPDATED
+from reelmart.operators.incremental import DELETED, INSERTED, UPDATED, Stamps
 from reelmart.operators.joins import lookup
 from reelmart.operators.literals import small_frame
 from reelmart.operators.quality import Tables
@@ -35,7 +35,9 @@ READ_AS = {
     "state": "states",
     "zipcode": "zipcode",
 }
+SOURCE_OF = {name: source for source, name in READ_AS.items()}
 REVIEWS = "dvdreview"
+STAMPS = {"dvd": Stamps(created="arrived_at"), "member": Stamps(changed="extracted_at")}
 TALLY_SCHEMA = "table_name string, inserted bigint, updated bigint, deleted bigint, row_count bigint"
 
 
@@ -50,12 +52,14 @@ class MergedTables(Mapping[str, DataFrame]):
     def __init__(self, raw: RawLayer, initial: Tables):
         self._raw, self._initial = raw, initial
         folder = raw.folder / "merged"
-        self._keyed = {source: KeyedTable(folder / source) for source in READ_AS if source != REVIEWS}
+        self._keyed = {
+            name: KeyedTable(folder / name, STAMPS.get(name, Stamps())) for name in READ_AS if name != REVIEWS
+        }
         self._reviews = AppendTable(folder / REVIEWS)
         self._merges = AppendTable(folder / "merges")
 
     def __getitem__(self, name: str) -> DataFrame:
-        source, until = {read_as: source for source, read_as in READ_AS.items()}[name], self._merges.runs()[-1]
+        source, until = SOURCE_OF[name], self._merges.runs()[-1]
         if source == REVIEWS:
             return self._reviews.read(until=until)
         if source != "member":
@@ -64,7 +68,8 @@ class MergedTables(Mapping[str, DataFrame]):
         extracts, changes = self._initial[name], self._keyed[source].changes
         if not changes.runs():
             return extracts
-        return extracts.unionByName(changes.read(until=until).where("new IS NOT NULL").select("memberid", "new.*"))
+        states = changes.read(until=until).where("new IS NOT NULL").select("memberid", "new.*")
+        return extracts.unionByName(states)
 
     def __iter__(self) -> Iterator[str]:
         return iter(READ_AS.values())
@@ -91,8 +96,8 @@ class MergedTables(Mapping[str, DataFrame]):
                 newest = self._newest_arrival(today)
             stamp = max(self._raw.loaded_at(load), newest + timedelta(microseconds=1))
             tallies = concurrently(spark, {name: partial(self._merge, name, load, stamp) for name in READ_AS})
-            rows = [(source, *tally) for source, tally in tallies.items()]
-            self._merges.append(small_frame(spark, rows, TALLY_SCHEMA).coalesce(1), load, {"stamp": str(stamp)})
+            rows = small_frame(spark, [(name, *tally) for name, tally in tallies.items()], TALLY_SCHEMA)
+            self._merges.append(rows.coalesce(1), load, {"stamp": str(stamp)})
 
     def _start(self, source: str) -> None:
         rows = self._initial[READ_AS[source]]
@@ -104,26 +109,30 @@ class MergedTables(Mapping[str, DataFrame]):
             self._keyed[source].start(rows.distinct())
 
     def _newest_arrival(self, today: date) -> datetime:
-        times = stack(self._initial[name].selectExpr(f"{time} AS at") for name, time in ARRIVAL_COLUMNS.items())
-        (newest,) = times.where(in_period("at", None, today + timedelta(days=1))).agg(F.max("at")).first()
+        times = [self._initial[name].select(time).toDF("at") for name, time in ARRIVAL_COLUMNS.items()]
+        (newest,) = stack(times).where(in_period("at", None, today + timedelta(1))).agg(F.max("at")).first()
         return newest or datetime.min
 
     def _merge(self, source: str, load: int, stamp: datetime) -> tuple[int, int, int, int]:
-        name, brought = READ_AS[source], self._raw.brought(load, source)
-        stamps = {ARRIVAL_COLUMNS[name]: time_literal(stamp)} if name in ARRIVAL_COLUMNS else {}
-        columns = PARQUET_SCHEMAS[name].names
-        loaded = self._raw.rows(source, after=load - 1, until=load).withColumns(stamps)
+        """Take in one source's rows of a load, and count the rows inserted, updated, deleted and left."""
+        columns = PARQUET_SCHEMAS[READ_AS[source]].names
+        loaded = self._raw.rows(source, after=load - 1, until=load)
+        if arrival := ARRIVAL_COLUMNS.get(READ_AS[source]):
+            loaded = loaded.withColumn(arrival, time_literal(stamp))
         if source == REVIEWS:
             before = self._reviews.notes(load - 1)["rows"]
-            self._reviews.append(loaded.select(*columns), load, lambda added: {"rows": before + added.count()})
+            self._reviews.append(loaded.select(*columns), load, lambda new: {"rows": before + new.count()})
             after = self._reviews.notes(load)["rows"]
             return after - before, 0, 0, after
         table = self._keyed[source]
-        if brought:
-            surviving = self._surviving_payments(load) if source == "payment" else None
-            table.merge(last_delivered(loaded, columns[0]).select(*columns), load, surviving, list(stamps))
+        if self._raw.brought(load, source):
+            delivered = last_delivered(loaded, columns[0]).select(*columns)
             if source == "payment":
-                log_payment_changes(self._raw.table("payment_history"), table.changes.read_run(load), stamp, load)
+                table.merge(delivered, load, self._surviving_payments(load))
+                history = self._raw.table("payment_history")
+                log_payment_changes(history, table.changes.read_run(load), stamp, load)
+            else:
+                table.merge(delivered, load)
         tally = table.tally(load)
         return tally[INSERTED], tally[UPDATED], tally[DELETED], tally["rows"]
 
@@ -138,7 +147,8 @@ class MergedTables(Mapping[str, DataFrame]):
         loaded = self._raw.files().where((F.col("status") == LOADED) & (F.col("load") <= load))
         pieces = manifest.join(loaded, "file_path", "left").groupBy("copied_at", "pieceid")
         copies = pieces.agg(F.min("load").alias("load")).groupBy("copied_at").agg(
-            F.min("load").alias("begun"), F.expr(f"count(load) = count(*) AND max(load) = {load} AS completes")
+            F.min("load").alias("begun"),
+            F.expr(f"count(load) = count(*) AND max(load) = {load} AS completes"),
         )
         (copied_at,) = copies.where("completes").agg(F.max("copied_at")).first()
         if copied_at is None:
@@ -146,4 +156,4 @@ class MergedTables(Mapping[str, DataFrame]):
         as_new = F.col("copied_at") >= time_literal(copied_at)
         (begun,) = copies.where(as_new).agg(F.min("begun")).first()
         rows = self._raw.rows("payment", after=begun - 1, until=load).select("paymentid", "file_path")
-        return lookup(rows, manifest.where(as_new).select("file_path"), "file_path", "left_semi").drop("file_path")
+        return lookup(rows, manifest.where(as_new).select("file_path"), "file_path", "left_semi")

@@ -190,7 +190,8 @@ def validated_lines(source: str, archive: str = "landing_lines") -> str:
 
 def good_lines(source: str, archive: str = "landing_lines") -> str:
     """A source's good lines as ``file_path``, ``line_no`` and typed fields."""
-    return f"SELECT * EXCLUDE (line_text, reason) FROM ({validated_lines(source, archive)}) WHERE reason IS NULL"
+    lines = validated_lines(source, archive)
+    return f"SELECT * EXCLUDE (line_text, reason) FROM ({lines}) WHERE reason IS NULL"
 
 
 def loaded_lines(source: str, archive: str = "landing_lines") -> str:

@@ -136,7 +136,8 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = archived_lines(RawTables(spark, data_dir)["landing_lines"])
     validated = validate_lines(lines, [source for source in CSV_SOURCES if source.format == LENIENT])
-    return PartitionedTable(new_folder(spark, "quarantine"), "source").replace_partitions(bad_lines(validated))
+    quarantine = PartitionedTable(new_folder(spark, "quarantine"), "source")
+    return quarantine.replace_partitions(bad_lines(validated))
 
 
 def csv_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:

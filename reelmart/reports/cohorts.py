@@ -25,12 +25,12 @@ def cohort_values(members: DataFrame, rental: DataFrame, payment: DataFrame, run
     in_time = F.col("cohort_monthid").between(month_id(F.lit(CALENDAR.start)), month_id(F.lit(run_date)))
     cohorts = materialize(joined.where(in_time), "cohorts")
 
-    totals = (
-        lookup(_monthly_activity(rental, payment), cohorts, "memberid", "inner", hot=NO_HOT_KEYS)
-        .groupBy(*GRAIN)
-        .agg(F.count("rented").alias("renters"), F.count_if("paid").alias("payers"), F.sum("net").alias("net"))
+    activity = lookup(_monthly_activity(rental, payment), cohorts, "memberid", "inner", hot=NO_HOT_KEYS)
+    totals = activity.groupBy(*GRAIN).agg(
+        F.count("rented").alias("renters"), F.count_if("paid").alias("payers"), F.sum("net").alias("net")
     )
-    months = F.expr(f"sequence(to_date(string(cohort_monthid), 'yyyyMM'), DATE '{run_date}', INTERVAL 1 MONTH)")
+    first_day = F.make_date(F.expr("cohort_monthid div 100"), F.col("cohort_monthid") % 100, F.lit(1))
+    months = F.sequence(first_day, F.lit(run_date), F.expr("INTERVAL 1 MONTH"))
     grid = (
         cohorts.groupBy("cohort_monthid")
         .agg(F.count("*").alias("members"))
@@ -51,10 +51,11 @@ def cohort_values(members: DataFrame, rental: DataFrame, payment: DataFrame, run
 
 def _monthly_activity(rental: DataFrame, payment: DataFrame) -> DataFrame:
     """Whether each member ``rented`` and ``paid`` in a month, and their ``net`` payments."""
-    requests = rental.select("memberid", month_id("rentalrequestdate").alias("monthid"), F.lit(1).alias("rented"))
-    payments = payment.select("paymentid", "memberid", month_id("amountpaiddate").alias("monthid"), "amountpaid")
+    requests = rental.select("memberid", month_id("rentalrequestdate").alias("monthid"))
+    payments = payment.withColumn("monthid", month_id("amountpaiddate"))
+    payments = payments.select("paymentid", "memberid", "monthid", "amountpaid").distinct()
     return (
-        stack([requests, payments.distinct()])
+        stack([requests.withColumn("rented", F.lit(True)), payments])
         .groupBy("memberid", "monthid")
         .agg(
             F.max("rented").alias("rented"),

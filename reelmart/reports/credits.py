@@ -10,7 +10,12 @@ from reelmart.sources.workspace import materialize
 
 
 def cast_and_crew(
-    credits: DataFrame, people: DataFrame, roles: DataFrame, dvd: DataFrame, rental: DataFrame, reviews: DataFrame
+    credits: DataFrame,
+    people: DataFrame,
+    roles: DataFrame,
+    dvd: DataFrame,
+    rental: DataFrame,
+    reviews: DataFrame,
 ) -> DataFrame:
     """One row per person and role with a catalogued DVD. ``people`` and ``roles`` have a row per id.
 

@@ -18,7 +18,8 @@ from reelmart.sources.workspace import materialize
 
 def _star_totals(reviews: DataFrame) -> DataFrame:
     """Each review as a total of ``reviews`` with stars and of their ``stars``."""
-    return reviews.selectExpr("memberid", "dvdid", "int(isnotnull(starvalue)) AS reviews", "starvalue AS stars")
+    totals = "int(starvalue IS NOT NULL) AS reviews", "starvalue AS stars"
+    return reviews.selectExpr("memberid", "dvdid", *totals)
 
 
 def _means(totals: DataFrame, *keys: str) -> DataFrame:

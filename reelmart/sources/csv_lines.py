@@ -229,7 +229,7 @@ class Delivery:
 
 
 def _verdicts(validated: DataFrame, sources: Sequence[CsvSource]) -> DataFrame:
-    """Per file, the position of its ``header``, its other ``bad_lines`` and ``good_lines``, and ``failed``."""
+    """Per file, where its ``header`` is, its other ``bad_lines`` and ``good_lines``, and ``failed``."""
     source = F.col("source")
     has_header = source.isin([each.name for each in sources if each.format.header])
     all_or_nothing = source.isin([each.name for each in sources if each.format.whole_files])

@@ -20,6 +20,7 @@ from reelmart.sources.location import Location
 from reelmart.sources.workspace import ship_package
 
 SPLIT_BYTES = 32 << 20
+LINE_COLUMNS = ["file_path", "line_no", "line_text"]
 
 # What Hadoop leaves beside the data: job markers, checksums, and unfinished writes and uploads.
 NOT_DATA = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/)|\._COPYING_$")
@@ -56,7 +57,8 @@ def _list(uri: str, batches: Batches) -> Batches:
     store, root = _open(uri)
     for batch in batches:
         for entry in store.get_file_info([root + name for name in batch["entry"].to_pylist()]):
-            found = [entry] if entry.is_file else store.get_file_info(fs.FileSelector(entry.path, recursive=True))
+            below = fs.FileSelector(entry.path, recursive=True)
+            found = [entry] if entry.is_file else store.get_file_info(below)
             named = {file.path.removeprefix(root): file for file in found if file.is_file}
             rows = [
                 {"file_path": name, "size": file.size, "modified": file.mtime_ns}
@@ -81,4 +83,4 @@ def _read(uri: str, split_bytes: int, batches: Batches) -> Batches:
                     data += file.readline()
             if texts := [line.decode(errors="replace") for line in data.splitlines()]:
                 numbers = pa.array(range(start + 1, start + 1 + len(texts)))
-                yield pa.record_batch({"file_path": [name] * len(texts), "line_no": numbers, "line_text": texts})
+                yield pa.record_batch([[name] * len(texts), numbers, texts], LINE_COLUMNS)

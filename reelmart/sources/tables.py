@@ -6,6 +6,7 @@ listing finds them all. Each table has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -20,6 +21,7 @@ from reelmart.sources.location import Location
 
 RUN_COLUMN = "run"
 MARKER_FOLDER = "_complete"
+MARKER_NAME = re.compile(rf"{RUN_COLUMN}=(\d+)\.json")
 SCHEMA_FILE = "_schema.json"
 
 # What a run records about itself, or a function that works that out from the rows it has written.
@@ -71,7 +73,8 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that the rows fall in and no other; return the stored table."""
-        _overwriter(_gathered(rows, self.partition_by), self.partition_by, "dynamic").parquet(self.folder.path)
+        gathered = _gathered(rows, self.partition_by)
+        _overwriter(gathered, self.partition_by, "dynamic").parquet(self.folder.path)
         # Partition folders tell neither their column's type nor its place, and there may be none.
         if not self._schema_file.exists():
             self._schema_file.write_text(rows.schema.json())
@@ -86,8 +89,8 @@ class RunTable:
 
     def runs(self) -> list[int]:
         """The complete runs, oldest first."""
-        names = (self.folder / MARKER_FOLDER).names()
-        return sorted(int(name[len(RUN_COLUMN) + 1 : -len(".json")]) for name in names if name.endswith(".json"))
+        markers = (MARKER_NAME.fullmatch(name) for name in (self.folder / MARKER_FOLDER).names())
+        return sorted(int(marker[1]) for marker in markers if marker)
 
     def has_run(self, run: int) -> bool:
         """Whether that run is complete."""

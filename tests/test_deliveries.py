@@ -74,6 +74,7 @@ def test_later_runs_keep_what_was_delivered_and_take_in_what_has_landed_since(sp
         rows = {
             "member": f"1,,Name {number},,,1,,,made-up,1,\n{number},,New,,,1,,,made-up,1,",
             "payment": f"{number},1,20,,",
+            "dvd": f"1,Title {number},,,,,,,",
             "dvdreview": f"{number},1,5,20{30 - number}-01-01 00:00:00,",
         }
         write_files(zone, {f"{source}/{number}.csv": f"header\n{text}\n" for source, text in rows.items()})
@@ -96,6 +97,7 @@ def test_later_runs_keep_what_was_delivered_and_take_in_what_has_landed_since(sp
     assert_same_rows(spark.table("delivered.fact_member").select("paymentid"), [(1,), (2,), (3,), *added])
     assert_same_rows(warehouse.raw.table("payment_history").read().select("paymentid"), added)
     assert_same_rows(warehouse.read("stg_dvdreview").select("memberid"), added)
+    assert_same_rows(warehouse.read("dim_dvd").select("dvdtitle", "ingestion_timestamp"), [("Title 10", JULY)])
     versions = [(1, None), *((1, f"Name {n}") for (n,) in added), *((n, "New") for (n,) in added)]
     assert_same_rows(warehouse.read("dim_members").select("memberid", "memberlastname"), versions)
 
