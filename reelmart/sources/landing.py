@@ -83,12 +83,14 @@ class Landing(RunTable):
 
     def contents(self, delivery: int) -> DataFrame:
         """``file_path`` and ``checksum`` of each file of a delivery. No file is opened."""
+        if not self._has_files(delivery):
+            return empty_frame(self.root.spark, "file_path string, checksum long")
         pieces = self._scan("binaryFile", [delivery]).select("file_path", "piece", "checksum").distinct()
         return pieces.groupBy("file_path").agg(F.bit_xor("checksum").alias("checksum"))
 
     def lines(self, delivery: int | None = None) -> DataFrame:
         """The lines of one delivery, or of the newest version of every file."""
-        chosen = [delivery] if delivery else self.deliveries()
+        chosen = list(filter(self._has_files, [delivery] if delivery else self.deliveries()))
         if not chosen:
             return empty_frame(self.root.spark, _LINES_SCHEMA)
         position = F.struct("piece", "_metadata.file_block_start", F.monotonically_increasing_id())
@@ -122,6 +124,9 @@ class Landing(RunTable):
         named = text.withColumn("file_path", _unescaped(_unescaped(folder)))
         return named.selectExpr("file_path", "0 AS line_position", "value AS line_text")
 
+    def _has_files(self, delivery: int) -> bool:
+        return self._run_folder(delivery).holds("file=*")
+
     def _scan(self, kind: str, deliveries: list[int]) -> DataFrame:
         reader = self.root.spark.read.format(kind).schema(f"{_FILE_COLUMNS[kind]}, {_FOLDER_COLUMNS}")
         files = reader.load([self._run_folder(run).path for run in deliveries], basePath=self.folder.path)

@@ -55,6 +55,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._hadoop.files.listStatus(self._handle))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder matches a glob. No name leaves the JVM."""
+        return bool(self._hadoop.files.globStatus((self / pattern)._handle))
+
     def require_replaceable(self) -> None:
         """Refuse a folder that holds anything but the output, whole or not, of a Spark write."""
         if (self / "_SUCCESS").exists():
