@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.temporal import in_period, time_literal
-from reelmart.mart.sources import ARRIVAL_COLUMNS, PARQUET_SCHEMAS
+from reelmart.mart.sources import ARRIVAL_COLUMNS, CSV_SOURCES, PARQUET_SCHEMAS
 from reelmart.operators.incremental import DELETED, INSERTED, UPDATED, Stamps
 from reelmart.operators.joins import lookup
 from reelmart.operators.literals import small_frame
@@ -92,6 +92,7 @@ class MergedTables(Mapping[str, DataFrame]):
             if notes := self._merges.last_notes():
                 newest = datetime.fromisoformat(notes["stamp"])
             else:
+                self._raw.create_tables(CSV_SOURCES)
                 concurrently(spark, {source: partial(self._start, source) for source in READ_AS})
                 newest = self._newest_arrival(today)
             stamp = max(self._raw.loaded_at(load), newest + timedelta(microseconds=1))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from reelmart.cli import main
-from reelmart.mart.sources import CSV_SOURCES, RawTables
+from reelmart.mart.sources import CSV_SOURCES, PAYMENT, RawTables
 from reelmart.plans.merged_tables import READ_AS, MergedTables
 from reelmart.plans.warehouse import Warehouse
 from reelmart.queries import common_sql, loads, loads_sql
@@ -44,7 +44,7 @@ def test_a_repair_completes_its_copy_and_only_then_are_payments_deleted(spark, f
 
     def deliver(files):
         landing.receive(archive_of(spark, {f"payment/{name}.csv": f"header\n{text}" for name, text in files}))
-        raw.load(landing, CSV_SOURCES, AUGUST)
+        raw.load(landing, [PAYMENT], AUGUST)
 
     def payments():
         return dict(merged["payment"].select("paymentid", "amountpaid").collect())
