@@ -7,10 +7,12 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.workspace import ship_package
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
 CHUNK_BYTES = 2 << 20
 CACHED_FRAGMENTS = 1 << 21
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -18,9 +20,20 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers, and bound their batches unless the session does.
+
+    A task holds each batch several times over, all outside the JVM's heap: as vectors, in the send
+    buffer and in Python. Spark's default bound suits short rows, not whole documents.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **arguments: Any) -> DataFrame:
     """Run ``task(batches, **arguments)`` over every partition."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(partial(task, **arguments), schema)
 
 

@@ -15,10 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import Batches, map_batches, text_chunks
+from reelmart.llm.batches import Batches, map_batches, prepare_workers, text_chunks
 from reelmart.llm.documents import text_bytes
 from reelmart.operators.ranking import top_per_group
-from reelmart.sources.workspace import materialize, scratch_folder, ship_package
+from reelmart.sources.workspace import materialize, scratch_folder
 
 UNDETERMINED = "und"
 MAX_WEIGHTS = 1 << 26
@@ -109,7 +109,7 @@ def identify_language(
     under a model that knows no language get ``und`` and 0. Repeated rows get the same answer. Other
     columns pass through; one named ``result_col`` is replaced. An empty table stays empty.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang string, score double")

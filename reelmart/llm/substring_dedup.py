@@ -22,6 +22,7 @@ WIDE_STOPS = "。！？"
 # The first bytes of kana and Han characters, each of which counts as a word.
 UNSPACED = byte_class(range(0xE3, 0xEA))
 
+SPANS_PER_GROUP = 1 << 19
 SPAN_SCHEMA = "high long, low long, _id long, _variant long, start int, end int, beaten boolean"
 
 
@@ -84,8 +85,8 @@ def remove_repeated_spans(
 def _repeats(spans: DataFrame) -> DataFrame:
     """The spans that aren't the first with their hash.
 
-    Those ``beaten`` within their own batch need no comparison and are spread by document, so a span
-    that is all over the corpus sends just one row per batch to its task.
+    Those ``beaten`` within their own group need no comparison and are spread by document, so a span
+    that is all over the corpus sends just one row per group to its task.
     """
     salt = F.when(F.col("beaten"), F.xxhash64(*IDENTITY))
     rivals = Window.partitionBy("high", "low", salt).orderBy(*IDENTITY, "start")
@@ -105,10 +106,20 @@ def _merged_ranges(repeats: DataFrame) -> DataFrame:
 
 
 def _hash_spans(batches: Batches, rule: SpanRule) -> Batches:
-    for batch in batches:
-        if parts := [_spans_of(chunk, rule) for chunk in text_chunks([batch])]:
-            spans = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-            yield from pa.table({**spans, "beaten": _beaten(spans)}).to_batches(1 << 16)
+    """A task's spans, which settle their own repeats in groups of about ``SPANS_PER_GROUP``."""
+    parts = []
+    for chunk in text_chunks(batches):
+        parts.append(_spans_of(chunk, rule))
+        if sum(len(part["start"]) for part in parts) >= SPANS_PER_GROUP:
+            yield from _settled(parts)
+            parts = []
+    if parts:
+        yield from _settled(parts)
+
+
+def _settled(parts: list[dict[str, np.ndarray]]) -> list[pa.RecordBatch]:
+    spans = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    return pa.table({**spans, "beaten": _beaten(spans)}).to_batches(1 << 16)
 
 
 def _beaten(spans: dict[str, np.ndarray]) -> np.ndarray:
