@@ -3,6 +3,7 @@
 A URL's keys are the rules that could fit it: a suffix of its host followed by a prefix of its path.
 The keys of all pages form the universe of a Bloom filter cascade over the listed rules, so each page
 is judged exactly, in its scan, and a host with a third of the pages costs no shuffle.
+Every task gets the cascade, so a list too long for one is dealt into shares that take a pass each.
 """
 
 import string
@@ -11,13 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.bloom_cascade import build_cascade
-from reelmart.sources.workspace import materialize
+from reelmart.sources.workspace import materialize, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+RULES_PER_PASS = 2_000_000
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    url_col: str = "url",
+    rules_per_pass: int = RULES_PER_PASS,
+) -> DataFrame:
     """Every row of ``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``. A rule fits its host and all
@@ -29,32 +37,50 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, url_col
     to ? or #. Both are empty for a null URL or one without ``://``. URLs may have any length.
     Repeated rows are judged alike, and an empty table stays empty. Other columns pass through, except
     that the four named ones are replaced. ``pages`` is read twice and must give the same URLs.
+
+    The list may have any length, and ``rules_per_pass`` doesn't affect the result. The pages are stored
+    between passes, so for a list of several, leave out wide columns that aren't needed.
     """
-    if default not in (ALLOW, BLOCK):
-        raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
+    if default not in (ALLOW, BLOCK) or rules_per_pass < 1:
+        raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}, and a pass must take a rule")
     listed = materialize(_checked(rules), "url-rules")
-    # There is one shape per depth of host and length of path, however many rules have it.
-    shapes, count = listed.agg(F.collect_set(F.array("labels", "path_length")), F.count("*")).first()
-
+    page_count, passes = pages.count(), -(-listed.count() // rules_per_pass)
     url = F.coalesce(F.col(url_col).cast("string"), F.lit(""))
-    parsed = pages.withColumns(
+    judged = pages.withColumns(
         {
             "host": _lower_ascii(F.regexp_extract(url, HOST_AND_PATH, 1)),
             "path": F.regexp_extract(url, HOST_AND_PATH, 2),
+            "rule": F.lit(None).cast("string"),
+            "verdict": F.lit(default),
         }
     )
+    with scratch_folder(pages.sparkSession) as scratch:
+        for share in range(passes):
+            if share:
+                judged = materialize(judged, "judged-urls", scratch if share < passes - 1 else None)
+            judged = _overruled(judged, listed.where(F.pmod(F.xxhash64("key"), passes) == share), page_count)
+    return judged
+
+
+def _overruled(judged: DataFrame, listed: DataFrame, page_count: int) -> DataFrame:
+    """The pages with a new ``rule`` and ``verdict`` wherever a listed rule beats the one they have."""
+    # There is one shape per depth of host and length of path, however many rules have it.
+    shapes, count = listed.agg(F.collect_set(F.array("labels", "path_length")), F.count("*")).first()
     keys = _keys(sorted(shapes))
-    universe = parsed.select(F.explode(keys).alias("key"))
-    is_listed = build_cascade(listed, universe, pages.count() * len(shapes))
+    is_listed = build_cascade(listed, judged.select(F.explode(keys).alias("key")), page_count * len(shapes))
     is_blocked = build_cascade(listed.where("blocks"), listed, count)
 
     def precedence(key: Column) -> Column:
-        return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
+        is_new = ~key.eqNullSafe(F.col("rule"))
+        lengths = F.length(key), F.length(F.substring_index(key, "/", 1))
+        return F.struct(*lengths, key.alias("key"), is_new.alias("is_new"))
 
-    best = F.array_max(F.transform(F.filter(keys, is_listed.contains), precedence))
+    fitting = F.array_append(F.filter(keys, is_listed.contains), F.col("rule"))
+    best = judged.withColumn("rule", F.array_max(F.transform(fitting, precedence)))
     rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(is_blocked.contains(rule), BLOCK).otherwise(ALLOW)
-    return parsed.withColumn("rule", best["key"]).withColumn("verdict", verdict)
+    listed_verdict = F.when(is_blocked.contains(rule["key"]), BLOCK).otherwise(ALLOW)
+    verdict = F.when(rule["is_new"], listed_verdict).otherwise(F.col("verdict"))
+    return best.withColumn("verdict", verdict).withColumn("rule", rule["key"])
 
 
 def _lower_ascii(text: Column) -> Column:

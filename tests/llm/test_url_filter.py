@@ -55,7 +55,8 @@ def test_odd_urls_are_judged_as_worked_out_by_hand(spark):
     assert_same_rows(result.select("url", "host", "path", "rule", "verdict"), JUDGED)
 
 
-def test_a_long_list_matches_brute_force(spark):
+@pytest.mark.parametrize("rules_per_pass", [300, 100])
+def test_a_long_list_matches_brute_force_in_one_pass_or_several(spark, rules_per_pass):
     chance = random.Random(0)
 
     def address():
@@ -72,7 +73,8 @@ def test_a_long_list_matches_brute_force(spark):
         ]
         expected.append((f"http://{host}{path}", host, path, *max(fits, default=(None, "block"))[-2:]))
     urls = pages(spark, [row[0] for row in expected])
-    assert_same_rows(judge_urls(urls, small_frame(spark, rules, RULE_SCHEMA), "block"), expected)
+    result = judge_urls(urls, small_frame(spark, rules, RULE_SCHEMA), "block", rules_per_pass=rules_per_pass)
+    assert_same_rows(result, expected)
 
 
 def test_empty_tables_and_malformed_rules(spark):
