@@ -5,7 +5,8 @@ lists the fingerprints under each (position, byte). A pair is tallied once for e
 shares, is kept if its tally reaches that minimum, and is then verified bit by bit.
 
 A whole list holds a 256th of the corpus, too many to pair up. So the index is sharded by the first
-three bytes that a pair can share, and a shard's lists cover the positions after those.
+three bytes that a pair can share, and a shard's lists cover the positions after those. Billions of
+fingerprints would crowd every such shard, so they are sharded by four; the links are the same.
 """
 
 from itertools import combinations, repeat
@@ -85,7 +86,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
 
 
-def linked_fingerprints(distinct: DataFrame, max_distance: int, tile_side: int = TILE_SIDE) -> DataFrame:
+def shard_bytes_for(count: int) -> int:
+    """How many bytes must name a shard for the average shard of ``count`` fingerprints to need no tiles."""
+    return next(size for size in range(SHARD_BYTES, BYTES) if count <= 2 * TILE_SIDE * 256**size)
+
+
+def linked_fingerprints(
+    distinct: DataFrame, max_distance: int, tile_side: int = TILE_SIDE, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Links ``(node, root)`` that connect the same ``fingerprint`` values as all close pairs would.
 
     A shard of over twice ``tile_side`` fingerprints is dealt into blocks, and every two blocks form
@@ -93,7 +101,7 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, tile_side: int =
     """
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"max_distance must lie between 0 and {BYTES - 1}")
-    fixed = min(SHARD_BYTES, BYTES - max_distance - 1)
+    fixed = min(shard_bytes, BYTES - max_distance - 1)
     masks = [sum(0xFF << 8 * i for i in held) for held in combinations(range(fixed + max_distance), fixed)]
     shard = ["mask", "bytes"]
     every_mask = F.array(*(F.lit(mask).cast("long") for mask in masks))
@@ -126,7 +134,8 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     first = F.min(F.struct(*IDENTITY, "doc_id")).alias("first")
     distinct = materialize(printed.groupBy("fingerprint").agg(first), "distinct-fingerprints")
 
-    roots = connected_components(linked_fingerprints(distinct, max_distance))
+    links = linked_fingerprints(distinct, max_distance, shard_bytes=shard_bytes_for(distinct.count()))
+    roots = connected_components(links)
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = members.groupBy("root").agg(F.min("first").alias("leader"))

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from reelmart.llm.queries import simhash_dedup
-from reelmart.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates
+from reelmart.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates, shard_bytes_for
 from reelmart.operators.literals import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of, settings
@@ -54,8 +54,12 @@ def brute_force(rows):
     ]
 
 
-@pytest.mark.parametrize("distance", [0, 3, 6])
-def test_tiles_of_a_crowded_shard_lose_no_link(spark, distance):
+def test_shards_are_named_by_more_bytes_before_all_of_them_get_crowded():
+    assert [shard_bytes_for(count) for count in (0, 8 * 10**9, 3 * 10**10)] == [3, 3, 4]
+
+
+@pytest.mark.parametrize(("distance", "shard_bytes"), [(0, 3), (3, 3), (6, 3), (3, 4), (1, 5)])
+def test_tiles_of_a_crowded_shard_lose_no_link(spark, distance, shard_bytes):
     chance = random.Random(distance)
     centres = [chance.getrandbits(64) for _ in range(30)]
     prints = {
@@ -64,7 +68,7 @@ def test_tiles_of_a_crowded_shard_lose_no_link(spark, distance):
     }
     frame = small_frame(spark, [(value,) for value in prints], "fingerprint long")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        links = rows_of(linked_fingerprints(frame, distance, tile_side=16))
+        links = rows_of(linked_fingerprints(frame, distance, tile_side=16, shard_bytes=shard_bytes))
     assert classes(prints, links) == close_classes(prints, distance)
 
 
