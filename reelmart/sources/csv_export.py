@@ -13,6 +13,8 @@ from reelmart.sources.location import Location
 
 # A file with line breaks inside its fields can't be split for reading, so files are kept short.
 RECORDS_PER_FILE = 1_000_000
+# All that an export leaves in its folder, whether it ended or was stopped.
+EXPORTED_NAMES = r"_temporary|\.?(_SUCCESS|part-\d+-.+\.csv)(\.\w+)*"
 
 # RFC 4180: quotes are doubled, backslashes are plain text, and nothing is trimmed.
 LOSSLESS = {
@@ -44,8 +46,11 @@ def landing_options(file_format: CsvFormat) -> dict:
 
 
 def write_csv(rows: DataFrame, folder: Location, options: Mapping = LOSSLESS) -> None:
-    """Replace the folder by the rows, with a header in each file. Null is an empty field."""
-    folder.require_replaceable()
+    """Write the rows with a header in each file. Null is an empty field.
+
+    An earlier export in the folder is replaced. A folder that holds anything else is refused.
+    """
+    folder.require_only(EXPORTED_NAMES)
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
     writer.options(**options).csv(folder.path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -59,13 +60,11 @@ class Location:
         """Whether a name in this folder matches a glob. No name leaves the JVM."""
         return bool(self._hadoop.files.globStatus((self / pattern)._handle))
 
-    def require_replaceable(self) -> None:
-        """Refuse a folder that holds anything but the output, whole or not, of a Spark write."""
-        if (self / "_SUCCESS").exists():
-            return
+    def require_only(self, pattern: str) -> None:
+        """Refuse a folder that holds a name which the regular expression doesn't match in full."""
         for name in self.names():
-            if not name.startswith(("part-", "_", ".")) and "=" not in name:
-                raise FileExistsError(f"{self.path} holds {name}, which no job has written")
+            if not re.fullmatch(pattern, name):
+                raise FileExistsError(f"{self.path} holds {name}, which this job doesn't write")
 
     def make_folder(self) -> Location:
         """Create this folder and its parents, if they are missing."""

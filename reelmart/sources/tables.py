@@ -157,7 +157,7 @@ class Table(RunTable):
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store the rows as a full refresh, and return the stored table."""
-        self.folder.require_replaceable()
+        self.folder.require_only(rf"{RUN_COLUMN}=\d+|[_.].*")
         run = self.next_run()
         self._write_rows(_gathered(rows, partition_by) if partition_by else rows, run, partition_by)
         self._complete(run, rows.schema, None)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.session import concurrently
-from reelmart.sources.csv_export import write_csv
+from reelmart.sources.csv_export import read_csv, write_csv
 from reelmart.sources.tables import AppendTable, Table
 from reelmart.sources.workspace import materialize, scratch_folder, shared_folder
 from tests.support import assert_same_rows, settings, write_files
@@ -39,6 +39,20 @@ def test_files_that_no_job_wrote_are_never_overwritten(spark, folder):
     assert (folder / "notes.txt").read_text() == "keep"
 
 
+def test_an_export_replaces_nothing_but_an_earlier_export(spark, folder):
+    export, table, rows = folder / "export", folder / "table", spark.range(2)
+    write_csv(spark.range(5), export)
+    write_csv(rows, export)
+    assert_same_rows(read_csv(export, rows.schema), rows)
+    write_files(export.path, {"notes.txt": "keep"})
+    rows.write.parquet(table.path)
+    for taken in (export, table):
+        before = taken.names()
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), taken)
+        assert taken.names() == before
+
+
 def test_a_write_whose_task_fails_adds_nothing(spark, folder):
     table = AppendTable(folder)
     with pytest.raises(FileNotFoundError):
