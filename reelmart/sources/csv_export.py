@@ -48,11 +48,17 @@ def landing_options(file_format: CsvFormat) -> dict:
 def write_csv(rows: DataFrame, folder: Location, options: Mapping = LOSSLESS) -> None:
     """Write the rows with a header in each file. Null is an empty field.
 
-    An earlier export in the folder is replaced. A folder that holds anything else is refused.
+    An earlier export in the folder is replaced once the new one is complete, and is kept in
+    ``_superseded`` beside it. A folder that holds anything else is refused.
     """
     folder.require_only(EXPORTED_NAMES)
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.options(**options).csv(folder.path)
+    writer = rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **options)
+    if not folder.names():
+        writer.csv(folder.path, mode="append")
+        return
+    parent, name = folder.split()
+    with parent.replacements() as drafts:
+        writer.csv((drafts / name).path)
 
 
 def read_csv(folder: Location, schema: StructType, options: Mapping = LOSSLESS) -> DataFrame:
@@ -64,7 +70,8 @@ def export_tables(tables: Mapping[str, DataFrame], names: Sequence[str], lake: L
     """Export each named table to a folder of its own. One that fails doesn't stop the others.
 
     Returns ``table_name``, ``status``, the ``row_count`` read back from the files, and ``error``.
-    Spark publishes a job's files only when all its tasks succeed, so a failure leaves none.
+    Spark publishes a job's files only when all its tasks succeed, so a failure leaves none, and an
+    earlier export of that table stays as it was.
     """
 
     def export(name: str) -> tuple[str, str, int | None, str | None]:

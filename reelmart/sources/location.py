@@ -10,6 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Where replaced folders are kept. Spark's readers pass over a name that starts like this.
+SUPERSEDED = "_superseded"
+
 
 class _Hadoop:
     """Handles into the JVM, looked up once and shared by all locations under one root."""
@@ -45,6 +48,11 @@ class Location:
         """The full, percent-encoded URI, as Spark reports it for files."""
         return self._hadoop.files.makeQualified(self._handle).toUri().toString()
 
+    def split(self) -> tuple[Location, str]:
+        """The folder that this lies in, and its name there."""
+        whole = self._hadoop.files.makeQualified(self._handle)
+        return Location(self.spark, whole.getParent().toString(), self._hadoop), whole.getName()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._hadoop.files.exists(self._handle)
@@ -80,6 +88,20 @@ class Location:
         finally:
             self._hadoop.files.delete(folder._handle, True)
 
+    @contextmanager
+    def replacements(self) -> Iterator[Location]:
+        """A place to write folders that, if the block succeeds, replace their namesakes in this one.
+
+        What they replace isn't deleted, but kept under ``SUPERSEDED``.
+        """
+        with (self / SUPERSEDED).temporary_folder() as scratch:
+            drafts, archive = scratch / "drafts", self / SUPERSEDED / uuid.uuid4().hex
+            yield drafts
+            for name in sorted(set(drafts.names()) - {"_SUCCESS"}):
+                if (self / name).exists():
+                    (self / name).move_to(archive / name)
+                (drafts / name).move_to(self / name)
+
     def move_to(self, target: Location) -> None:
         """Rename to a target that must not exist yet."""
         if target.exists():

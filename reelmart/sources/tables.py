@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -34,11 +34,6 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def _overwriter(rows: DataFrame, partition_by: str | None, scope: str) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    return writer.partitionBy(partition_by) if partition_by else writer
-
-
 def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     """Bring each partition's rows together, so that a write makes few files.
 
@@ -72,9 +67,12 @@ class PartitionedTable:
         return _read_as(self.folder, StructType.fromJson(json.loads(self._schema_file.read_text())))
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that the rows fall in and no other; return the stored table."""
-        gathered = _gathered(rows, self.partition_by)
-        _overwriter(gathered, self.partition_by, "dynamic").parquet(self.folder.path)
+        """Replace the partitions that the rows fall in and no other; return the stored table.
+
+        The replaced ones are kept in ``_superseded``, for a retention policy to expire.
+        """
+        with self.folder.replacements() as drafts:
+            _gathered(rows, self.partition_by).write.parquet(drafts.path, partitionBy=self.partition_by)
         # Partition folders tell neither their column's type nor its place, and there may be none.
         if not self._schema_file.exists():
             self._schema_file.write_text(rows.schema.json())
@@ -119,7 +117,8 @@ class RunTable:
         return json.loads(self._marker_file(run).read_text())
 
     def _write_rows(self, rows: DataFrame, run: int, partition_by: str | None) -> None:
-        _overwriter(rows, partition_by, "static").parquet(self._run_folder(run).path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self._run_folder(run).path, partitionBy=partition_by)
 
     def _complete(self, run: int, schema: StructType, notes: Notes) -> None:
         if callable(notes):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.session import concurrently
 from reelmart.sources.csv_export import read_csv, write_csv
-from reelmart.sources.tables import AppendTable, Table
+from reelmart.sources.location import SUPERSEDED
+from reelmart.sources.tables import AppendTable, PartitionedTable, Table
 from reelmart.sources.workspace import materialize, scratch_folder, shared_folder
 from tests.support import assert_same_rows, settings, write_files
 
@@ -53,6 +54,30 @@ def test_an_export_replaces_nothing_but_an_earlier_export(spark, folder):
         assert taken.names() == before
 
 
+def test_an_export_stays_until_the_next_is_complete_and_is_then_set_aside(spark, folder):
+    export, first, second = folder / "export", spark.range(5), spark.range(2)
+    write_csv(first, export)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_csv(spark.range(100).selectExpr("1 div (id - 99) AS id"), export)
+    assert_same_rows(read_csv(export, first.schema), first)
+    write_csv(second, export)
+    (archive,) = (folder / SUPERSEDED).names()
+    assert_same_rows(read_csv(export, second.schema), second)
+    assert_same_rows(read_csv(folder / SUPERSEDED / archive / "export", first.schema), first)
+
+
+def test_a_replaced_partition_is_set_aside_where_no_reader_sees_it(spark, folder):
+    table = PartitionedTable(folder, "day")
+    table.replace_partitions(spark.range(2).selectExpr("'old' AS value", "id AS day"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace_partitions(spark.range(100).selectExpr("'lost' AS value", "1 div (id - 99) AS day"))
+    table.replace_partitions(spark.range(1, 3).selectExpr("'new' AS value", "id AS day"))
+    for stored in (table.read(), spark.read.parquet(folder.path)):
+        assert_same_rows(stored, [("old", 0), ("new", 1), ("new", 2)])
+    (archive,) = (folder / SUPERSEDED).names()
+    assert (folder / SUPERSEDED / archive).names() == ["day=1"]
+
+
 def test_a_write_whose_task_fails_adds_nothing(spark, folder):
     table = AppendTable(folder)
     with pytest.raises(FileNotFoundError):
