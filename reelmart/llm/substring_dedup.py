@@ -119,21 +119,24 @@ def _hash_spans(batches: Batches, rule: SpanRule) -> Batches:
 
 def _settled(parts: list[dict[str, np.ndarray]]) -> list[pa.RecordBatch]:
     spans = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    return pa.table({**spans, "beaten": _beaten(spans)}).to_batches(1 << 16)
+    beaten, doubled = _compare_spans(spans)
+    return pa.table({**spans, "beaten": beaten}).filter(~doubled).to_batches(1 << 16)
 
 
-def _beaten(spans: dict[str, np.ndarray]) -> np.ndarray:
-    """Whether these spans hold an earlier occurrence of each one."""
+def _compare_spans(spans: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether these spans hold an earlier occurrence of each one, and whether a repeated row gave it already."""
     order = np.argsort(spans["high"])
     again = ~run_starts(spans["high"][order])
     shared = order[again | np.roll(again, -1)]
     keys = [spans[name][shared] for name in ("high", "low", *IDENTITY, "start")]
     order = np.lexsort(keys[::-1])
     keys = [key[order] for key in keys]
-    occurrence = np.cumsum(run_starts(*keys))
-    beaten = np.zeros(len(again), bool)
+    is_new = run_starts(*keys)
+    occurrence = np.cumsum(is_new)
+    beaten, doubled = np.zeros((2, len(again)), bool)
     beaten[shared[order]] = occurrence > np.maximum.accumulate(occurrence * run_starts(*keys[:2]))
-    return beaten
+    doubled[shared[order]] = ~is_new
+    return beaten, doubled
 
 
 def _spans_of(chunk: pa.RecordBatch, rule: SpanRule) -> dict[str, np.ndarray]:

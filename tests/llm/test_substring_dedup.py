@@ -3,10 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from reelmart.llm.queries import substring_dedup
-from reelmart.llm.substring_dedup import SpanRule, remove_repeated_spans
+from reelmart.llm.substring_dedup import SpanRule, _hash_spans, remove_repeated_spans
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
 from tests.support import assert_same_rows, physical_plan
 
@@ -74,3 +75,12 @@ def test_the_job_matches_brute_force_and_hashes_once(spark, small):
     result = substring_dedup(spark, str(small.folder))
     assert physical_plan(result).count("MapInArrow") == 1
     assert_same_rows(result.select("doc_id", "text"), brute_force(small.read("documents", "doc_id", "text")))
+
+
+def test_a_row_that_repeats_sends_its_spans_to_the_shuffle_once():
+    def spans(times):
+        row = {"_id": 1, "_variant": 2, "text": prose("hot", 20).encode()}
+        batches = _hash_spans([pa.RecordBatch.from_pylist([row] * times)], SpanRule())
+        return sorted(tuple(span.values()) for batch in batches for span in batch.to_pylist())
+
+    assert spans(500) == spans(1) != []
