@@ -53,6 +53,11 @@ def test_a_stage_takes_odd_rows_on_its_own(spark, name, count):
     assert len(dict(STAGES)[name](spark, docs, "").collect()) == count
 
 
+def test_packing_takes_odd_rows_on_its_own(spark, library_ids):
+    pieces = dict(STAGES)["packing"](spark, corpus(spark, [(*row, None) for row in ODD_ROWS]), "")
+    assert sum(piece.length for piece in pieces.collect()) == sum(len(library_ids(text)) + 1 for _, text in ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
