@@ -7,7 +7,9 @@ share only an id are different ones. A missing id comes after every other id.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import NO_HOT_KEYS, lookup
 from reelmart.operators.ranking import top_per_group
+from reelmart.sources.workspace import materialize
 
 IDENTITY = ["_id", "_variant"]
 LAST_ID = 2**63 - 1
@@ -31,12 +33,19 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> D
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"), *more)
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One whole row of ``docs`` for each ``IDENTITY`` in ``kept``, which must hold none twice.
+def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One whole row of ``docs`` for each document that is kept.
 
-    Of a document's several rows, the one whose other columns sort first as text is chosen. Each
-    task drops its own repeats before the shuffle.
+    ``verdicts`` has every ``IDENTITY`` once, with ``kept`` and its number of rows, ``n_rows``. The texts
+    meet only the ids that go, and aren't shuffled if those pass the size check for a broadcast.
+
+    Of a document's several rows, the one whose other columns sort first as text is chosen. Each task
+    drops its own repeats before the shuffle. That sorts the texts, so it is left out if no row repeats.
     """
+    surplus = verdicts.where("NOT kept OR n_rows > 1").select(*IDENTITY, "kept", "n_rows")
+    surplus = materialize(surplus, "surplus-documents")
     rows = docs.select(F.struct("*").alias("row"), *identity(id_col, text_col))
-    once = top_per_group(rows, IDENTITY, [F.col("row").dropFields(text_col).cast("string")])
-    return once.join(kept.select(*IDENTITY), IDENTITY).select("row.*")
+    if not surplus.where("n_rows > 1").isEmpty():
+        rows = top_per_group(rows, IDENTITY, [F.col("row").dropFields(text_col).cast("string")])
+    dropped = surplus.where("NOT kept").select(*IDENTITY)
+    return lookup(rows, dropped, IDENTITY, "left_anti", hot=NO_HOT_KEYS).select("row.*")

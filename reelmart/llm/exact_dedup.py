@@ -64,7 +64,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, for each document that ``exact_duplicates`` keeps."""
     groups = _groups(docs, keep, fan_in, compare_texts, id_col, text_col)
-    return keep_documents(docs, groups.where("kept"), id_col, text_col)
+    return keep_documents(docs, groups, id_col, text_col)
 
 
 def digest_of(text: Column) -> Column:
@@ -108,11 +108,11 @@ def _groups(
 
 
 def _signed(texts: DataFrame) -> DataFrame:
-    """Each document's signature, and as ``holder`` the first partition that it was read in."""
+    """Each document's signature, its ``n_rows``, and as ``holder`` the first partition that it was read in."""
     text = F.col("text")
     signatures = {"digest": digest_of(text), "witness": witness_of(text), "holder": F.spark_partition_id()}
     documents = texts.withColumns(signatures).groupBy("doc_id", *IDENTITY, *SIGNATURE)
-    return documents.agg(F.min("holder").alias("holder"))
+    return documents.agg(F.min("holder").alias("holder"), F.count("*").alias("n_rows"))
 
 
 def _sorted_runs(signed: DataFrame, candidate: Column, slices: int) -> DataFrame:

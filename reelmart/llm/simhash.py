@@ -69,7 +69,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, for each document that ``near_duplicates`` keeps."""
     classes = _classes(docs, shingle_words, max_distance, id_col, text_col)
-    return keep_documents(docs, classes.where("kept"), id_col, text_col)
+    return keep_documents(docs, classes, id_col, text_col)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -130,7 +130,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     texts = id_and_text(docs, id_col, text_col, *identity(id_col, text_col))
     schema = "doc_id long, _id long, _variant long, fingerprint long"
     printed = map_batches(texts, _fingerprint_texts, schema, shingle_words=shingle_words)
-    printed = materialize(printed.distinct(), "fingerprints")
+    printed = materialize(printed.groupBy(*printed.columns).agg(F.count("*").alias("n_rows")), "fingerprints")
     first = F.min(F.struct(*IDENTITY, "doc_id")).alias("first")
     distinct = materialize(printed.groupBy("fingerprint").agg(first), "distinct-fingerprints")
 
