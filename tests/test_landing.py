@@ -105,7 +105,8 @@ def test_the_splits_of_a_plain_file_hold_each_line_once(folder, split_bytes):
 
 
 def test_no_file_is_renamed_or_collected_one_by_one(spark, folder):
-    archive = spark.range(600).selectExpr("'genre/' || id div 2 AS file_path", "id % 2 + 1 AS line_no", "'x' line_text")
+    lines = "'genre/' || id div 2 AS file_path", "id % 2 + 1 AS line_no", "'x' AS line_text"
+    archive = spark.range(4000).selectExpr(*lines)
     raw, collect, collected = RawLayer(folder / "raw"), DataFrame.collect, []
 
     def counting_collect(rows):
@@ -118,7 +119,7 @@ def test_no_file_is_renamed_or_collected_one_by_one(spark, folder):
     ):
         raw.load(Landing.from_archive(archive, folder / "zone"), [GENRE], NOON)
     assert move.call_count <= 4 and sum(map(len, collected)) == 1
-    assert raw.files().where("status = 'failed'").count() == 300
+    assert raw.files().where("status = 'failed'").count() == 2000
 
 
 def test_empty_lines_of_a_failed_file_are_neither_good_nor_bad(spark):
