@@ -7,6 +7,7 @@ lost sends every row to the same place as before.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ from reelmart.session import cached
 HOT_SHARE = 0.005
 MAX_SALTS = 8192
 
+# With this many counters, a key's estimated share is too high by less than a fifth of HOT_SHARE.
+SKETCH_COUNTERS = 3000
+
+# A key with this share of the facts gets every salt, and a lighter one gets fewer in proportion.
+FULLY_SALTED_SHARE = 0.25
+
 # Pieces of work are assigned to tasks by hash, which is even only if there are several per task.
 PIECES_PER_TASK = 8
 
@@ -33,16 +40,27 @@ class HotKeys:
         self._keys = _names(keys)
 
     @cached_property
-    def hashes(self) -> list[int]:
-        """Their hashes, from one pass with ``1 / HOT_SHARE`` counters, and so at most that many."""
+    def shares(self) -> dict[int, float]:
+        """Their shares of the rows by their hashes, estimated in one pass: at most ``1 / HOT_SHARE``."""
         hashed = self._rows.select(F.xxhash64(*self._keys).alias("key"))
-        return hashed.freqItems(["key"], HOT_SHARE).first()[0]
+        sketch = f"approx_top_k(key, {round(1 / HOT_SHARE)}, {SKETCH_COUNTERS})"
+        commonest, total = hashed.selectExpr(sketch, "count(*)").first()
+        return {key: count / total for key, count in commonest if count >= total * HOT_SHARE}
 
-    def include(self, *columns: str) -> Column:
-        """Whether the key in these columns is among them. Some that are not hot may be too."""
+    @property
+    def hashes(self) -> list[int]:
+        """Their hashes."""
+        return list(self.shares)
+
+    def hash_of(self, *columns: str) -> str:
+        """SQL for the hash of the key in these columns, whatever their types."""
         kinds = [self._rows.schema[key].dataType.simpleString() for key in self._keys]
         key = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in zip(columns, kinds, strict=True))
-        return F.expr(f"xxhash64({key}) IN ({', '.join(map(str, self.hashes))})" if self.hashes else "false")
+        return f"xxhash64({key})"
+
+    def include(self, *columns: str) -> Column:
+        """Whether the key in these columns is among them. Some that are nearly hot may be too."""
+        return F.expr(f"{self.hash_of(*columns)} IN ({', '.join(map(str, self.hashes))})" if self.hashes else "false")
 
 
 class CountedHotKeys(HotKeys):
@@ -53,10 +71,11 @@ class CountedHotKeys(HotKeys):
         self._count = count
 
     @cached_property
-    def hashes(self) -> list[int]:
-        """Their hashes, of which there can be no more than ``1 / HOT_SHARE``."""
-        hot = self._rows.where(F.col(self._count) > self._rows.agg(F.sum(self._count) * HOT_SHARE).scalar())
-        return [value for (value,) in hot.select(F.xxhash64(*self._keys)).collect()]
+    def shares(self) -> dict[int, float]:
+        """Their exact shares by their hashes, of which there can be no more than ``1 / HOT_SHARE``."""
+        share = F.try_divide(self._count, self._rows.agg(F.sum(self._count)).scalar())
+        keys = self._rows.select(F.xxhash64(*self._keys), share.alias("share"))
+        return dict(keys.where(F.col("share") > HOT_SHARE).collect())
 
 
 # For facts that have few rows per key by construction, such as one per member and month.
@@ -75,7 +94,7 @@ def lookup(
     """Join many facts to a dimension that has one row, or few, per key.
 
     A dimension that passes the size check is broadcast. Otherwise both sides are shuffled: the
-    facts of hot keys are salted, and only those keys' dimension rows are copied to every salt.
+    facts of hot keys are salted, and only those keys' dimension rows are copied, once to each salt.
     Adaptive execution splits what is still heavy after that, such as a mass of identical facts.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``where`` is a further
@@ -113,8 +132,12 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
 
 
 def _salts(facts: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
-    """How many salts a row's key has."""
-    return F.when(hot.include(*keys), min(shuffle_width(facts) * PIECES_PER_TASK, MAX_SALTS)).otherwise(1)
+    """How many salts a row's key has. They go by its share, so more hot keys don't mean more copies."""
+    most = min(shuffle_width(facts) * PIECES_PER_TASK, MAX_SALTS)
+    salts = {key: ceil(most * min(share / FULLY_SALTED_SHARE, 1)) for key, share in hot.shares.items()}
+    by_hash = ", ".join(f"{key}L, {count}" for key, count in salts.items())
+    of_key = F.expr(f"cast(map({by_hash}) AS map<bigint, int>)[{hot.hash_of(*keys)}]")
+    return F.when(hot.include(*keys), of_key).otherwise(1)
 
 
 def _with_one_salt(facts: DataFrame, salts: Column) -> DataFrame:

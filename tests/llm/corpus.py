@@ -53,6 +53,12 @@ ODD_ROWS = [
     (-(2**63), prose("lowest", 3)),
     (2**63 - 2, prose("highest", 3)),
 ]
+# A group of exact copies, a group of near copies, and unrelated texts.
+CROWDED_ROWS = [
+    *((i, prose("copied", 6)) for i in range(60)),
+    *((i, f"{prose('edited', 40)} {i}") for i in range(60, 180)),
+    *((i, prose(i, 3)) for i in range(180, 330)),
+]
 
 
 def documents(spark, rows, partitions=3):

@@ -11,8 +11,8 @@ import xxhash
 from reelmart.llm.queries import simhash_dedup
 from reelmart.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicates, shard_bytes_for
 from reelmart.operators.literals import small_frame
-from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, rows_of, settings
+from tests.llm.corpus import CROWDED_ROWS, ODD_ROWS, documents, prose
+from tests.support import assert_same_rows, rows_of, salted_copies, settings
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 BITS = 2**64 - 1
@@ -78,6 +78,13 @@ def test_matches_brute_force_on_near_copies_and_odd_rows(spark, at_scale):
     assert_same_rows(near_duplicates(documents(spark, ROWS)).drop("kept"), expected)
 
 
+def test_only_large_classes_are_spread_over_salts(spark, at_scale):
+    with salted_copies() as added:
+        result = near_duplicates(documents(spark, CROWDED_ROWS))
+    assert 0 < max(added) <= 4 * 64
+    assert_same_rows(result.drop("kept"), brute_force(CROWDED_ROWS))
+
+
 def test_dropping_leaves_one_whole_row_per_class(spark):
     docs = documents(spark, ROWS)
     result = drop_near_duplicates(docs)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelmart.mart.sources import PARQUET_SCHEMAS
+from reelmart.operators import joins
 from reelmart.operators.literals import small_frame
 from reelmart.sources.location import Location
 from tests import awkward_tables
@@ -153,6 +154,20 @@ def written_plans():
         yield plans
 
 
+@contextmanager
+def salted_copies():
+    """How many rows salting adds to the dimension of each lookup in the block."""
+    added, with_every_salt = [], joins._with_every_salt
+
+    def counting(dimension, salts):
+        copied = with_every_salt(dimension, salts)
+        added.append(copied.where("_salt > 0").count())
+        return copied
+
+    with mock.patch.object(joins, "_with_every_salt", counting):
+        yield added
+
+
 def write_files(root, files):
     """Write text files under a folder, from their relative paths and contents."""
     for name, content in files.items():

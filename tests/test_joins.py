@@ -5,9 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import HotKeys, fan_out_join, lookup, lookup_as_of, lookup_known
+from reelmart.operators.joins import CountedHotKeys, HotKeys, fan_out_join, lookup, lookup_as_of, lookup_known
 from reelmart.operators.literals import small_frame
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan, salted_copies, settings
 
 EVERY_TASK = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -61,6 +61,29 @@ def test_the_list_of_hot_keys_is_bounded(spark):
     assert len(HotKeys(spark.range(100_000), "id").hashes) <= 200
 
 
+@pytest.mark.parametrize("rows", [0, 1_000, 100_000])
+def test_no_dimension_row_is_copied_without_a_hot_key(spark, at_scale, rows):
+    with salted_copies() as added:
+        assert lookup(spark.range(rows), spark.range(rows), "id", "inner").count() == rows
+    assert added == [0]
+
+
+@pytest.mark.parametrize("counted", [False, True])
+def test_a_hot_key_is_copied_in_proportion_to_its_facts(spark, at_scale, counted):
+    facts = spark.range(20_000).selectExpr("id", "if(id < 10000, 100, id % 100) AS key")
+    dimension = spark.range(500).selectExpr("id AS key", "-id AS value")
+    hot = CountedHotKeys(facts.groupBy("key").count(), "key", "count") if counted else None
+    with salted_copies() as added:
+        joined = lookup(facts, dimension, "key", hot=hot)
+    assert 63 <= added[0] <= 4 * 64
+    assert_same_rows(joined, facts.selectExpr("id", "key", "-key"))
+
+
+def test_a_barely_hot_key_is_found_among_many_rare_ones(spark):
+    facts = spark.range(300_000).selectExpr("if(id % 190 = 0, -1, id) AS key")
+    assert_same_rows(facts.where(HotKeys(facts, "key").include("key")).distinct(), [(-1,)])
+
+
 def test_a_lookup_refuses_joins_that_salting_would_break(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

@@ -64,6 +64,14 @@ def test_the_member_fact_reads_its_large_tables_twice_and_joins_them_by_tiles(sp
     assert re.search(r"SortMergeJoin \[memberid#\d+L, _row#\d+L, _column", plans)
 
 
+def test_the_member_fact_does_not_scan_its_large_tables_for_hot_keys(plan_of, at_scale):
+    with mock.patch.object(DataFrame, "first", autospec=True, side_effect=DataFrame.first) as first:
+        plan_of(layers.fact_member)
+    plans = "\n".join(physical_plan(call.args[0]) for call in first.call_args_list)
+    assert "approx_top_k" in plans
+    assert scans(plans, "rental") == scans(plans, "payment") == []
+
+
 def test_member_versions_take_one_exchange(spark, small):
     assert physical_plan(member_versions(RawTables(spark, small.folder)["member_extract"])).count("Exchange") == 1
 
