@@ -5,7 +5,9 @@ import pytest
 from corpus_pipeline import STAGES, run
 from reelmart.operators.literals import small_frame
 from reelmart.sources.workspace import materialize
-from tests.llm.corpus import CLASHING, ODD_ROWS, SYLLABLES, prose
+from tests.llm.corpus import CLASHING, CROWDED_ROWS, ODD_ROWS, SYLLABLES, prose
+from tests.llm.test_simhash import brute_force
+from tests.support import assert_same_rows, salted_copies
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = {i: (prose(i, 8, language), language) for i, language in enumerate([*SYLLABLES] * 20)}
@@ -53,6 +55,14 @@ def test_a_stage_takes_odd_rows_on_its_own(spark, name, count):
     assert len(dict(STAGES)[name](spark, docs, "").collect()) == count
 
 
+def test_a_crowd_of_near_copies_is_dropped_without_multiplying_the_other_classes(spark, at_scale):
+    docs = corpus(spark, [(*row, None) for row in CROWDED_ROWS])
+    with salted_copies() as added:
+        kept = dict(STAGES)["simhash_dedup"](spark, docs, "")
+    assert 0 < max(added) <= 4 * 64
+    assert_same_rows(kept.select("doc_id"), {row[2:] for row in brute_force(CROWDED_ROWS)})
+
+
 def test_packing_takes_odd_rows_on_its_own(spark, library_ids):
     pieces = dict(STAGES)["packing"](spark, corpus(spark, [(*row, None) for row in ODD_ROWS]), "")
     assert sum(piece.length for piece in pieces.collect()) == sum(len(library_ids(text)) + 1 for _, text in ODD_ROWS)
